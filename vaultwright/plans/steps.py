@@ -1,0 +1,48 @@
+"""Running the steps of a job: side by side, or once per run across restarts."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import TypeVar
+from urllib.parse import quote, unquote
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+from vaultwright.sources import files
+
+Result = TypeVar("Result")
+
+_CONCURRENT_STEPS = 8
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Submit independent steps at once, so that one fills the cores that another leaves idle.
+
+    All of them have ended when this returns their results or raises the first failure.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+@dataclass(frozen=True)
+class RunLog:
+    """Remembers finished steps as marker files, so that a restart skips them."""
+
+    spark: SparkSession
+    folder: str
+
+    def finished(self) -> set[str]:
+        names = files.list_names(self.spark, self.folder)
+        return {unquote(name.removesuffix(".done")) for name in names}
+
+    def record(self, name: str) -> None:
+        files.touch(self.spark, f"{self.folder}/{quote(name, safe='')}.done")
+
+    def run_once(self, name: str, step: Callable[[], object]) -> None:
+        if name not in self.finished():
+            step()
+            self.record(name)
