@@ -79,11 +79,12 @@ def complete_new_objects(objects: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def upsert_objects(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def upsert_objects(stored: DataFrame, incoming: DataFrame, model_id: str | None = None) -> DataFrame:
     """The whole catalog after ``incoming`` (an address and any fields) is merged into it.
 
     Non-null fields replace stored ones; the other fields and stored ids stay. ``outcome`` is
-    created, updated or unchanged, and null for an object that was not sent.
+    created, updated or unchanged, and null for an object that was not sent. If all incoming
+    objects are of one ``model_id``, naming it keeps the other models out of the join.
     """
     supplied = [name for name in incoming.columns if name not in ADDRESS]
     sent = incoming.selectExpr(*ADDRESS, "true AS sent", *(f"{n} AS new_{n}" for n in supplied))
@@ -91,8 +92,9 @@ def upsert_objects(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     outcome = f"""CASE WHEN id IS NULL THEN 'created' WHEN {differs or "false"} THEN 'updated'
                        WHEN sent THEN 'unchanged' END AS outcome"""
     fields = [f"coalesce(new_{n}, {n}) AS {n}" if n in supplied else n for n in stored.columns]
-    merged = stored.join(sent, ADDRESS, "full").selectExpr(*fields, outcome)
-    return complete_new_objects(merged, stored)
+    affected = F.lit(True) if model_id is None else F.col("model_id") == model_id
+    merged = stored.where(affected).join(sent, ADDRESS, "full").selectExpr(*fields, outcome)
+    return stack([complete_new_objects(merged, stored), stored.where(~affected)])
 
 
 def merge_inventory(
@@ -100,7 +102,7 @@ def merge_inventory(
 ) -> DataFrame:
     """The whole catalog, with ``outcome``, once the inventory is published into one model."""
     incoming = inventory_objects(inventory, model_id, tenant_id)
-    return upsert_objects(stored, attach_parent_ids(stored, incoming))
+    return upsert_objects(stored, attach_parent_ids(stored, incoming), model_id)
 
 
 def sync_outcomes(merged: DataFrame, inventory: Inventory, model_id: str) -> DataFrame:

@@ -8,21 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.catalog.model import Catalog
+from vaultwright.functions.sql import exprs
 from vaultwright.lineage.naming import column_stems, named_source_columns, singular_words
 from vaultwright.operators.joins import look_up, with_group_totals
 from vaultwright.operators.sets import stack
 from vaultwright.operators.similarity import similar_partners
 from vaultwright.sources.scratch import checkpoint
 
-# What is known of a column, from the most to the least telling, and how far each is trusted.
-_DETAILS = """array(struct('name ' || array_join(column_words, ' ') AS detail, 1.0D AS trust))
-    || transform(array_distinct(column_words), word -> struct('word ' || word AS detail, 0.6D AS trust))
-    || array(struct('position ' || coalesce(ordinal, 0) AS detail, 0.15D AS trust),
-             struct('' AS detail, 0.1D AS trust))"""
-_WHOLE_NAME = "'= ' || array_join(owner_words, ' ')"
-_TRUST_IN_ONE_WORD = 0.8
-_TRUST_IN_POPULARITY = 0.001
-
 
 def suggest_attributes(catalog: Catalog, held_out: Column, count: int = 3) -> DataFrame:
     """The ``count`` likeliest attributes for each column that is unmapped or ``held_out``.
@@ -53,62 +45,73 @@ def suggest_attributes(catalog: Catalog, held_out: Column, count: int = 3) -> Da
     learned = columns.where("attribute_id IS NOT NULL AND NOT held_out").select(*declared.columns)
     examples = checkpoint(stack([declared, learned]))
 
-    asking = columns.where("attribute_id IS NULL OR held_out")
-    by_clue = look_up(
-        asking.selectExpr("*", f"posexplode(array_prepend(owner_words, {_WHOLE_NAME})) AS (pos, owner)")
-        .selectExpr("source_id", "held_out", "pos", "owner", f"inline({_DETAILS})"),
-        _clues(examples, count),
-        ["owner", "detail"],
-        "inner",
-    ).selectExpr(
-        "source_id",
-        "held_out",
-        "attribute_id",
-        f"share * trust * IF(pos = 0, 1, {_TRUST_IN_ONE_WORD}D) AS score",
+    clues = (
+        columns.where("attribute_id IS NULL OR held_out")
+        .selectExpr("*", "owner_words AS telling_words")
+        .transform(_with_clues, "source_id", "held_out")
     )
-    fallback = asking.select("source_id", "held_out", F.inline(_most_mapped(examples, count)))
-    scores = stack([by_clue, fallback]).groupBy("source_id", "held_out", "attribute_id")
-    return _best(scores.agg(F.expr("max(score) AS score")), "source_id", "score", count).selectExpr(
-        "source_id AS column_id", "rank AS suggestion_rank", "attribute_id", "score", "held_out"
+    # Scores are negated so that an ascending sort puts the best first, ties in order of id.
+    scored = "transform(leaders, leader -> struct(-trust * leader.share AS rank_by, leader.attribute_id))"
+    return (
+        look_up(clues, _leaders(examples, count), ["clue"])
+        .groupBy("source_id", "held_out")
+        .agg(F.expr(f"flatten(collect_list({scored})) AS offers"))
+        .withColumn("offers", F.sort_array(F.concat("offers", _most_mapped(examples, count))))
+        .selectExpr("*", f"posexplode(slice(array_distinct(offers.attribute_id), 1, {count})) AS (pos, attribute_id)")
+        .selectExpr(
+            "source_id AS column_id",
+            "pos + 1 AS suggestion_rank",
+            "attribute_id",
+            "-offers[array_position(offers.attribute_id, attribute_id) - 1].rank_by AS score",
+            "held_out",
+        )
     )
 
 
-def _best(rows: DataFrame, group: str, score: str, count: int) -> DataFrame:
-    rank = f"row_number() OVER (PARTITION BY {group} ORDER BY {score} DESC, attribute_id) AS rank"
-    return rows.selectExpr("*", rank).where(f"rank <= {count}")
+def _with_clues(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per clue, hashed, with the ``trust`` that its kind deserves."""
+    name, position = "'name ' || array_join(column_words, ' ')", "'position ' || ordinal"
+    with_whole_name = f"""array(struct(xxhash64(owner_words, '=', {name}), 1.0D),
+                                struct(xxhash64(owner_words, '=', {position}), 0.15D))"""
+    with_one_word = f"""flatten(transform(telling_words, owner ->
+        array(struct(xxhash64(owner, {name}), 0.8D))
+        || transform(array_distinct(column_words), word -> struct(xxhash64(owner, word), 0.5D))
+        || array(struct(xxhash64(owner), 0.1D))))"""
+    return rows.selectExpr(*columns, f"inline({with_whole_name} || {with_one_word}) AS (clue, trust)")
 
 
-def _clues(examples: DataFrame, count: int) -> DataFrame:
-    """The leading attributes of each clue, with their ``share`` of its votes.
+def _leaders(examples: DataFrame, count: int) -> DataFrame:
+    """Per ``clue``, its first ``count`` attributes with their ``share`` of the votes among them.
 
     An example votes under its table's whole name and under the word of it that the fewest entities
     share, so that ``HIST`` or ``RAW`` point nowhere.
     """
     words = examples.select("owner_words", "entity_id").distinct()
     words = words.selectExpr("*", "posexplode(owner_words) AS (pos, word)")
-    spread = words.groupBy("word").agg(F.expr("count(DISTINCT entity_id) AS entities"))
     telling = (
-        look_up(words, spread, ["word"])
+        with_group_totals(words, ["word"], "count(DISTINCT entity_id) AS entities")
         .groupBy("owner_words")
-        .agg(F.expr("min_by(word, (entities, pos)) AS telling_word"))
+        .agg(F.expr("array(min_by(word, (entities, pos))) AS telling_words"))
     )
-    votes = checkpoint(
+    shares = "leader -> struct(leader.attribute_id, leader.votes / all_votes AS share)"
+    return (
         look_up(examples, telling, ["owner_words"], "inner")
-        .selectExpr("*", f"explode(array({_WHOLE_NAME}, telling_word)) AS owner")
-        .selectExpr("attribute_id", "owner", f"inline({_DETAILS})")
-        .groupBy("owner", "detail", "attribute_id")
+        .transform(_with_clues, "attribute_id")
+        .groupBy("clue", "attribute_id")
         .agg(F.expr("count(*) AS votes"))
+        .selectExpr("*", "row_number() OVER (PARTITION BY clue ORDER BY votes DESC, attribute_id) AS place")
+        .where(f"place <= {count}")
+        .groupBy("clue")
+        .agg(*exprs("collect_list(struct(attribute_id, votes)) AS leaders", "sum(votes) AS all_votes"))
+        .selectExpr("clue", f"transform(leaders, {shares}) AS leaders")
     )
-    shares = with_group_totals(votes, ["owner", "detail"], "sum(votes) AS all_votes")
-    leading = _best(shares, "owner, detail", "votes", count)
-    return leading.selectExpr("owner", "detail", "attribute_id", "votes / all_votes AS share")
 
 
 def _most_mapped(examples: DataFrame, count: int) -> Column:
     """The attributes to offer when the clues give too few, as an array of ``count`` at most."""
     popular = examples.groupBy("attribute_id").count().orderBy(F.desc("count"), "attribute_id")
-    score = f"{_TRUST_IN_POPULARITY}D * count / (count + 1) AS score"
-    return popular.limit(count).selectExpr(f"collect_list(struct(attribute_id, {score}))").scalar()
+    offer = "struct(-0.001D * count / (count + 1) AS rank_by, attribute_id)"
+    return popular.limit(count).selectExpr(f"collect_list({offer})").scalar()
 
 
 def similar_tables(info_columns: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:

@@ -10,7 +10,9 @@ from vaultwright.functions.sql import exprs
 from vaultwright.operators import graph
 from vaultwright.operators.joins import with_group_totals
 from vaultwright.operators.sets import stack
-from vaultwright.sources.scratch import checkpoint
+from vaultwright.sources.scratch import Measured, checkpoint, measure
+
+_PAIRS_PER_END = 4
 
 
 def _attribute_ends(catalog: Catalog) -> DataFrame:
@@ -19,22 +21,27 @@ def _attribute_ends(catalog: Catalog) -> DataFrame:
     return catalog.transform_ends.join(attributes, "object_id")
 
 
-def _follow(catalog: Catalog, starts: DataFrame, enter: str, leave: str) -> DataFrame:
-    """Walk from attribute to attribute, entering transformations on one side."""
-    ends = _attribute_ends(catalog)
-    return graph.shortest_hops(
-        starts,
-        ends.where(f"side = '{enter}'").selectExpr("object_id AS src", "resource_id AS dst"),
-        ends.where(f"side = '{leave}'").selectExpr("resource_id AS src", "object_id AS dst"),
-    )
+def _follow(ends: Measured, starts: DataFrame, enter: str, leave: str) -> DataFrame:
+    """Walk from attribute to attribute, entering transformations on one side.
+
+    Inputs are paired with outputs only if a count shows that this adds few rows. Where there are
+    wide transformations, each hop passes through the transformation instead.
+    """
+    entries = ends.frame.where(f"side = '{enter}'").selectExpr("object_id AS src", "resource_id")
+    exits = ends.frame.where(f"side = '{leave}'").selectExpr("resource_id", "object_id AS dst")
+    sizes = ends.frame.groupBy("resource_id").agg(F.expr("count_if(side = 'FROM') * count_if(side = 'TO') AS pairs"))
+    if (sizes.agg(F.sum("pairs")).first()[0] or 0) <= _PAIRS_PER_END * ends.rows:
+        return graph.shortest_hops(starts, entries.join(exits, "resource_id"))
+    return graph.shortest_hops(starts, entries.toDF("src", "dst"), exits.toDF("src", "dst"))
 
 
 def origins(catalog: Catalog) -> DataFrame:
     """Each reporting column with every source column that it comes from, and the fewest hops."""
     reports = catalog.level(ATTRIBUTE, catalog.reporting_model)
     sources = catalog.level(ATTRIBUTE, catalog.source_model)
+    ends = measure(_attribute_ends(catalog))
     return (
-        _follow(catalog, reports.selectExpr("id AS origin", "id AS node"), "TO", "FROM")
+        _follow(ends, reports.selectExpr("id AS origin", "id AS node"), "TO", "FROM")
         .where("hops > 0")
         .selectExpr("origin AS report_id", "node AS origin_id", "hops")
         .join(sources.selectExpr("id AS origin_id", "object_path AS origin_path"), "origin_id")
@@ -48,15 +55,13 @@ def impact(catalog: Catalog) -> DataFrame:
     tables = catalog.level(CLASSIFIER, catalog.source_model).selectExpr(
         "id AS table_id", "object_path"
     )
+    ends = measure(_attribute_ends(catalog))
     # A column that lineage never mentions can neither reach anything nor be reached.
-    starts = (
-        _attribute_ends(catalog)
-        .selectExpr("parent_id AS origin", "object_id AS node")
-        .join(tables.selectExpr("table_id AS origin"), "origin", "left_semi")
-    )
+    mentioned = ends.frame.selectExpr("parent_id AS origin", "object_id AS node")
+    starts = mentioned.join(tables.selectExpr("table_id AS origin"), "origin", "left_semi")
     is_report = F.col("model_id") == catalog.reporting_model
     affected = (
-        _follow(catalog, starts, "FROM", "TO")
+        _follow(ends, starts, "FROM", "TO")
         .where("hops > 0")
         .join(catalog.level(ATTRIBUTE).selectExpr("id AS node", "model_id", "parent_id"), "node")
         .groupBy(F.expr("origin AS table_id"))

@@ -12,18 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.sql import exprs
-from vaultwright.operators.joins import with_group_totals
+from vaultwright.operators.joins import look_up, with_group_totals
 from vaultwright.operators.sets import stack
 from vaultwright.sources.scratch import Measured, checkpoint, measure
 
-_STEPS_PER_TABLE = 6
 _PIECES_PER_PLAN = 16
 
 
-def _save_step(frame: DataFrame, step: int, marked: str = "false") -> Measured:
-    return measure(frame, marked, as_table=step % _STEPS_PER_TABLE == 0)
-
-
 def _gathered(pieces: list[DataFrame], piece: DataFrame) -> list[DataFrame]:
     """Add a piece of a growing result, merging the pieces before their union gets too wide."""
     pieces = [*pieces, piece]
@@ -43,16 +38,21 @@ def shortest_hops(starts: DataFrame, *legs: DataFrame) -> DataFrame:
     of each of the ``legs`` in turn. With two legs a junction of m inputs and n outputs takes
     m + n edges instead of m × n.
     """
-    edges = [measure(leg.selectExpr("src AS node", "dst").distinct()).for_join for leg in legs]
+    edges = [measure(leg.selectExpr("src AS node", "dst").distinct()) for leg in legs]
     frontier = measure(starts.selectExpr("origin", "node", "0 AS hops").distinct())
-    reached = [frontier.frame]
+    reached, reached_is_large = [frontier.frame], False
     for hops in count(1):
-        arrivals = frontier.frame
+        # The last hops of a search concern few origins; they should not shuffle all edges and results.
+        reached_is_large |= not frontier.fits_broadcast
+        known = stack(reached)
+        if reached_is_large and frontier.fits_broadcast:
+            known = known.join(frontier.for_join, "origin", "left_semi")
+        arrivals = frontier.frame if edges[0].fits_broadcast else frontier.for_join
         for leg_no, leg in enumerate(edges):
             departures = arrivals.distinct() if leg_no else arrivals
-            arrivals = departures.join(leg, "node").selectExpr("origin", "dst AS node", "hops")
+            arrivals = departures.join(leg.for_join, "node").selectExpr("origin", "dst AS node", "hops")
         frontier = measure(
-            stack([*reached, arrivals.selectExpr("origin", "node", "hops + 1 AS hops")])
+            known.unionByName(arrivals.selectExpr("origin", "node", "hops + 1 AS hops"))
             .groupBy("origin", "node")
             .agg(F.expr("min(hops) AS hops"))
             .where(f"hops = {hops}")
@@ -83,9 +83,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         merges.append(merge)
         contracted = _label_ends(remaining.frame, merge.for_join, "leader")
-        remaining = _save_step(
-            _undirected(contracted.selectExpr("src_leader AS src", "dst_leader AS dst")), step
-        )
+        remaining = measure(_undirected(contracted.selectExpr("src_leader AS src", "dst_leader AS dst")))
 
     # The smallest graphs are resolved first, so each merge is joined once.
     leaders = nodes.selectExpr("node", "node AS leader").limit(0)
@@ -132,9 +130,8 @@ def tree_roots(parents: DataFrame) -> DataFrame:
             "node AS ancestor", "ancestor AS next", "depth AS further", "at_root"
         )
         jumped = climbing.drop("at_root").join(above, "ancestor")
-        state = _save_step(
+        state = measure(
             jumped.selectExpr("node", "next AS ancestor", "depth + further AS depth", "at_root"),
-            step=len(arrived),
             marked="at_root",
         )
         arrived.append(state.frame.where("at_root"))
@@ -151,14 +148,10 @@ def build_waves(edges: DataFrame) -> DataFrame:
     released = [waiting.frame.limit(0)]
     while waiting.marked_rows:
         held = waiting.frame.where("held")
-        blockers = waiting.for_join.where("held").selectExpr("dst AS src")
-        advanced = held.withColumn("wave", F.expr("wave + 1"))
-        waiting = _save_step(
-            advanced.join(blockers, "src", "left_semi").unionByName(
-                advanced.join(blockers, "src", "left_anti").withColumn("held", F.lit(False))
-            ),
-            step=len(released),
-            marked="held",
+        blocked = held.selectExpr("dst AS src", "true AS blocked").distinct()
+        advanced = look_up(held, F.broadcast(blocked) if waiting.fits_broadcast else blocked, ["src"])
+        waiting = measure(
+            advanced.selectExpr("src", "dst", "wave + 1 AS wave", "blocked IS NOT NULL AS held"), marked="held"
         )
         if waiting.marked_rows == waiting.rows:
             break
@@ -192,7 +185,7 @@ def edges_on_cycles(edges: DataFrame) -> DataFrame:
         confirmed.append(judged.frame.where("NOT open").drop("open"))
         if not judged.marked_rows:
             return stack(confirmed)
-        undecided = measure(judged.frame.where("open").drop("open"), as_table=True).frame
+        undecided = judged.frame.where("open").drop("open")
 
 
 def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
@@ -200,7 +193,7 @@ def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
     arcs = measure(edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (down, node, dst)"))
     sides = arcs.frame.selectExpr("node", "explode(array(true, false)) AS down").distinct()
     labels = measure(sides.selectExpr("*", "node AS label", "true AS changed"), marked="changed")
-    for step in count(1):
+    while True:
         known = labels.frame.drop("changed")
         passed_on = labels.frame.where("changed").join(arcs.for_join, ["down", "node"])
         # A relative's relative is a relative too; taking it shortens long cycles by half.
@@ -210,12 +203,11 @@ def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
             passed_on.selectExpr("down", "dst AS node", "label"),
             known.join(further, ["down", "label"]).selectExpr("down", "node", "further AS label"),
         ]
-        labels = _save_step(
+        labels = measure(
             stack(offers)
             .groupBy("down", "node")
             .agg(*exprs(f"min_by(label, (xxhash64({seed}, label), label)) AS best", "max(own) AS own"))
             .selectExpr("down", "node", "best AS label", "best <> own AS changed"),
-            step,
             marked="changed",
         )
         if not labels.marked_rows:

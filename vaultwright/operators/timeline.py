@@ -110,9 +110,18 @@ class Timeline:
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is last in ``order``. Each task reduces its rows before shuffling."""
+    return _extreme("max", rows, keys, order)
+
+
+def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is first in ``order``. Each task reduces its rows before shuffling."""
+    return _extreme("min", rows, keys, order)
+
+
+def _extreme(aggregate: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     others = [name for name in rows.columns if name not in {*keys, *order}]
-    newest = F.expr(f"max(struct({listed([*order, *others])})) AS _latest")
-    return rows.groupBy(*keys).agg(newest).select(*keys, "_latest.*")
+    chosen = F.expr(f"{aggregate}(struct({listed([*order, *others])})) AS _chosen")
+    return rows.groupBy(*keys).agg(chosen).select(*keys, "_chosen.*")
 
 
 def as_of_join(

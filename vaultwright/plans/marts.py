@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from vaultwright.plans.steps import run_together
 from vaultwright.sources.inputs import read_table, read_tables
 from vaultwright.sources.scratch import checkpoint, measure
 from vaultwright.sources.stored import KeyedTable, StoredTable
+from vaultwright.vault.staging import arrived_between
 
 
 def build_customer_dimension(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
@@ -117,3 +118,16 @@ class RevenueMart:
             stored.join(corrected.for_join, "order_no", "left_semi"),
             stored.join(rewritten.for_join, "bill_to").where("since <= first_ts"),
         ]
+
+
+def merge_revenue(
+    spark: SparkSession,
+    data_dir: str,
+    target: str,
+    batch: str,
+    arrived_from: datetime | None = None,
+    arrived_before: datetime | None = None,
+) -> DataFrame:
+    """Merge the records that arrived in a period into ``<target>/revenue_mart``; return the changes."""
+    records = arrived_between(read_table(spark, data_dir, "stage_records"), arrived_from, arrived_before)
+    return RevenueMart(spark, f"{target}/revenue_mart").merge(records, batch)

@@ -46,7 +46,8 @@ def forecast_year(fact: DataFrame, year: int, history_years: int = 5) -> DataFra
         "2 * by_sin / n + slope * cot(pi() / 12) AS sin_weight",
         "slope * slope * spread AS trend_power",
         "(cos_weight * cos_weight + sin_weight * sin_weight) * n / 2 AS wave_power",
-        "greatest(squares - n * level * level - trend_power - wave_power, 0) / (n - 4) AS noise",
+        "n * level * level + trend_power + 2 * (by_cos * by_cos + by_sin * by_sin) / n AS explained",
+        "greatest(squares - explained, 0) / (n - 4) AS noise",
     )
     trend = "greatest(1 - try_divide(noise, trend_power), 0) * slope * (t + (n + 1) / 2)"
     wave = """greatest(1 - try_divide(2 * noise, wave_power), 0)

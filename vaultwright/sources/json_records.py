@@ -9,28 +9,32 @@ from pyspark.sql import functions as F
 
 EXTRA_FIELDS = "EXTRA_FIELDS"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENVELOPE = "records array<map<string,string>>, seal string, damaged string"
+_ENVELOPE = "records array<map<string,string>>, damaged string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 def parse_records(text: Column | str) -> Column:
     """One map per object, or null unless the text is one complete JSON array of objects.
 
-    Spark stops reading at the end of the first JSON value and would accept ``[...] rubbish``.
-    So the text is parsed inside an envelope that ends with a hash of the text, which the parser
-    only reaches if nothing stands between the array and it.
+    Spark stops reading at the end of the first JSON value and would accept ``[...] rubbish``. So
+    the text is parsed inside an envelope whose second and last key is a hash of the text. The
+    envelope has exactly these two keys only if nothing follows the array.
     """
-    seal = F.md5(text)
-    envelope = F.concat(F.lit('{"records":'), text, F.lit(',"seal":"'), seal, F.lit('"}'))
-    parsed = F.from_json(envelope, _ENVELOPE, _STRICT_JSON | {"columnNameOfCorruptRecord": "damaged"})
+    seal = F.hex(F.xxhash64(text))
+    envelope = F.concat(F.lit('{"records":'), text, F.lit(',"'), seal, F.lit('":0}'))
+    sealed = F.json_object_keys(envelope) == F.array(F.lit("records"), seal)
 
-    def records_if_whole(result: Column) -> Column:
-        records = result["records"]
-        whole = (result["seal"] == seal) & result["damaged"].isNull()
-        return F.when(whole & F.forall(records, F.isnotnull), records)
+    def records_if_sound(parsed: Column) -> Column:
+        records = parsed["records"]
+        return F.when(parsed["damaged"].isNull() & F.forall(records, F.isnotnull), records)
 
     # A lambda's argument is computed once, however often the optimizer copies the expression.
-    return F.transform(F.array(parsed), records_if_whole)[0]
+    parsed_once = F.transform(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON)), records_if_sound)
+    return F.when(sealed, parsed_once[0])
 
 
 def conform(rows: DataFrame, record: str, required: Sequence[str]) -> DataFrame:

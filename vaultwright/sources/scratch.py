@@ -36,9 +36,17 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage, in a way that survives lost executors."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once and cut its lineage, in a way that survives lost executors.
+
+    A plain checkpoint keeps what the optimizer guessed about the old plan. In a loop every
+    self-join then squares the size estimate until planning takes minutes, and stale constraints
+    can fail a later union. So the saved rows are handed back as a frame without a past.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    saved = frame.checkpoint()._jdf
+    fresh = spark._jsparkSession.internalCreateDataFrame(saved.queryExecution().toRdd(), saved.schema(), False)
+    return DataFrame(fresh, spark)
 
 
 @dataclass(frozen=True)
@@ -56,31 +64,16 @@ class Measured:
         return F.broadcast(self.frame) if self.fits_broadcast else self.frame
 
 
-def measure(frame: DataFrame, marked: str = "false", as_table: bool = False) -> Measured:
-    """Checkpoint a frame, counting its rows, its bytes and the rows where ``marked`` holds.
-
-    A checkpoint inherits the size estimate of its plan, which every self-join squares until
-    merely multiplying the estimates takes minutes. Loops therefore pass ``as_table`` now and
-    then: Parquet is slower to write, but starts afresh from the true size.
-    """
-    spark = frame.sparkSession
+def measure(frame: DataFrame, marked: str = "false") -> Measured:
+    """Checkpoint a frame, counting its rows, its bytes and the rows where ``marked`` holds."""
     width = " + ".join(
-        f"coalesce(octet_length(string({quoted(name)})), 0L) + {_BYTES_PER_FIELD}"
-        for name in frame.columns
+        f"coalesce(octet_length(string({quoted(name)})), 0L) + {_BYTES_PER_FIELD}" for name in frame.columns
     )
+    totals = exprs("count(*) AS rows", f"count_if({marked}) AS marked", f"sum({width}) AS size")
     observation = Observation()
-    observed = frame.observe(
-        observation,
-        *exprs("count(*) AS rows", f"count_if({marked}) AS marked", f"sum({width}) AS size"),
-    )
-    if as_table:
-        path = new_folder(spark)
-        observed.write.parquet(path)
-        saved = spark.read.schema(frame.schema).parquet(path)
-    else:
-        saved = checkpoint(observed)
+    saved = checkpoint(frame.observe(observation, *totals))
     counts = observation.get
-    fits = (counts["size"] or 0) <= _broadcast_limit(spark)
+    fits = (counts["size"] or 0) <= _broadcast_limit(frame.sparkSession)
     return Measured(saved, counts["rows"], counts["marked"], fits)
 
 

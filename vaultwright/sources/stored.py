@@ -4,7 +4,7 @@ Plain Parquet can neither overwrite a table that the same job reads nor hide a w
 halfway. So every write goes to a folder of its own, and an empty marker file then publishes it::
 
     hubs/table_version=00000001-5f0c2a9e/part-....parquet
-    hubs/_published/00000001-5f0c2a9e.append.january
+    hubs/_published/00000001-5f0c2a9e.january.append
 
 Readers follow the markers. A write may carry a *label* (``january`` above); a labelled write
 happens at most once, which is what makes jobs and streams restartable. Nothing is ever renamed
@@ -14,7 +14,7 @@ or deleted, and a table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vaultwright.functions.sql import quoted
 from vaultwright.operators.joins import join_null_safe
 from vaultwright.sources import files
 from vaultwright.sources.inputs import empty_table
@@ -64,14 +65,19 @@ class StoredTable:
     def read(self) -> DataFrame:
         current = self._current()
         if current:
-            return self._scan(current, self.schema).drop(_VERSION)
+            return self._declared(self._scan(current, self.schema).drop(_VERSION))
         if self.schema is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         return empty_table(self.spark, self.schema)
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._publish(self._declared(rows), "replace", label)
+    def replace(
+        self, rows: DataFrame, label: str = "", before_publishing: Callable[[DataFrame], object] | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        ``before_publishing`` sees the written rows first. If it fails, the table stays as it was.
+        """
+        return self._publish(self._declared(rows), "replace", label, before_publishing)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows``, and return what this write (or an earlier one with its label) stored."""
@@ -86,22 +92,26 @@ class StoredTable:
             return rows
         return rows.select(*StructType.fromDDL(self.schema).fieldNames(), *extra)
 
-    def _publish(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+    def _publish(
+        self, rows: DataFrame, kind: str, label: str, before_publishing: Callable[[DataFrame], object] | None = None
+    ) -> DataFrame:
         writes = self._writes()
-        write = next((earlier for earlier in writes if label and earlier.label == label), None)
-        if write is None:
-            write = _Write(f"{len(writes) + 1:08d}-{uuid.uuid4().hex[:8]}", kind, label)
-            writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
-            writer.save(self._folder(write))
-            marker = f"{write.version}.{kind}.{quote(label, safe='')}".removesuffix(".")
-            files.touch(self.spark, f"{self.path}/_published/{marker}")
-        return self._scan([write], rows.schema).drop(_VERSION)
+        earlier = next((write for write in writes if label and write.label == label), None)
+        write = earlier or _Write(f"{len(writes) + 1:08d}-{uuid.uuid4().hex[:8]}", kind, label)
+        if not earlier:
+            rows.write.format(self.file_format).partitionBy(*self.partition_by).save(self._folder(write))
+        written = self._scan([write], rows.schema).selectExpr(*map(quoted, rows.columns))
+        if not earlier:
+            if before_publishing:
+                before_publishing(written)
+            files.touch(self.spark, f"{self.path}/_published/{write.version}.{quote(label, safe='')}.{kind}")
+        return written
 
     def _writes(self) -> list[_Write]:
         writes = []
         for marker in files.list_names(self.spark, f"{self.path}/_published"):
-            version, kind, *label = marker.split(".", 2)
-            writes.append(_Write(version, kind, unquote("".join(label))))
+            version, *label, kind = marker.split(".")
+            writes.append(_Write(version, kind, unquote(".".join(label))))
         return writes
 
     def _current(self) -> list[_Write]:

@@ -74,3 +74,9 @@ def maintain_catalog(spark: SparkSession, data_dir: str, target: str, pace: Pace
 
     pace.run(pace.read(spark, data_dir, "catalog_patches"), folder, write)
     return catalog.read()
+
+
+def patched_only(live: DataFrame) -> DataFrame:
+    """The patchable fields of the objects that have had an accepted patch."""
+    columns = [*ADDRESS, "stored_id", *PATCH_FIELDS, "patches", "last_sent_at"]
+    return live.where("patches > 0").select(*columns)

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultwright.catalog.model import ADDRESS
-from vaultwright.catalog.patches import PATCH_FIELDS
 from vaultwright.sources.scratch import new_folder
 from vaultwright.streaming import catalog, landing, revenue, vault
 
@@ -27,9 +25,7 @@ def stream_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_catalog_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects of the live catalog that have been patched."""
-    live = catalog.maintain_catalog(spark, data_dir, new_folder(spark))
-    columns = [*ADDRESS, "stored_id", *PATCH_FIELDS, "patches", "last_sent_at"]
-    return live.where("patches > 0").select(*columns)
+    return catalog.patched_only(catalog.maintain_catalog(spark, data_dir, new_folder(spark)))
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from vaultwright.operators.joins import join_metadata, look_up
 from vaultwright.operators.sets import stack
 from vaultwright.operators.timeline import Timeline
 from vaultwright.sources.scratch import checkpoint
-from vaultwright.vault.loads import fields_named, is_complete
+from vaultwright.vault.loads import is_complete, read_fields
 from vaultwright.vault.staging import key_mentions
 
 KeyFields = Mapping[str, Sequence[str]]
@@ -23,10 +23,9 @@ def reconcile(records: DataFrame, hub_loads: DataFrame) -> DataFrame:
     """Per hub load: rows delivered, distinct and keyless records, keys, and keys of its own."""
     hub_loads = checkpoint(hub_loads)
     load = [*STAGE_TABLE, "hub_name", "bk_source_column_list"]
-    runnable = hub_loads.selectExpr(*load, "split(bk_source_column_list, ',') AS columns").distinct()
+    runnable = hub_loads.selectExpr(*load, "split(bk_source_column_list, ',') AS business_key").distinct()
     per_key = (
-        join_metadata(records, runnable, STAGE_TABLE)
-        .selectExpr(*load, "record_id", f"{fields_named('columns')} AS business_key")
+        read_fields(records, runnable, ["business_key"])
         .groupBy(*load, "business_key")
         .agg(*exprs("count(*) AS deliveries", "count(DISTINCT record_id) AS records"))
     )

@@ -52,7 +52,7 @@ def load_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_satellites(spark: SparkSession, data_dir: str) -> DataFrame:
     """All satellite versions after every configured satellite load has run."""
-    return _fully_loaded(spark, data_dir, SATELLITE).drop("hash_key")
+    return _fully_loaded(spark, data_dir, SATELLITE).drop("hub_name", "hash_key")
 
 
 def load_vault_batches(spark: SparkSession, data_dir: str, cut: datetime = BATCH_CUT) -> DataFrame:

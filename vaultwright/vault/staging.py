@@ -31,6 +31,15 @@ def split_by_arrival(records: DataFrame, cut: datetime) -> tuple[DataFrame, Data
     return records.where(earlier), records.where(~earlier)
 
 
+def arrived_between(records: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The records that landed from ``start`` up to, but not at, ``end``. Either may be open."""
+    if start:
+        _, records = split_by_arrival(records, start)
+    if end:
+        records, _ = split_by_arrival(records, end)
+    return records
+
+
 def staged(records: DataFrame, layouts: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """The records of some tables, of all schemas, with chosen fields as columns. One scan.
 
