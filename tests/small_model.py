@@ -68,4 +68,8 @@ def catalog_tables() -> dict[str, list]:
     for name, assoc_type, domain, target, columns in ASSOCIATIONS:
         associations.append((name, "biz", assoc_type, name, domain, target))
         feed(name, columns)
-    return {"catalog_objects": list(objects.values()), "catalog_associations": associations, "transform_ends": ends}
+    return {
+        "catalog_objects": list(objects.values()),
+        "catalog_associations": associations,
+        "transform_ends": ends,
+    }

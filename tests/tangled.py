@@ -80,7 +80,11 @@ def _inventories(random: _Dice) -> dict[str, list]:
     columns = [(*table, name, n) for table in tables for n, name in enumerate(LAYOUTS[table[1]], start=1)]
     registry = [("S1", "FULL"), ("S1", "DELTA"), ("S2", "full"), ("", "FULL"), ("BARE", None), (None, "CDC")]
     rules = [
-        (random.pick(*SCHEMAS, "DRAFTS", None), random.pick(*LAYOUTS, "NONE", None), random.pick(1, 1, 0, 2, None))
+        (
+            random.pick(*SCHEMAS, "DRAFTS", None),
+            random.pick(*LAYOUTS, "NONE", None),
+            random.pick(1, 1, 0, 2, None),
+        )
         for _ in range(60)
     ]
     return {
@@ -137,10 +141,12 @@ def _associations(random: _Dice, objects: list[dict]) -> list[tuple]:
         return random.mostly(random.choice(_ids(objects, 2, "biz")), None, random.choice(objects)["id"])
 
     names = ("billed to", "Billed To", "billed_to", "gehört zu", "", None)
-    return [
+    associations = [
         (f"r{n}", random.mostly("biz", "sandbox"), random.mostly("Relationship", "Other"), name, end(), end())
         for n, name in enumerate(random.choices(names, k=24))
     ]
+    # Orphaned key attributes still name this range as their parent.
+    return [*associations, *((f"lost{n}", "biz", "Relationship", "was", end(), "dangling") for n in range(3))]
 
 
 def _transform_ends(random: _Dice, objects: list[dict], associations: list[tuple]) -> list[tuple]:
@@ -176,7 +182,16 @@ def _patches(random: _Dice, objects: list[dict]) -> list[tuple]:
 
 
 def _downloads(random: _Dice) -> list[tuple]:
-    keys = ["stage_table", "STAGE_TABLE", "Hub_Name", "sat_name", "link_name", "reference_hash_column", "é", ""]
+    keys = [
+        "stage_table",
+        "STAGE_TABLE",
+        "Hub_Name",
+        "sat_name",
+        "link_name",
+        "reference_hash_column",
+        "é",
+        "",
+    ]
     values = ["x", "X", "", 'q"\n', None, 7, 1.5, True, [1, "a"], {"k": None}]
 
     def record() -> str:
@@ -206,16 +221,20 @@ def _stage_records(random: _Dice) -> list[tuple]:
         "NATION_CODE": ["N1", "N2", "N3", "N4", ""],
         "ORDER_DATE": ["2024-02-29", "2023-01-01"] * 9
         + ["2023-02-29", "2024-2-9", "2024-02-29\n", " 2024-02-29", "0000-01-01"],
-        "AMOUNT": ["1", "-2.5", "10.25", "9999999999999999.99"] * 5 + ["1.", "1.234", "+1", "1\n", "١", "1e3"],
+        "AMOUNT": ["1", "-2.5", "10.25", "9999999999999999.99"] * 5
+        + ["1.", "1.234", "+1", "1\n", "١", "1e3"],
     }
 
+    resent = {"NAME": "a", "SEGMENT": None, "BALANCE": "", "ORDER_DATE": "2023-01-01", "AMOUNT": "1"}
+
+    def value(key: str) -> str | None:
+        return random.mostly(random.choice(pools.get(key, ["a", "a", "a", "A", ""])), None)
+
     def record(record_id: int) -> tuple:
         name = random.pick(*LAYOUTS, *["CUSTOMERS", "ORDERS"] * 4)
-        payload = {key: random.mostly(random.choice(pools.get(key, ["a", "a", "a", "A", ""])), None) for key in LAYOUTS[name]}
-        if random.random() < 0.6:
-            resent = {"NAME": "a", "SEGMENT": None, "BALANCE": "", "ORDER_DATE": "2023-01-01", "AMOUNT": "1", "STATUS": "a"}
-            payload |= {key: value for key, value in resent.items() if key in payload}
-        payload = random.mostly(payload, None, {}, payload | {"EXTRA": None}, dict(list(payload.items())[:-1]))
+        usual = resent if random.random() < 0.6 else {}
+        fields = [(key, usual.get(key, value(key))) for key in LAYOUTS[name]]
+        payload = random.mostly(fields, None, [], [*fields, ("EXTRA", None)], fields[:-1])
         load_ts = random.choice(MOMENTS)
         delay = random.pick(0, 0.5, -0.5, 86400, 86400.000001, 86400 * 400, -86400 * 100)
         schema = random.pick("S1", "S1", "S1", *SCHEMAS)
@@ -230,7 +249,12 @@ def _fact(random: _Dice) -> list[tuple]:
     nations = ["Vebenenia", "VEBENENIA", "L'Ovara", "Papake Isles", "x' OR '1'='1", "Ａ", "😀", "", None]
     amounts = [None, *map(Decimal, ("0", "5", "-5", "5", "0.01"))]
     rows = [
-        (day, random.choice(nations), random.choice(amounts), datetime.combine(day or CUT, CUT.time()) + delay)
+        (
+            day,
+            random.choice(nations),
+            random.choice(amounts),
+            datetime.combine(day or CUT, CUT.time()) + delay,
+        )
         for day in random.choices(days, k=220)
         for delay in [timedelta(hours=random.pick(-1, 47, 48))]
     ]
@@ -243,7 +267,10 @@ def _questions(random: _Dice) -> list[dict]:
         parts.append(random.mostly("nation", "country", "NATION", "nation please"))
         return random.mostly(" ", "\t,", " ", "-").join(parts) + random.pick("", "", "?!\r\n")
 
-    return [{"question_id": n, "asked_at": random.choice(MOMENTS), "prompt": random.mostly(prompt(), "")} for n in range(60)]
+    return [
+        {"question_id": n, "asked_at": random.choice(MOMENTS), "prompt": random.mostly(prompt(), "")}
+        for n in range(60)
+    ]
 
 
 def _typed_tables(random: _Dice) -> dict[str, list]:

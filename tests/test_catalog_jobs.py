@@ -14,7 +14,12 @@ from vaultwright.sources.inputs import MissingColumns
 from vaultwright.sources.stored import StoredTable
 
 COLUMNS = [("STG", "ORDERS", "O_KEY", 1), ("STG", "ORDERS", "O_TOTAL", 2), ("STG", "VWAP", "P", 1)]
-COLUMNS += [("STG", "vw_x", "A", 1), ("UNLISTED", "T", "A", 1), ("BR", "MARGIN", "PCT", 1), ("BR", "DRAFT", "A", 1)]
+COLUMNS += [
+    ("STG", "vw_x", "A", 1),
+    ("UNLISTED", "T", "A", 1),
+    ("BR", "MARGIN", "PCT", 1),
+    ("BR", "DRAFT", "A", 1),
+]
 WAREHOUSE = {
     "load_config": [("STG", "FULL"), ("STG", "DELTA"), ("EMPTY", None), (None, "CDC")],
     "business_rules": [("BR", "MARGIN", 1), ("BR", "NO_TABLE", 1), ("BR", "DRAFT", 0), ("WIP", "X", None)],
@@ -33,7 +38,9 @@ def _by_path(catalog) -> dict:
 
 
 def _outcomes(spark, target: str) -> Counter:
-    return Counter(row.outcome for row in StoredTable(spark, f"{target}/source_sync_outcomes").read().collect())
+    return Counter(
+        row.outcome for row in StoredTable(spark, f"{target}/source_sync_outcomes").read().collect()
+    )
 
 
 def test_source_sync_builds_the_tree_once(spark, warehouse, target):
@@ -45,7 +52,8 @@ def test_source_sync_builds_the_tree_once(spark, warehouse, target):
     assert first.keys() == {"STG", "EMPTY", *tables}
     assert (first["STG"].description, first["EMPTY"].description) == ("Loading type: FULL", None)
     column = first["STG/ORDERS/O_KEY"]
-    assert (column.model_id, column.tenant_id, column.parent_id) == ("landing", "acme", first["STG/ORDERS"].id)
+    assert (column.model_id, column.tenant_id) == ("landing", "acme")
+    assert column.parent_id == first["STG/ORDERS"].id
     assert _outcomes(spark, target) == {"created": 7, "rejected": 1}
 
     assert _by_path(jobs.sync_sources(spark, warehouse, target, "landing", "acme")) == first
@@ -88,7 +96,9 @@ def test_export_is_replaced_by_a_rerun(spark, warehouse, target):
     for _ in range(2):
         jobs.export_catalog(spark, warehouse, target)
     (folder,) = StoredTable(spark, f"{target}/catalog_export").folders()
-    lines = [json.loads(line) for path in Path(folder).glob("*.json") for line in path.read_text().splitlines()]
+    lines = [
+        json.loads(line) for path in Path(folder).glob("*.json") for line in path.read_text().splitlines()
+    ]
     documents = {tuple(line["object_path"]): json.loads(line["document"]) for line in lines}
     assert len(lines) == 5 and documents["BR", "MARGIN", "PCT"]["order"] == 1
 

@@ -22,7 +22,9 @@ def test_query_result_can_be_stored(spark, tangled, target):
 
 
 def test_sql_arguments_are_given_as_json(tangled, capsys):
-    main(["sql", "--data-dir", tangled, "--statement", "SELECT typeof(:rate)", "--arguments", '{"rate": 1.50}'])
+    main(
+        ["sql", "--data-dir", tangled, "--statement", "SELECT typeof(:rate)", "--arguments", '{"rate": 1.50}']
+    )
     assert "decimal(3,2)" in capsys.readouterr().out
 
 

@@ -28,7 +28,9 @@ def test_column_profile(spark, data_dir):
         SELECT stage_schema, stage_table, key, count(*), count(*) - count(value), max(length(value)),
                count(DISTINCT value)
         FROM (SELECT *, unnest(map_entries(payload), recursive := true) FROM stage_records) GROUP BY ALL"""
-    _assert_close_counts(approx_stage_column_profile(spark, data_dir).collect(), duck(data_dir, exact).fetchall())
+    _assert_close_counts(
+        approx_stage_column_profile(spark, data_dir).collect(), duck(data_dir, exact).fetchall()
+    )
 
 
 def test_active_customers(spark, data_dir):

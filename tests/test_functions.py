@@ -23,7 +23,8 @@ def test_keys_that_would_concatenate_alike_hash_differently():
 
 
 def test_names_use_the_full_upper_case_and_keep_nulls():
-    assert _applied(names.hub_name, "string", ["Line Item", "Straße", None]) == ["H_LINE ITEM", "H_STRASSE", None]
+    labels = ["Line Item", "Straße", None]
+    assert _applied(names.hub_name, "string", labels) == ["H_LINE ITEM", "H_STRASSE", None]
     assert _applied(names.physical_name, "string", ["H_É😀 x1"]) == ["H_____1"]
 
 

@@ -54,7 +54,15 @@ def test_roots_of_a_deep_tree_leave_out_loops():
 
 def test_waves_tell_cycles_from_what_they_block():
     ladder = [*pairwise(range(40)), (0, 20), (3, 39), (50, 39)]
-    two_cycles_and_a_bridge = [(60, 61), (61, 60), (61, 62), (62, 63), *pairwise(range(63, 90)), (89, 63), (89, 90)]
+    two_cycles_and_a_bridge = [
+        (60, 61),
+        (61, 60),
+        (61, 62),
+        (62, 63),
+        *pairwise(range(63, 90)),
+        (89, 63),
+        (89, 90),
+    ]
     edges = {*ladder, *two_cycles_and_a_bridge, (5, 60), *_random_edges(3, range(100, 140), 55)}
 
     def after(node: int) -> set[int]:

@@ -50,3 +50,10 @@ def test_differences_treat_null_as_a_value():
     new = table(schema, [("same", None), (None, None), ("new", None)])
     kinds = differences(old, new, ["key"]).select("key", "change_kind")
     assert bag(kinds) == bag([(None, "update"), ("gone", "delete"), ("new", "insert")])
+
+
+def test_narrowing_keeps_every_row_of_the_batch_and_few_others(spark):
+    stored = spark.range(200_000).selectExpr("array(string(nullif(id, 0))) AS key", "id % 2 AS source")
+    batch = stored.where("key[0] IS NULL OR key[0] LIKE '%00'")
+    kept = bag(joins.narrowed_to(stored, batch, ["key", "source"]))
+    assert not bag(batch) - kept and kept.total() < 2 * batch.count()

@@ -24,7 +24,8 @@ from vaultwright.semantic.question_log import route
 
 
 def _select(folder: str, columns: str, statement: str) -> list[tuple]:
-    return duck(folder, f"SELECT {columns} FROM ({expected_sql(statement)}) WHERE model_id = 'src'").fetchall()
+    in_source_model = f"SELECT {columns} FROM ({expected_sql(statement)}) WHERE model_id = 'src'"
+    return duck(folder, in_source_model).fetchall()
 
 
 def _checked_roles(spark, folder: str) -> list:
@@ -43,7 +44,9 @@ def _checked_roles(spark, folder: str) -> list:
 
 def test_roles_of_held_out_columns_are_recalled(spark, sample_data):
     held_out = [row for row in _checked_roles(spark, str(sample_data / "sf0.01")) if row.held_out]
-    recalls = [mean(row.predicted_role == role for row in held_out if row.known_role == role) for role in ROLES]
+    recalls = [
+        mean(row.predicted_role == role for row in held_out if row.known_role == role) for role in ROLES
+    ]
     assert mean(recalls) >= 0.9
 
 
@@ -58,9 +61,12 @@ def _suggestion_hits(spark, folder: str) -> list[bool]:
     for row in sorted(suggest_column_mappings(spark, folder).collect()):
         suggested[row.column_id].append(row)
     columns = _select(folder, "source_id, table_id", "source_columns")
-    assert suggested.keys() == {column for column, parent in columns if column not in fed or parent[0] in "0123"}
+    assert suggested.keys() == {
+        column for column, parent in columns if column not in fed or parent[0] in "0123"
+    }
     for column, rows in suggested.items():
-        assert [row.suggestion_rank for row in rows] == [1, 2, 3] and len({row.attribute_id for row in rows}) == 3
+        assert [row.suggestion_rank for row in rows] == [1, 2, 3]
+        assert len({row.attribute_id for row in rows}) == 3
         assert rows[0].score >= rows[1].score >= rows[2].score and isfinite(rows[0].score)
         assert all(row.held_out == (column in fed) for row in rows)
     return [any(row.attribute_id in fed[c] for row in rows) for c, rows in suggested.items() if c in fed]
@@ -83,12 +89,15 @@ def test_rewiring_held_out_columns_changes_no_prediction(spark, sample_data):
     def predictions(is_key: bool) -> tuple:
         attribute = attributes.where(F.col("is_key") == is_key).first().attribute_id
         ends = (
-            catalog.transform_ends.join(columns.selectExpr("*", "'FROM' AS side"), ["object_id", "side"], "left_anti")
+            catalog.transform_ends.join(
+                columns.selectExpr("*", "'FROM' AS side"), ["object_id", "side"], "left_anti"
+            )
             .unionByName(columns.selectExpr("'rewired' AS resource_id", "'FROM' AS side", "object_id"))
             .unionByName(table("transform_ends", [("rewired", "TO", attribute)]))
         )
         rewired = replace(catalog, transform_ends=ends)
-        return bag(predict_roles(rewired, held_out).drop("known_role")), bag(suggest_attributes(rewired, held_out))
+        roles = predict_roles(rewired, held_out).drop("known_role")
+        return bag(roles), bag(suggest_attributes(rewired, held_out))
 
     assert predictions(is_key=True) == predictions(is_key=False)
 
@@ -97,7 +106,8 @@ def test_rewiring_held_out_columns_changes_no_prediction(spark, sample_data):
 def test_held_out_questions_are_routed_to_their_statement(spark, sample_data, scale, accuracy):
     rows = route_questions(spark, str(sample_data / scale)).collect()
     assert {row.predicted_sql for row in rows} <= {row.known_sql for row in rows if not row.held_out} - {None}
-    assert mean(row.predicted_sql == row.known_sql for row in rows if row.held_out and row.known_sql) >= accuracy
+    tested = [row for row in rows if row.held_out and row.known_sql]
+    assert mean(row.predicted_sql == row.known_sql for row in tested) >= accuracy
 
 
 def test_routing_learns_only_from_earlier_successful_answers():
@@ -118,13 +128,21 @@ def test_routing_learns_only_from_earlier_successful_answers():
         ],
     )
     routed = route(questions, F.expr("question_id >= 4")).orderBy("question_id").collect()
-    assert [row.predicted_sql for row in routed] == ["total", "total", "monthly", "monthly", "monthly", "total"]
+    assert [row.predicted_sql for row in routed] == [
+        "total",
+        "total",
+        "monthly",
+        "monthly",
+        "monthly",
+        "total",
+    ]
     assert {row.predicted_sql for row in route(questions, F.lit(True)).collect()} == {None}
 
 
 @pytest.mark.parametrize("scale, ratio", [("sf0.01", 1.0), ("sf0.1", 0.7)])
 def test_forecast_beats_a_flat_one(spark, sample_data, scale, ratio):
-    averages = "SELECT nation, sum(revenue) / 60 FROM fact_nation_orders WHERE year(orderdate) < 2024 GROUP BY 1"
+    averages = """SELECT nation, sum(revenue) / 60 FROM fact_nation_orders
+                  WHERE year(orderdate) < 2024 GROUP BY nation"""
     flat = dict(duck(sample_data / scale, averages).fetchall())
     rows = forecast_nation_revenue(spark, str(sample_data / scale)).collect()
     assert len(rows) == 12 * len(flat.keys() - {None})

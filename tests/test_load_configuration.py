@@ -46,7 +46,8 @@ def test_loadable_aliases_list_only_their_own_columns(spark, model):
         ("RETURNS", "H_LINE ITEM", "R_ORDER,R_NO"),
         ("CUSTOMER", "H_CUSTOMER_CUSTOMER_C_PARENT", "C_PARENT"),
     ]
-    assert bag(queries.hub_config_loadable(spark, model).select(*HUB_COLUMNS)) == bag(PLAIN_HUBS + foreign_keys)
+    hubs = queries.hub_config_loadable(spark, model)
+    assert bag(hubs.select(*HUB_COLUMNS)) == bag(PLAIN_HUBS + foreign_keys)
 
 
 def test_satellites_watch_attributes_that_are_not_marked_as_keys(spark, model):
@@ -108,19 +109,26 @@ def test_rows_of_one_table_cannot_be_saved_as_another(spark, target):
 
 def test_import_replaces_only_the_tenants_with_a_usable_download(spark, tmp_path, target):
     def imported(name: str, answers: dict[str, tuple]):
-        rows = [(n, tenant, HUB_LOAD, datetime(2024, 1, 1), *a) for n, (tenant, a) in enumerate(answers.items())]
+        rows = [
+            (n, tenant, HUB_LOAD, datetime(2024, 1, 1), *a) for n, (tenant, a) in enumerate(answers.items())
+        ]
         data_dir = write_tables(tmp_path / name, config_downloads=rows)
-        return jobs.import_config(spark, data_dir, target, HUB_LOAD).select("tenant_name", "hub_name", "extra_fields")
+        return jobs.import_config(spark, data_dir, target, HUB_LOAD).select(
+            "tenant_name", "hub_name", "extra_fields"
+        )
 
     # Answers of a catalog service, made up for the test.
     old, new = (200, '[{"hub_name": "OLD", "owner": "ops"}]'), (200, '[{"Hub_Name": "NEW"}]')
     imported("first", dict.fromkeys(["replaced", "emptied", "failed", "broken", "absent"], old))
     later = {"replaced": new, "emptied": (200, "[]"), "failed": (500, "[]"), "broken": (200, "[{")}
     kept = [(tenant, "OLD", {"OWNER": "ops"}) for tenant in ("failed", "broken", "absent")]
-    assert bag(imported("second", later)) == bag(imported("again", later)) == bag([("replaced", "NEW", {}), *kept])
+    assert bag(imported("second", later)) == bag(imported("again", later)) == bag(
+        [("replaced", "NEW", {}), *kept]
+    )
 
-    rejected = StoredTable(spark, f"{target}/rejected_downloads/{HUB_LOAD}").read().select("tenant_name", "reason")
-    assert bag(rejected) == bag([("failed", "failed_call"), ("broken", "malformed_body")])
+    rejected = StoredTable(spark, f"{target}/rejected_downloads/{HUB_LOAD}").read()
+    reasons = dict(rejected.select("tenant_name", "reason").collect())
+    assert reasons == {"failed": "failed_call", "broken": "malformed_body"}
     assert all(name.isupper() for name in StoredTable(spark, f"{target}/tenants/{HUB_LOAD}").read().columns)
 
 

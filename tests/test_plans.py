@@ -36,7 +36,13 @@ def test_one_pruned_and_filtered_scan(plan_of, name, pushed, unread):
 
 @pytest.mark.parametrize(
     "name",
-    ["catalog_change_history", "column_lineage", "config_changes", "early_and_orphan_keys", "revenue_running_totals"],
+    [
+        "catalog_change_history",
+        "column_lineage",
+        "config_changes",
+        "early_and_orphan_keys",
+        "revenue_running_totals",
+    ],
 )
 def test_no_python_no_cross_join_and_no_single_partition(plan_of, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan_of(name))

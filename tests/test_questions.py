@@ -74,7 +74,8 @@ def test_anything_but_a_query_of_the_bound_tables_is_refused(sandbox, other_tabl
 
 def test_arguments_are_values_and_the_order_is_kept(sandbox):
     statement = "/* why */ SELECT revenue FROM marts.fact WHERE nation <> :name ORDER BY 1; -- done"
-    assert [row[0] for row in sandbox.query(statement, {"name": "x' AND '1'='2"}).collect()] == [-2, 7, 10, 20]
+    result = sandbox.query(statement, {"name": "x' AND '1'='2"})
+    assert [row.revenue for row in result.collect()] == [-2, 7, 10, 20]
 
 
 def test_sandbox_leaves_no_view_behind(spark, sandbox):
@@ -158,9 +159,9 @@ def test_questions_are_answered_or_get_suggestions(fact):
 
 def test_answers_mostly_equal_those_in_the_log_which_they_never_read(spark, sample_data):
     items, results = _logged_results(sample_data / "sf0.01")
-    answers = queries.answer_questions(spark, str(sample_data / "sf0.01")).where("outcome <> 'not_understood'")
+    answers = queries.answer_questions(spark, str(sample_data / "sf0.01"))
     values = defaultdict(list)
-    for question, value in answers.select("question_id", "value").collect():
+    for question, value in answers.where("sql_text IS NOT NULL").select("question_id", "value").collect():
         values[question] += [value] if value is not None else []
     agrees = [
         question in values

@@ -73,7 +73,9 @@ def test_synonyms_and_named_filters_resolve(fact):
     assert (result.columns, bag(result)) == (["nation", "revenue"], bag([("A", -10)]))
 
 
-@pytest.mark.parametrize("aggregation, value", [("avg", -2), ("count", 3), ("min", -10), ("count_distinct", 3)])
+@pytest.mark.parametrize(
+    "aggregation, value", [("avg", -2), ("count", 3), ("min", -10), ("count_distinct", 3)]
+)
 def test_longer_periods_aggregate_the_rows_not_the_days(fact, aggregation, value):
     extended = REVENUE.extended(Field("figure", MEASURE, "revenue", "number", aggregation=aggregation))
     result = metrics(extended, fact, ["figure"], time="orderdate", grains=["month", "year"])
@@ -81,14 +83,17 @@ def test_longer_periods_aggregate_the_rows_not_the_days(fact, aggregation, value
 
 
 def test_any_result_becomes_chart_points():
-    wide = table("year int, a string, `b.c` string, total int", [(2024, "x", "y", 5), (None, None, None, None)])
+    wide = table(
+        "year int, a string, `b.c` string, total int", [(2024, "x", "y", 5), (None, None, None, None)]
+    )
     assert bag(chart_series(wide)) == bag([(2024, "x / y", "total", 5.0), (None, None, "total", None)])
     assert bag(chart_series(table("total int", [(5,)]))) == bag([(None, None, "total", 5.0)])
     assert chart_series(wide.drop("total")).isEmpty()
 
 
 def test_another_model_file_brings_its_own_table_and_qualified_names(spark, tmp_path):
-    table("city string, visits int", [("Oslo", 2), ("Oslo", 3)]).write.parquet(str(tmp_path / "trips.parquet"))
+    trips = table("city string, visits int", [("Oslo", 2), ("Oslo", 3)])
+    trips.write.parquet(str(tmp_path / "trips.parquet"))
     model_file = tmp_path / "travel.yaml"
     model_file.write_text(
         """
@@ -99,10 +104,12 @@ def test_another_model_file_brings_its_own_table_and_qualified_names(spark, tmp_
         verified_queries:
           - name: visits
             question: how many visits
-            sql: SELECT 'MARTS.trips', sum(visits) FROM MARTS.trips SEMI JOIN dwh.marts.`TRIPS` t USING (city);
+            sql: SELECT 'MARTS.trips', sum(visits)
+                 FROM MARTS.trips SEMI JOIN dwh.marts.`TRIPS` t USING (city);
         """
     )
     for wanted in ("visits", "how many visits"):
-        assert bag(run_verified_query(spark, str(tmp_path), wanted, str(model_file))) == bag([("MARTS.trips", 5)])
+        result = run_verified_query(spark, str(tmp_path), wanted, str(model_file))
+        assert bag(result) == bag([("MARTS.trips", 5)])
     with pytest.raises(UnknownName, match="nights"):
         run_verified_query(spark, str(tmp_path), "nights", str(model_file))

@@ -15,7 +15,9 @@ def _assert_every_partner_found(sets: dict, found: list[tuple], threshold: Fract
     def jaccard(one, other) -> Fraction:
         return Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other]))
 
-    with_partner = [one for one in sets if any(one != other and jaccard(one, other) >= threshold for other in sets)]
+    with_partner = [
+        one for one in sets if any(one != other and jaccard(one, other) >= threshold for other in sets)
+    ]
     assert sorted(member for member, _, _ in found) == sorted(with_partner)
     for member, partner, ratio in found:
         assert member != partner and jaccard(member, partner) >= threshold

@@ -30,7 +30,19 @@ def test_broadcast_follows_the_measured_size(spark, limit, fits):
 def test_only_one_complete_array_of_objects_parses():
     valid = ["[]", " [ {} ]\n", '[{"a": "]"}]']
     # Deliberately broken answers, made up for the test.
-    invalid = [None, "", "null", "{}", "[{}", "[{}]]", "[{}] x", "[{}][{}]", "[{},]", "[{}, null]", '[{}, ""]']
+    invalid = [
+        None,
+        "",
+        "null",
+        "{}",
+        "[{}",
+        "[{}]]",
+        "[{}] x",
+        "[{}][{}]",
+        "[{},]",
+        "[{}, null]",
+        '[{}, ""]',
+    ]
     invalid += ["[[]]", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', '[], "seal": "x"}', '[], "more": []']
     bodies = table("body string", [(body,) for body in valid + invalid])
     assert bag(bodies.where(parse_records("body").isNotNull())) == bag((body,) for body in valid)

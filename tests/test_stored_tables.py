@@ -54,9 +54,13 @@ def test_partitioned_table_keeps_its_declared_column_order(spark, target):
 def test_newest_upsert_of_a_key_wins(spark, target, compact_after):
     stored = KeyedTable(spark, target, SCHEMA, key=["name"], compact_after=compact_after)
     with_deletes = f"{SCHEMA}, is_deleted boolean"
-    stored.upsert(table(with_deletes, [("kept", 1, False), ("back", 1, False), (None, 1, False), ("no", 1, True)]))
+    stored.upsert(
+        table(with_deletes, [("kept", 1, False), ("back", 1, False), (None, 1, False), ("no", 1, True)])
+    )
     stored.upsert(table(with_deletes, [("back", 2, True), (None, 2, False), ("gone", 2, False)]))
     stored.upsert(table(with_deletes, [("gone", 3, True)]))
     stored.upsert(table(SCHEMA, [("back", 4)]))
     assert bag(stored.read()) == bag([("kept", 1), ("back", 4), (None, 2)])
     assert len(stored.folders()) <= compact_after
+    with pytest.raises(TypeError, match="KeyedTable"):
+        StoredTable(spark, target).read()

@@ -39,7 +39,9 @@ def _run_with_a_stop(spark, job, source: str, last_table: str, data_dir, target:
 
 
 @pytest.mark.parametrize("name, job, source, last_table", STREAMS, ids=[stream[0] for stream in STREAMS])
-def test_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, target, name, job, source, last_table):
+def test_stream_resumes_without_losing_or_doubling_rows(
+    spark, tmp_path, target, name, job, source, last_table
+):
     result = _run_with_a_stop(spark, job, source, last_table, tmp_path / "landing", target)
     assert_as_expected(result, name, tmp_path / "landing")
 
@@ -50,7 +52,8 @@ def test_patch_stream_resumes_and_keeps_the_whole_catalog(spark, tmp_path, targe
     assert_as_expected(catalog.patched_only(live), "stream_catalog_patches", folder)
 
     ids = [row.id for row in live.collect()]
-    assert len(set(ids) - {None}) == len(ids) and {stored["id"] for stored in TABLES["catalog_objects"]} < set(ids)
+    assert len(set(ids) - {None}) == len(ids)
+    assert {stored["id"] for stored in TABLES["catalog_objects"]} < set(ids)
     set_aside = StoredTable(spark, f"{target}/live_catalog/rejected_patches").read()
     assert bag(set_aside) == bag(rejected_patches(read_table(spark, str(folder), "catalog_patches")))
 

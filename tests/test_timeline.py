@@ -37,7 +37,9 @@ def timeline(request) -> Timeline:
 def test_neighbours_cross_the_slices(timeline):
     rows = table(SCHEMA, _events(1))
     result = timeline.with_neighbours(rows, previous={"before": "value"}, following={"after": "id"})
-    assert bag(result) == bag(rows.selectExpr("*", f"lag(value) OVER ({WINDOW})", f"lead(id) OVER ({WINDOW})"))
+    assert bag(result) == bag(
+        rows.selectExpr("*", f"lag(value) OVER ({WINDOW})", f"lead(id) OVER ({WINDOW})")
+    )
 
 
 def test_last_known_value_and_position_cross_the_slices(timeline):
@@ -71,7 +73,9 @@ def test_as_of_join_finds_the_state_in_force():
     history, questions = _events(3, 120), [(key, at, n) for key, at, n, _ in _events(4)]
 
     def in_force(key, moment):
-        states = [(at, n, value) for k, at, n, value in history if k == key and key is not None and at <= moment]
+        states = [
+            (at, n, value) for k, at, n, value in history if k == key and key is not None and at <= moment
+        ]
         return max(states)[2] if states else None
 
     asked = table("key string, at timestamp_ntz, question int", questions)

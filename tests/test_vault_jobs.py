@@ -52,6 +52,13 @@ def test_batches_add_only_what_is_new(spark, loads, target):
     assert vault.load(_orders((2, "ann", "10"), (6, "ann", "10")), loads, "repeat").isEmpty()
 
 
+def test_small_batch_is_checked_against_a_much_larger_vault(spark, loads, target):
+    vault = jobs.Vault(spark, target)
+    vault.load(_orders(*((day, f"payer {day}", str(day)) for day in range(1, 30))), loads, "history")
+    added = vault.load(_orders((30, "payer 3", "29"), (31, "newcomer", "31")), loads, "today")
+    assert bag(added.drop("object_name")) == bag((kind, 1) for kind in KINDS)
+
+
 def test_links_and_satellites_carry_the_hash_keys_of_their_hubs(spark, loads, target):
     vault = jobs.Vault(spark, target)
     vault.load(_orders((1, "1", "10")), loads, "first")
@@ -118,7 +125,8 @@ def test_revenue_mart_ends_as_a_full_build_in_any_order_of_batches(spark, tangle
 def test_every_order_counts_or_is_quarantined(spark, tangled, records, target):
     counted = sum(row.order_count for row in marts.build_staged_revenue(spark, tangled, target).collect())
     quarantined = StoredTable(spark, f"{target}/quarantined_orders").read().count()
-    assert quarantined and counted + quarantined == sales.orders(records).select("order_no").dropna().distinct().count()
+    orders = sales.orders(records).select("order_no").dropna().distinct().count()
+    assert quarantined and counted + quarantined == orders
 
 
 def test_typed_vault_reports_the_newest_extraction(spark, tmp_path, target):

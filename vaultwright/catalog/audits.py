@@ -54,29 +54,26 @@ def integrity_problems(catalog: Catalog) -> DataFrame:
 
 
 def _broken_pointers(catalog: Catalog) -> DataFrame:
-    """Check every id that points at something against what it may point at, in one anti-join."""
-
-    def pointers(rows: DataFrame, subject: str, pointer: str, role: str, problem: str) -> DataFrame:
-        return rows.selectExpr(
-            f"{subject} AS subject_id", f"{pointer} AS id", f"'{role}' AS role", f"'{problem}' AS problem"
+    """Check every id that points at an object against the type it must have, in one anti-join."""
+    associations = catalog.associations
+    other_outputs = catalog.outputs.join(associations.selectExpr("id AS target_id"), "target_id", "left_anti")
+    # Per problem: the rows to check, their subject, the pointer, and what it must point at.
+    checks = {
+        "orphan_classifier": (catalog.level(CLASSIFIER), "id", "in_collection", COLLECTION),
+        "orphan_attribute": (catalog.level(ATTRIBUTE), "id", "parent_id", CLASSIFIER),
+        "unknown_domain": (associations, "id", "has_domain", CLASSIFIER),
+        "unknown_range": (associations, "id", "has_range", CLASSIFIER),
+        "unknown_input": (catalog.inputs, "resource_id", "source_id", ATTRIBUTE),
+        "unknown_output": (other_outputs, "resource_id", "target_id", ATTRIBUTE),
+    }
+    pointers = stack(
+        rows.selectExpr(
+            f"{subject} AS subject_id",
+            f"'{problem}' AS problem",
+            f"{pointer} AS id",
+            f"'{object_type}' AS object_type",
         )
-
-    wanted = [
-        pointers(catalog.level(CLASSIFIER), "id", "in_collection", COLLECTION, "orphan_classifier"),
-        pointers(catalog.level(ATTRIBUTE), "id", "parent_id", CLASSIFIER, "orphan_attribute"),
-        pointers(catalog.associations, "id", "has_domain", CLASSIFIER, "unknown_domain"),
-        pointers(catalog.associations, "id", "has_range", CLASSIFIER, "unknown_range"),
-        pointers(catalog.inputs, "resource_id", "source_id", ATTRIBUTE, "unknown_input"),
-        pointers(
-            catalog.outputs.join(
-                catalog.associations.selectExpr("id AS target_id"), "target_id", "left_anti"
-            ),
-            "resource_id",
-            "target_id",
-            ATTRIBUTE,
-            "unknown_output",
-        ),
-    ]
-    present = catalog.objects.selectExpr("id", "object_type AS role")
-    broken = stack(wanted).join(present, ["id", "role"], "left_anti")
+        for problem, (rows, subject, pointer, object_type) in checks.items()
+    )
+    broken = pointers.join(catalog.objects, ["id", "object_type"], "left_anti")
     return broken.select("subject_id", "problem").distinct()

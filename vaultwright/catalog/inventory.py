@@ -44,9 +44,7 @@ def stage_schemas(load_config: DataFrame) -> DataFrame:
     )
 
 
-def stage_tables(
-    info_tables: DataFrame, schemas: DataFrame, view_prefix: str = VIEW_PREFIX
-) -> DataFrame:
+def stage_tables(info_tables: DataFrame, schemas: DataFrame, view_prefix: str = VIEW_PREFIX) -> DataFrame:
     """The tables of the given schemas, without generated views."""
     return (
         info_tables.where(~F.col("table_name").startswith(view_prefix))
@@ -78,9 +76,7 @@ def columns_of(info_columns: DataFrame, tables: DataFrame) -> DataFrame:
     return info_columns.join(tables, TABLE, "left_semi").distinct()
 
 
-def source_inventory(
-    load_config: DataFrame, info_tables: DataFrame, info_columns: DataFrame
-) -> Inventory:
+def source_inventory(load_config: DataFrame, info_tables: DataFrame, info_columns: DataFrame) -> Inventory:
     schemas = stage_schemas(load_config)
     tables = stage_tables(info_tables, schemas)
     rejected = load_config.where("stage_schema IS NULL")

@@ -101,7 +101,9 @@ class Catalog:
     def key_counts(self) -> DataFrame:
         """``classifier_id``, ``key_count`` for the classifiers that have key attributes."""
         keys = self.level(ATTRIBUTE).where("identifying").selectExpr("parent_id AS classifier_id")
-        return keys.groupBy("classifier_id").agg(F.expr("count(*) AS key_count"))
+        classifiers = self.level(CLASSIFIER).selectExpr("id AS classifier_id")
+        counts = keys.groupBy("classifier_id").agg(F.expr("count(*) AS key_count"))
+        return counts.join(classifiers, "classifier_id", "left_semi")
 
     @cached_property
     def relationships(self) -> DataFrame:

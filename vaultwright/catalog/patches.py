@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from vaultwright.catalog.model import ADDRESS, LEVELS
 from vaultwright.catalog.sync import upsert_objects
@@ -84,22 +83,20 @@ def change_history(stored: DataFrame, patches: DataFrame) -> DataFrame:
 
 def pending_retries(patches: DataFrame) -> DataFrame:
     """Per address, the values whose last patch failed: resending them undoes no later success."""
-    pending = [f"pending_{name}" for name in PATCH_FIELDS]
+    if_failed = (f"IF(last_{name}.status_code = 200, NULL, last_{name}) AS {name}" for name in PATCH_FIELDS)
+    patch_ids, times = (
+        ", ".join(f"{name}.{part}" for name in PATCH_FIELDS) for part in ("patch_id", "sent_at")
+    )
     return (
         patches.where(_ADDRESSED)
         .groupBy(*ADDRESS)
         .agg(*last_supplied())
+        .selectExpr(*ADDRESS, *if_failed)
         .selectExpr(
             *ADDRESS,
-            *(f"IF(last_{n}.status_code = 200, NULL, last_{n}) AS pending_{n}" for n in PATCH_FIELDS),
-        )
-        .select(
-            *ADDRESS,
-            *exprs(*(f"pending_{name}.value AS {name}" for name in PATCH_FIELDS)),
-            F.size(F.array_distinct(F.array_compact(F.array(*(f"{p}.patch_id" for p in pending)))))
-            .cast("bigint")
-            .alias("failed_patches"),
-            F.least(*(f"{patch}.sent_at" for patch in pending)).alias("waiting_since"),
+            *(f"{name}.value AS {name}" for name in PATCH_FIELDS),
+            f"bigint(size(array_distinct(array_compact(array({patch_ids}))))) AS failed_patches",
+            f"least({times}) AS waiting_since",
         )
-        .where("waiting_since IS NOT NULL")
+        .where("failed_patches > 0")
     )

@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultwright.catalog import audits, inventory, patches
 from vaultwright.catalog.model import ADDRESS, REPORTING_MODEL, SOURCE_MODEL, Catalog
-from vaultwright.catalog.sync import (
-    DEFAULT_TENANT,
-    inventory_objects,
-    merge_inventory,
-    sync_outcomes,
-)
+from vaultwright.catalog.sync import DEFAULT_TENANT, inventory_objects, merge_inventory, sync_outcomes
 from vaultwright.operators.sets import stack
 from vaultwright.plans import catalog as jobs
 from vaultwright.sources.inputs import read_table, read_tables
@@ -50,6 +45,11 @@ def model_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalog(read_table(spark, data_dir, "catalog_objects")).entity_attributes
 
 
+def source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogued column with the labels of its table and schema."""
+    return Catalog(read_table(spark, data_dir, "catalog_objects")).source_columns
+
+
 def relationship_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every relationship of the business model with the entities that it joins."""
     return Catalog.read(spark, data_dir, lineage=False).relationship_ends

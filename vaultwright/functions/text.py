@@ -22,3 +22,9 @@ def name_words(name: Column | str) -> Column:
 def letter_grams(text: Column | str, length: int) -> Column:
     """Every run of ``length`` characters, overlapping, found in one pass over the text."""
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
+
+
+def one_letter_missing(text: Column | str) -> Column:
+    """Every spelling of a non-empty text that leaves out one character."""
+    positions = F.sequence(F.lit(1), F.length(text))
+    return F.transform(positions, lambda position: F.overlay(text, F.lit(""), position, 1))

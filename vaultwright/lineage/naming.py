@@ -28,14 +28,10 @@ def column_stems(name: Column | str) -> Column:
 
 def named_source_columns(catalog: Catalog) -> DataFrame:
     """The columns of the source model with their words. The path stands in for a missing label."""
-    return (
-        catalog.source_columns.where(F.col("model_id") == catalog.source_model)
-        .select(
-            "source_id",
-            "table_id",
-            F.expr("column_ordinal AS ordinal"),
-            singular_words(F.expr("coalesce(stage_table, get(object_path, 1))")).alias("owner_words"),
-            column_stems(F.expr("coalesce(stage_column, get(object_path, 2))")).alias("column_words"),
-        )
-        .withColumn("table_words", stems("owner_words"))
+    return catalog.source_columns.where(F.col("model_id") == catalog.source_model).select(
+        "source_id",
+        "table_id",
+        F.expr("column_ordinal AS ordinal"),
+        singular_words(F.expr("coalesce(stage_table, get(object_path, 1))")).alias("owner_words"),
+        column_stems(F.expr("coalesce(stage_column, get(object_path, 2))")).alias("column_words"),
     )

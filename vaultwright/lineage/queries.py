@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.catalog.inventory import read_source_inventory
 from vaultwright.catalog.model import Catalog
-from vaultwright.lineage import mappings, roles, suggestions, tracing
+from vaultwright.lineage import lookalikes, mappings, roles, suggestions, tracing
 from vaultwright.sources.inputs import read_table
 
 
@@ -74,4 +74,4 @@ def suggest_column_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each warehouse table another with nearly the same columns, if there is one."""
-    return suggestions.similar_tables(read_table(spark, data_dir, "info_columns"))
+    return lookalikes.similar_tables(read_table(spark, data_dir, "info_columns"))

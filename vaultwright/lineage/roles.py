@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.catalog.model import Catalog
 from vaultwright.lineage.mappings import KEY, RELATIONSHIP, target_ids
-from vaultwright.lineage.naming import named_source_columns
+from vaultwright.lineage.naming import named_source_columns, stems
 from vaultwright.operators import naive_bayes
 from vaultwright.operators.joins import look_up
 from vaultwright.sources.scratch import checkpoint
@@ -37,9 +37,11 @@ def _with_features(columns: DataFrame) -> DataFrame:
     Words that repeat the table's name become ``@``: ``INVOICE_NO`` in ``INVOICES`` is ``@ no``
     like most keys, whereas in ``PAYMENTS`` it stays ``invoi no`` like a foreign key.
     """
-    return columns.selectExpr(
-        "*", "transform(column_words, word -> IF(array_contains(table_words, word), '@', word)) AS shape"
-    ).selectExpr(
+    table_stems = stems("owner_words")
+    shape = F.transform(
+        "column_words", lambda word: F.when(F.array_contains(table_stems, word), "@").otherwise(word)
+    )
+    return columns.withColumn("shape", shape).selectExpr(
         *columns.columns,
         """transform(shape, word -> 'word ' || word) || array_compact(array(
                'name ' || array_join(shape, ' '),

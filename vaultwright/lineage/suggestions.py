@@ -1,8 +1,13 @@
-"""Help with mapping: attributes that a column probably feeds, and tables that look alike."""
+"""Learning from existing lineage which business attributes a stage column probably feeds.
 
-from __future__ import annotations
+A *clue* is something known of a column (its name, a word of it, its position) together with its
+table's name or one word of that. The business model and the existing mappings vote on the
+attributes that each clue points to, and an attribute scores by its best clue. So the first few
+attributes of each clue are all that the exact ranking needs, and columns are never compared with
+attributes pair by pair.
+"""
 
-from fractions import Fraction
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,30 +17,32 @@ from vaultwright.functions.sql import exprs
 from vaultwright.lineage.naming import column_stems, named_source_columns, singular_words
 from vaultwright.operators.joins import look_up, with_group_totals
 from vaultwright.operators.sets import stack
-from vaultwright.operators.similarity import similar_partners
 from vaultwright.sources.scratch import checkpoint
 
+# What a clue is made of, and how far that kind of clue is trusted.
+_WHOLE_NAME_CLUES = {
+    "owner_words, '=', column_words": 1.0,
+    "owner_words, '#', ordinal": 0.15,
+}
+_ONE_WORD_CLUES = {
+    "owner, '~', column_words": 0.8,
+    "owner": 0.1,
+}
+_TRUST_IN_SHARED_WORD = 0.5
+_TRUST_IN_POPULARITY = 0.001
+
 
 def suggest_attributes(catalog: Catalog, held_out: Column, count: int = 3) -> DataFrame:
     """The ``count`` likeliest attributes for each column that is unmapped or ``held_out``.
 
-    A *clue* is something known of a column together with its table's name, or one word of it. The
-    business model and the existing mappings vote on which attributes each clue points to, and an
-    attribute scores by its best clue. So the first few attributes of each clue are all that the
-    exact ranking needs, and columns are never compared with attributes pair by pair.
+    ``held_out`` is a condition on ``table_id``. The mappings of such columns are not learned from.
     """
-    attributes = catalog.entity_attributes
-    targets = catalog.outputs.selectExpr("resource_id", "target_id AS attribute_id").join(
-        attributes.select("attribute_id", "entity_id"), "attribute_id"
-    )
-    mappings = catalog.inputs.distinct().join(targets.distinct(), "resource_id").drop("resource_id")
     columns = checkpoint(
         named_source_columns(catalog)
-        .drop("table_words")
-        .join(mappings.distinct(), "source_id", "left")
+        .join(_mappings(catalog), "source_id", "left")
         .withColumn("held_out", held_out & F.isnotnull("attribute_id"))
     )
-    declared = attributes.select(
+    declared = catalog.entity_attributes.select(
         "attribute_id",
         "entity_id",
         F.expr("attribute_ordinal AS ordinal"),
@@ -45,39 +52,51 @@ def suggest_attributes(catalog: Catalog, held_out: Column, count: int = 3) -> Da
     learned = columns.where("attribute_id IS NOT NULL AND NOT held_out").select(*declared.columns)
     examples = checkpoint(stack([declared, learned]))
 
-    clues = (
-        columns.where("attribute_id IS NULL OR held_out")
-        .selectExpr("*", "owner_words AS telling_words")
-        .transform(_with_clues, "source_id", "held_out")
-    )
-    # Scores are negated so that an ascending sort puts the best first, ties in order of id.
-    scored = "transform(leaders, leader -> struct(-trust * leader.share AS rank_by, leader.attribute_id))"
+    best_distinct = f"slice(array_distinct(offers.attribute_id), 1, {count})"
     return (
-        look_up(clues, _leaders(examples, count), ["clue"])
-        .groupBy("source_id", "held_out")
-        .agg(F.expr(f"flatten(collect_list({scored})) AS offers"))
-        .withColumn("offers", F.sort_array(F.concat("offers", _most_mapped(examples, count))))
-        .selectExpr("*", f"posexplode(slice(array_distinct(offers.attribute_id), 1, {count})) AS (pos, attribute_id)")
+        _offers(columns.where("attribute_id IS NULL OR held_out"), examples, count)
+        .selectExpr("*", f"posexplode({best_distinct}) AS (index, attribute_id)")
         .selectExpr(
             "source_id AS column_id",
-            "pos + 1 AS suggestion_rank",
+            "index + 1 AS suggestion_rank",
             "attribute_id",
-            "-offers[array_position(offers.attribute_id, attribute_id) - 1].rank_by AS score",
+            "offers[array_position(offers.attribute_id, attribute_id) - 1].score AS score",
             "held_out",
         )
     )
 
 
-def _with_clues(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row per clue, hashed, with the ``trust`` that its kind deserves."""
-    name, position = "'name ' || array_join(column_words, ' ')", "'position ' || ordinal"
-    with_whole_name = f"""array(struct(xxhash64(owner_words, '=', {name}), 1.0D),
-                                struct(xxhash64(owner_words, '=', {position}), 0.15D))"""
-    with_one_word = f"""flatten(transform(telling_words, owner ->
-        array(struct(xxhash64(owner, {name}), 0.8D))
-        || transform(array_distinct(column_words), word -> struct(xxhash64(owner, word), 0.5D))
-        || array(struct(xxhash64(owner), 0.1D))))"""
-    return rows.selectExpr(*columns, f"inline({with_whole_name} || {with_one_word}) AS (clue, trust)")
+def _mappings(catalog: Catalog) -> DataFrame:
+    targets = (
+        catalog.outputs.selectExpr("resource_id", "target_id AS attribute_id")
+        .distinct()
+        .join(catalog.entity_attributes.select("attribute_id", "entity_id"), "attribute_id")
+    )
+    return catalog.inputs.distinct().join(targets, "resource_id").drop("resource_id").distinct()
+
+
+def _offers(columns: DataFrame, examples: DataFrame, count: int) -> DataFrame:
+    """Per column, the scored leaders of all its clues, best first: a few for each word of its names."""
+    clues = _clues(columns.selectExpr("*", "owner_words AS telling_words"), "source_id", "held_out")
+    scored = "transform(leaders, leader -> struct(trust * leader.share AS score, leader.attribute_id))"
+    return (
+        look_up(clues, _leaders(examples, count), ["clue"])
+        .groupBy("source_id", "held_out")
+        .agg(F.expr(f"flatten(collect_list({scored})) AS offers"))
+        .withColumn("offers", F.sort_array(F.concat("offers", _most_mapped(examples, count)), asc=False))
+    )
+
+
+def _clues(rows: DataFrame, *kept: str) -> DataFrame:
+    """One row per hashed ``clue``, with its ``trust``. Each of ``telling_words`` is an ``owner``."""
+
+    def listed(clues: dict[str, float]) -> str:
+        return ", ".join(f"struct(xxhash64({parts}), {trust}D)" for parts, trust in clues.items())
+
+    shared_words = f"transform(column_words, word -> struct(xxhash64(owner, word), {_TRUST_IN_SHARED_WORD}D))"
+    per_owner = f"transform(telling_words, owner -> array({listed(_ONE_WORD_CLUES)}) || {shared_words})"
+    clues = f"array({listed(_WHOLE_NAME_CLUES)}) || flatten({per_owner})"
+    return rows.selectExpr(*kept, f"inline({clues}) AS (clue, trust)")
 
 
 def _leaders(examples: DataFrame, count: int) -> DataFrame:
@@ -86,43 +105,29 @@ def _leaders(examples: DataFrame, count: int) -> DataFrame:
     An example votes under its table's whole name and under the word of it that the fewest entities
     share, so that ``HIST`` or ``RAW`` point nowhere.
     """
-    words = examples.select("owner_words", "entity_id").distinct()
-    words = words.selectExpr("*", "posexplode(owner_words) AS (pos, word)")
+    names = examples.select("owner_words", "entity_id").distinct()
     telling = (
-        with_group_totals(words, ["word"], "count(DISTINCT entity_id) AS entities")
+        names.selectExpr("*", "posexplode(owner_words) AS (index, word)")
+        .transform(with_group_totals, ["word"], "count(DISTINCT entity_id) AS entities")
         .groupBy("owner_words")
-        .agg(F.expr("array(min_by(word, (entities, pos))) AS telling_words"))
+        .agg(F.expr("array(min_by(word, (entities, index))) AS telling_words"))
     )
-    shares = "leader -> struct(leader.attribute_id, leader.votes / all_votes AS share)"
+    place = "row_number() OVER (PARTITION BY clue ORDER BY votes DESC, attribute_id DESC) AS place"
+    with_share = "leader -> struct(leader.attribute_id, leader.votes / all_votes AS share)"
     return (
-        look_up(examples, telling, ["owner_words"], "inner")
-        .transform(_with_clues, "attribute_id")
+        _clues(look_up(examples, telling, ["owner_words"], "inner"), "attribute_id")
         .groupBy("clue", "attribute_id")
         .agg(F.expr("count(*) AS votes"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY clue ORDER BY votes DESC, attribute_id) AS place")
+        .selectExpr("*", place)
         .where(f"place <= {count}")
         .groupBy("clue")
         .agg(*exprs("collect_list(struct(attribute_id, votes)) AS leaders", "sum(votes) AS all_votes"))
-        .selectExpr("clue", f"transform(leaders, {shares}) AS leaders")
+        .selectExpr("clue", f"transform(leaders, {with_share}) AS leaders")
     )
 
 
 def _most_mapped(examples: DataFrame, count: int) -> Column:
     """The attributes to offer when the clues give too few, as an array of ``count`` at most."""
-    popular = examples.groupBy("attribute_id").count().orderBy(F.desc("count"), "attribute_id")
-    offer = "struct(-0.001D * count / (count + 1) AS rank_by, attribute_id)"
+    popular = examples.groupBy("attribute_id").count().orderBy(F.desc("count"), F.desc("attribute_id"))
+    offer = f"struct({_TRUST_IN_POPULARITY}D * count / (count + 1) AS score, attribute_id)"
     return popular.limit(count).selectExpr(f"collect_list({offer})").scalar()
-
-
-def similar_tables(info_columns: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """For each table that has one, another table with nearly the same upper-cased column names."""
-    sets = info_columns.groupBy("table_schema", "table_name").agg(
-        F.expr("collect_set(upper(column_name)) AS elements")
-    )
-    members = sets.selectExpr("struct(table_schema, table_name) AS member", "elements")
-    return similar_partners(members, threshold).selectExpr(
-        "member.*",
-        "partner.table_schema AS similar_schema",
-        "partner.table_name AS similar_table",
-        "jaccard",
-    )

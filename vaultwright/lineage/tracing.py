@@ -29,8 +29,9 @@ def _follow(ends: Measured, starts: DataFrame, enter: str, leave: str) -> DataFr
     """
     entries = ends.frame.where(f"side = '{enter}'").selectExpr("object_id AS src", "resource_id")
     exits = ends.frame.where(f"side = '{leave}'").selectExpr("resource_id", "object_id AS dst")
-    sizes = ends.frame.groupBy("resource_id").agg(F.expr("count_if(side = 'FROM') * count_if(side = 'TO') AS pairs"))
-    if (sizes.agg(F.sum("pairs")).first()[0] or 0) <= _PAIRS_PER_END * ends.rows:
+    pairs = F.expr("count_if(side = 'FROM') * count_if(side = 'TO') AS pairs")
+    (all_pairs,) = ends.frame.groupBy("resource_id").agg(pairs).selectExpr("coalesce(sum(pairs), 0)").first()
+    if all_pairs <= _PAIRS_PER_END * ends.rows:
         return graph.shortest_hops(starts, entries.join(exits, "resource_id"))
     return graph.shortest_hops(starts, entries.toDF("src", "dst"), exits.toDF("src", "dst"))
 
@@ -52,9 +53,7 @@ def origins(catalog: Catalog) -> DataFrame:
 
 def impact(catalog: Catalog) -> DataFrame:
     """Per stage table, how much of the business model and reporting depends on it."""
-    tables = catalog.level(CLASSIFIER, catalog.source_model).selectExpr(
-        "id AS table_id", "object_path"
-    )
+    tables = catalog.level(CLASSIFIER, catalog.source_model).selectExpr("id AS table_id", "object_path")
     ends = measure(_attribute_ends(catalog))
     # A column that lineage never mentions can neither reach anything nor be reached.
     mentioned = ends.frame.selectExpr("parent_id AS origin", "object_id AS node")
@@ -96,9 +95,7 @@ def clusters(catalog: Catalog) -> DataFrame:
 
 def build_order(catalog: Catalog) -> DataFrame:
     """The wave in which each rule can be built, unless it is on a cycle or blocked by one."""
-    rules = catalog.level(CLASSIFIER, catalog.reporting_model).selectExpr(
-        "id AS node", "object_path"
-    )
+    rules = catalog.level(CLASSIFIER, catalog.reporting_model).selectExpr("id AS node", "object_path")
     ends = (
         _attribute_ends(catalog)
         .selectExpr("resource_id", "side", "parent_id AS node")
@@ -107,9 +104,7 @@ def build_order(catalog: Catalog) -> DataFrame:
     )
     read = ends.where("side = 'FROM'").selectExpr("resource_id", "node AS src")
     built = ends.where("side = 'TO'").selectExpr("resource_id", "node AS dst")
-    needs = checkpoint(
-        read.join(built, "resource_id").where("src <> dst").select("src", "dst").distinct()
-    )
+    needs = checkpoint(read.join(built, "resource_id").where("src <> dst").select("src", "dst").distinct())
     direct = needs.groupBy(F.expr("dst AS node")).agg(F.expr("count(*) AS dependencies"))
     return (
         rules.join(direct, "node", "left")

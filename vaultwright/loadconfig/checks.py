@@ -52,7 +52,8 @@ def drifted_columns(config: LoadConfig, info_tables: DataFrame, info_columns: Da
     """Columns that hub and satellite loads list but the warehouse lacks, with the likely cause."""
 
     def listed(loads: DataFrame, kind: str, name: str, column_list: str) -> DataFrame:
-        return loads.dropna(subset=STAGE_TABLE).selectExpr(
+        lists = loads.dropna(subset=STAGE_TABLE).select(name, *STAGE_TABLE, column_list).distinct()
+        return lists.selectExpr(
             f"'{kind}' AS object_kind",
             f"{name} AS object_name",
             *STAGE_TABLE,

@@ -31,9 +31,7 @@ def newest_downloads(downloads: DataFrame, config_table: str, count: int = 1) ->
 
     Spark applies the limit inside every task first, so a busy tenant's bodies are not shuffled.
     """
-    newest_first = Window.partitionBy("tenant_name").orderBy(
-        F.desc("fetched_at"), F.desc("download_id")
-    )
+    newest_first = Window.partitionBy("tenant_name").orderBy(F.desc("fetched_at"), F.desc("download_id"))
     return (
         _checked(downloads, config_table)
         .where("reason IS NULL")

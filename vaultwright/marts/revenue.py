@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from vaultwright.functions.sql import exprs
 from vaultwright.functions.values import TOTAL, parse_amount, parse_date, to_cents
+from vaultwright.operators.joins import look_up, narrowed_to
+from vaultwright.operators.sets import stack
 from vaultwright.operators.timeline import as_of_join, latest
 from vaultwright.vault import sales
 from vaultwright.vault.staging import RECENCY
@@ -45,9 +47,9 @@ def order_states(orders: DataFrame) -> DataFrame:
 
 
 def residences(records: DataFrame) -> DataFrame:
-    """The nation code that each customer record gives."""
+    """The nation code that each customer record gives, under the name by which orders know it."""
     customers = sales.customers(records).where("customer_no IS NOT NULL")
-    return customers.select("customer_no", *RECENCY, "nation_code")
+    return customers.selectExpr("customer_no AS bill_to", *RECENCY, "nation_code")
 
 
 def nation_records(records: DataFrame) -> DataFrame:
@@ -57,10 +59,20 @@ def nation_records(records: DataFrame) -> DataFrame:
 
 def credit(states: DataFrame, customer_history: DataFrame) -> DataFrame:
     """Add the ``nation_code`` that the billed customer had when the order was first extracted."""
-    history = customer_history.withColumnsRenamed({"customer_no": "bill_to", "load_ts": "first_ts"})
+    history = customer_history.withColumnRenamed("load_ts", "first_ts")
     return as_of_join(states, history, ["bill_to"], "first_ts", "record_id")
 
 
+def affected_orders(credited: DataFrame, new_orders: DataFrame, new_residences: DataFrame) -> DataFrame:
+    """Credited orders that have a new record, or whose customer's past a late record rewrites."""
+    corrected = new_orders.select("order_no").distinct()
+    rewritten = new_residences.groupBy("bill_to").agg(F.expr("min(load_ts) AS since"))
+    recent = credited.where(F.col("first_ts") >= new_residences.selectExpr("min(load_ts)").scalar())
+    by_order = narrowed_to(credited, corrected, ["order_no"]).join(corrected, "order_no")
+    by_customer = look_up(recent, rewritten, ["bill_to"], "inner").where("since <= first_ts")
+    return stack([by_order, by_customer]).select(*credited.columns).distinct()
+
+
 def malformed(states: DataFrame) -> DataFrame:
     """The orders that cannot count, with their ``problem``."""
     problem = F.when(parse_date("order_date").isNull(), "malformed_date").when(
@@ -69,20 +81,22 @@ def malformed(states: DataFrame) -> DataFrame:
     return states.withColumn("problem", problem).where("problem IS NOT NULL")
 
 
-def daily_totals(credited: DataFrame, nation_history: DataFrame) -> DataFrame:
-    """Revenue and orders per day and nation. Codes are summed first and named afterwards."""
-    per_code = (
-        credited.select(
-            parse_date("order_date").alias("orderdate"),
-            parse_amount("amount").alias("revenue"),
-            "nation_code",
-        )
+def totals_per_code(credited: DataFrame, sign: int = 1) -> DataFrame:
+    """Revenue and orders per day and nation code. A ``sign`` of -1 books the orders out again."""
+    parsed = (parse_date("order_date").alias("orderdate"), parse_amount("amount").alias("revenue"))
+    return (
+        credited.select(*parsed, "nation_code")
         .dropna(subset=["orderdate", "revenue"])
         .groupBy("orderdate", "nation_code")
-        .agg(*exprs("sum(revenue) AS revenue", "count(*) AS orders"))
+        .agg(*exprs(f"CAST({sign} * sum(revenue) AS {TOTAL}) AS revenue", f"{sign} * count(*) AS orders"))
     )
+
+
+def daily_fact(totals: DataFrame, nation_history: DataFrame) -> DataFrame:
+    """Net the ``totals_per_code`` under the nations' latest names. Cells without orders vanish."""
     return (
-        per_code.join(latest(nation_history, ["nation_code"], RECENCY), "nation_code", "left")
+        look_up(totals, latest(nation_history, ["nation_code"], RECENCY), ["nation_code"])
         .groupBy(*CELL)
         .agg(*exprs(f"CAST(sum(revenue) AS {TOTAL}) AS revenue", "sum(orders) AS order_count"))
+        .where("order_count > 0")
     )

@@ -75,9 +75,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         step = len(merges) + 1
         merge = measure(
             both_ways(remaining.frame)
-            .selectExpr(
-                "src AS node", f"IF(xxhash64({step}, dst) < xxhash64({step}, src), dst, src) AS dst"
-            )
+            .selectExpr("src AS node", f"IF(xxhash64({step}, dst) < xxhash64({step}, src), dst, src) AS dst")
             .groupBy("node")
             .agg(F.expr(f"min_by(dst, xxhash64({step}, dst)) AS leader"))
         )
@@ -149,10 +147,9 @@ def build_waves(edges: DataFrame) -> DataFrame:
     while waiting.marked_rows:
         held = waiting.frame.where("held")
         blocked = held.selectExpr("dst AS src", "true AS blocked").distinct()
-        advanced = look_up(held, F.broadcast(blocked) if waiting.fits_broadcast else blocked, ["src"])
-        waiting = measure(
-            advanced.selectExpr("src", "dst", "wave + 1 AS wave", "blocked IS NOT NULL AS held"), marked="held"
-        )
+        checked = look_up(held, F.broadcast(blocked) if waiting.fits_broadcast else blocked, ["src"])
+        advanced = checked.selectExpr("src", "dst", "wave + 1 AS wave", "blocked IS NOT NULL AS held")
+        waiting = measure(advanced, marked="held")
         if waiting.marked_rows == waiting.rows:
             break
         released = _gathered(released, waiting.frame.where("NOT held"))

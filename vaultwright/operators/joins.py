@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.sql import exprs, quoted
+from vaultwright.functions.sql import exprs, listed, quoted
 from vaultwright.sources.scratch import measure
 
-BUSIEST_KEYS = 1000
+_BUSIEST_KEYS = 1000
+_FILTER_WORDS = 2**20
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -39,9 +40,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: str) -> Dat
     return join_null_safe(rows, rows.groupBy(*keys).agg(*exprs(*totals)), keys, "inner")
 
 
-def join_metadata(
-    rows: DataFrame, metadata: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def join_metadata(rows: DataFrame, metadata: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner- or left-join a very large table to metadata, moving as few of its rows as possible.
 
     The metadata is broadcast if its measured size allows. If not, only the part that describes
@@ -51,9 +50,23 @@ def join_metadata(
     whole = measure(metadata)
     if whole.fits_broadcast:
         return rows.join(whole.for_join, on, how)
-    busiest = rows.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(BUSIEST_KEYS)
+    busiest = rows.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(_BUSIEST_KEYS)
     busy = measure(whole.frame.join(busiest, on, "left_semi"))
     if not busy.fits_broadcast:
         return look_up(rows, whole.frame, on, how)
     remaining = rows.join(busy.for_join, on, "left_anti")
     return rows.join(busy.for_join, on).unionByName(look_up(remaining, whole.frame, on, how))
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is in the batch, and a few others, found without a shuffle.
+
+    This keeps a daily load from shuffling years of history: the exact join that follows sees only
+    what passes a Bloom filter of the batch's keys. The filter is a table of at most 2^20 words
+    whatever the batch's size. It lets one row in ten through at ten million keys, and more beyond.
+    """
+    key_hash = f"xxhash64({listed(on)})"
+    word = f"pmod(shiftright({key_hash}, 12), {_FILTER_WORDS})"
+    bits = f"(shiftleft(1L, int({key_hash} & 63)) | shiftleft(1L, int(shiftright({key_hash}, 6) & 63)))"
+    words = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return stored.join(F.broadcast(words), F.expr(f"{word} = _word AND _bits & {bits} = {bits}"), "left_semi")

@@ -51,5 +51,5 @@ def predict(model: DataFrame, items: DataFrame) -> DataFrame:
     return (
         scores.selectExpr("*", "exp(score - max(score) OVER (PARTITION BY item)) AS odds")
         .groupBy("item")
-        .agg(*exprs("max(struct(score, label)).label AS label", "1 / sum(odds) AS confidence"))
+        .agg(*exprs("max(struct(score, label)).label AS label", "round(1 / sum(odds), 6) AS confidence"))
     )

@@ -6,16 +6,16 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vaultwright.functions.values import TOTAL
 from vaultwright.marts import customers, orders, revenue
 from vaultwright.operators.changes import as_upserts, differences
+from vaultwright.operators.joins import narrowed_to
 from vaultwright.operators.sets import stack
-from vaultwright.plans.steps import run_together
 from vaultwright.sources.inputs import read_table, read_tables
-from vaultwright.sources.scratch import checkpoint, measure
+from vaultwright.sources.scratch import checkpoint
 from vaultwright.sources.stored import KeyedTable, StoredTable
+from vaultwright.steps import run_together
 from vaultwright.vault.staging import arrived_between
 
 
@@ -54,7 +54,7 @@ def build_staged_revenue(spark: SparkSession, data_dir: str, target: str) -> Dat
     records = read_table(spark, data_dir, "stage_records")
     states = checkpoint(revenue.order_states(revenue.order_records(records)))
     credited = revenue.credit(states, revenue.residences(records))
-    cells = revenue.daily_totals(credited, revenue.nation_records(records))
+    cells = revenue.daily_fact(revenue.totals_per_code(credited), revenue.nation_records(records))
     fact, _ = run_together(
         spark,
         lambda: StoredTable(spark, f"{target}/staged_nation_revenue").replace(cells),
@@ -67,8 +67,9 @@ def build_staged_revenue(spark: SparkSession, data_dir: str, target: str) -> Dat
 class RevenueMart:
     """The daily revenue fact, kept up to date batch by batch without reading the stage again.
 
-    Beside the fact it keeps each order's latest state with the nation that it is credited to, and
-    the histories of customers' nations and of nations' names.
+    It remembers each order's latest state and the nation that it is credited to. A batch reopens
+    the orders that it concerns, books their old amounts out and their new ones in, and the fact is
+    the balance of all such movements.
     """
 
     spark: SparkSession
@@ -88,37 +89,38 @@ class RevenueMart:
     def merge(self, records: DataFrame, batch: str) -> DataFrame:
         """Merge a batch of staged records into the fact, and return the cells that changed.
 
-        Every step can be repeated without effect, and the fact is published last.
+        The fact is published last. After a stop, merge the batch again under the same name.
         """
-        residences = StoredTable(self.spark, f"{self.target}/residences")
-        nations = StoredTable(self.spark, f"{self.target}/nation_names")
-        new_residences, _ = run_together(
+        residences, nations, movements = (
+            StoredTable(self.spark, f"{self.target}/{name}") for name in (
+                "residences",
+                "nations",
+                "movements",
+            )
+        )
+        history, _ = run_together(
             self.spark,
             lambda: residences.append(revenue.residences(records), batch),
             lambda: nations.append(revenue.nation_records(records), batch),
         )
-        arrived = revenue.order_records(records)
-        reopened = self._reopened(arrived, new_residences) if self.credited_orders.exists() else []
-        states = checkpoint(revenue.order_states(stack([arrived, *reopened])))
-        self.credited_orders.upsert(revenue.credit(states, residences.read()), batch)
-
-        cells = revenue.daily_totals(self.credited_orders.read(), nations.read())
+        arrived, reopened = revenue.order_records(records), self.credited_orders.read()
+        if follows_on := self.credited_orders.exists():
+            reopened = checkpoint(revenue.affected_orders(reopened, arrived, history))
+        states = checkpoint(revenue.order_states(stack([arrived, reopened])))
+        if follows_on:
+            history = narrowed_to(residences.read(), states, ["bill_to"])
+        credited = checkpoint(revenue.credit(states, history))
+
+        # Movements go first, because only the orders as they were can be booked out.
+        booked = [revenue.totals_per_code(credited), revenue.totals_per_code(reopened, sign=-1)]
+        movements.append(stack(booked), batch)
+        self.credited_orders.upsert(credited, batch)
+
+        cells = revenue.daily_fact(movements.read(), nations.read())
         changes = checkpoint(differences(self.fact.read(), cells, revenue.CELL))
         self.fact.upsert(as_upserts(changes, revenue.CELL))
         return changes
 
-    def _reopened(self, arrived: DataFrame, new_residences: DataFrame) -> list[DataFrame]:
-        """Stored orders that have a new record, or whose customer's past a late record rewrites."""
-        stored = self.credited_orders.read()
-        corrected = measure(arrived.select("order_no").distinct())
-        rewritten = measure(
-            new_residences.groupBy(F.expr("customer_no AS bill_to")).agg(F.expr("min(load_ts) AS since"))
-        )
-        return [
-            stored.join(corrected.for_join, "order_no", "left_semi"),
-            stored.join(rewritten.for_join, "bill_to").where("since <= first_ts"),
-        ]
-
 
 def merge_revenue(
     spark: SparkSession,

@@ -14,8 +14,8 @@ from vaultwright.loadconfig.tables import REQUIRED_COLUMNS, VAULT_SCHEMA
 from vaultwright.operators.sets import stack
 from vaultwright.plans.catalog import catalog_table, sync_rules, sync_sources
 from vaultwright.plans.loadconfig import stored_config, sync_vault_config
-from vaultwright.plans.steps import RunLog, run_together
 from vaultwright.sources.inputs import require_columns
+from vaultwright.steps import RunLog, run_together
 
 _CATALOG_INPUTS = ("catalog_objects", "catalog_associations", "transform_ends")
 
@@ -46,9 +46,7 @@ def refresh_metadata(
 
 def _row_counts(spark: SparkSession, target: str) -> DataFrame:
     objects = catalog_table(spark, target).read()
-    stored = [
-        objects.selectExpr("'catalog:' || model_id AS target", "get(object_path, 0) AS schema_name")
-    ]
+    stored = [objects.selectExpr("'catalog:' || model_id AS target", "get(object_path, 0) AS schema_name")]
     for name, rows in zip(REQUIRED_COLUMNS, stored_config(spark, target)):
         stored.append(rows.selectExpr(f"'{name}' AS target", "stage_schema AS schema_name"))
     return stack(stored).groupBy("target", "schema_name").agg(F.expr("count(*) AS row_count"))

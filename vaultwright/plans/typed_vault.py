@@ -50,9 +50,7 @@ def _config_table(spark: SparkSession, lines: list[tuple[str, ...]]) -> DataFram
     return table.withColumn("stage_schema", F.lit(STAGE_SCHEMA))
 
 
-def load_typed_vault(
-    spark: SparkSession, data_dir: str, target: str, extracted_at: datetime
-) -> DataFrame:
+def load_typed_vault(spark: SparkSession, data_dir: str, target: str, extracted_at: datetime) -> DataFrame:
     """Load one extraction of the typed tables into three hubs, two links and three satellites."""
     tables = {name: read_table(spark, data_dir, name) for name in TABLES}
     records = stack(

@@ -1,217 +1,73 @@
-"""Answering free-text questions by joining their words to the model's vocabulary.
-
-A question is answered only if every word of it is understood. Anything else gets suggestions,
-because "sales less cost" answered as "sales" would look right and be wrong.
-"""
+"""Answering free-text questions with result tables, or with suggestions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.sql import exprs, quoted
-from vaultwright.functions.text import words
-from vaultwright.operators.joins import join_metadata, look_up
+from vaultwright.functions.sql import quoted
+from vaultwright.operators.joins import look_up
 from vaultwright.operators.sets import stack
-from vaultwright.semantic.metrics import period_start
-from vaultwright.semantic.model import DIMENSION, FILTER, MEASURE, TIME_DIMENSION, LogicalTable
+from vaultwright.semantic.metrics import label_of
+from vaultwright.semantic.model import LogicalTable
 from vaultwright.semantic.statements import Sandbox, distinct_statements
-from vaultwright.sources.inputs import empty_table, literal_table
+from vaultwright.semantic.translation import PERIOD, translate
+from vaultwright.sources.inputs import empty_table
 from vaultwright.sources.scratch import checkpoint
+from vaultwright.steps import run_together
 
-# The English that is understood beside the model's own names, synonyms and values.
-GRAIN_WORDS = {
-    "day": "day days daily",
-    "week": "week weeks weekly",
-    "month": "month months monthly",
-    "quarter": "quarter quarters quarterly",
-    "year": "year years yearly annual annually",
-}
-RANKING_WORDS = "top best leads leading largest highest"
-NUMBER_WORDS = "one two three four five six seven eight nine ten"
-FILLER_WORDS = """a all and are bitte brings by each every far for give how i in is list me much need
-                  of over overall per please show so split sum the total trend was what which"""
-DEFAULT_TOP = 5
-
-_SHORTEST_FORGIVEN = 4
 _STATEMENTS_PER_JOB = 32
-_RESULT = "sql_text string, period_start date, label string, value decimal(38,2)"
+_RESULT = f"sql_text string, outcome string, {PERIOD} date, label string, value decimal(38,2)"
 
 
-def answer(questions: DataFrame, table: LogicalTable, base: DataFrame, suggestions: list[str]) -> DataFrame:
-    """Each question with its SQL and one row per row of the result, or with suggestions.
+def answer(
+    questions: DataFrame, table: LogicalTable, base: DataFrame, suggestions: Sequence[str]
+) -> DataFrame:
+    """Each question with its SQL and one row per row of the result, or with ``suggestions``.
 
     ``outcome`` is answered, no_data (understood, but the result is empty) or not_understood.
     A result row is a ``period_start`` and ``label``, where asked for, and the measure's ``value``.
+    Each distinct prompt is translated once, and each distinct statement is run once.
     """
     asked = questions.select("question_id", "prompt", F.sha2("prompt", 256).alias("prompt_id"))
     statements = checkpoint(translate(asked.select("prompt_id", "prompt").distinct(), table, base))
+    offered = F.lit(list(suggestions)).cast("array<string>")
     return (
         look_up(asked, statements, ["prompt_id"])
-        .join(_results(statements, table, base).selectExpr("*", "true AS found"), "sql_text", "left")
-        .select(
+        .join(_results(statements, table, base), "sql_text", "left")
+        .selectExpr(
             "question_id",
-            F.expr(
-                """CASE WHEN found THEN 'answered' WHEN sql_text IS NULL THEN 'not_understood'
-                        ELSE 'no_data' END AS outcome"""
-            ),
+            "coalesce(outcome, IF(sql_text IS NULL, 'not_understood', 'no_data')) AS outcome",
             "sql_text",
-            "period_start",
+            PERIOD,
             "label",
             "value",
-            F.when(F.isnull("sql_text"), F.lit(suggestions).cast("array<string>")).alias("suggestions"),
-        )
-    )
-
-
-def translate(prompts: DataFrame, table: LogicalTable, base: DataFrame) -> DataFrame:
-    """``prompt_id``, ``sql_text`` for the prompts that are understood."""
-    requests = (
-        _read_words(prompts, _vocabulary(table, base))
-        .groupBy("prompt_id")
-        .agg(
-            F.expr("every(role IS NOT NULL) AS understood"),
-            *exprs(
-                *(
-                    f"sort_array(collect_set(IF(role = '{role}', struct(subject, sql), NULL))) AS {role}s"
-                    for role in ("measure", "period", "dimension", "filter", "value", "ranking", "number")
-                )
-            ),
-        )
-        .where(
-            """understood AND size(measures) <= 1 AND size(periods) <= 1
-               AND size(measures) + size(filters) + size(rankings) > 0
-               AND size(numbers) <= size(rankings) AND size(rankings) + size(periods) < 2"""
-        )
-    )
-    return requests.select("prompt_id", _statement(table).alias("sql_text"))
-
-
-def _selected(table: LogicalTable, kind: str) -> dict[str, str]:
-    """How each field of a kind appears in a select list."""
-    return {
-        field.name: f"{field.aggregate(field.expr) if kind == MEASURE else field.expr} AS {quoted(field.name)}"
-        for field in table.of_kind(kind)
-    }
-
-
-def _model_terms(table: LogicalTable) -> Iterator[tuple[str, str, str]]:
-    """Each phrase with its role and the SQL that it stands for."""
-    for kind in (MEASURE, DIMENSION, FILTER):
-        for field in table.of_kind(kind):
-            sql = f"({field.expr})" if kind == FILTER else _selected(table, kind)[field.name]
-            yield from ((phrase, kind, sql) for phrase in (field.name, *field.synonyms))
-    for time in table.of_kind(TIME_DIMENSION)[:1]:
-        for grain, phrases in GRAIN_WORDS.items():
-            sql = f"{period_start(time.expr, grain)} AS period_start"
-            yield from ((phrase, "period", sql) for phrase in phrases.split())
-    yield from ((word, "ranking", "") for word in RANKING_WORDS.split())
-    yield from ((word, "number", str(n)) for n, word in enumerate(NUMBER_WORDS.split(), start=1))
-    yield from ((str(n), "number", str(n)) for n in range(1, 101))
-    yield from ((word, "filler", "") for word in FILLER_WORDS.split())
-
-
-def _vocabulary(table: LogicalTable, base: DataFrame) -> DataFrame:
-    """``phrase``, ``role``, ``subject``, ``sql``: the model's terms, years, and the dimensions' values.
-
-    A longer phrase is also known with any one letter missing. Where spellings collide, an exact one
-    wins over a typo, a term over a value, and a frequent value over a rare one.
-    """
-    terms = [dict(zip(("phrase", "role", "sql"), term)) for term in _model_terms(table)]
-    for time in table.of_kind(TIME_DIMENSION)[:1]:
-        year = {"role": "value", "subject": f"year({time.expr})"}
-        terms += [year | {"phrase": str(n), "sql": str(n)} for n in range(1900, 2101)]
-    entries = [literal_table(base.sparkSession, terms, "phrase string, role string, subject string, sql string")]
-    for dimension in table.of_kind(DIMENSION):
-        values = base.groupBy(F.expr(dimension.expr).cast("string").alias("phrase")).count()
-        literal = F.concat(F.lit("'"), F.regexp_replace("phrase", r"['\\]", r"\\$0"), F.lit("'"))
-        described = {"role": F.lit("value"), "subject": F.lit(f"({dimension.expr})"), "sql": literal}
-        entries.append(values.withColumns(described))
-    missing_letters = f"""IF(length(phrase) < {_SHORTEST_FORGIVEN} OR phrase RLIKE '[0-9]', array(),
-        transform(sequence(1, length(phrase)), at -> overlay(phrase PLACING '' FROM at FOR 1)))"""
-    return (
-        stack([*entries, empty_table(base.sparkSession, "count bigint")])
-        .withColumn("phrase", F.array_join(words("phrase"), " "))
-        .selectExpr("*", f"posexplode(array_prepend({missing_letters}, phrase)) AS (typo, spelling)")
-        .groupBy(F.expr("spelling AS phrase"))
-        .agg(F.expr("min(struct(typo > 0 AS is_typo, -count AS rarity, role, subject, sql)) AS term"))
-        .select("phrase", "term.role", "term.subject", "term.sql")
-    )
-
-
-def _read_words(prompts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each word of each prompt with the meaning of the longest known phrase that it is part of."""
-    vocabulary = checkpoint(vocabulary)
-    longest = vocabulary.selectExpr("max(size(split(phrase, ' ')))").scalar()
-    phrases = (
-        prompts.select("prompt_id", words("prompt").alias("words"), longest.alias("longest"))
-        .where("size(words) > 0")
-        .selectExpr("*", "explode(sequence(1, least(longest, size(words)))) AS length")
-        .selectExpr(
-            "prompt_id",
-            "length",
-            """posexplode(transform(sequence(1, size(words) - length + 1),
-                   start -> array_join(slice(words, start, length), ' '))) AS (start, phrase)""",
         )
-    )
-    return (
-        join_metadata(phrases, vocabulary, ["phrase"], "left")
-        .where("length = 1 OR role IS NOT NULL")
-        .selectExpr("*", "explode(sequence(start, start + length - 1)) AS word_no")
-        .groupBy("prompt_id", "word_no")
-        .agg(F.expr("max(struct(length, role, subject, sql)) AS meaning"))
-        .select("prompt_id", "meaning.*")
-    )
-
-
-def _statement(table: LogicalTable) -> Column:
-    """Put a request's pieces of SQL together. A ranking needs a dimension, by default the first."""
-    first_measure = F.lit(next(iter(_selected(table, MEASURE).values())))
-    first_dimension = F.lit(list(_selected(table, DIMENSION).values())[:1]).cast("array<string>")
-    is_ranking = F.expr("size(rankings) > 0")
-    dimensions = F.when(is_ranking & F.expr("size(dimensions) = 0"), first_dimension)
-    groups = F.concat("periods.sql", dimensions.otherwise(F.col("dimensions.sql")))
-    columns = F.array_append(groups, F.coalesce(F.get("measures.sql", 0), first_measure))
-    conditions = F.expr(
-        """filters.sql || transform(array_distinct(`values`.subject), one -> one || ' IN ('
-               || array_join(filter(`values`, value -> value.subject = one).sql, ', ') || ')')"""
-    )
-    ranked = F.format_string(
-        " ORDER BY %d DESC, 1 LIMIT %s",
-        F.size(columns),
-        F.coalesce(F.get("numbers.sql", 0), F.lit(str(DEFAULT_TOP))),
-    )
-    return F.concat(
-        F.lit("SELECT "),
-        F.array_join(columns, ", "),
-        F.lit(f" FROM {quoted(table.base_table[-1])}"),
-        F.when(F.size(conditions) > 0, " WHERE ").otherwise(""),
-        F.array_join(conditions, " AND "),
-        F.lit(" GROUP BY ALL"),
-        F.when(is_ranking, ranked).otherwise(""),
+        .withColumn("suggestions", F.when(F.isnull("sql_text"), offered))
     )
 
 
 def _results(statements: DataFrame, table: LogicalTable, base: DataFrame) -> DataFrame:
-    """The rows of every distinct statement. Many statements run as the branches of one job."""
+    """The rows of every statement. Many statements run as the branches of one job."""
     spark = base.sparkSession
     sandbox = Sandbox(spark, {table.base_table: base})
-
-    def rows_of(statement: str) -> DataFrame:
-        result = sandbox.query(statement)
-        *groups, measure = result.columns
-        labels = [f"string({quoted(name)})" for name in groups if name != "period_start"]
-        label = f"concat_ws(' / ', {', '.join(labels)})" if len(labels) > 1 else "".join(labels)
-        return result.select(
-            F.lit(statement).alias("sql_text"),
-            *exprs(
-                "period_start" if "period_start" in groups else "date(NULL) AS period_start",
-                f"{label or 'string(NULL)'} AS label",
-                f"try_cast({quoted(measure)} AS decimal(38,2)) AS value",
-            ),
-        )
-
-    pages = distinct_statements(statements, _STATEMENTS_PER_JOB)
-    return stack([empty_table(spark, _RESULT), *(checkpoint(stack(map(rows_of, p))) for p in pages)])
+    results = [empty_table(spark, _RESULT)]
+    for page in distinct_statements(statements, _STATEMENTS_PER_JOB):
+        branches = run_together(spark, *(partial(_result, sandbox, statement) for statement in page))
+        results.append(checkpoint(stack(branches)))
+    return stack(results)
+
+
+def _result(sandbox: Sandbox, statement: str) -> DataFrame:
+    result = sandbox.query(statement)
+    *groups, measure = result.columns
+    return result.select(
+        F.lit(statement).alias("sql_text"),
+        F.lit("answered").alias("outcome"),
+        *(name for name in groups if name == PERIOD),
+        label_of([name for name in groups if name != PERIOD]).alias("label"),
+        F.col(quoted(measure)).try_cast("decimal(38,2)").alias("value"),
+    )

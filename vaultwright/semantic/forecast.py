@@ -55,6 +55,6 @@ def forecast_year(fact: DataFrame, year: int, history_years: int = 5) -> DataFra
     return fitted.withColumn("t", F.expr("explode(sequence(0, 11))")).selectExpr(
         "nation",
         f"make_date({year}, t + 1, 1) AS month_start",
-        f"level + {trend} + {wave} AS forecast",
+        f"round(level + {trend} + {wave}, 2) AS forecast",
         "coalesce(try_element_at(actuals, t), 0) AS actual",
     )

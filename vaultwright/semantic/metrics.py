@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -109,6 +109,12 @@ def profile_dimensions(table: LogicalTable, base: DataFrame, samples: int = 4) -
     return stack(profile(field.name) for field in table.of_kind(TIME_DIMENSION, DIMENSION))
 
 
+def label_of(columns: Sequence[str]) -> Column:
+    """The non-null values of some columns as one text; null if there are none."""
+    values = F.array(*(F.col(quoted(name)).cast("string") for name in columns)).cast("array<string>")
+    return F.when(F.exists(values, F.isnotnull), F.array_join(values, " / "))
+
+
 def chart_series(result: DataFrame) -> DataFrame:
     """Any result as points ``x``, ``label``, ``series``, ``y``.
 
@@ -116,14 +122,11 @@ def chart_series(result: DataFrame) -> DataFrame:
     make up the label. A result of one column has no axis.
     """
     first, *rest = result.schema.fields
-    axis, others = (F.col(quoted(first.name)), rest) if rest else (F.lit(None).cast("int"), [first])
-    series = [field.name for field in others if isinstance(field.dataType, NumericType)]
-    labels = F.array_compact(
-        F.array(*(F.col(quoted(f.name)).cast("string") for f in others if f.name not in series))
-    ).cast("array<string>")
+    axis = F.col(quoted(first.name)) if rest else F.lit(None).cast("int")
+    series = [field.name for field in rest or [first] if isinstance(field.dataType, NumericType)]
     points = F.array(*(F.struct(F.lit(name), F.col(quoted(name)).cast("double")) for name in series))
     return result.select(
         axis.alias("x"),
-        F.when(F.size(labels) > 0, F.array_join(labels, " / ")).alias("label"),
+        label_of([field.name for field in rest if field.name not in series]).alias("label"),
         F.inline(points.cast("array<struct<series: string, y: double>>")),
     )

@@ -65,14 +65,14 @@ class Field:
 
     def check(self, base: DataFrame) -> None:
         """Fail unless the expression gives one value of the declared type per base row."""
+        family = _TYPE_FAMILIES.get(self.data_type.lower())
         try:
-            # Spark allows no aggregate, window or generator in a filter.
             value = F.expr(self.expr)
+            # Spark allows no aggregate, window or generator in a filter.
             actual = base.where(F.isnull(value)).select(value).schema[0].dataType
-            family = _TYPE_FAMILIES.get(self.data_type.lower())
             fits = isinstance(actual, family) if family else actual == T.DataType.fromDDL(self.data_type)
         except AnalysisException as error:
-            raise ModelError(f"{self.name}: {self.expr!r} is no {self.data_type} value of a base row") from error
+            raise ModelError(f"{self.name} does not fit the base table: {error.getMessage()}") from error
         if not fits:
             raise ModelError(f"{self.name} is declared {self.data_type} but is {actual.simpleString()}")
 

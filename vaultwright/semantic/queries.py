@@ -10,17 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.functions.values import timestamp
+from vaultwright.operators.sets import stack
 from vaultwright.plans import semantic as jobs
 from vaultwright.semantic import metrics, question_log, trends
 from vaultwright.semantic.forecast import forecast_year
-from vaultwright.semantic.model import (
-    DIMENSION,
-    MEASURE,
-    Field,
-    LogicalTable,
-    UnknownName,
-    load_model,
-)
+from vaultwright.semantic.model import DIMENSION, MEASURE, Field, LogicalTable, UnknownName, load_model
 from vaultwright.sources.inputs import read_table
 
 logger = logging.getLogger(__name__)
@@ -89,13 +83,15 @@ def metrics_by_synonym(spark: SparkSession, data_dir: str) -> DataFrame:
             resolved[requested] = table.resolve(requested, MEASURE).name
         except UnknownName as refusal:
             logger.warning("request refused: %s", refusal)
-    answers = [
-        F.struct(F.lit(requested).alias("requested"), F.lit(name).alias("measure"), F.col(name).alias("total"))
-        for requested, name in resolved.items()
-    ]
     totals = metrics.metrics(table, base, list(resolved), by=["nation"])
-    return totals.select("nation", F.inline(F.array(*answers))).select(
-        "requested", "nation", "measure", "total"
+    return stack(
+        totals.select(
+            F.lit(requested).alias("requested"),
+            "nation",
+            F.lit(measure).alias("measure"),
+            F.col(measure).alias("total"),
+        )
+        for requested, measure in resolved.items()
     )
 
 

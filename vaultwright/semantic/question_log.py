@@ -15,11 +15,11 @@ from vaultwright.functions.text import letter_grams, words
 from vaultwright.operators import naive_bayes
 from vaultwright.operators.joins import join_metadata, look_up
 from vaultwright.operators.sets import stack
-from vaultwright.plans.steps import run_together
 from vaultwright.semantic.model import MEASURE, SemanticModel
 from vaultwright.semantic.statements import RefusedStatement, Sandbox, distinct_statements
 from vaultwright.sources.inputs import empty_table, literal_table
 from vaultwright.sources.scratch import checkpoint
+from vaultwright.steps import run_together
 
 _ANSWERED = "status_code < 400"
 _WORD_SEPARATORS = r"[ \t\n\r?!.,]+"

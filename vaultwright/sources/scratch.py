@@ -45,8 +45,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     shared_folder(spark)
     saved = frame.checkpoint()._jdf
-    fresh = spark._jsparkSession.internalCreateDataFrame(saved.queryExecution().toRdd(), saved.schema(), False)
-    return DataFrame(fresh, spark)
+    rows = saved.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, saved.schema(), False), spark)
 
 
 @dataclass(frozen=True)

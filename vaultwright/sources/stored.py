@@ -31,6 +31,8 @@ from vaultwright.sources.inputs import empty_table
 DELETED = "is_deleted"
 _VERSION = "table_version"
 
+Inspection = Callable[[DataFrame], object]
+
 
 class _Write(NamedTuple):
     version: str
@@ -54,16 +56,14 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._writes())
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has been published."""
-        return any(write.label == label for write in self._writes())
-
     def folders(self) -> list[str]:
         """The folders that hold the table now. All others are history and may be expired."""
         return [self._folder(write) for write in self._current()]
 
     def read(self) -> DataFrame:
         current = self._current()
+        if any(write.kind == "upsert" for write in current):
+            raise TypeError(f"{self.path} holds upserts; read it as a KeyedTable")
         if current:
             return self._declared(self._scan(current, self.schema).drop(_VERSION))
         if self.schema is None:
@@ -71,7 +71,7 @@ class StoredTable:
         return empty_table(self.spark, self.schema)
 
     def replace(
-        self, rows: DataFrame, label: str = "", before_publishing: Callable[[DataFrame], object] | None = None
+        self, rows: DataFrame, label: str = "", before_publishing: Inspection | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
 
@@ -93,18 +93,22 @@ class StoredTable:
         return rows.select(*StructType.fromDDL(self.schema).fieldNames(), *extra)
 
     def _publish(
-        self, rows: DataFrame, kind: str, label: str, before_publishing: Callable[[DataFrame], object] | None = None
+        self, rows: DataFrame, kind: str, label: str, before_publishing: Inspection | None = None
     ) -> DataFrame:
+        def as_stored(write: _Write) -> DataFrame:
+            return self._scan([write], rows.schema).selectExpr(*map(quoted, rows.columns))
+
         writes = self._writes()
-        earlier = next((write for write in writes if label and write.label == label), None)
-        write = earlier or _Write(f"{len(writes) + 1:08d}-{uuid.uuid4().hex[:8]}", kind, label)
-        if not earlier:
-            rows.write.format(self.file_format).partitionBy(*self.partition_by).save(self._folder(write))
-        written = self._scan([write], rows.schema).selectExpr(*map(quoted, rows.columns))
-        if not earlier:
-            if before_publishing:
-                before_publishing(written)
-            files.touch(self.spark, f"{self.path}/_published/{write.version}.{quote(label, safe='')}.{kind}")
+        for earlier in writes:
+            if label and earlier.label == label:
+                return as_stored(earlier)
+
+        write = _Write(f"{len(writes) + 1:08d}-{uuid.uuid4().hex[:8]}", kind, label)
+        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(self._folder(write))
+        written = as_stored(write)
+        if before_publishing:
+            before_publishing(written)
+        files.touch(self.spark, f"{self.path}/_published/{write.version}.{quote(label, safe='')}.{kind}")
         return written
 
     def _writes(self) -> list[_Write]:

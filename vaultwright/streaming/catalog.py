@@ -6,20 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.catalog.model import ADDRESS
-from vaultwright.catalog.patches import (
-    PATCH_FIELDS,
-    accepted_patches,
-    last_supplied,
-    rejected_patches,
-)
+from vaultwright.catalog.patches import PATCH_FIELDS, accepted_patches, last_supplied, rejected_patches
 from vaultwright.catalog.sync import complete_new_objects
 from vaultwright.functions.sql import exprs
+from vaultwright.operators.joins import narrowed_to
 from vaultwright.operators.sets import stack
 from vaultwright.plans.catalog import current_objects
-from vaultwright.plans.steps import run_together
 from vaultwright.sources.inputs import empty_table
 from vaultwright.sources.schemas import INPUT_SCHEMAS
 from vaultwright.sources.stored import KeyedTable, StoredTable
+from vaultwright.steps import run_together
 from vaultwright.streaming.runner import Pace
 
 
@@ -40,7 +36,7 @@ def patched_objects(live: DataFrame, patches: DataFrame) -> DataFrame:
     merged["patches"] = F.expr("coalesce(patches, 0) + new_patches")
     objects = (
         summary.withColumnsRenamed({name: f"new_{name}" for name in tracked})
-        .join(live, ADDRESS, "left")
+        .join(narrowed_to(live, patches, ADDRESS), ADDRESS, "left")
         .withColumns(merged)
         .withColumns({name: F.coalesce(f"last_{name}.value", name) for name in PATCH_FIELDS})
         .select(*live.columns)
@@ -65,7 +61,8 @@ def maintain_catalog(spark: SparkSession, data_dir: str, target: str, pace: Pace
     catalog.replace(unpatched, label="initial")
 
     def write(patches: DataFrame, label: str) -> None:
-        new = seen.append(patches.distinct().join(seen.read(), "patch_id", "left_anti"), label)
+        repeats = narrowed_to(seen.read(), patches, ["patch_id"])
+        new = seen.append(patches.distinct().join(repeats, "patch_id", "left_anti"), label)
         run_together(
             spark,
             lambda: rejected.append(rejected_patches(new), label),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.functions.sql import exprs
+from vaultwright.operators.joins import narrowed_to
 from vaultwright.sources.scratch import checkpoint
 from vaultwright.sources.stored import KeyedTable, StoredTable
 from vaultwright.streaming.runner import Pace
@@ -67,7 +68,7 @@ def maintain_landing_monitor(
             days = arrived.selectExpr("min(arrival_date)", "max(arrival_date)").first()
             on_these_days = F.col("arrival_date").between(*days)
             seen = log.read().where(on_these_days).where("is_first").select("record_id", "is_first")
-            marked = arrived.join(seen, "record_id", "left")
+            marked = arrived.join(narrowed_to(seen, arrived, ["record_id"]), "record_id", "left")
             log.append(marked.withColumn("is_first", F.isnull("is_first")), label)
             logged = log.read().where(on_these_days)
         monitor.upsert(daily_figures(logged), label)

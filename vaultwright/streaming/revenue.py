@@ -11,9 +11,7 @@ from vaultwright.sources.stored import KeyedTable
 from vaultwright.streaming.runner import Pace
 
 
-def maintain_daily_revenue(
-    spark: SparkSession, data_dir: str, target: str, pace: Pace = Pace()
-) -> DataFrame:
+def maintain_daily_revenue(spark: SparkSession, data_dir: str, target: str, pace: Pace = Pace()) -> DataFrame:
     """Keep revenue per day and nation, and how much of it was loaded more than a day late."""
     folder = f"{target}/daily_revenue"
     schema = f"""orderdate date, nation string, revenue {TOTAL}, fact_rows bigint,

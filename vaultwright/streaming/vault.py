@@ -16,9 +16,7 @@ from vaultwright.vault.staging import key_mentions, staged
 _EARLIEST = "min(struct(load_ts, record_source)) AS earliest"
 
 
-def maintain_customer_hub(
-    spark: SparkSession, data_dir: str, target: str, pace: Pace = Pace()
-) -> DataFrame:
+def maintain_customer_hub(spark: SparkSession, data_dir: str, target: str, pace: Pace = Pace()) -> DataFrame:
     """Keep every customer number once, with the earliest record that gives it in any role."""
     folder = f"{target}/customer_hub"
     schema = "customer_no string, hash_key string, load_ts timestamp_ntz, record_source string"
@@ -34,9 +32,7 @@ def maintain_customer_hub(
     return hub.read()
 
 
-def maintain_order_links(
-    spark: SparkSession, data_dir: str, target: str, pace: Pace = Pace()
-) -> DataFrame:
+def maintain_order_links(spark: SparkSession, data_dir: str, target: str, pace: Pace = Pace()) -> DataFrame:
     """Keep every pair of order and customer once per link, with when it was first and last seen."""
     folder = f"{target}/order_customer_links"
     pair = ["link_name", "order_no", "customer_no"]

@@ -52,9 +52,7 @@ def distinct_cube(rows: DataFrame, dimensions: Sequence[str], column: str, name:
     )
 
 
-def hot_keys(
-    records: DataFrame, key_fields: Mapping[str, Sequence[str]], share: float = 0.01
-) -> DataFrame:
+def hot_keys(records: DataFrame, key_fields: Mapping[str, Sequence[str]], share: float = 0.01) -> DataFrame:
     """The values that fill at least ``share`` of a field; none below half that share is listed.
 
     A frequent-items sketch of k counters is off by at most 3.5 N / k. With 20 / share counters

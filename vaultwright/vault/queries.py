@@ -7,16 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultwright.catalog.model import Catalog
 from vaultwright.functions.sql import exprs
 from vaultwright.functions.values import timestamp
+from vaultwright.lineage.mappings import mapped_edges
+from vaultwright.loadconfig.loadable import loadable_config
 from vaultwright.loadconfig.queries import hub_config_loadable
-from vaultwright.loadconfig.tables import STAGE_TABLE
+from vaultwright.loadconfig.tables import STAGE_TABLE, LoadConfig
 from vaultwright.operators.sets import stack
 from vaultwright.plans import vault as jobs
 from vaultwright.sources.inputs import read_table
-from vaultwright.sources.scratch import new_folder
-from vaultwright.vault import audits, profiles, sales
-from vaultwright.vault.loads import HUB, LINK, SATELLITE
+from vaultwright.sources.scratch import checkpoint, new_folder
+from vaultwright.vault import advice, audits, profiles, sales
+from vaultwright.vault.loads import HUB, LINK, SATELLITE, check_loads
 from vaultwright.vault.staging import split_by_arrival
 
 # Where the incremental queries divide the stage into an earlier load and the batch that follows.
@@ -27,6 +30,10 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stage_records")
 
 
+def _config(spark: SparkSession, data_dir: str) -> LoadConfig:
+    return loadable_config(checkpoint(mapped_edges(Catalog.read(spark, data_dir))))
+
+
 def validate_stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records quarantined for not fitting the registry or the warehouse's layout."""
     quarantined = jobs.validate_stage(spark, data_dir, new_folder(spark))
@@ -35,8 +42,7 @@ def validate_stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fully_loaded(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     vault = jobs.Vault(spark, new_folder(spark))
-    loads = jobs.configured_loads(spark, data_dir, vault.target, [kind])
-    vault.load(_records(spark, data_dir), loads, batch="initial")
+    vault.load(_records(spark, data_dir), check_loads(_config(spark, data_dir), [kind]), batch="initial")
     return vault.table(kind).read()
 
 
@@ -58,7 +64,7 @@ def load_satellites(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_vault_batches(spark: SparkSession, data_dir: str, cut: datetime = BATCH_CUT) -> DataFrame:
     """The rows added per object by loading what arrived before ``cut``, and then the rest."""
     vault = jobs.Vault(spark, new_folder(spark))
-    loads = jobs.configured_loads(spark, data_dir, vault.target)
+    loads = check_loads(_config(spark, data_dir))
     batches = dict(zip(("first", "second"), split_by_arrival(_records(spark, data_dir), cut)))
     runs = [
         vault.load(records, loads, name).withColumnRenamed("added_rows", f"{name}_run_rows")
@@ -68,9 +74,7 @@ def load_vault_batches(spark: SparkSession, data_dir: str, cut: datetime = BATCH
     return stack(runs).groupBy("object_kind", "object_name").agg(*exprs(*totals))
 
 
-def satellite_increment_audit(
-    spark: SparkSession, data_dir: str, cut: datetime = BATCH_CUT
-) -> DataFrame:
+def satellite_increment_audit(spark: SparkSession, data_dir: str, cut: datetime = BATCH_CUT) -> DataFrame:
     """What became of each order record that arrived from ``cut`` on."""
     earlier, batch = map(sales.orders, split_by_arrival(_records(spark, data_dir), cut))
     satellite = jobs.InsertOnlySatellite(spark, new_folder(spark), sales.ORDER_SATELLITE)
@@ -92,6 +96,18 @@ def reconcile_hub_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile(_records(spark, data_dir), hub_config_loadable(spark, data_dir))
 
 
+def satellite_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each satellite's business key fails to identify one state within an extraction."""
+    loads = check_loads(_config(spark, data_dir), [SATELLITE])
+    return advice.key_conflicts(_records(spark, data_dir), loads)
+
+
+def satellite_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which watched columns cause the versions of each satellite."""
+    loads = check_loads(_config(spark, data_dir), [SATELLITE])
+    return advice.change_rates(_records(spark, data_dir), loads)
+
+
 def full_load_key_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers that appear in, vanish from or return to the snapshots of fully loaded sources."""
     customers = sales.customers(_records(spark, data_dir))
@@ -118,9 +134,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated billed customers per source system and month, with all roll-ups."""
     orders = sales.orders(_records(spark, data_dir))
     monthly = orders.selectExpr("*", "trunc(date(load_ts), 'month') AS month_start")
-    return profiles.distinct_cube(
-        monthly, ["stage_schema", "month_start"], "bill_to", "approx_customers"
-    )
+    return profiles.distinct_cube(monthly, ["stage_schema", "month_start"], "bill_to", "approx_customers")
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,9 +30,7 @@ FOREIGN_KEYS = {
     "H_ORDER": ({"ORDER_LINES": ["ORDER_NO"]}, {"ORDERS": ["ORDER_NO"]}),
 }
 
-CUSTOMER_SATELLITE = Satellite(
-    ["customer_no", "record_source"], ["customer_name", "segment", "balance"]
-)
+CUSTOMER_SATELLITE = Satellite(["customer_no", "record_source"], ["customer_name", "segment", "balance"])
 ORDER_SATELLITE = Satellite(["order_no", "record_source"], ["order_date", "amount", "status"])
 
 CUSTOMER_FIELDS = {

@@ -1,5 +1,6 @@
 -- uses: satellite_observations
-SELECT * EXCLUDE (record_id, is_early), sha256(to_json([attribute_values])::VARCHAR) AS hash_diff
+SELECT sat_name, business_key, record_source, load_ts, attribute_values,
+       sha256(to_json([attribute_values])::VARCHAR) AS hash_diff
 FROM (SELECT DISTINCT ON (sat_name, business_key, record_source, load_ts) *
       FROM satellite_observations ORDER BY record_id DESC)
 QUALIFY attribute_values IS DISTINCT FROM
