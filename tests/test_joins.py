@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import bag, settings, table
 from vaultwright.operators import joins
@@ -36,9 +35,9 @@ def test_group_totals_equal_a_window(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("limit", ["10m", "100k", "-1"], ids=["all", "busiest", "nothing"])
+@pytest.mark.parametrize("limit", ["10m", "300k", "100k", "-1"], ids=["all", "used", "busiest", "nothing"])
 def test_metadata_join_gives_the_same_rows_whatever_can_be_broadcast(spark, skewed, how, limit):
-    metadata = spark.range(8000).select((F.col("id") % 4000).alias("key"), F.col("id").alias("load"))
+    metadata = spark.range(30_000).selectExpr("IF(id < 8000, id % 4000, -id) AS key", "id AS load")
     with settings({"spark.sql.autoBroadcastJoinThreshold": limit}):
         result = bag(joins.join_metadata(skewed, metadata, ["key"], how).select("key", "payload", "load"))
     assert result == bag(skewed.join(metadata, "key", how))

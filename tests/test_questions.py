@@ -132,7 +132,7 @@ def test_questions_are_answered_or_get_suggestions(fact):
     in_2023, in_2024 = date(2023, 1, 1), date(2024, 1, 1)
     expected = {
         "What is the total revenue?": [(None, None, 35)],
-        "annual incme": [(in_2023, None, 10), (in_2024, None, 25)],
+        "th annual incme": [(in_2023, None, 10), (in_2024, None, 25)],
         "SALES by country in 2024": [(None, "Papake Isles", 20), (None, "L'Ovara", 5)],
         "2024 revenue of papake isles, month by month": [(date(2024, 5, 1), None, 20)],
         "sales in L'Ovara and Papake Isles in 2023 and 2024": [(None, None, 35)],
@@ -148,7 +148,7 @@ def test_questions_are_answered_or_get_suggestions(fact):
     prompts = list(expected)
     questions = table("question_id int, prompt string", enumerate(prompts))
     found = defaultdict(list)
-    for row in answer(questions, load_model().table(), fact, ["total revenue"]).collect():
+    for row in answer(questions, load_model().table(), fact, ["total revenue"]).with_results().collect():
         assert row.suggestions == (["total revenue"] if row.outcome == "not_understood" else None)
         cells = (row.period_start, row.label, row.value)
         found[prompts[row.question_id]].append(cells if row.outcome == "answered" else row.outcome)

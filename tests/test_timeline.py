@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, settings, table
 from vaultwright.operators.timeline import Timeline, as_of_join, latest
@@ -55,6 +56,16 @@ def test_changes_keep_a_return_to_an_earlier_value(timeline):
     assert sorted(row.id for row in timeline.changes(rows, ["value"]).collect()) == [0, 2, 4, 5, 6]
 
 
+def test_no_task_gets_much_of_a_single_key(spark):
+    at = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 MINUTE AS at"
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = spark.range(100_000).selectExpr("string(id DIV 100000) AS key", at, "id")
+        shifted = Timeline(["key"], "at").with_neighbours(rows, previous={"before": "id"})
+        tasks = shifted.groupBy(F.spark_partition_id()).agg(F.expr("count_if(before = id - 1) AS rows"))
+        sizes = [task.rows for task in tasks.collect()]
+    assert sum(sizes) == 99_999 and max(sizes) < 20_000
+
+
 def test_order_does_not_depend_on_the_time_zone():
     # Samoa's clocks skipped 30 December 2011.
     moments = [datetime(2011, 12, 30, 23), datetime(2011, 12, 31, 1), datetime(2011, 12, 31, 23)]

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultwright.operators.joins import look_up
 from vaultwright.sources.inputs import read_tables
 
 SOURCE_INPUTS = ("load_config", "info_tables", "info_columns")
@@ -48,7 +49,7 @@ def stage_tables(info_tables: DataFrame, schemas: DataFrame, view_prefix: str =
     """The tables of the given schemas, without generated views."""
     return (
         info_tables.where(~F.col("table_name").startswith(view_prefix))
-        .join(schemas, "table_schema", "left_semi")
+        .transform(look_up, schemas, ["table_schema"], "left_semi")
         .distinct()
         .withColumn("description", F.lit(STAGE_TABLE_DESCRIPTION))
     )
@@ -73,7 +74,7 @@ def published_rules(business_rules: DataFrame) -> DataFrame:
 
 def columns_of(info_columns: DataFrame, tables: DataFrame) -> DataFrame:
     """The columns of the given tables or rules. Their order travels as ``ordinal_position``."""
-    return info_columns.join(tables, TABLE, "left_semi").distinct()
+    return look_up(info_columns, tables, TABLE, "left_semi").distinct()
 
 
 def source_inventory(load_config: DataFrame, info_tables: DataFrame, info_columns: DataFrame) -> Inventory:

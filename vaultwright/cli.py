@@ -65,6 +65,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "sql": semantic.run_sql,
     "verified-query": semantic.run_verified_query,
     "ask": semantic.ask,
+    "answer-log": semantic.answer_log,
 }
 
 # How to read an option, by the first word of its parameter's annotation.

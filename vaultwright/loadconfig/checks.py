@@ -9,7 +9,7 @@ from vaultwright.catalog.model import Catalog
 from vaultwright.functions import names
 from vaultwright.functions.sql import exprs
 from vaultwright.loadconfig.tables import STAGE_TABLE, LoadConfig
-from vaultwright.operators.joins import with_group_totals
+from vaultwright.operators.joins import look_up, with_group_totals
 from vaultwright.operators.sets import stack
 
 HUB_REFERENCE = [*STAGE_TABLE, "hub_alias"]
@@ -43,9 +43,8 @@ def name_collisions(catalog: Catalog) -> DataFrame:
     )
     shared_names = hubs.groupBy("physical_name", "hub_name").agg(F.expr("count(*) AS namesakes"))
     collisions = with_group_totals(shared_names, ["physical_name"], "sum(namesakes) AS entities")
-    return hubs.join(collisions.where("entities > 1"), ["physical_name", "hub_name"]).selectExpr(
-        *hubs.columns, "entities", "namesakes > 1 AS same_hub"
-    )
+    colliding = look_up(hubs, collisions.where("entities > 1"), ["physical_name", "hub_name"], "inner")
+    return colliding.selectExpr(*hubs.columns, "entities", "namesakes > 1 AS same_hub")
 
 
 def drifted_columns(config: LoadConfig, info_tables: DataFrame, info_columns: DataFrame) -> DataFrame:
@@ -69,13 +68,13 @@ def drifted_columns(config: LoadConfig, info_tables: DataFrame, info_columns: Da
     table = ("table_schema AS stage_schema", "table_name AS stage_table")
     spelling = "upper(trim(column_name)) AS spelling"
     spellings = info_columns.selectExpr(*table, spelling, "true AS respelled").distinct()
+    columns = info_columns.selectExpr(*table, "column_name")
+    tables = info_tables.selectExpr(*table, "true AS has_table").distinct()
     return (
-        wanted.join(
-            info_columns.selectExpr(*table, "column_name"), [*STAGE_TABLE, "column_name"], "left_anti"
-        )
+        wanted.join(columns, [*STAGE_TABLE, "column_name"], "left_anti")
         .selectExpr("*", spelling)
         .join(spellings, [*STAGE_TABLE, "spelling"], "left")
-        .join(info_tables.selectExpr(*table, "true AS has_table").distinct(), STAGE_TABLE, "left")
+        .transform(look_up, tables, STAGE_TABLE)
         .selectExpr(
             *wanted.columns,
             """CASE WHEN has_table IS NULL THEN 'table_missing' WHEN respelled THEN 'respelled'

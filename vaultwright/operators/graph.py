@@ -86,9 +86,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # The smallest graphs are resolved first, so each merge is joined once.
     leaders = nodes.selectExpr("node", "node AS leader").limit(0)
     for merge in reversed(merges):
-        leaders = merge.frame.join(
-            leaders.selectExpr("node AS leader", "leader AS final"), "leader", "left"
-        ).selectExpr("node", "coalesce(final, leader) AS leader")
+        followed = merge.frame.join(leaders.toDF("leader", "final"), "leader", "left")
+        leaders = followed.selectExpr("node", "coalesce(final, leader) AS leader")
     led = nodes.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
     totals = ("min(node) AS component", "count(*) AS size")
     return with_group_totals(checkpoint(led), ["leader"], *totals).drop("leader")
@@ -173,16 +172,16 @@ def edges_on_cycles(edges: DataFrame) -> DataFrame:
     undecided = edges.select("src", "dst")
     confirmed = []
     for attempt in count(1):
-        judged = measure(
+        compared = measure(
             _label_ends(undecided, _first_relatives(undecided, attempt), "relatives")
             .where("src_relatives = dst_relatives")
             .selectExpr("src", "dst", "src_relatives[0] <> src_relatives[1] AS open"),
             marked="open",
         )
-        confirmed.append(judged.frame.where("NOT open").drop("open"))
-        if not judged.marked_rows:
+        confirmed.append(compared.frame.where("NOT open").drop("open"))
+        if not compared.marked_rows:
             return stack(confirmed)
-        undecided = judged.frame.where("open").drop("open")
+        undecided = compared.frame.where("open").drop("open")
 
 
 def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:

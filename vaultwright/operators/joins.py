@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.sql import exprs, listed, quoted
-from vaultwright.sources.scratch import measure
+from vaultwright.sources.scratch import checkpoint, measure
 
 _BUSIEST_KEYS = 1000
 _FILTER_WORDS = 2**20
@@ -43,19 +43,25 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: str) -> Dat
 def join_metadata(rows: DataFrame, metadata: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner- or left-join a very large table to metadata, moving as few of its rows as possible.
 
-    The metadata is broadcast if its measured size allows. If not, only the part that describes
-    the busiest keys is, and just the rows of the remaining keys are shuffled.
+    The first of these whose measured size allows is broadcast: all the metadata, the part for the
+    keys that occur, or the part for the busiest keys. In the last case just the rows of the other
+    keys are shuffled, and if nothing fits, all rows are.
     """
     on = list(on)
     whole = measure(metadata)
     if whole.fits_broadcast:
         return rows.join(whole.for_join, on, how)
-    busiest = rows.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(_BUSIEST_KEYS)
-    busy = measure(whole.frame.join(busiest, on, "left_semi"))
-    if not busy.fits_broadcast:
-        return look_up(rows, whole.frame, on, how)
-    remaining = rows.join(busy.for_join, on, "left_anti")
-    return rows.join(busy.for_join, on).unionByName(look_up(remaining, whole.frame, on, how))
+
+    counts = checkpoint(rows.groupBy(*on).count())
+    used = measure(whole.frame.join(counts, on, "left_semi"))
+    if used.fits_broadcast:
+        return rows.join(used.for_join, on, how)
+
+    busy = measure(used.frame.join(counts.orderBy(F.desc("count")).limit(_BUSIEST_KEYS), on, "left_semi"))
+    if busy.fits_broadcast:
+        others = rows.join(busy.for_join, on, "left_anti")
+        return rows.join(busy.for_join, on).unionByName(look_up(others, used.frame, on, how))
+    return look_up(rows, used.frame, on, how)
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.sql import exprs
-from vaultwright.operators.joins import join_metadata, with_group_totals
+from vaultwright.operators.joins import join_metadata, look_up, with_group_totals
 from vaultwright.sources.scratch import checkpoint
 
 # Every item has the empty feature. It carries the prior, so an item without others is labelled too.
@@ -29,8 +29,8 @@ def train(examples: DataFrame, balanced: bool = False, smoothing: float = 0.05)
     lift = "(together / of_label) / (of_feature / overall)"
     prior = "0" if balanced else "ln(examples)"
     return (
-        counts.transform(with_group_totals, ["feature"], "sum(together) AS of_feature")
-        .join(counts.groupBy("label").agg(*exprs(*per_label)), "label")
+        with_group_totals(counts, ["feature"], "sum(together) AS of_feature")
+        .transform(look_up, counts.groupBy("label").agg(*exprs(*per_label)), ["label"])
         .withColumn("overall", counts.selectExpr("sum(together)").scalar())
         .selectExpr(
             "feature",

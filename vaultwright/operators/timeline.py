@@ -22,13 +22,14 @@ class Timeline:
     """Rows per ``keys`` (null is a key like any other), ordered by a ``timestamp_ntz`` column.
 
     The order must be total: a key has one row per time, or ``tie_breakers`` tell them apart.
-    A task holds at most one slice of a key, or two rows for each of its slices.
+    A task holds at most one slice of a key, or two rows for each of its slices. With the default
+    slices, a key that changes every second for ten years puts under 30,000 rows into any task.
     """
 
     keys: Sequence[str]
     time: str
     tie_breakers: Sequence[str] = ()
-    slice_minutes: int = 10
+    slice_minutes: int = 360
 
     def with_neighbours(
         self,

@@ -91,36 +91,38 @@ class RevenueMart:
 
         The fact is published last. After a stop, merge the batch again under the same name.
         """
-        residences, nations, movements = (
-            StoredTable(self.spark, f"{self.target}/{name}") for name in (
-                "residences",
-                "nations",
-                "movements",
-            )
-        )
-        history, _ = run_together(
+        new_residences, _ = run_together(
             self.spark,
-            lambda: residences.append(revenue.residences(records), batch),
-            lambda: nations.append(revenue.nation_records(records), batch),
+            lambda: self._log("residences").append(revenue.residences(records), batch),
+            lambda: self._log("nations").append(revenue.nation_records(records), batch),
         )
-        arrived, reopened = revenue.order_records(records), self.credited_orders.read()
-        if follows_on := self.credited_orders.exists():
-            reopened = checkpoint(revenue.affected_orders(reopened, arrived, history))
-        states = checkpoint(revenue.order_states(stack([arrived, reopened])))
-        if follows_on:
-            history = narrowed_to(residences.read(), states, ["bill_to"])
-        credited = checkpoint(revenue.credit(states, history))
-
-        # Movements go first, because only the orders as they were can be booked out.
-        booked = [revenue.totals_per_code(credited), revenue.totals_per_code(reopened, sign=-1)]
-        movements.append(stack(booked), batch)
-        self.credited_orders.upsert(credited, batch)
+        self._book(revenue.order_records(records), new_residences, batch)
 
-        cells = revenue.daily_fact(movements.read(), nations.read())
+        cells = revenue.daily_fact(self._log("movements").read(), self._log("nations").read())
         changes = checkpoint(differences(self.fact.read(), cells, revenue.CELL))
         self.fact.upsert(as_upserts(changes, revenue.CELL))
         return changes
 
+    def _log(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.target}/{name}")
+
+    def _book(self, new_orders: DataFrame, new_residences: DataFrame, batch: str) -> None:
+        is_first_batch = not self.credited_orders.exists()
+        reopened = self.credited_orders.read()
+        if not is_first_batch:
+            reopened = checkpoint(revenue.affected_orders(reopened, new_orders, new_residences))
+        states = checkpoint(revenue.order_states(stack([new_orders, reopened])))
+
+        history = new_residences
+        if not is_first_batch:
+            history = narrowed_to(self._log("residences").read(), states, ["bill_to"])
+        credited = checkpoint(revenue.credit(states, history))
+
+        # Movements go first, because only the orders as they were can be booked out.
+        movements = [revenue.totals_per_code(credited), revenue.totals_per_code(reopened, sign=-1)]
+        self._log("movements").append(stack(movements), batch)
+        self.credited_orders.upsert(credited, batch)
+
 
 def merge_revenue(
     spark: SparkSession,

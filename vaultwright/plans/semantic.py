@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaultwright.semantic import answers
+from vaultwright.semantic.answers import Answers, answer
 from vaultwright.semantic.model import DIMENSION, MEASURE, LogicalTable, SemanticModel, load_model
 from vaultwright.semantic.statements import Sandbox
 from vaultwright.sources.inputs import literal_table, read_table
+from vaultwright.sources.stored import StoredTable
 
 
 def base_table(spark: SparkSession, data_dir: str, table: LogicalTable) -> DataFrame:
@@ -40,20 +42,26 @@ def run_verified_query(
     return open_sandbox(spark, data_dir, model).query(model.verified_query(name_or_question).sql)
 
 
-def answer_questions(
-    spark: SparkSession, data_dir: str, questions: DataFrame, model_file: str | None = None
-) -> DataFrame:
-    """Answer rows of ``question_id`` and ``prompt``, suggesting questions that the model can answer."""
+def _answer(spark: SparkSession, data_dir: str, questions: DataFrame, model_file: str | None) -> Answers:
     model = load_model(model_file)
     table = model.table()
     suggestions = [query.question for query in model.verified_queries]
     for measure in table.of_kind(MEASURE):
         suggestions.append(f"total {measure.name}")
         suggestions += [f"{measure.name} by {field.name}" for field in table.of_kind(DIMENSION)]
-    return answers.answer(questions, table, base_table(spark, data_dir, table), suggestions)
+    return answer(questions, table, base_table(spark, data_dir, table), suggestions)
+
+
+def answer_log(spark: SparkSession, data_dir: str, target: str, model_file: str | None = None) -> DataFrame:
+    """Answer every logged question, into ``<target>/replies`` and ``<target>/results``."""
+    answers = _answer(spark, data_dir, read_table(spark, data_dir, "question_log"), model_file)
+    results = StoredTable(spark, f"{target}/results").replace(answers.results)
+    replies = StoredTable(spark, f"{target}/replies").replace(answers.replies)
+    return Answers(replies, results).with_results()
 
 
 def ask(spark: SparkSession, data_dir: str, question: str, model_file: str | None = None) -> DataFrame:
-    """Answer one free-text question."""
+    """Answer one free-text question, period by period and the greatest value first."""
     asked = literal_table(spark, [{"question_id": 1, "prompt": question}], "question_id long, prompt string")
-    return answer_questions(spark, data_dir, asked, model_file).drop("question_id")
+    rows = _answer(spark, data_dir, asked, model_file).with_results()
+    return rows.drop("question_id").orderBy("period_start", F.desc("value"))

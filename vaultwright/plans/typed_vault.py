@@ -63,7 +63,10 @@ def load_typed_vault(spark: SparkSession, data_dir: str, target: str, extracted_
 
 
 def yearly_revenue(spark: SparkSession, target: str) -> DataFrame:
-    """Orders and revenue per year and nation, from the newest versions and links in the vault."""
+    """Orders and revenue per year and nation, from the newest versions and links in the vault.
+
+    A link holds each pair once, so after a return to an earlier partner the newer pair still counts.
+    """
     vault = Vault(spark, target, folder_per_object=True)
     column_lists = {name: columns.split(",") for _, name, _, columns in SATELLITE_LOADS[1:]}
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,34 +21,42 @@ from vaultwright.sources.scratch import checkpoint
 from vaultwright.steps import run_together
 
 _STATEMENTS_PER_JOB = 32
-_RESULT = f"sql_text string, outcome string, {PERIOD} date, label string, value decimal(38,2)"
+_RESULT = f"sql_text string, {PERIOD} date, label string, value decimal(38,2)"
 
 
-def answer(
-    questions: DataFrame, table: LogicalTable, base: DataFrame, suggestions: Sequence[str]
-) -> DataFrame:
-    """Each question with its SQL and one row per row of the result, or with ``suggestions``.
+class Answers(NamedTuple):
+    """Questions that share a statement share its result, which is therefore held only once.
 
-    ``outcome`` is answered, no_data (understood, but the result is empty) or not_understood.
-    A result row is a ``period_start`` and ``label``, where asked for, and the measure's ``value``.
-    Each distinct prompt is translated once, and each distinct statement is run once.
+    ``replies`` has one row per question: its ``outcome`` (answered, no_data or not_understood) and
+    its ``sql_text`` or ``suggestions``. ``results`` has the rows of each ``sql_text``: a
+    ``period_start`` and ``label``, where asked for, and the measure's ``value``.
     """
+
+    replies: DataFrame
+    results: DataFrame
+
+    def with_results(self) -> DataFrame:
+        """Each reply once per row of its result, or once if it has none."""
+        columns = ("question_id", "outcome", *self.results.columns, "suggestions")
+        return self.replies.join(self.results, "sql_text", "left").select(*columns)
+
+
+def answer(questions: DataFrame, table: LogicalTable, base: DataFrame, suggestions: Sequence[str]) -> Answers:
+    """Translate each distinct prompt once, and run each distinct statement once."""
     asked = questions.select("question_id", "prompt", F.sha2("prompt", 256).alias("prompt_id"))
     statements = checkpoint(translate(asked.select("prompt_id", "prompt").distinct(), table, base))
-    offered = F.lit(list(suggestions)).cast("array<string>")
-    return (
-        look_up(asked, statements, ["prompt_id"])
-        .join(_results(statements, table, base), "sql_text", "left")
-        .selectExpr(
-            "question_id",
-            "coalesce(outcome, IF(sql_text IS NULL, 'not_understood', 'no_data')) AS outcome",
-            "sql_text",
-            PERIOD,
-            "label",
-            "value",
-        )
-        .withColumn("suggestions", F.when(F.isnull("sql_text"), offered))
+    results = _results(statements, table, base)
+    with_rows = results.selectExpr("sql_text", "true AS has_rows").distinct()
+    replies = look_up(asked, look_up(statements, with_rows, ["sql_text"]), ["prompt_id"]).select(
+        "question_id",
+        F.expr(
+            """CASE WHEN has_rows THEN 'answered' WHEN sql_text IS NULL THEN 'not_understood'
+                    ELSE 'no_data' END AS outcome"""
+        ),
+        "sql_text",
+        F.when(F.isnull("sql_text"), F.lit(list(suggestions))).cast("array<string>").alias("suggestions"),
     )
+    return Answers(replies, results)
 
 
 def _results(statements: DataFrame, table: LogicalTable, base: DataFrame) -> DataFrame:
@@ -66,7 +75,6 @@ def _result(sandbox: Sandbox, statement: str) -> DataFrame:
     *groups, measure = result.columns
     return result.select(
         F.lit(statement).alias("sql_text"),
-        F.lit("answered").alias("outcome"),
         *(name for name in groups if name == PERIOD),
         label_of([name for name in groups if name != PERIOD]).alias("label"),
         F.col(quoted(measure)).try_cast("decimal(38,2)").alias("value"),

@@ -16,6 +16,7 @@ from vaultwright.semantic import metrics, question_log, trends
 from vaultwright.semantic.forecast import forecast_year
 from vaultwright.semantic.model import DIMENSION, MEASURE, Field, LogicalTable, UnknownName, load_model
 from vaultwright.sources.inputs import read_table
+from vaultwright.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -110,7 +111,7 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged question answered afresh: its SQL and result rows, or suggestions."""
-    return jobs.answer_questions(spark, data_dir, read_table(spark, data_dir, "question_log"))
+    return jobs.answer_log(spark, data_dir, new_folder(spark))
 
 
 def replay_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,11 +113,11 @@ def _value_terms(dimension: Field, base: DataFrame) -> DataFrame:
 def _vocabulary(table: LogicalTable, base: DataFrame) -> DataFrame:
     """One meaning per spelling of the model's terms and of the dimensions' values.
 
-    A longer phrase without digits is also known with any one letter missing. Where spellings collide,
-    an exact one wins over a typo, a term over a value, and a frequent value over a rare one.
+    Fillers and longer phrases without digits are also known with any one letter missing. Where spellings
+    collide, an exact one wins over a typo, a term over a value, and a frequent value over a rare one.
     """
     terms = literal_table(base.sparkSession, (term._asdict() for term in _model_terms(table)), _TERM_SCHEMA)
-    forgiving = F.expr(f"length(phrase) >= {_SHORTEST_FORGIVEN} AND phrase NOT RLIKE '[0-9]'")
+    forgiving = F.expr(f"role = 'filler' OR phrase RLIKE '^[^0-9]{{{_SHORTEST_FORGIVEN},}}$'")
     return (
         stack([terms, *(_value_terms(dimension, base) for dimension in table.of_kind(DIMENSION))])
         .withColumn("phrase", F.array_join(words("phrase"), " "))

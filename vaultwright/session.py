@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches of a few thousand groups fit in memory; by default Spark sorts its input beyond 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Spark removes a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs ship no code per session, and run many short stages whose generated code recurs.

@@ -31,16 +31,13 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Read the files of an input table as they arrive, with its declared schema."""
     path = _path(folder, name)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is written as a pattern.
         path = re.sub(r"(.)$", r"[\1]", path)
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.load(path, "parquet", INPUT_SCHEMAS[name], maxFilesPerTrigger=files_per_batch)
 
 
 def require_columns(spark: SparkSession, folder: str, name: str) -> None:

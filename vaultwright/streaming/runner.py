@@ -27,7 +27,7 @@ class Pace:
     run resumes there. ``files_per_batch`` bounds the size of a micro-batch.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
     interval: str | None = None
 
     def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:

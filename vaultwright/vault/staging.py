@@ -106,7 +106,7 @@ def validate(
     )
     unknown = "array_except(map_keys(payload), expected)"
     missing = "array_except(expected, map_keys(payload))"
-    judged = described.selectExpr(
+    checked = described.selectExpr(
         "*",
         f"""CASE WHEN registered IS NULL THEN 'unregistered_schema'
                  WHEN expected IS NULL THEN 'unknown_table'
@@ -114,12 +114,12 @@ def validate(
                  WHEN size({unknown}) > 0 THEN 'unknown_column'
                  WHEN size({missing}) > 0 THEN 'missing_column' END AS problem""",
     )
-    failing = judged.where("problem IS NOT NULL").selectExpr(
+    failing = checked.where("problem IS NOT NULL").selectExpr(
         *records.columns,
         "problem",
         f"""sort_array(CASE problem WHEN 'unknown_column' THEN {unknown}
                                     WHEN 'missing_column' THEN {missing}
                                     ELSE array() END) AS column_names""",
     )
-    passing = judged.where("problem IS NULL").select(*records.columns)
+    passing = checked.where("problem IS NULL").select(*records.columns)
     return passing.dropDuplicates(["record_id"]), failing.dropDuplicates(["record_id"])
