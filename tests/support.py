@@ -74,7 +74,8 @@ def assert_as_expected(result: DataFrame, name: str, folder: Path | str) -> None
     expected = duck(folder, expected_sql(name))
     assert result.columns == list(expected.columns)
     actual_rows, expected_rows = bag(result), bag(expected.fetchall())
-    assert (list(actual_rows - expected_rows)[:3], list(expected_rows - actual_rows)[:3]) == ([], [])
+    unexpected, missing = list(actual_rows - expected_rows)[:3], list(expected_rows - actual_rows)[:3]
+    assert not unexpected and not missing, f"in {folder}: unexpected {unexpected}, missing {missing}"
 
 
 @contextmanager

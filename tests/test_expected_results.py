@@ -3,30 +3,51 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import pytest
 
-from tests.support import assert_as_expected, bag, duck
+from tests.support import assert_as_expected, bag, duck, write_tables
+from tests.tangled import tangled_tables
 from vaultwright.expected import expected_sql, statement_files
 from vaultwright.registry import all_queries
+from vaultwright.steps import run_together
 
 QUERIES = all_queries()
 SYNCS = ["sync_sources", "sync_rules"]
 EXACT = [name for name in QUERIES if name in statement_files() and name not in SYNCS]
 
 
-@pytest.fixture(params=["sample", "tangled"])
-def data_dir(request, sample_data, tangled) -> str:
-    return tangled if request.param == "tangled" else str(sample_data / "sf0.01")
+@pytest.fixture
+def data_dirs(sample_data, tangled) -> list[str]:
+    return [str(sample_data / "sf0.01"), tangled]
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_returns_the_expected_rows(spark, data_dir, name):
-    assert_as_expected(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_returns_the_expected_rows(spark, data_dirs, name):
+    def compare(data_dir: str) -> None:
+        assert_as_expected(QUERIES[name](spark, data_dir), name, data_dir)
+
+    run_together(spark, *(partial(compare, data_dir) for data_dir in data_dirs))
 
 
 @pytest.mark.parametrize("name", SYNCS)
-def test_sync_returns_the_expected_catalog_up_to_new_ids(spark, data_dir, name):
+def test_sync_returns_the_expected_catalog(spark, data_dirs, name):
+    run_together(spark, *(partial(_compare_up_to_new_ids, spark, data_dir, name) for data_dir in data_dirs))
+
+
+@pytest.mark.parametrize("name", ["lineage_origins", "lineage_impact"])
+def test_wide_transformation_is_walked_through(spark, tmp_path, name):
+    tables = tangled_tables(seed=3)
+    ids = [stored["id"] for stored in tables["catalog_objects"]]
+    tables["transform_ends"] += [
+        ("wide", ("FROM", "TO")[n % 2], object_id) for n, object_id in enumerate(ids)
+    ]
+    data_dir = write_tables(tmp_path, **tables)
+    assert_as_expected(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+def _compare_up_to_new_ids(spark, data_dir: str, name: str) -> None:
     catalog = QUERIES[name](spark, data_dir).collect()
     stored_ids = {row[0] for row in duck(data_dir, "SELECT id FROM catalog_objects").fetchall()}
     addresses = {

@@ -29,13 +29,25 @@ def _random_edges(seed: int, nodes: range, count: int) -> list[tuple[int, int]]:
 
 
 def test_shortest_hops_from_several_origins():
-    edges = [*pairwise(range(70)), (69, 0), (3, 3), (5, 9), (5, 9), *_random_edges(1, range(100, 130), 40)]
-    origins = {"chain": [0], "two ends": [30, 60, 100], "alone": [999]}
+    edges = [*pairwise(range(40)), (39, 0), (3, 3), (5, 9), (5, 9), *_random_edges(1, range(100, 130), 40)]
+    origins = {"chain": [0], "two ends": [10, 30, 100], "alone": [999]}
     starts = table("origin string, node int", [(name, n) for name, nodes in origins.items() for n in nodes])
     expected = [(name, *item) for name, nodes in origins.items() for item in _distances(edges, nodes).items()]
     assert bag(graph.shortest_hops(starts, table(EDGES, edges))) == bag(expected)
 
 
+def test_packed_search_holds_what_lies_behind_a_hub_once_per_pack():
+    hub, origins, behind = 1000, range(200), range(2000, 2050)
+    edges = table(
+        EDGES, [*((origin, hub) for origin in origins), *((hub, node) for node in behind), (7, 2000)]
+    )
+    starts = table("origin int, node int", [(origin, origin) for origin in origins])
+    search = graph.PackedSearch(starts, edges)
+    unpacked = search.unpack(search.reached).select("origin", "node", "hops")
+    assert bag(unpacked) == bag(graph.shortest_hops(starts, edges))
+    assert search.reached.count() < len(origins) * len(behind) / 10
+
+
 def test_components_of_a_long_chain_a_star_and_loose_nodes():
     chain = list(range(1000))
     Random(2).shuffle(chain)

@@ -21,8 +21,8 @@ def _attribute_ends(catalog: Catalog) -> DataFrame:
     return catalog.transform_ends.join(attributes, "object_id")
 
 
-def _follow(ends: Measured, starts: DataFrame, enter: str, leave: str) -> DataFrame:
-    """Walk from attribute to attribute, entering transformations on one side.
+def _legs(ends: Measured, enter: str, leave: str) -> list[DataFrame]:
+    """The edges of one hop from attribute to attribute, entering transformations on one side.
 
     Inputs are paired with outputs only if a count shows that this adds few rows. Where there are
     wide transformations, each hop passes through the transformation instead.
@@ -32,17 +32,17 @@ def _follow(ends: Measured, starts: DataFrame, enter: str, leave: str) -> DataFr
     pairs = F.expr("count_if(side = 'FROM') * count_if(side = 'TO') AS pairs")
     (all_pairs,) = ends.frame.groupBy("resource_id").agg(pairs).selectExpr("coalesce(sum(pairs), 0)").first()
     if all_pairs <= _PAIRS_PER_END * ends.rows:
-        return graph.shortest_hops(starts, entries.join(exits, "resource_id"))
-    return graph.shortest_hops(starts, entries.toDF("src", "dst"), exits.toDF("src", "dst"))
+        return [entries.join(exits, "resource_id")]
+    return [entries.toDF("src", "dst"), exits.toDF("src", "dst")]
 
 
 def origins(catalog: Catalog) -> DataFrame:
     """Each reporting column with every source column that it comes from, and the fewest hops."""
     reports = catalog.level(ATTRIBUTE, catalog.reporting_model)
     sources = catalog.level(ATTRIBUTE, catalog.source_model)
-    ends = measure(_attribute_ends(catalog))
+    upstream = _legs(measure(_attribute_ends(catalog)), "TO", "FROM")
     return (
-        _follow(ends, reports.selectExpr("id AS origin", "id AS node"), "TO", "FROM")
+        graph.shortest_hops(reports.selectExpr("id AS origin", "id AS node"), *upstream)
         .where("hops > 0")
         .selectExpr("origin AS report_id", "node AS origin_id", "hops")
         .join(sources.selectExpr("id AS origin_id", "object_path AS origin_path"), "origin_id")
@@ -58,20 +58,34 @@ def impact(catalog: Catalog) -> DataFrame:
     # A column that lineage never mentions can neither reach anything nor be reached.
     mentioned = ends.frame.selectExpr("parent_id AS origin", "object_id AS node")
     starts = mentioned.join(tables.selectExpr("table_id AS origin"), "origin", "left_semi")
-    is_report = F.col("model_id") == catalog.reporting_model
-    affected = (
-        _follow(ends, starts, "FROM", "TO")
-        .where("hops > 0")
-        .join(catalog.level(ATTRIBUTE).selectExpr("id AS node", "model_id", "parent_id"), "node")
+    search = graph.PackedSearch(starts, *_legs(ends, "FROM", "TO"))
+
+    attributes = catalog.level(ATTRIBUTE).select(
+        F.expr("id AS node"),
+        "parent_id",
+        (F.col("model_id") == catalog.business_model).alias("is_business"),
+        (F.col("model_id") == catalog.reporting_model).alias("is_report"),
+    )
+    affected = search.reached.where("hops > 0").join(attributes, "node")
+    rules = (
+        affected.where("is_report AND parent_id IS NOT NULL")
+        .groupBy("pack", "parent_id")
+        .agg(*exprs("bit_or(origins) AS origins", "true AS is_rule"))
+    )
+    counted = {
+        "business_attributes": "is_business",
+        "report_attributes": "is_report",
+        "affected_rules": "is_rule",
+    }
+    totals = (
+        stack([affected, rules])
+        .groupBy("pack", "origins")
+        .agg(*(F.count_if(flag).alias(name) for name, flag in counted.items()), F.max("hops").alias("hops"))
+        .transform(search.unpack)
         .groupBy(F.expr("origin AS table_id"))
-        .agg(
-            F.count_if(F.col("model_id") == catalog.business_model).alias("business_attributes"),
-            F.count_if(is_report).alias("report_attributes"),
-            F.count_distinct(F.when(is_report, F.col("parent_id"))).alias("affected_rules"),
-            F.max("hops").alias("max_hops"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in counted), F.max("hops").alias("max_hops"))
     )
-    return tables.join(affected, "table_id", "left").fillna(0)
+    return tables.join(totals, "table_id", "left").fillna(0)
 
 
 def clusters(catalog: Catalog) -> DataFrame:

@@ -6,6 +6,7 @@ counts taken on the way decide when a loop ends and whether a side may be broadc
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -38,24 +39,53 @@ def shortest_hops(starts: DataFrame, *legs: DataFrame) -> DataFrame:
     of each of the ``legs`` in turn. With two legs a junction of m inputs and n outputs takes
     m + n edges instead of m × n.
     """
+    reached = _search(starts.selectExpr("origin AS pack", "node", "1L AS origins"), legs)
+    return reached.selectExpr("pack AS origin", "node", "hops")
+
+
+class PackedSearch:
+    """``shortest_hops`` for totals per origin, with up to 64 origins to a row.
+
+    A row of ``reached`` says that the origins whose bits are set in ``origins``, out of one ``pack``,
+    get to ``node`` in ``hops``. Whatever lies behind a node that most origins feed is thus walked
+    and held once per pack. Aggregate the packed rows first, and ``unpack`` the totals.
+    """
+
+    def __init__(self, starts: DataFrame, *legs: DataFrame) -> None:
+        origins = starts.select("origin").distinct()
+        self._numbers = checkpoint(origins.withColumn("number", F.monotonically_increasing_id()))
+        packed = starts.join(self._numbers, "origin").selectExpr(
+            "number DIV 64 AS pack", "node", "shiftleft(1L, int(number % 64)) AS origins"
+        )
+        self.reached = _search(packed, legs)
+
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        """Each row with a ``pack`` and ``origins`` once per ``origin`` that it stands for."""
+        bits = "explode(filter(sequence(0, 63), bit -> getbit(origins, bit) = 1)) AS bit"
+        numbered = rows.selectExpr("*", bits).selectExpr("*", "pack * 64 + bit AS number")
+        return numbered.join(self._numbers, "number").drop("number", "pack", "origins", "bit")
+
+
+def _search(starts: DataFrame, legs: Sequence[DataFrame]) -> DataFrame:
     edges = [measure(leg.selectExpr("src AS node", "dst").distinct()) for leg in legs]
-    frontier = measure(starts.selectExpr("origin", "node", "0 AS hops").distinct())
+    frontier = measure(starts.groupBy("pack", "node").agg(*exprs("bit_or(origins) AS origins", "0 AS hops")))
     reached, reached_is_large = [frontier.frame], False
     for hops in count(1):
         # The last hops of a search concern few origins; they should not shuffle all edges and results.
         reached_is_large |= not frontier.fits_broadcast
-        known = stack(reached)
+        known = stack(reached).selectExpr("pack", "node", "0L AS origins", "origins AS earlier")
         if reached_is_large and frontier.fits_broadcast:
-            known = known.join(frontier.for_join, "origin", "left_semi")
+            known = known.join(frontier.for_join, "pack", "left_semi")
         arrivals = frontier.frame if edges[0].fits_broadcast else frontier.for_join
         for leg_no, leg in enumerate(edges):
-            departures = arrivals.distinct() if leg_no else arrivals
-            arrivals = departures.join(leg.for_join, "node").selectExpr("origin", "dst AS node", "hops")
+            if leg_no:
+                arrivals = arrivals.groupBy("pack", "node").agg(F.expr("bit_or(origins) AS origins"))
+            arrivals = arrivals.join(leg.for_join, "node").selectExpr("pack", "dst AS node", "origins")
         frontier = measure(
-            known.unionByName(arrivals.selectExpr("origin", "node", "hops + 1 AS hops"))
-            .groupBy("origin", "node")
-            .agg(F.expr("min(hops) AS hops"))
-            .where(f"hops = {hops}")
+            known.unionByName(arrivals.selectExpr("*", "0L AS earlier"))
+            .groupBy("pack", "node")
+            .agg(*exprs("bit_or(origins) & ~bit_or(earlier) AS origins", f"{hops} AS hops"))
+            .where("origins <> 0")
         )
         if not frontier.rows:
             return stack(reached)
