@@ -1,7 +1,6 @@
-"""The direct mappings from source columns into the business model, and the gaps in them.
+"""The direct mappings from source columns into the business model.
 
-A transformation with m inputs and n outputs stands for m × n edges. Only results that list the
-edges themselves pair the two sides; the others ask each side what the opposite one contains.
+A transformation with m inputs and n outputs stands for m × n *edges*, one from each input to each output.
 """
 
 from __future__ import annotations
@@ -9,10 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.catalog.inventory import TABLE, Inventory
-from vaultwright.catalog.model import ATTRIBUTE, Catalog
-from vaultwright.functions.sql import exprs
-from vaultwright.operators.joins import look_up
+from vaultwright.catalog.model import Catalog
 from vaultwright.operators.sets import stack
 
 KEY, DESCRIPTIVE, RELATIONSHIP = "key", "descriptive", "relationship"
@@ -98,102 +94,3 @@ def source_to_target(catalog: Catalog) -> DataFrame:
         )
         .agg(F.expr("count(*) AS transformations"))
     )
-
-
-def coverage(catalog: Catalog, inventory: Inventory) -> DataFrame:
-    """Per stage table, how many columns it has, has catalogued, and has mapped into the model."""
-    into_model = catalog.outputs.join(target_ids(catalog), "target_id", "left_semi")
-    mapped = (
-        look_up(catalog.inputs, into_model.select("resource_id").distinct(), ["resource_id"], "inner")
-        .selectExpr("source_id AS id", "true AS mapped")
-        .distinct()
-    )
-    catalogued = (
-        catalog.level(ATTRIBUTE, catalog.source_model)
-        .join(mapped, "id", "left")
-        .groupBy("object_path")
-        .agg(F.expr("count(mapped) > 0 AS mapped"))
-    )
-    columns = inventory.columns.selectExpr(
-        *TABLE, "array(table_schema, table_name, column_name) AS object_path"
-    ).join(catalogued, "object_path", "left")
-    return (
-        stack([inventory.tables, columns])
-        .groupBy(*exprs("table_schema AS stage_schema", "table_name AS stage_table"))
-        .agg(
-            *exprs(
-                "count(object_path) AS total_columns",
-                "count(mapped) AS catalogued_columns",
-                "count_if(mapped) AS mapped_columns",
-            )
-        )
-        .withColumn("mapped_share", F.try_divide("mapped_columns", "total_columns"))
-    )
-
-
-def entity_gaps(catalog: Catalog) -> DataFrame:
-    """Per entity, what has no source, and how many tables supply its whole business key."""
-    reading = (
-        catalog.inputs.join(catalog.source_columns, "source_id")
-        .select("resource_id", "table_id")
-        .distinct()
-    )
-    fed = (
-        look_up(catalog.outputs, reading.select("resource_id").distinct(), ["resource_id"], "inner")
-        .selectExpr("target_id", "true AS fed")
-        .distinct()
-    )
-    keys = catalog.outputs.distinct().join(
-        attribute_targets(catalog).where(f"target_kind = '{KEY}'"), "target_id"
-    )
-    keys_per_table = (
-        reading.join(keys, "resource_id")
-        .groupBy("entity_id", "table_id")
-        .agg(F.expr("count(DISTINCT target_id) AS key_count"))
-    )
-    key_counts = catalog.key_counts.withColumnRenamed("classifier_id", "entity_id")
-    complete = look_up(keys_per_table, key_counts, ["entity_id", "key_count"], "inner")
-
-    counts = {
-        "key_attributes": f"target_kind = '{KEY}'",
-        "descriptive_attributes": f"target_kind = '{DESCRIPTIVE}'",
-        "relationships": f"target_kind = '{RELATIONSHIP}'",
-        "unfed_keys": f"target_kind = '{KEY}' AND fed IS NULL",
-        "unfed_descriptive": f"target_kind = '{DESCRIPTIVE}' AND fed IS NULL",
-        "unfed_relationships": f"target_kind = '{RELATIONSHIP}' AND fed IS NULL",
-        "complete_sources": "table_id IS NOT NULL",
-    }
-    totals = (
-        stack([target_ids(catalog).join(fed, "target_id", "left"), complete])
-        .groupBy("entity_id")
-        .agg(*exprs(*(f"count_if({test}) AS {name}" for name, test in counts.items())))
-    )
-    return catalog.entities.join(totals, "entity_id", "left").fillna(0, list(counts))
-
-
-def key_arity_mismatches(catalog: Catalog) -> DataFrame:
-    """Tables that supply a business or foreign key with too few or too many columns."""
-    keyed = target_ids(catalog).where(f"target_kind <> '{DESCRIPTIVE}'")
-    targets = (
-        catalog.outputs.join(keyed, "target_id")
-        .selectExpr(
-            "resource_id",
-            f"IF(target_kind = '{KEY}', entity_id, target_id) AS target_id",
-            "target_kind",
-            f"IF(target_kind = '{KEY}', entity_id, range_id) AS classifier_id",
-        )
-        .distinct()
-    )
-    group = ["table_id", "target_id", "target_kind", "stage_schema", "stage_table"]
-    supplied = (
-        catalog.inputs.distinct()
-        .join(catalog.source_columns, "source_id")
-        .join(targets, "resource_id")
-        .groupBy(*group, "classifier_id")
-        .agg(F.expr("count(DISTINCT source_id) AS supplied_columns"))
-    )
-    return (
-        look_up(supplied, catalog.key_counts, ["classifier_id"])
-        .selectExpr(*group, "supplied_columns", "coalesce(key_count, 0) AS expected_columns")
-        .where("supplied_columns <> expected_columns")
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.catalog.inventory import read_source_inventory
 from vaultwright.catalog.model import Catalog
-from vaultwright.lineage import lookalikes, mappings, roles, suggestions, tracing
+from vaultwright.lineage import gaps, lookalikes, mappings, roles, suggestions, tracing
 from vaultwright.sources.inputs import read_table
 
 
@@ -18,17 +18,17 @@ def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many columns of each stage table are catalogued and mapped."""
-    return mappings.coverage(Catalog.read(spark, data_dir), read_source_inventory(spark, data_dir))
+    return gaps.coverage(Catalog.read(spark, data_dir), read_source_inventory(spark, data_dir))
 
 
 def model_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys, attributes and relationships of each entity have no source."""
-    return mappings.entity_gaps(Catalog.read(spark, data_dir))
+    return gaps.entity_gaps(Catalog.read(spark, data_dir))
 
 
 def check_key_arity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage tables whose keys could never match because they have the wrong number of columns."""
-    return mappings.key_arity_mismatches(Catalog.read(spark, data_dir))
+    return gaps.key_arity_mismatches(Catalog.read(spark, data_dir))
 
 
 def lineage_origins(spark: SparkSession, data_dir: str) -> DataFrame:

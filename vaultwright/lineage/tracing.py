@@ -59,7 +59,10 @@ def impact(catalog: Catalog) -> DataFrame:
     mentioned = ends.frame.selectExpr("parent_id AS origin", "object_id AS node")
     starts = mentioned.join(tables.selectExpr("table_id AS origin"), "origin", "left_semi")
     search = graph.PackedSearch(starts, *_legs(ends, "FROM", "TO"))
+    return tables.join(_affected_totals(catalog, search), "table_id", "left").fillna(0)
 
+
+def _affected_totals(catalog: Catalog, search: graph.PackedSearch) -> DataFrame:
     attributes = catalog.level(ATTRIBUTE).select(
         F.expr("id AS node"),
         "parent_id",
@@ -77,7 +80,7 @@ def impact(catalog: Catalog) -> DataFrame:
         "report_attributes": "is_report",
         "affected_rules": "is_rule",
     }
-    totals = (
+    return (
         stack([affected, rules])
         .groupBy("pack", "origins")
         .agg(*(F.count_if(flag).alias(name) for name, flag in counted.items()), F.max("hops").alias("hops"))
@@ -85,7 +88,6 @@ def impact(catalog: Catalog) -> DataFrame:
         .groupBy(F.expr("origin AS table_id"))
         .agg(*(F.sum(name).alias(name) for name in counted), F.max("hops").alias("max_hops"))
     )
-    return tables.join(totals, "table_id", "left").fillna(0)
 
 
 def clusters(catalog: Catalog) -> DataFrame:
