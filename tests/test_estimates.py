@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from datetime import datetime
 
 import pytest
 
 from tests.support import duck
 from vaultwright.semantic.queries import approx_revenue_quantiles
+from vaultwright.semantic.trends import yearly_quantiles
+from vaultwright.vault.profiles import column_profile, hot_keys
 from vaultwright.vault.queries import approx_active_customers, approx_hot_keys, approx_stage_column_profile
+from vaultwright.vault.staging import as_stage_records
 
 
 @pytest.fixture(params=["sample", "tangled"])
@@ -69,3 +73,27 @@ def test_revenue_quantiles(spark, data_dir):
         for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             places = range(bisect_left(ordered, value) + 1, bisect_right(ordered, value) + 1)
             assert any(abs(place - share * row.amounts) <= 0.005 * row.amounts + 1 for place in places)
+
+
+def test_sketches_hold_their_errors_with_far_more_values_than_they_keep(spark):
+    rows = 400_000
+    numbers = spark.range(0, rows, 1, 8)
+    key = """CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 250 = 1 THEN 'too rare'
+                  WHEN id % 3 = 0 THEN '' ELSE string(id) END AS BILL_TO"""
+    keys = numbers.selectExpr("id", key)
+    records = as_stage_records(keys, "STG", "ORDERS", "id", datetime(2024, 1, 1))
+
+    frequent = {
+        row.business_key: row.approx_rows for row in hot_keys(records, {"ORDERS": ["BILL_TO"]}).collect()
+    }
+    exact = {"one percent": rows / 100, "": keys.where("BILL_TO = ''").count()}
+    assert frequent == pytest.approx(exact, abs=0.005 * rows)
+
+    distinct_ids = column_profile(records).where("column_name = 'id'").first().approx_distinct
+    assert distinct_ids == pytest.approx(rows, rel=0.05)
+
+    fact = numbers.selectExpr(
+        "date(NULL) AS orderdate", "'A' AS nation", "CAST(id AS decimal(18,2)) AS revenue"
+    )
+    quantiles = [float(value) for value in yearly_quantiles(fact).select("p50", "p90", "p99").first()]
+    assert quantiles == pytest.approx([0.5 * rows, 0.9 * rows, 0.99 * rows], abs=0.005 * rows)

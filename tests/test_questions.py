@@ -102,6 +102,14 @@ def test_replay_goes_on_after_statements_that_fail_while_running(sandbox):
     )
 
 
+def test_replay_does_not_blame_statements_for_an_unreadable_table(spark, tmp_path):
+    (tmp_path / "part.parquet").write_text("deliberately not Parquet")
+    broken = Sandbox(spark, {("fact",): spark.read.schema("revenue int").parquet(str(tmp_path))})
+    questions = table("question_log", [(1, None, None, "", 200, [("sql", None, None, "TABLE fact")])])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        replay(questions, broken)
+
+
 def _logged_results(folder) -> tuple[list[tuple], dict]:
     """The logged statements, and the columns and rows that DuckDB gives for those that are queries."""
     items, results = duck(folder, LOGGED_STATEMENTS).fetchall(), {}

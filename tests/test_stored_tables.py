@@ -43,6 +43,13 @@ def test_labelled_write_happens_once_even_after_compaction(spark, target, label)
     assert bag(stored.read()) == bag([("a", 1)])
 
 
+def test_appends_are_compacted_when_there_are_too_many(spark, target):
+    stored = StoredTable(spark, target, compact_after=2)
+    for amount in range(3):
+        assert bag(stored.append(table(SCHEMA, [("a", amount)]))) == bag([("a", amount)])
+    assert (len(stored.folders()), stored.read().count()) == (1, 3)
+
+
 def test_partitioned_table_keeps_its_declared_column_order(spark, target):
     stored = StoredTable(spark, target, SCHEMA, partition_by=["name"])
     for rows in ([], [("a b", 1)], [("007", 2)]):

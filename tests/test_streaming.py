@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import add_file, assert_as_expected, bag, stopped_before_publishing, write_tables
@@ -58,6 +61,23 @@ def test_patch_stream_resumes_and_keeps_the_whole_catalog(spark, tmp_path, targe
     assert bag(set_aside) == bag(rejected_patches(read_table(spark, str(folder), "catalog_patches")))
 
 
+def test_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path, target):
+    rows = TABLES["fact_nation_orders"]
+    folder = write_tables(tmp_path / "landing", fact_nation_orders=rows[0::2])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(revenue.maintain_daily_revenue, spark, folder, target, Pace(interval="1 second"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(folder, "fact_nation_orders", rows[1::2])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_as_expected(job.result(), "stream_daily_revenue", folder)
+
+
 def test_stream_leaves_the_session_settings_as_they_were(spark, tangled, target):
     before = spark.conf.getAll
     revenue.maintain_daily_revenue(spark, tangled, target)

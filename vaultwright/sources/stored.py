@@ -44,7 +44,8 @@ class _Write(NamedTuple):
 class StoredTable:
     """A table that is replaced or appended to.
 
-    With a ``schema`` (DDL) it stores exactly those columns and reads as empty until written.
+    With a ``schema`` (DDL) it stores exactly those columns and reads as empty until written. With
+    ``compact_after`` it is rewritten whenever it has come to consist of more writes than that.
     """
 
     spark: SparkSession
@@ -52,12 +53,13 @@ class StoredTable:
     schema: str | None = None
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    compact_after: int | None = None
 
     def exists(self) -> bool:
         return bool(self._writes())
 
     def folders(self) -> list[str]:
-        """The folders that hold the table now. All others are history and may be expired."""
+        """The folders that hold the table now. Other versions are history and may be expired."""
         return [self._folder(write) for write in self._current()]
 
     def read(self) -> DataFrame:
@@ -81,12 +83,18 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows``, and return what this write (or an earlier one with its label) stored."""
-        return self._publish(self._declared(rows), "append", label)
+        added = self._publish(self._declared(rows), "append", label)
+        self._compact_if_due()
+        return added
 
     def compact(self) -> None:
         """Rewrite the table into one folder, so that readers open fewer files."""
         self.replace(self.read())
 
+    def _compact_if_due(self) -> None:
+        if self.compact_after and len(self._current()) > self.compact_after:
+            self.compact()
+
     def _declared(self, rows: DataFrame, *extra: str) -> DataFrame:
         if self.schema is None:
             return rows
@@ -135,12 +143,12 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per ``key`` (null equal to null) that takes upserts and deletes.
 
-    An upsert writes only its own rows, and readers let the newest row of a key win. After
-    ``compact_after`` upserts the table is rewritten, which bounds what readers have to merge.
+    An upsert writes only its own rows, and readers let the newest row of a key win. Compaction
+    is on by default, which bounds what readers have to merge.
     """
 
     key: Sequence[str] = field(kw_only=True)
-    compact_after: int = field(default=50, kw_only=True)
+    compact_after: int | None = 50
 
     def read(self) -> DataFrame:
         current = self._current()
@@ -158,13 +166,11 @@ class KeyedTable(StoredTable):
         """Store one row per key. Where an ``is_deleted`` column is true, remove the key."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        earlier = len(self._current())
-        if not earlier:
+        if self.exists():
+            self._publish(self._declared(rows, DELETED), "upsert", label)
+            self._compact_if_due()
+        else:
             self.replace(rows.where(f"NOT {DELETED}").drop(DELETED), label)
-            return
-        self._publish(self._declared(rows, DELETED), "upsert", label)
-        if earlier >= self.compact_after:
-            self.compact()
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         raise TypeError("a keyed table takes upserts, not appends")

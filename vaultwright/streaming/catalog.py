@@ -14,9 +14,9 @@ from vaultwright.operators.sets import stack
 from vaultwright.plans.catalog import current_objects
 from vaultwright.sources.inputs import empty_table
 from vaultwright.sources.schemas import INPUT_SCHEMAS
-from vaultwright.sources.stored import KeyedTable, StoredTable
+from vaultwright.sources.stored import KeyedTable
 from vaultwright.steps import run_together
-from vaultwright.streaming.runner import Pace
+from vaultwright.streaming.runner import Pace, batch_log
 
 
 def _summary(patches: DataFrame) -> DataFrame:
@@ -56,8 +56,8 @@ def maintain_catalog(spark: SparkSession, data_dir: str, target: str, pace: Pace
     unpatched = stack([stored, _summary(empty_table(spark, patch_schema))])
     schema = ", ".join(f"{name} {data_type}" for name, data_type in unpatched.dtypes)
     catalog = KeyedTable(spark, f"{folder}/objects", schema, key=ADDRESS)
-    seen = StoredTable(spark, f"{folder}/seen_patches", patch_schema)
-    rejected = StoredTable(spark, f"{folder}/rejected_patches")
+    seen = batch_log(spark, f"{folder}/seen_patches", patch_schema)
+    rejected = batch_log(spark, f"{folder}/rejected_patches")
     catalog.replace(unpatched, label="initial")
 
     def write(patches: DataFrame, label: str) -> None:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from vaultwright.functions.sql import exprs
 from vaultwright.operators.joins import narrowed_to
 from vaultwright.sources.scratch import checkpoint
-from vaultwright.sources.stored import KeyedTable, StoredTable
-from vaultwright.streaming.runner import Pace
+from vaultwright.sources.stored import KeyedTable
+from vaultwright.streaming.runner import Pace, batch_log
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -57,7 +57,7 @@ def maintain_landing_monitor(
     schema = """stage_schema string, arrival_date date, distinct_records bigint, repeated_rows bigint,
                 stage_tables bigint, late_records bigint, max_delay_seconds bigint"""
     monitor = KeyedTable(spark, f"{folder}/days", schema, key=_DAY)
-    log = StoredTable(spark, f"{folder}/deliveries")
+    log = batch_log(spark, f"{folder}/deliveries")
 
     def write(records: DataFrame, label: str) -> None:
         arrived = deliveries(records)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultwright.sources.inputs import read_stream
+from vaultwright.sources.stored import StoredTable
 
 # State without a watermark grows with the keys, so by default it is kept on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -19,6 +20,11 @@ _STATE_SETTINGS = {
 }
 
 
+def batch_log(spark: SparkSession, path: str, schema: str | None = None) -> StoredTable:
+    """A table that every micro-batch appends to, compacted so that its files stay few."""
+    return StoredTable(spark, path, schema, compact_after=200)
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its files.

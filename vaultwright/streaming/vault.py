@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from vaultwright.functions.keys import hash_key
 from vaultwright.functions.sql import exprs
 from vaultwright.plans.vault import RepairableSatellite
-from vaultwright.sources.stored import KeyedTable, StoredTable
-from vaultwright.streaming.runner import Pace
+from vaultwright.sources.stored import KeyedTable
+from vaultwright.streaming.runner import Pace, batch_log
 from vaultwright.vault import sales
 from vaultwright.vault.staging import key_mentions, staged
 
@@ -66,7 +66,7 @@ def maintain_customer_satellite(
     """
     folder = f"{target}/customer_satellite"
     satellite = RepairableSatellite(spark, folder, sales.CUSTOMER_SATELLITE)
-    observed = StoredTable(spark, f"{folder}/observed_states")
+    observed = batch_log(spark, f"{folder}/observed_states")
 
     def write(customers: DataFrame, label: str) -> None:
         arrivals = observed.append(sales.CUSTOMER_SATELLITE.states(customers), label)
