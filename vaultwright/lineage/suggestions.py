@@ -40,7 +40,7 @@ def suggest_attributes(catalog: Catalog, held_out: Column, count: int = 3) -> Da
     columns = checkpoint(
         named_source_columns(catalog)
         .join(_mappings(catalog), "source_id", "left")
-        .withColumn("held_out", held_out & F.isnotnull("attribute_id"))
+        .withColumn("held_out", held_out & F.isnotnull("is_mapped"))
     )
     declared = catalog.entity_attributes.select(
         "attribute_id",
@@ -54,7 +54,7 @@ def suggest_attributes(catalog: Catalog, held_out: Column, count: int = 3) -> Da
 
     best_distinct = f"slice(array_distinct(offers.attribute_id), 1, {count})"
     return (
-        _offers(columns.where("attribute_id IS NULL OR held_out"), examples, count)
+        _offers(columns.where("is_mapped IS NULL OR held_out"), examples, count)
         .selectExpr("*", f"posexplode({best_distinct}) AS (index, attribute_id)")
         .selectExpr(
             "source_id AS column_id",
@@ -67,17 +67,26 @@ def suggest_attributes(catalog: Catalog, held_out: Column, count: int = 3) -> Da
 
 
 def _mappings(catalog: Catalog) -> DataFrame:
+    """The mapped columns, once for each attribute that they are known to feed.
+
+    A transformation into several attributes does not say which input is meant for which. Its
+    inputs count as mapped but name no attribute, so they teach nothing.
+    """
     targets = (
-        catalog.outputs.selectExpr("resource_id", "target_id AS attribute_id")
-        .distinct()
-        .join(catalog.entity_attributes.select("attribute_id", "entity_id"), "attribute_id")
+        catalog.outputs.withColumnRenamed("target_id", "attribute_id")
+        .join(catalog.entity_attributes, "attribute_id")
+        .selectExpr("resource_id", "struct(attribute_id, entity_id) AS target")
+        .groupBy("resource_id")
+        .agg(F.expr("IF(min(target) = max(target), min(target), NULL) AS target"))
     )
-    return catalog.inputs.distinct().join(targets, "resource_id").drop("resource_id").distinct()
+    mapped = look_up(catalog.inputs, targets, ["resource_id"], "inner")
+    return mapped.selectExpr("source_id", "target.*", "true AS is_mapped").distinct()
 
 
 def _offers(columns: DataFrame, examples: DataFrame, count: int) -> DataFrame:
     """Per column, the scored leaders of all its clues, best first: a few for each word of its names."""
-    clues = _clues(columns.selectExpr("*", "owner_words AS telling_words"), "source_id", "held_out")
+    once_each = columns.drop("attribute_id", "entity_id").distinct()
+    clues = _clues(once_each.selectExpr("*", "owner_words AS telling_words"), "source_id", "held_out")
     scored = "transform(leaders, leader -> struct(trust * leader.share AS score, leader.attribute_id))"
     return (
         look_up(clues, _leaders(examples, count), ["clue"])
