@@ -6,6 +6,8 @@ import pytest
 
 from tests.small_model import catalog_tables
 from tests.support import bag, stopped_before_publishing, write_tables
+from vaultwright.catalog.model import ATTRIBUTE, CLASSIFIER, COLLECTION, Catalog
+from vaultwright.catalog.views import catalog_from_views
 from vaultwright.loadconfig import queries
 from vaultwright.loadconfig.tables import HUB_LOAD, REQUIRED_COLUMNS, SATELLITE_LOAD
 from vaultwright.plans import loadconfig as jobs
@@ -84,6 +86,25 @@ def test_loadable_configuration_fails_only_for_an_entity_without_a_key(spark, mo
     )
 
 
+def test_catalog_survives_being_split_into_views_and_assembled_again(spark, model):
+    catalog = Catalog.read(spark, model)
+    assembled = catalog_from_views(
+        schemes=catalog.objects.selectExpr("model_id AS id").distinct(),
+        collections=catalog.level(COLLECTION).selectExpr("id", "model_id AS in_scheme", "label"),
+        classifiers=catalog.level(CLASSIFIER).select("id", "in_collection", "label"),
+        attributes=catalog.level(ATTRIBUTE).selectExpr(
+            "id", "parent_id", "label", "identifying", "ordinal AS order"
+        ),
+        associations=catalog.associations.withColumnsRenamed({"assoc_type": "_type", "assoc_name": "name"}),
+        transforms_from=catalog.inputs.toDF("resource_id", "transforms_from"),
+        transforms_to=catalog.outputs.toDF("resource_id", "transforms_to"),
+        business_model="biz",
+    )
+    for part in ("objects", "associations", "transform_ends"):
+        before, after = getattr(catalog, part), getattr(assembled, part)
+        assert (after.columns, bag(after)) == (before.columns, bag(before))
+
+
 def _sizes(spark, target: str) -> list[int]:
     return [rows.count() for rows in jobs.stored_config(spark, target)]
 
