@@ -30,3 +30,13 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Unlike a rename, this is atomic on object stores too."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that must not exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
