@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from tests.support import table
+from vaultwright.catalog.model import LEVELS, Catalog
+
 STAGE_COLUMNS = {
     ("STG", "CUSTOMER"): "C_KEY C_NAME C_BAL C_NATION C_PARENT",
     ("STG", "ORDERS"): "O_KEY O_BILL O_SHIP O_TOTAL O_CHANNEL",
@@ -73,3 +76,27 @@ def catalog_tables() -> dict[str, list]:
         "catalog_associations": associations,
         "transform_ends": ends,
     }
+
+
+def wired_catalog(transformations: dict[str, tuple[list[str], list[str]]], *unmapped: str) -> Catalog:
+    """A catalog of just the attributes named, as ``model/classifier/attribute``, in inputs and outputs."""
+    ends = [
+        (name, side, attribute)
+        for name, sides in transformations.items()
+        for side, attributes in zip(("FROM", "TO"), sides)
+        for attribute in attributes
+    ]
+    objects = {}
+    for attribute in [*unmapped, *(end[2] for end in ends)]:
+        path = attribute.split("/")
+        for depth, object_type in enumerate(LEVELS):
+            objects["/".join(path[: depth + 1])] = {
+                "model_id": path[0],
+                "object_path": path[: depth + 1],
+                "object_type": object_type,
+                "label": path[depth],
+                "parent_id": "/".join(path[:depth]) or None,
+                "in_collection": path[0] if depth == 1 else None,
+            }
+    rows = [{"id": object_id, **fields} for object_id, fields in objects.items()]
+    return Catalog(table("catalog_objects", rows), table("catalog_associations", []), table("transform_ends", ends))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -12,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,10 +70,18 @@ def duck(folder: Path | str, statement: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(statement)
 
 
+def _spark_type(duck_type: str) -> str:
+    if duck_type.endswith("[]"):
+        return f"array<{_spark_type(duck_type[:-2])}>"
+    spelled_differently = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+    return spelled_differently.get(duck_type, duck_type.lower())
+
+
 def assert_as_expected(result: DataFrame, name: str, folder: Path | str) -> None:
-    """Compare a result with the SQL statement of that name."""
+    """Compare a result's names, types and rows with the SQL statement of that name."""
     expected = duck(folder, expected_sql(name))
     assert result.columns == list(expected.columns)
+    assert [kind for _, kind in result.dtypes] == [_spark_type(str(kind)) for kind in expected.types]
     actual_rows, expected_rows = bag(result), bag(expected.fetchall())
     unexpected, missing = list(actual_rows - expected_rows)[:3], list(expected_rows - actual_rows)[:3]
     assert not unexpected and not missing, f"in {folder}: unexpected {unexpected}, missing {missing}"
@@ -107,3 +116,24 @@ def stopped_before_publishing(*path_parts: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(files, "touch", touch_or_stop)
         yield
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of everything that is checkpointed or written meanwhile."""
+    plans: list[str] = []
+    frame_class = type(SparkSession.active().range(0))
+    checkpoint, save = frame_class.checkpoint, DataFrameWriter.save
+
+    def record(frame: DataFrame) -> None:
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+
+    with pytest.MonkeyPatch.context() as patch, settings({"spark.sql.maxMetadataStringLength": "2000"}):
+        patch.setattr(frame_class, "checkpoint", lambda frame: record(frame) or checkpoint(frame))
+        patch.setattr(DataFrameWriter, "save", lambda writer, *path: record(writer._df) or save(writer, *path))
+        yield plans
+
+
+def scans_of(column: str, plans: Iterable[str]) -> int:
+    """How often these plans read a column from Parquet."""
+    return sum(len(re.findall(rf"FileScan parquet .*ReadSchema: .*\b{column}:", plan)) for plan in plans)
