@@ -32,7 +32,7 @@ def _events(seed: int, count: int = 400) -> list[tuple]:
 
 @pytest.fixture(params=[1, 10, 100_000])
 def timeline(request) -> Timeline:
-    return Timeline(["key"], "at", ["id"], slice_minutes=request.param)
+    return Timeline(["key"], "at", ["id"], slice_rows=request.param)
 
 
 def test_neighbours_cross_the_slices(timeline):
@@ -56,11 +56,13 @@ def test_changes_keep_a_return_to_an_earlier_value(timeline):
     assert sorted(row.id for row in timeline.changes(rows, ["value"]).collect()) == [0, 2, 4, 5, 6]
 
 
-def test_no_task_gets_much_of_a_single_key(spark):
-    at = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 MINUTE AS at"
+@pytest.mark.parametrize("minutes_apart", [1, 0], ids=["spread out", "in one burst"])
+def test_no_task_gets_much_of_a_single_key(spark, minutes_apart):
+    at = f"TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL {minutes_apart} MINUTE AS at"
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows = spark.range(100_000).selectExpr("string(id DIV 100000) AS key", at, "id")
-        shifted = Timeline(["key"], "at").with_neighbours(rows, previous={"before": "id"})
+        timeline = Timeline(["key"], "at", ["id"], slice_rows=200)
+        shifted = timeline.with_neighbours(rows, previous={"before": "id"})
         tasks = shifted.groupBy(F.spark_partition_id()).agg(F.expr("count_if(before = id - 1) AS rows"))
         sizes = [task.rows for task in tasks.collect()]
     assert sum(sizes) == 99_999 and max(sizes) < 20_000

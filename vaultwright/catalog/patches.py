@@ -71,7 +71,7 @@ def change_history(stored: DataFrame, patches: DataFrame) -> DataFrame:
         )
         .where("new_value IS NOT NULL")
     )
-    timeline = Timeline([*ADDRESS, "field_name"], "changed_at", ["patch_id"], slice_minutes=60)
+    timeline = Timeline([*ADDRESS, "field_name"], "changed_at", ["patch_id"])
     changes = (
         timeline.with_neighbours(supplied, previous={"patched_value": "new_value"})
         .selectExpr("*", "coalesce(patched_value, stored_value) AS old_value")

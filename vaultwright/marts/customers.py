@@ -41,10 +41,8 @@ def dimension(records: DataFrame) -> DataFrame:
         .where(f"seen_before IS NULL OR {changed}")
         .selectExpr("customer_no", "valid_from", *(f"coalesce({n}, old_{n}) AS {n}" for n in tracked))
     )
-    numbered = timeline.with_position(versions, "version_no")
-    return timeline.with_neighbours(numbered, following={"valid_to": "valid_from"}).selectExpr(
-        "customer_no", "int(version_no) AS version_no", "valid_from", "valid_to", *tracked
-    )
+    numbered = timeline.with_neighbours(versions, following={"valid_to": "valid_from"}, position="version_no")
+    return numbered.selectExpr("customer_no", "int(version_no) AS version_no", "valid_from", "valid_to", *tracked)
 
 
 def current(records: DataFrame) -> DataFrame:

@@ -1,63 +1,70 @@
 """Ordered work per key (lag, lead, carry forward, as-of) that never sorts a whole key in one task.
 
 A plain ``Window.partitionBy(key)`` sends all rows of a guest customer or default key to a single
-task. Here each key's history is cut into slices of time. The slices are worked on independently,
-and only the first and last row of each meet in one task to pass values across the cuts.
+task. Here a hash picks one row in many as a *cut*, and a key's history is sliced at its cuts. Most
+keys have none, while a hot key has as many as it needs, however its rows crowd in time. Only a
+one-row summary of each slice meets the key's others, to pass values across the cuts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.sql import exprs, listed, quoted
-from vaultwright.operators.joins import look_up
+from vaultwright.operators.joins import join_null_safe, look_up
+from vaultwright.sources.scratch import Measured, checkpoint, measure
+
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+class _Carried(NamedTuple):
+    """How to get a value ``within`` a slice, a slice's ``summary``, what the summaries of the other
+    slices give ``across`` the cuts, and both values ``combined``. The blanks take windows and names."""
+
+    within: str
+    summary: str
+    across: str
+    combined: str
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows per ``keys`` (null is a key like any other), ordered by a ``timestamp_ntz`` column.
+    """Rows per ``keys`` (null is a key like any other), ordered by a ``time`` column.
 
-    The order must be total: a key has one row per time, or ``tie_breakers`` tell them apart.
-    A task holds at most one slice of a key, or two rows for each of its slices. With the default
-    slices, a key that changes every second for ten years puts under 30,000 rows into any task.
+    The order must be total: a key has one row per time, or ``tie_breakers`` tell them apart. Slices
+    hold ``slice_rows`` rows on average. Each method stores its input, and then shuffles it once.
     """
 
     keys: Sequence[str]
     time: str
     tie_breakers: Sequence[str] = ()
-    slice_minutes: int = 360
+    slice_rows: int = 500_000
 
     def with_neighbours(
         self,
         rows: DataFrame,
         previous: Mapping[str, str] | None = None,
         following: Mapping[str, str] | None = None,
+        position: str | None = None,
     ) -> DataFrame:
-        """Add, under the given names, SQL expressions as they stand on the adjacent rows."""
-        shifts = [(name, f"lag({value})", "_opens") for name, value in (previous or {}).items()]
-        shifts += [(name, f"lead({value})", "_closes") for name, value in (following or {}).items()]
-        within, across = self._window("_slice"), self._window("_lane")
-        return (
-            self._sliced(rows)
-            .selectExpr(
-                "*",
-                f"lag(true) {within} IS NULL AS _opens",
-                f"lead(true) {within} IS NULL AS _closes",
-                *(f"{shift} {within} AS _near_{name}" for name, shift, _ in shifts),
-            )
-            .selectExpr("*", "IF(_opens OR _closes, NULL, _slice) AS _lane")
-            .selectExpr(
-                *map(quoted, rows.columns),
-                *(
-                    f"IF({at_cut}, {shift} {across}, _near_{name}) AS {name}"
-                    for name, shift, at_cut in shifts
-                ),
-            )
-        )
+        """Add, under the given names, SQL expressions as they stand on the adjacent rows, and the
+        ``position`` of each row in its key, from 1."""
+        carried = {name: self._shifted(value, "lag", "max") for name, value in (previous or {}).items()}
+        carried |= {name: self._shifted(value, "lead", "min") for name, value in (following or {}).items()}
+        if position:
+            across = f"sum({{far}}) OVER ({{window}} {_EARLIER})"
+            within = "bigint(row_number() OVER ({window}))"
+            carried[position] = _Carried(within, "count(*)", across, "{near} + coalesce({far}, 0)")
+        return self._carry(rows, carried)
+
+    def with_position(self, rows: DataFrame, name: str) -> DataFrame:
+        """Number the rows of each key from 1."""
+        return self.with_neighbours(rows, position=name)
 
     def changes(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
         """Keep a key's first row and each whose ``values`` differ from the row before."""
@@ -67,46 +74,65 @@ class Timeline:
 
     def with_last_known(self, rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
         """Add, under the given names, the last non-null value of expressions on earlier rows."""
-        return self._over_earlier_rows(rows, values, "last({}, true)", "coalesce({}, {})")
 
-    def with_position(self, rows: DataFrame, name: str) -> DataFrame:
-        """Number the rows of each key from 1."""
-        combine = "1 + coalesce({}, 0) + coalesce({}, 0)"
-        return self._over_earlier_rows(rows, {name: "1"}, "sum({})", combine)
+        def last_known(value: str) -> _Carried:
+            return _Carried(
+                f"last({value}, true) OVER ({{window}} {_EARLIER})",
+                f"max_by({value}, {self._place}) FILTER (WHERE ({value}) IS NOT NULL)",
+                f"last({{far}}, true) OVER ({{window}} {_EARLIER})",
+                "coalesce({near}, {far})",
+            )
 
-    def _over_earlier_rows(
-        self, rows: DataFrame, values: Mapping[str, str], aggregate: str, combine: str
-    ) -> DataFrame:
-        """Combine an aggregate of the slice's earlier rows with that of all earlier slices.
-
-        The first row of a slice carries the slice's total to the other first rows, and brings
-        the total of the slices before back to its own.
-        """
-        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        in_slice, across_slices, results = [], [], []
-        for name, value in values.items():
-            own, of_slices = aggregate.format(value), aggregate.format(f"_whole_{name}")
-            carried_in = f"first(_far_{name}) {self._window('_slice')}"
-            in_slice.append(f"{own} {self._window('_slice', earlier)} AS _near_{name}")
-            in_slice.append(f"{own} {self._window('_slice', whole)} AS _whole_{name}")
-            across_slices.append(f"{of_slices} {self._window('_lane', earlier)} AS _far_{name}")
-            results.append(f"{combine.format(f'_near_{name}', carried_in)} AS {name}")
-        lane = f"IF(row_number() {self._window('_slice')} = 1, NULL, _slice) AS _lane"
-        return (
-            self._sliced(rows)
-            .selectExpr("*", lane, *in_slice)
-            .selectExpr("*", *across_slices)
-            .selectExpr(*map(quoted, rows.columns), *results)
-        )
+        return self._carry(rows, {name: last_known(value) for name, value in values.items()})
+
+    @property
+    def _order(self) -> str:
+        return listed([self.time, *self.tie_breakers])
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        elapsed = f"({quoted(self.time)} - TIMESTAMP_NTZ '1970-01-01')"
-        return rows.selectExpr("*", f"{elapsed} DIV INTERVAL {self.slice_minutes} MINUTE AS _slice")
+    @property
+    def _place(self) -> str:
+        return f"struct({self._order})"
+
+    def _shifted(self, value: str, shift: str, edge: str) -> _Carried:
+        return _Carried(
+            f"{shift}({value}) OVER ({{window}})",
+            f"{edge}_by({value}, {self._place})",
+            f"{shift}({{far}}) OVER ({{window}})",
+            f"IF({shift}(true) OVER ({{window}}), {{near}}, {{far}})",
+        )
 
-    def _window(self, part: str, frame: str = "") -> str:
-        order = listed([self.time, *self.tie_breakers])
-        return f"OVER (PARTITION BY {listed([*self.keys, part])} ORDER BY {order} {frame})"
+    def _carry(self, rows: DataFrame, carried: Mapping[str, _Carried]) -> DataFrame:
+        rows, keys = checkpoint(rows), listed(self.keys)
+        columns = list(map(quoted, rows.columns))
+        is_cut = f"pmod(xxhash64({keys}, {self._order}), {self.slice_rows}) = 0"
+        cuts = measure(rows.where(is_cut).selectExpr(*map(quoted, self.keys), f"{self._place} AS _cut"))
+        if not cuts.rows:
+            window = f"PARTITION BY {keys} ORDER BY {self._order}"
+            values = (f"{how.within.format(window=window)} AS {name}" for name, how in carried.items())
+            return rows.selectExpr(*columns, *values)
+
+        summaries, passed_on, values = [], [], []
+        of_slices = f"PARTITION BY {keys} ORDER BY _slice"
+        window = f"PARTITION BY {keys}, _slice ORDER BY {self._order}"
+        for name, how in carried.items():
+            near, far = how.within.format(window=window), f"_far_{name}"
+            summaries.append(f"{how.summary} AS {far}")
+            passed_on.append(f"{how.across.format(window=of_slices, far=far)} AS {far}")
+            values.append(f"{how.combined.format(window=window, near=near, far=far)} AS {name}")
+        sliced, part = self._sliced(rows, cuts), [*self.keys, "_slice"]
+        per_slice = sliced.where("_has_cuts").groupBy(*part).agg(*exprs(*summaries))
+        across = measure(per_slice.selectExpr(*map(quoted, part), *passed_on))
+        return join_null_safe(sliced, across.for_join, part, "left").selectExpr(*columns, *values)
+
+    def _sliced(self, rows: DataFrame, cuts: Measured) -> DataFrame:
+        """Add ``_slice``, the number of the key's cuts up to the row, found by binary search."""
+        lists = cuts.frame.groupBy(*self.keys).agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"))
+        sliced = join_null_safe(rows, F.broadcast(lists) if cuts.fits_broadcast else lists, self.keys, "left")
+        sliced = sliced.selectExpr("*", "_cuts IS NOT NULL AS _has_cuts", "0 AS _slice")
+        for step in (2**power for power in reversed(range(cuts.rows.bit_length()))):
+            passed = f"get(_cuts, _slice + {step - 1}) <= {self._place}"
+            sliced = sliced.withColumn("_slice", F.expr(f"IF({passed}, _slice + {step}, _slice)"))
+        return sliced.drop("_cuts")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
