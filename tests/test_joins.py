@@ -14,7 +14,8 @@ def skewed(spark):
     return spark.range(0, 30_000, 1, 8).selectExpr("md5(string(id)) AS payload", key)
 
 
-def test_hot_key_is_split_although_the_other_side_was_just_grouped(skewed, capsys):
+@pytest.mark.parametrize("join", [joins.look_up, joins.join_metadata])
+def test_hot_key_is_split_although_the_other_side_was_just_grouped(skewed, capsys, join):
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
@@ -23,7 +24,7 @@ def test_hot_key_is_split_although_the_other_side_was_just_grouped(skewed, capsy
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with settings(tiny_partitions):
-        joined = joins.look_up(skewed, skewed.groupBy("key").count(), ["key"])
+        joined = join(skewed, skewed.groupBy("key").count(), ["key"], "left")
         assert len(joined.collect()) == 30_000
         joined.explain()
     assert "skew=true" in capsys.readouterr().out
@@ -35,7 +36,7 @@ def test_group_totals_equal_a_window(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("limit", ["10m", "300k", "100k", "-1"], ids=["all", "used", "busiest", "nothing"])
+@pytest.mark.parametrize("limit", ["10m", "100k", "-1"], ids=["broadcast", "too large", "switched off"])
 def test_metadata_join_gives_the_same_rows_whatever_can_be_broadcast(spark, skewed, how, limit):
     metadata = spark.range(30_000).selectExpr("IF(id < 8000, id % 4000, -id) AS key", "id AS load")
     with settings({"spark.sql.autoBroadcastJoinThreshold": limit}):

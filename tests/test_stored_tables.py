@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import bag, stopped_before_publishing, table
+from tests.support import bag, settings, stopped_before_publishing, table
 from vaultwright.sources.stored import KeyedTable, StoredTable
 
 SCHEMA = "name string, amount int"
@@ -71,3 +71,29 @@ def test_newest_upsert_of_a_key_wins(spark, target, compact_after):
     assert len(stored.folders()) <= compact_after
     with pytest.raises(TypeError, match="KeyedTable"):
         StoredTable(spark, target).read()
+
+
+def test_compaction_leaves_older_and_larger_writes_alone(spark, target):
+    stored = StoredTable(spark, target, SCHEMA, compact_after=2)
+    stored.replace(table(SCHEMA, [("history", 0)]))
+    history = stored.folders()
+    for amount in range(7):
+        stored.append(table(SCHEMA, [("new", amount)]))
+        if amount == 2:
+            history = stored.folders()
+    assert len(history) == 2 and stored.folders()[:2] == history and len(stored.folders()) == 4
+    assert bag(stored.read()) == bag([("history", 0), *(("new", amount) for amount in range(7))])
+
+
+def test_a_small_batch_reads_a_small_part_of_a_clustered_table(spark, target):
+    stored = KeyedTable(spark, target, SCHEMA, key=["name"], cluster_by=["name"])
+    stored.replace(spark.range(1_000_000).selectExpr("string(nullif(id, 0)) AS name", "1 AS amount"))
+    stored.upsert(table(SCHEMA, [("7", 2), ("8", 2)]))
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        found = stored.read(matching=table("name string", [("7",), ("500000",), (None,), ("absent",)]))
+        assert bag(found) == bag([("7", 2), ("500000", 1), (None, 1)])
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [scans.apply(n) for n in range(scans.size()) if "parquet" in scans.apply(n).nodeName()]
+    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 150_000
+    assert stored.read(matching=table("name string", [])).isEmpty()
+    assert stored.read(matching=spark.range(5000).selectExpr("string(id + 1) AS name")).count() == 5000

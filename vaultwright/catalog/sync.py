@@ -44,13 +44,14 @@ def inventory_objects(inventory: Inventory, model_id: str, tenant_id: str) -> Da
     )
 
 
-def _new_id(stored: DataFrame, path: str) -> Column:
-    """An id for the object at ``path``, which a child can work out for its new parent too.
+def id_fingerprint(stored: DataFrame) -> Column:
+    """A hash of all stored ids. With it in its own hash, a new id is unused even if an object once
+    created at the same address has been moved elsewhere."""
+    return stored.selectExpr("string(bit_xor(xxhash64(id)))").scalar()
 
-    A fingerprint of all stored ids goes into the hash, so the id is unused even if an object once
-    created at this address has been moved elsewhere. A retried task arrives at the same id.
-    """
-    fingerprint = stored.selectExpr("string(bit_xor(xxhash64(id)))").scalar()
+
+def _new_id(fingerprint: Column, path: str) -> Column:
+    """An id for the object at ``path``, which its children and a retried task arrive at too."""
     return as_uuid(digest(F.concat(F.array(fingerprint, "model_id"), path)))
 
 
@@ -59,7 +60,7 @@ def attach_parent_ids(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     parents = stored.where(f"size(object_path) < {len(LEVELS)}").selectExpr(
         "model_id", "object_path AS parent_path", "id AS parent_id"
     )
-    parent_id = F.coalesce("parent_id", _new_id(stored, "parent_path"))
+    parent_id = F.coalesce("parent_id", _new_id(id_fingerprint(stored), "parent_path"))
     return (
         incoming.selectExpr("*", "slice(object_path, 1, size(object_path) - 1) AS parent_path")
         .join(parents, ["model_id", "parent_path"], "left")
@@ -69,11 +70,11 @@ def attach_parent_ids(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def complete_new_objects(objects: DataFrame, stored: DataFrame) -> DataFrame:
+def complete_new_objects(objects: DataFrame, fingerprint: Column) -> DataFrame:
     """Give the objects that lack them an unused id and the type that belongs at their depth."""
     return objects.withColumns(
         {
-            "id": F.coalesce("id", _new_id(stored, "object_path")),
+            "id": F.coalesce("id", _new_id(fingerprint, "object_path")),
             "object_type": F.coalesce("object_type", _type_by_depth()),
         }
     )
@@ -94,7 +95,7 @@ def upsert_objects(stored: DataFrame, incoming: DataFrame, model_id: str | None
     fields = [f"coalesce(new_{n}, {n}) AS {n}" if n in supplied else n for n in stored.columns]
     affected = F.lit(True) if model_id is None else F.col("model_id") == model_id
     merged = stored.where(affected).join(sent, ADDRESS, "full").selectExpr(*fields, outcome)
-    return stack([complete_new_objects(merged, stored), stored.where(~affected)])
+    return stack([complete_new_objects(merged, id_fingerprint(stored)), stored.where(~affected)])
 
 
 def merge_inventory(

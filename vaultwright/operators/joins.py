@@ -13,11 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.sql import exprs, listed, quoted
-from vaultwright.sources.scratch import checkpoint, measure
-
-_BUSIEST_KEYS = 1000
-_FILTER_WORDS = 2**20
+from vaultwright.functions.sql import exprs, quoted
+from vaultwright.sources.scratch import measure
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -41,38 +38,18 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: str) -> Dat
 
 
 def join_metadata(rows: DataFrame, metadata: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner- or left-join a very large table to metadata, moving as few of its rows as possible.
+    """Join a very large table to metadata in one pass over it.
 
-    The first of these whose measured size allows is broadcast: all the metadata, the part for the
-    keys that occur, or the part for the busiest keys. In the last case just the rows of the other
-    keys are shuffled, and if nothing fits, all rows are.
+    The metadata is broadcast if its measured size allows. Otherwise both sides are shuffled, in a
+    way that lets a hot key be split.
     """
-    on = list(on)
-    whole = measure(metadata)
-    if whole.fits_broadcast:
-        return rows.join(whole.for_join, on, how)
-
-    counts = checkpoint(rows.groupBy(*on).count())
-    used = measure(whole.frame.join(counts, on, "left_semi"))
-    if used.fits_broadcast:
-        return rows.join(used.for_join, on, how)
-
-    busy = measure(used.frame.join(counts.orderBy(F.desc("count")).limit(_BUSIEST_KEYS), on, "left_semi"))
-    if busy.fits_broadcast:
-        others = rows.join(busy.for_join, on, "left_anti")
-        return rows.join(busy.for_join, on).unionByName(look_up(others, used.frame, on, how))
-    return look_up(rows, used.frame, on, how)
+    return look_up(rows, measure(metadata).for_join, on, how)
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is in the batch, and a few others, found without a shuffle.
+    """Spare years of history the shuffle of a join with a batch whose keys are few enough to broadcast.
 
-    This keeps a daily load from shuffling years of history: the exact join that follows sees only
-    what passes a Bloom filter of the batch's keys. The filter is a table of at most 2^20 words
-    whatever the batch's size. It lets one row in ten through at ten million keys, and more beyond.
+    The stored rows whose key is in the batch are always kept; for a larger batch all others are too.
     """
-    key_hash = f"xxhash64({listed(on)})"
-    word = f"pmod(shiftright({key_hash}, 12), {_FILTER_WORDS})"
-    bits = f"(shiftleft(1L, int({key_hash} & 63)) | shiftleft(1L, int(shiftright({key_hash}, 6) & 63)))"
-    words = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return stored.join(F.broadcast(words), F.expr(f"{word} = _word AND _bits & {bits} = {bits}"), "left_semi")
+    keys = measure(batch.select(*on).distinct())
+    return join_null_safe(stored, keys.for_join, on, "left_semi") if keys.fits_broadcast else stored

@@ -19,13 +19,14 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultwright.functions.sql import quoted
-from vaultwright.operators.joins import join_null_safe
+from vaultwright.operators.joins import join_null_safe, narrowed_to
 from vaultwright.sources import files
+from vaultwright.sources.clustering import BUCKET, clustered, in_buckets_of
 from vaultwright.sources.inputs import empty_table
 
 DELETED = "is_deleted"
@@ -38,6 +39,8 @@ class _Write(NamedTuple):
     version: str
     kind: str
     label: str
+    supersedes: int = 0
+    tier: int = 0
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,9 @@ class StoredTable:
     """A table that is replaced or appended to.
 
     With a ``schema`` (DDL) it stores exactly those columns and reads as empty until written. With
-    ``compact_after`` it is rewritten whenever it has come to consist of more writes than that.
+    ``cluster_by`` its files are laid out for lookups by that key. With ``compact_after``, more than
+    that many writes of one tier are merged into one of the next, so a row is rewritten a logarithmic
+    number of times and the bulk of a table hardly ever.
     """
 
     spark: SparkSession
@@ -54,6 +59,7 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     compact_after: int | None = None
+    cluster_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         return bool(self._writes())
@@ -62,15 +68,22 @@ class StoredTable:
         """The folders that hold the table now. Other versions are history and may be expired."""
         return [self._folder(write) for write in self._current()]
 
-    def read(self) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those whose ``cluster_by`` key occurs in ``matching`` and perhaps some others."""
         current = self._current()
-        if any(write.kind == "upsert" for write in current):
+        if not current:
+            if self.schema is None:
+                raise FileNotFoundError(f"no table has been published at {self.path}")
+            return empty_table(self.spark, self.schema)
+        if matching is None:
+            return self._declared(self._rows(current, F.lit(True)))
+        nearby = self._rows(current, in_buckets_of(matching, self.cluster_by))
+        return narrowed_to(self._declared(nearby), matching, self.cluster_by)
+
+    def _rows(self, writes: Sequence[_Write], wanted: Column) -> DataFrame:
+        if any(write.kind == "upsert" for write in writes):
             raise TypeError(f"{self.path} holds upserts; read it as a KeyedTable")
-        if current:
-            return self._declared(self._scan(current, self.schema).drop(_VERSION))
-        if self.schema is None:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        return empty_table(self.spark, self.schema)
+        return self._scan(writes, self.schema, wanted).drop(_VERSION)
 
     def replace(
         self, rows: DataFrame, label: str = "", before_publishing: Inspection | None = None
@@ -92,8 +105,16 @@ class StoredTable:
         self.replace(self.read())
 
     def _compact_if_due(self) -> None:
-        if self.compact_after and len(self._current()) > self.compact_after:
-            self.compact()
+        while self.compact_after:
+            current = self._current()
+            peers = [write for write in current if write.kind != "replace" and write.tier == current[-1].tier]
+            if len(peers) <= self.compact_after:
+                return
+            newest = current[-len(peers) :]
+            self._publish(self._merged(newest), newest[-1].kind, "", supersedes=len(newest))
+
+    def _merged(self, writes: Sequence[_Write]) -> DataFrame:
+        return self._rows(writes, F.lit(True))
 
     def _declared(self, rows: DataFrame, *extra: str) -> DataFrame:
         if self.schema is None:
@@ -101,10 +122,15 @@ class StoredTable:
         return rows.select(*StructType.fromDDL(self.schema).fieldNames(), *extra)
 
     def _publish(
-        self, rows: DataFrame, kind: str, label: str, before_publishing: Inspection | None = None
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str,
+        before_publishing: Inspection | None = None,
+        supersedes: int = 0,
     ) -> DataFrame:
         def as_stored(write: _Write) -> DataFrame:
-            return self._scan([write], rows.schema).selectExpr(*map(quoted, rows.columns))
+            return self._scan([write], rows.schema, F.lit(True)).selectExpr(*map(quoted, rows.columns))
 
         writes = self._writes()
         for earlier in writes:
@@ -112,31 +138,44 @@ class StoredTable:
                 return as_stored(earlier)
 
         write = _Write(f"{len(writes) + 1:08d}-{uuid.uuid4().hex[:8]}", kind, label)
-        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(self._folder(write))
+        arranged = clustered(rows, self.cluster_by, self.partition_by) if self.cluster_by else rows
+        arranged.write.format(self.file_format).partitionBy(*self.partition_by).save(self._folder(write))
         written = as_stored(write)
         if before_publishing:
             before_publishing(written)
-        files.touch(self.spark, f"{self.path}/_published/{write.version}.{quote(label, safe='')}.{kind}")
+        action = f"{kind}-{supersedes}" if supersedes else kind
+        files.touch(self.spark, f"{self.path}/_published/{write.version}.{quote(label, safe='')}.{action}")
         return written
 
     def _writes(self) -> list[_Write]:
         writes = []
         for marker in files.list_names(self.spark, f"{self.path}/_published"):
-            version, *label, kind = marker.split(".")
-            writes.append(_Write(version, kind, unquote(".".join(label))))
+            version, *label, action = marker.split(".")
+            kind, _, supersedes = action.partition("-")
+            writes.append(_Write(version, kind, unquote(".".join(label)), int(supersedes or 0)))
         return writes
 
     def _current(self) -> list[_Write]:
-        writes = self._writes()
-        replaced = [index for index, write in enumerate(writes) if write.kind == "replace"]
-        return writes[max(replaced, default=0) :]
+        current: list[_Write] = []
+        for write in self._writes():
+            if write.supersedes:
+                current[-write.supersedes :] = [write._replace(tier=current[-1].tier + 1)]
+            elif write.kind == "replace":
+                current = [write]
+            else:
+                current.append(write)
+        return current
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{_VERSION}={write.version}"
 
-    def _scan(self, writes: Sequence[_Write], schema: StructType | str | None) -> DataFrame:
+    def _scan(self, writes: Sequence[_Write], schema: StructType | str | None, wanted: Column) -> DataFrame:
+        if schema and self.cluster_by:
+            fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            schema = StructType(list(fields)).add(BUCKET, "integer")
         folders = [self._folder(write) for write in writes]
-        return self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
+        rows = self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
+        return rows.where(wanted).drop(BUCKET)
 
 
 @dataclass(frozen=True)
@@ -144,23 +183,29 @@ class KeyedTable(StoredTable):
     """A table with one row per ``key`` (null equal to null) that takes upserts and deletes.
 
     An upsert writes only its own rows, and readers let the newest row of a key win. Compaction
-    is on by default, which bounds what readers have to merge.
+    is on by default, which keeps the writes that readers have to merge few.
     """
 
     key: Sequence[str] = field(kw_only=True)
-    compact_after: int | None = 50
+    compact_after: int | None = 16
 
-    def read(self) -> DataFrame:
-        current = self._current()
-        if len(current) < 2:
-            return super().read()
-        changes = self._scan(current[1:], self.schema and f"{self.schema}, {DELETED} boolean")
+    def _rows(self, writes: Sequence[_Write], wanted: Column) -> DataFrame:
+        base = super()._rows(writes[:1], wanted)
+        if len(writes) == 1:
+            return base
+        changes = self._changes(writes[1:], wanted)
+        untouched = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(self._newest(changes).where(f"NOT {DELETED}").drop(DELETED))
+
+    def _merged(self, writes: Sequence[_Write]) -> DataFrame:
+        return self._newest(self._changes(writes, F.lit(True)))
+
+    def _changes(self, writes: Sequence[_Write], wanted: Column) -> DataFrame:
+        return self._scan(writes, self.schema and f"{self.schema}, {DELETED} boolean", wanted)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
         recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
-        newest = changes.withColumn(_VERSION, recency).where(f"{_VERSION} = 1 AND NOT {DELETED}")
-        untouched = join_null_safe(
-            self._scan(current[:1], self.schema), changes.select(*self.key), self.key, "left_anti"
-        )
-        return untouched.drop(_VERSION).unionByName(newest.drop(_VERSION, DELETED))
+        return changes.withColumn(_VERSION, recency).where(f"{_VERSION} = 1").drop(_VERSION)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Store one row per key. Where an ``is_deleted`` column is true, remove the key."""

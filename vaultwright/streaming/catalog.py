@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.catalog.model import ADDRESS
 from vaultwright.catalog.patches import PATCH_FIELDS, accepted_patches, last_supplied, rejected_patches
-from vaultwright.catalog.sync import complete_new_objects
+from vaultwright.catalog.sync import complete_new_objects, id_fingerprint
 from vaultwright.functions.sql import exprs
-from vaultwright.operators.joins import narrowed_to
 from vaultwright.operators.sets import stack
 from vaultwright.plans.catalog import current_objects
 from vaultwright.sources.inputs import empty_table
 from vaultwright.sources.schemas import INPUT_SCHEMAS
-from vaultwright.sources.stored import KeyedTable
+from vaultwright.sources.stored import KeyedTable, StoredTable
 from vaultwright.steps import run_together
 from vaultwright.streaming.runner import Pace, batch_log
 
@@ -25,7 +24,7 @@ def _summary(patches: DataFrame) -> DataFrame:
     return accepted_patches(patches).groupBy(*ADDRESS).agg(*last_supplied(), *counts)
 
 
-def patched_objects(live: DataFrame, patches: DataFrame) -> DataFrame:
+def patched_objects(live: DataFrame, patches: DataFrame, fingerprint: Column) -> DataFrame:
     """The objects that distinct, not yet seen patches address, with these patches merged in.
 
     Each object remembers which patch set each field, so an older one that arrives later loses.
@@ -36,12 +35,12 @@ def patched_objects(live: DataFrame, patches: DataFrame) -> DataFrame:
     merged["patches"] = F.expr("coalesce(patches, 0) + new_patches")
     objects = (
         summary.withColumnsRenamed({name: f"new_{name}" for name in tracked})
-        .join(narrowed_to(live, patches, ADDRESS), ADDRESS, "left")
+        .join(live, ADDRESS, "left")
         .withColumns(merged)
         .withColumns({name: F.coalesce(f"last_{name}.value", name) for name in PATCH_FIELDS})
         .select(*live.columns)
     )
-    return complete_new_objects(objects, live)
+    return complete_new_objects(objects, fingerprint)
 
 
 def maintain_catalog(spark: SparkSession, data_dir: str, target: str, pace: Pace = Pace()) -> DataFrame:
@@ -55,18 +54,21 @@ def maintain_catalog(spark: SparkSession, data_dir: str, target: str, pace: Pace
     stored = current_objects(spark, data_dir, target).selectExpr("*", "id AS stored_id")
     unpatched = stack([stored, _summary(empty_table(spark, patch_schema))])
     schema = ", ".join(f"{name} {data_type}" for name, data_type in unpatched.dtypes)
-    catalog = KeyedTable(spark, f"{folder}/objects", schema, key=ADDRESS)
-    seen = batch_log(spark, f"{folder}/seen_patches", patch_schema)
+    catalog = KeyedTable(spark, f"{folder}/objects", schema, key=ADDRESS, cluster_by=ADDRESS)
+    seen = batch_log(spark, f"{folder}/seen_patches", patch_schema, cluster_by=["patch_id"])
     rejected = batch_log(spark, f"{folder}/rejected_patches")
     catalog.replace(unpatched, label="initial")
+    # Patches never move an object, so the fingerprint of the initial ids serves for good.
+    initial_ids = spark.range(1).select(id_fingerprint(stored).alias("fingerprint"))
+    fingerprint = StoredTable(spark, f"{folder}/id_fingerprint").replace(initial_ids, label="initial").scalar()
 
     def write(patches: DataFrame, label: str) -> None:
-        repeats = narrowed_to(seen.read(), patches, ["patch_id"])
+        repeats = seen.read(matching=patches)
         new = seen.append(patches.distinct().join(repeats, "patch_id", "left_anti"), label)
         run_together(
             spark,
             lambda: rejected.append(rejected_patches(new), label),
-            lambda: catalog.upsert(patched_objects(catalog.read(), new), label),
+            lambda: catalog.upsert(patched_objects(catalog.read(matching=new), new, fingerprint), label),
         )
 
     pace.run(pace.read(spark, data_dir, "catalog_patches"), folder, write)

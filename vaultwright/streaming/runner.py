@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,9 +20,11 @@ _STATE_SETTINGS = {
 }
 
 
-def batch_log(spark: SparkSession, path: str, schema: str | None = None) -> StoredTable:
+def batch_log(
+    spark: SparkSession, path: str, schema: str | None = None, cluster_by: Sequence[str] = ()
+) -> StoredTable:
     """A table that every micro-batch appends to, compacted so that its files stay few."""
-    return StoredTable(spark, path, schema, compact_after=200)
+    return StoredTable(spark, path, schema, compact_after=16, cluster_by=cluster_by)
 
 
 @dataclass(frozen=True)

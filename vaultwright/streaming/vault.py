@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from vaultwright.functions.keys import hash_key
 from vaultwright.functions.sql import exprs
+from vaultwright.operators.joins import join_null_safe
+from vaultwright.operators.sets import stack
 from vaultwright.plans.vault import RepairableSatellite
+from vaultwright.sources.scratch import checkpoint
 from vaultwright.sources.stored import KeyedTable
 from vaultwright.streaming.runner import Pace, batch_log
 from vaultwright.vault import sales
@@ -33,27 +36,37 @@ def maintain_customer_hub(spark: SparkSession, data_dir: str, target: str, pace:
 
 
 def maintain_order_links(spark: SparkSession, data_dir: str, target: str, pace: Pace = Pace()) -> DataFrame:
-    """Keep every pair of order and customer once per link, with when it was first and last seen."""
+    """Keep every pair of order and customer once per link, with when it was first and last seen.
+
+    The stream holds no state. Each micro-batch is merged with the stored rows of its own pairs.
+    """
     folder = f"{target}/order_customer_links"
     pair = ["link_name", "order_no", "customer_no"]
     schema = """link_name string, order_no string, customer_no string, load_ts timestamp_ntz,
                 record_source string, last_seen_ts timestamp_ntz"""
-    links = KeyedTable(spark, f"{folder}/pairs", schema, key=pair)
+    links = KeyedTable(spark, f"{folder}/pairs", schema, key=pair, cluster_by=["order_no"])
     layout = {"order_no": sales.ORDER_FIELDS["order_no"], **sales.ORDER_CUSTOMER_LINKS}
-    pairs = (
+    kept = ["order_no", "load_ts", "record_source"]
+    sightings = (
         staged(pace.read(spark, data_dir, "stage_records"), {"ORDERS": layout})
-        .unpivot(
-            ["order_no", "load_ts", "record_source"],
-            list(sales.ORDER_CUSTOMER_LINKS),
-            "link_name",
-            "customer_no",
-        )
+        .unpivot(kept, list(sales.ORDER_CUSTOMER_LINKS), "link_name", "customer_no")
         .dropna(subset=pair)
-        .groupBy(*pair)
-        .agg(*exprs(_EARLIEST, "max(load_ts) AS last_seen_ts"))
-        .select(*pair, "earliest.*", "last_seen_ts")
+        .withColumn("last_seen_ts", F.col("load_ts"))
     )
-    pace.run(pairs, folder, links.upsert)
+
+    def first_and_last(rows: DataFrame) -> DataFrame:
+        extremes = rows.groupBy(*pair).agg(*exprs(_EARLIEST, "max(last_seen_ts) AS last_seen_ts"))
+        return extremes.select(*pair, "earliest.*", "last_seen_ts")
+
+    def write(batch: DataFrame, label: str) -> None:
+        pairs = first_and_last(batch)
+        if links.exists():
+            pairs = checkpoint(pairs)
+            known = join_null_safe(links.read(matching=pairs), pairs, pair, "left_semi")
+            pairs = first_and_last(stack([pairs, known]))
+        links.upsert(pairs, label)
+
+    pace.run(sightings, folder, write)
     return links.read()
 
 
@@ -63,15 +76,16 @@ def maintain_customer_satellite(
     """Keep the customer satellite equal to a full rebuild, whatever order rows arrive in.
 
     Every observed state is logged, because a late row can turn an unchanged resend into a version.
+    A micro-batch reads only those parts of the log and of the satellite that can hold its customers.
     """
     folder = f"{target}/customer_satellite"
     satellite = RepairableSatellite(spark, folder, sales.CUSTOMER_SATELLITE)
-    observed = batch_log(spark, f"{folder}/observed_states")
+    observed = batch_log(spark, f"{folder}/observed_states", cluster_by=sales.CUSTOMER_SATELLITE.history)
 
     def write(customers: DataFrame, label: str) -> None:
         arrivals = observed.append(sales.CUSTOMER_SATELLITE.states(customers), label)
         if satellite.versions.exists():
-            satellite.repair(observed.read(), arrivals, label)
+            satellite.repair(observed.read(matching=arrivals), arrivals, label)
         else:
             satellite.rebuild(arrivals, label)
 
