@@ -67,3 +67,14 @@ def test_json_files_are_read_and_a_broken_one_is_named(spark, tmp_path):
     (tmp_path / "cut_off.json").write_text('[{"name": ')
     with pytest.raises(Exception, match="cut_off.json"):
         read_records(spark, str(tmp_path), ["NAME"]).collect()
+
+
+def test_numbers_stay_as_they_were_written():
+    body = r"""[{"a": 12345678901234567890.12, "b": 1e400, "c": 1.10, "d": [-0.50, 7, {"e": 2E-3}],
+                 "f": "say \"1.50, \\", "g": 12345678901234567890123, "h": true}]"""
+    # The last four bodies are broken on purpose.
+    bodies = [body, '[{"a": 01.5}]', '[{"a": 1.}]', '[{1.5: 2}]', '[{"a": 1.5}] 2.5,']
+    parsed, *broken = table("body string", [(body,) for body in bodies]).select(parse_records("body")).collect()
+    numbers = {"a": "12345678901234567890.12", "b": "1e400", "c": "1.10", "d": '[-0.50,7,{"e":2E-3}]'}
+    assert parsed[0] == [numbers | {"f": 'say "1.50, \\', "g": "12345678901234567890123", "h": "true"}]
+    assert broken == [(None,)] * 4

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vaultwright.functions.sql import exprs
 from vaultwright.loadconfig.tables import REQUIRED_COLUMNS
 from vaultwright.operators.sets import stack
-from vaultwright.sources.json_records import conform, parse_records
+from vaultwright.sources.json_records import conform, is_record_array, parse_records
 
 
 def _checked(downloads: DataFrame, config_table: str) -> DataFrame:
@@ -16,7 +16,7 @@ def _checked(downloads: DataFrame, config_table: str) -> DataFrame:
     reason = (
         F.when(F.expr("NOT status_code <=> 200"), "failed_call")
         .when(F.expr("coalesce(body, '') = ''"), "empty_body")
-        .when(parse_records("body").isNull(), "malformed_body")
+        .when(~is_record_array("body"), "malformed_body")
     )
     return downloads.where(F.col("config_table") == config_table).withColumn("reason", reason)
 

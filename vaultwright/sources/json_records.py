@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,49 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+# All up to the next number with a fraction or an exponent, and that number. Strings are skipped whole.
+_UP_TO_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
+)
 
 
 def parse_records(text: Column | str) -> Column:
     """One map per object, or null unless the text is one complete JSON array of objects.
 
+    Strings are decoded, and other values come as compact JSON with numbers as they were written.
+    Spark would pass a fraction through a double, so each travels as a string between two marks,
+    which are made from a hash of the text and so cannot occur in it.
+    """
+
+    def parse_marked(mark: Column) -> Column:
+        opens, closes = F.concat(F.lit("<"), mark), F.concat(mark, F.lit(">"))
+        quoted = F.concat(F.lit('$1"'), opens, F.lit("$2"), closes, F.lit('"'))
+
+        def unmarked(key: Column, value: Column) -> Column:
+            for added in (F.concat(F.lit('"'), opens), F.concat(closes, F.lit('"')), opens, closes):
+                value = F.replace(value, added)
+            return value
+
+        records = _once(F.regexp_replace(text, F.lit(_UP_TO_FRACTION), quoted), _parse_strictly)
+        return F.transform(records, lambda record: F.transform_values(record, unmarked))
+
+    return _once(F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#")), parse_marked)
+
+
+def is_record_array(text: Column | str) -> Column:
+    """Whether ``parse_records`` would succeed."""
+    return _parse_strictly(text).isNotNull()
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """A lambda's argument is computed once, however often the optimizer copies the expression."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parse_strictly(text: Column | str) -> Column:
+    """The records of exactly one JSON array of objects, or null.
+
     Spark stops reading at the end of the first JSON value and would accept ``[...] rubbish``. So
     the text is parsed inside an envelope whose second and last key is a hash of the text. The
     envelope has exactly these two keys only if nothing follows the array.
@@ -32,9 +70,7 @@ def parse_records(text: Column | str) -> Column:
         records = parsed["records"]
         return F.when(parsed["damaged"].isNull() & F.forall(records, F.isnotnull), records)
 
-    # A lambda's argument is computed once, however often the optimizer copies the expression.
-    parsed_once = F.transform(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON)), records_if_sound)
-    return F.when(sealed, parsed_once[0])
+    return F.when(sealed, _once(F.from_json(envelope, _ENVELOPE, _STRICT_JSON), records_if_sound))
 
 
 def conform(rows: DataFrame, record: str, required: Sequence[str]) -> DataFrame:
