@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.catalog.model import Catalog
-from vaultwright.functions.text import name_words
+from vaultwright.functions.text import letter_grams, name_words
 
-# Sources often cut words short (BILLI_REF), so words are compared by their stem.
-_STEM_LETTERS = 5
+_GRAM_LETTERS = 5
 
 
 def singular_words(name: Column | str) -> Column:
@@ -17,13 +16,15 @@ def singular_words(name: Column | str) -> Column:
     return F.transform(name_words(name), lambda word: F.regexp_replace(word, "(?<=...)s$", ""))
 
 
-def stems(words: Column | str) -> Column:
-    return F.transform(words, lambda word: F.left(word, F.lit(_STEM_LETTERS)))
+def column_words(name: Column | str) -> Column:
+    """The words of a column's or attribute's name, without a table prefix as in ``CU_NAME``."""
+    return singular_words(F.regexp_replace(name, r"^\p{L}{1,2}_(?=.)", ""))
 
 
-def column_stems(name: Column | str) -> Column:
-    """The stems of a column's or attribute's name, without a table prefix as in ``CU_NAME``."""
-    return stems(singular_words(F.regexp_replace(name, r"^\p{L}{1,2}_(?=.)", "")))
+def word_grams(words: Column | str) -> Column:
+    """The letter n-grams of whole words, by which an abbreviation (``BILLI``) meets the word it is cut from."""
+    grams = F.transform(words, lambda word: letter_grams(F.concat(F.lit("^"), word, F.lit("$")), _GRAM_LETTERS))
+    return F.array_distinct(F.flatten(grams))
 
 
 def named_source_columns(catalog: Catalog) -> DataFrame:
@@ -33,5 +34,5 @@ def named_source_columns(catalog: Catalog) -> DataFrame:
         "table_id",
         F.expr("column_ordinal AS ordinal"),
         singular_words(F.expr("coalesce(stage_table, get(object_path, 1))")).alias("owner_words"),
-        column_stems(F.expr("coalesce(stage_column, get(object_path, 2))")).alias("column_words"),
+        column_words(F.expr("coalesce(stage_column, get(object_path, 2))")).alias("column_words"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.catalog.model import Catalog
 from vaultwright.lineage.mappings import KEY, RELATIONSHIP, target_ids
-from vaultwright.lineage.naming import named_source_columns, stems
+from vaultwright.lineage.naming import named_source_columns
 from vaultwright.operators import naive_bayes
 from vaultwright.operators.joins import look_up
 from vaultwright.sources.scratch import checkpoint
@@ -15,6 +15,8 @@ from vaultwright.sources.scratch import checkpoint
 # A column that is mapped in several ways has the first of these roles that applies.
 ROLES = ("key", "foreign_key", "descriptive")
 
+_SHORTEST_ABBREVIATION = 4
+
 
 def known_roles(catalog: Catalog) -> DataFrame:
     """``source_id``, ``known_role`` for whatever lineage maps into the business model."""
@@ -34,13 +36,18 @@ def known_roles(catalog: Catalog) -> DataFrame:
 def _with_features(columns: DataFrame) -> DataFrame:
     """Describe a column so that the description carries over to tables never seen before.
 
-    Words that repeat the table's name become ``@``: ``INVOICE_NO`` in ``INVOICES`` is ``@ no``
-    like most keys, whereas in ``PAYMENTS`` it stays ``invoi no`` like a foreign key.
+    Words that repeat or abbreviate the table's name become ``@``: ``INVOICE_NO`` in ``INVOICES`` is
+    ``@ no`` like most keys, whereas in ``PAYMENTS`` it stays ``invoice no`` like a foreign key.
     """
-    table_stems = stems("owner_words")
-    shape = F.transform(
-        "column_words", lambda word: F.when(F.array_contains(table_stems, word), "@").otherwise(word)
-    )
+
+    def abbreviates(short: Column, word: Column) -> Column:
+        return word.startswith(short) & (F.length(short) >= F.least(F.length(word), F.lit(_SHORTEST_ABBREVIATION)))
+
+    def shaped(word: Column) -> Column:
+        repeats = F.exists("owner_words", lambda owner: abbreviates(word, owner) | abbreviates(owner, word))
+        return F.when(repeats, "@").otherwise(word)
+
+    shape = F.transform("column_words", shaped)
     return columns.withColumn("shape", shape).selectExpr(
         *columns.columns,
         """transform(shape, word -> 'word ' || word) || array_compact(array(

@@ -1,6 +1,6 @@
 """Learning from existing lineage which business attributes a stage column probably feeds.
 
-A *clue* is something known of a column (its name, a word of it, its position) together with its
+A *clue* is something known of a column (its name, a word or some letters of it, its position) with its
 table's name or one word of that. The business model and the existing mappings vote on the
 attributes that each clue points to, and an attribute scores by its best clue. So the first few
 attributes of each clue are all that the exact ranking needs, and columns are never compared with
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.catalog.model import Catalog
 from vaultwright.functions.sql import exprs
-from vaultwright.lineage.naming import column_stems, named_source_columns, singular_words
+from vaultwright.lineage.naming import column_words, named_source_columns, singular_words, word_grams
 from vaultwright.operators.joins import look_up, with_group_totals
 from vaultwright.operators.sets import stack
 from vaultwright.sources.scratch import checkpoint
@@ -29,6 +29,7 @@ _ONE_WORD_CLUES = {
     "owner": 0.1,
 }
 _TRUST_IN_SHARED_WORD = 0.5
+_TRUST_IN_SHARED_LETTERS = 0.3
 _TRUST_IN_POPULARITY = 0.001
 
 
@@ -37,24 +38,29 @@ def suggest_attributes(catalog: Catalog, held_out: Column, count: int = 3) -> Da
 
     ``held_out`` is a condition on ``table_id``. The mappings of such columns are not learned from.
     """
+    targets = checkpoint(_targets(catalog))
+    mappings = catalog.inputs.join(targets, "resource_id", "left_semi").select("resource_id", "source_id").distinct()
     columns = checkpoint(
         named_source_columns(catalog)
-        .join(_mappings(catalog), "source_id", "left")
+        .join(mappings.selectExpr("source_id", "true AS is_mapped").distinct(), "source_id", "left")
         .withColumn("held_out", held_out & F.isnotnull("is_mapped"))
     )
+    # An attribute's own name teaches like a transformation of one column into that attribute.
     declared = catalog.entity_attributes.select(
-        "attribute_id",
-        "entity_id",
+        *exprs("xxhash64('declared', attribute_id) AS lesson", "attribute_id", "entity_id", "1L AS n_targets"),
         F.expr("attribute_ordinal AS ordinal"),
         singular_words("entity_label").alias("owner_words"),
-        column_stems("attribute_label").alias("column_words"),
+        column_words("attribute_label").alias("column_words"),
     )
-    learned = columns.where("attribute_id IS NOT NULL AND NOT held_out").select(*declared.columns)
-    examples = checkpoint(stack([declared, learned]))
+    lesson = F.xxhash64(F.lit("mapped"), "resource_id")
+    learned = columns.where("NOT held_out").join(mappings, "source_id").withColumn("lesson", lesson)
+    examples = checkpoint(stack([declared, learned]).select("lesson", "ordinal", "owner_words", "column_words"))
+    answers = stack([declared, targets.withColumn("lesson", lesson)])
+    answers = checkpoint(answers.select("lesson", "attribute_id", "entity_id", "n_targets"))
 
     best_distinct = f"slice(array_distinct(offers.attribute_id), 1, {count})"
     return (
-        _offers(columns.where("is_mapped IS NULL OR held_out"), examples, count)
+        _offers(columns.where("is_mapped IS NULL OR held_out"), examples, answers, count)
         .selectExpr("*", f"posexplode({best_distinct}) AS (index, attribute_id)")
         .selectExpr(
             "source_id AS column_id",
@@ -66,33 +72,34 @@ def suggest_attributes(catalog: Catalog, held_out: Column, count: int = 3) -> Da
     )
 
 
-def _mappings(catalog: Catalog) -> DataFrame:
-    """The mapped columns, once for each attribute that they are known to feed.
+def _targets(catalog: Catalog) -> DataFrame:
+    """The attributes that each transformation feeds, and ``n_targets``, how many they are."""
+    fed = catalog.outputs.selectExpr("resource_id", "target_id AS attribute_id").distinct()
+    targets = fed.join(catalog.entity_attributes.select("attribute_id", "entity_id"), "attribute_id")
+    return with_group_totals(targets, ["resource_id"], "count(*) AS n_targets")
 
-    A transformation into several attributes does not say which input is meant for which. Its
-    inputs count as mapped but name no attribute, so they teach nothing.
+
+def _votes(examples: DataFrame, answers: DataFrame, *keys: str) -> DataFrame:
+    """The ``votes`` for each attribute, per value of ``keys``.
+
+    A transformation into n attributes does not say which input is meant for which, so each input
+    gives each of them 1/n. Examples are counted per lesson before they meet its answers.
     """
-    targets = (
-        catalog.outputs.withColumnRenamed("target_id", "attribute_id")
-        .join(catalog.entity_attributes, "attribute_id")
-        .selectExpr("resource_id", "struct(attribute_id, entity_id) AS target")
-        .groupBy("resource_id")
-        .agg(F.expr("IF(min(target) = max(target), min(target), NULL) AS target"))
-    )
-    mapped = look_up(catalog.inputs, targets, ["resource_id"], "inner")
-    return mapped.selectExpr("source_id", "target.*", "true AS is_mapped").distinct()
+    counted = examples.groupBy("lesson", *keys).agg(F.expr("count(*) AS examples"))
+    shares = "double(sum(CAST(examples / n_targets AS decimal(28, 12)))) AS votes"
+    return look_up(counted, answers, ["lesson"], "inner").groupBy(*keys, "attribute_id").agg(F.expr(shares))
 
 
-def _offers(columns: DataFrame, examples: DataFrame, count: int) -> DataFrame:
+def _offers(columns: DataFrame, examples: DataFrame, answers: DataFrame, count: int) -> DataFrame:
     """Per column, the scored leaders of all its clues, best first: a few for each word of its names."""
-    once_each = columns.drop("attribute_id", "entity_id").distinct()
-    clues = _clues(once_each.selectExpr("*", "owner_words AS telling_words"), "source_id", "held_out")
+    clues = _clues(columns.selectExpr("*", "owner_words AS telling_words"), "source_id", "held_out")
     scored = "transform(leaders, leader -> struct(trust * leader.share AS score, leader.attribute_id))"
+    fallback = _most_mapped(_votes(examples, answers), count)
     return (
-        look_up(clues, _leaders(examples, count), ["clue"])
+        look_up(clues, _leaders(examples, answers, count), ["clue"])
         .groupBy("source_id", "held_out")
         .agg(F.expr(f"flatten(collect_list({scored})) AS offers"))
-        .withColumn("offers", F.sort_array(F.concat("offers", _most_mapped(examples, count)), asc=False))
+        .withColumn("offers", F.sort_array(F.concat("offers", fallback), asc=False))
     )
 
 
@@ -102,19 +109,22 @@ def _clues(rows: DataFrame, *kept: str) -> DataFrame:
     def listed(clues: dict[str, float]) -> str:
         return ", ".join(f"struct(xxhash64({parts}), {trust}D)" for parts, trust in clues.items())
 
-    shared_words = f"transform(column_words, word -> struct(xxhash64(owner, word), {_TRUST_IN_SHARED_WORD}D))"
-    per_owner = f"transform(telling_words, owner -> array({listed(_ONE_WORD_CLUES)}) || {shared_words})"
+    words = f"transform(column_words, word -> struct(xxhash64(owner, word), {_TRUST_IN_SHARED_WORD}D))"
+    letters = f"transform(grams, gram -> struct(xxhash64(owner, '*', gram), {_TRUST_IN_SHARED_LETTERS}D))"
+    per_owner = f"transform(telling_words, owner -> array({listed(_ONE_WORD_CLUES)}) || {words} || {letters})"
     clues = f"array({listed(_WHOLE_NAME_CLUES)}) || flatten({per_owner})"
-    return rows.selectExpr(*kept, f"inline({clues}) AS (clue, trust)")
+    with_grams = rows.withColumn("grams", word_grams("column_words"))
+    return with_grams.selectExpr(*kept, f"inline({clues}) AS (clue, trust)")
 
 
-def _leaders(examples: DataFrame, count: int) -> DataFrame:
-    """Per ``clue``, its first ``count`` attributes with their ``share`` of the votes among them.
+def _leaders(examples: DataFrame, answers: DataFrame, count: int) -> DataFrame:
+    """Per ``clue``, its first ``count`` attributes with their ``share`` of its votes.
 
     An example votes under its table's whole name and under the word of it that the fewest entities
     share, so that ``HIST`` or ``RAW`` point nowhere.
     """
-    names = examples.select("owner_words", "entity_id").distinct()
+    entities = answers.select("lesson", "entity_id").distinct()
+    names = examples.select("lesson", "owner_words").distinct().join(entities, "lesson").drop("lesson").distinct()
     telling = (
         names.selectExpr("*", "posexplode(owner_words) AS (index, word)")
         .transform(with_group_totals, ["word"], "count(DISTINCT entity_id) AS entities")
@@ -123,20 +133,20 @@ def _leaders(examples: DataFrame, count: int) -> DataFrame:
     )
     place = "row_number() OVER (PARTITION BY clue ORDER BY votes DESC, attribute_id DESC) AS place"
     with_share = "leader -> struct(leader.attribute_id, leader.votes / all_votes AS share)"
+    clues = checkpoint(_clues(look_up(examples, telling, ["owner_words"], "inner"), "lesson").drop("trust"))
     return (
-        _clues(look_up(examples, telling, ["owner_words"], "inner"), "attribute_id")
-        .groupBy("clue", "attribute_id")
-        .agg(F.expr("count(*) AS votes"))
+        _votes(clues, answers, "clue")
         .selectExpr("*", place)
         .where(f"place <= {count}")
         .groupBy("clue")
-        .agg(*exprs("collect_list(struct(attribute_id, votes)) AS leaders", "sum(votes) AS all_votes"))
+        .agg(F.expr("collect_list(struct(attribute_id, votes)) AS leaders"))
+        .join(clues.groupBy("clue").agg(F.expr("count(*) AS all_votes")), "clue")
         .selectExpr("clue", f"transform(leaders, {with_share}) AS leaders")
     )
 
 
-def _most_mapped(examples: DataFrame, count: int) -> Column:
+def _most_mapped(votes: DataFrame, count: int) -> Column:
     """The attributes to offer when the clues give too few, as an array of ``count`` at most."""
-    popular = examples.groupBy("attribute_id").count().orderBy(F.desc("count"), F.desc("attribute_id"))
-    offer = f"struct({_TRUST_IN_POPULARITY}D * count / (count + 1) AS score, attribute_id)"
+    popular = votes.orderBy(F.desc("votes"), F.desc("attribute_id"))
+    offer = f"struct({_TRUST_IN_POPULARITY}D * votes / (votes + 1) AS score, attribute_id)"
     return popular.limit(count).selectExpr(f"collect_list({offer})").scalar()
