@@ -12,6 +12,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from tests.small_model import wired_catalog
 from tests.support import bag, duck, table
 from vaultwright.catalog.model import Catalog
 from vaultwright.expected import expected_sql
@@ -167,3 +168,36 @@ def test_forecast_continues_a_clean_trend_and_wave_whatever_the_future_holds():
     assert [r.forecast for r in by_nation["Clean"]] == pytest.approx([curve(m) for m in range(12)], rel=0.005)
     assert [r.actual for r in by_nation["Clean"]] == [0, 1e9] + [0] * 10
     assert all(isfinite(r.forecast) for r in by_nation["Long ago"] + by_nation["Once"])
+
+
+def test_forecast_uses_all_history_and_none_before_it():
+    def steady(nation: str, months: range, amount: int = 100) -> list[tuple]:
+        return [(date(2024 + month // 12, month % 12 + 1, 9), nation, Decimal(amount)) for month in months]
+
+    rows = steady("Since July", range(-6, 0)) + steady("Until 2018", range(-144, -60))
+    rows += steady("Risen", range(-144, -60), 10) + steady("Risen", range(-60, 0))
+    forecasts = defaultdict(set)
+    for row in forecast_year(table("fact_nation_orders", rows), 2024).collect():
+        forecasts[row.nation].add(row.forecast)
+    assert forecasts["Since July"] == forecasts["Until 2018"] == {100} and min(forecasts["Risen"]) > 105
+
+
+def _first_suggestions(catalog: Catalog, count: int = 1) -> dict[str, set]:
+    rows = suggest_attributes(catalog, F.lit(False)).where(F.col("suggestion_rank") <= count)
+    return {row[0]: set(row[1]) for row in rows.groupBy("column_id").agg(F.collect_set("attribute_id")).collect()}
+
+
+def test_whole_words_tell_namesakes_apart_and_abbreviations_still_match():
+    attributes = [f"Address{n}" for n in range(1, 6)] + ["Product No", "Producer No", "Billing Reference"]
+    meant = {"ADDRESS1": "Address1", "PRODUCT_NO": "Product No", "PRODUCER_NO": "Producer No"}
+    meant["BILLI_REFER"] = "Billing Reference"
+    columns = [f"src/CUSTOMERS/{name}" for name in meant]
+    catalog = wired_catalog({}, *(f"biz/Customer/{name}" for name in attributes), *columns)
+    assert _first_suggestions(catalog) == {f"src/CUSTOMERS/{k}": {f"biz/Customer/{v}"} for k, v in meant.items()}
+
+
+def test_transformations_with_several_targets_teach_too():
+    customer, order = ["biz/Customer/Name", "biz/Customer/Town"], ["biz/Order/Total", "biz/Order/Day"]
+    transformations = {"one": (["src/KNA/N1", "src/KNA/N2"], customer), "two": (["src/VBAK/N1", "src/VBAK/N2"], order)}
+    catalog = wired_catalog(transformations, "src/KNA_COPY/N1", "src/VBAK_COPY/N1")
+    assert _first_suggestions(catalog, 2) == {"src/KNA_COPY/N1": set(customer), "src/VBAK_COPY/N1": set(order)}

@@ -2,59 +2,84 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.sql import exprs
 from vaultwright.semantic.trends import totals_per
 
+# What revenue is regressed on in month t. A series shorter than a year cannot show a wave.
+_TERMS = {"trend": "t", "cos": "IF(n < 12, 0, cos(t * pi() / 6))", "sin": "IF(n < 12, 0, sin(t * pi() / 6))"}
+
 
-def forecast_year(fact: DataFrame, year: int, history_years: int = 5) -> DataFrame:
+def forecast_year(fact: DataFrame, year: int) -> DataFrame:
     """``forecast`` and ``actual`` for each month of ``year`` and each nation with earlier rows.
 
-    Month ``t`` counts from January of that year, so history is negative. A nation is fitted on its
-    last whole calendar years, with months without rows as zero. Over whole years the wave sums to
-    nothing, which gives each coefficient a closed form. Trend and wave are then shrunk by the
-    share of them that noise could explain, so a sparse nation falls back to its average.
+    Month ``t`` counts from January of that year, so history is negative. A nation's series runs from
+    its first to its last earlier month with rows, however long ago; months between them without rows
+    are zero. It is fitted by least squares. Trend and wave are then shrunk by the share of them that
+    noise could explain, so a sparse nation falls back to its average.
     """
     months = totals_per(fact.dropna(subset=["nation", "revenue"]), "month", "month_start").selectExpr(
-        "*",
-        f"year(month_start) - {year} AS y",
-        "y * 12 + month(month_start) - 1 AS t",
-        f"IF(y BETWEEN -{history_years} AND -1, double(revenue), 0) AS known",
+        "*", f"(year(month_start) - {year}) * 12 + month(month_start) - 1 AS month"
     )
-    sums = months.groupBy("nation").agg(
-        *exprs(
-            f"least(-min(y), {history_years}) AS years",
-            "sum(known) AS total",
-            "sum(known * y) AS by_year",
-            "sum(known * cos(t * pi() / 6)) AS by_cos",
-            "sum(known * sin(t * pi() / 6)) AS by_sin",
-            "sum(known * known) AS squares",
-            "map_from_entries(collect_list(IF(y = 0, (t, revenue), NULL))) AS actuals",
+    actuals = months.where("month BETWEEN 0 AND 11").selectExpr("nation", "month AS t", "revenue AS actual")
+    shifts = {name: f"{name}_weight * ({term} - {name}_mean)" for name, term in _TERMS.items()}
+    forecast = f"level + trend_share * {shifts['trend']} + wave_share * ({shifts['cos']} + {shifts['sin']})"
+    return (
+        _fitted(_series(months.where("month < 0")))
+        .withColumn("t", F.expr("explode(sequence(0, 11))"))
+        .join(actuals, ["nation", "t"], "left")
+        .selectExpr(
+            "nation",
+            f"make_date({year}, t + 1, 1) AS month_start",
+            f"round({forecast}, 2) AS forecast",
+            "coalesce(actual, 0) AS actual",
         )
     )
-    fitted = sums.where("years > 0").selectExpr(
-        "nation",
-        "actuals",
-        "years * 12 AS n",
-        "total / n AS level",
-        "12 * n * (years * years - 1) AS spread",
-        "IF(spread = 0, 0, 12 * (by_year + total * (years + 1) / 2) / spread) AS slope",
-        # The trend within a year looks like part of a wave; the slope terms take it out again.
-        "2 * by_cos / n + slope AS cos_weight",
-        "2 * by_sin / n + slope * cot(pi() / 12) AS sin_weight",
-        "slope * slope * spread AS trend_power",
-        "(cos_weight * cos_weight + sin_weight * sin_weight) * n / 2 AS wave_power",
-        "n * level * level + trend_power + 2 * (by_cos * by_cos + by_sin * by_sin) / n AS explained",
-        "greatest(squares - explained, 0) / (n - 4) AS noise",
+
+
+def _series(months: DataFrame) -> DataFrame:
+    """Revenue ``y`` in each of a nation's ``n`` months. The calendar bounds the rows of a nation."""
+    nation = "PARTITION BY nation"
+    return (
+        months.selectExpr(
+            "*",
+            f"max(month) OVER ({nation}) - min(month) OVER ({nation}) + 1 AS n",
+            f"coalesce(lead(month) OVER ({nation} ORDER BY month) - 1, month) AS through",
+        )
+        .withColumn("t", F.expr("explode(sequence(month, through))"))
+        .withColumns({"y": F.expr("IF(t = month, double(revenue), 0)")} | {k: F.expr(v) for k, v in _TERMS.items()})
     )
-    trend = "greatest(1 - try_divide(noise, trend_power), 0) * slope * (t + (n + 1) / 2)"
-    wave = """greatest(1 - try_divide(2 * noise, wave_power), 0)
-              * (cos_weight * cos(t * pi() / 6) + sin_weight * sin(t * pi() / 6))"""
-    return fitted.withColumn("t", F.expr("explode(sequence(0, 11))")).selectExpr(
-        "nation",
-        f"make_date({year}, t + 1, 1) AS month_start",
-        f"round(level + {trend} + {wave}, 2) AS forecast",
-        "coalesce(try_element_at(actuals, t), 0) AS actual",
+
+
+def _fitted(series: DataFrame) -> DataFrame:
+    moments = series.groupBy("nation", "n").agg(
+        *exprs(
+            "avg(y) AS level",
+            "var_pop(y) AS variance",
+            *(f"avg({name}) AS {name}_mean" for name in _TERMS),
+            *(f"covar_pop({a}, {b}) AS {a}_{b}" for a in _TERMS for b in (*_TERMS, "y")),
+        )
+    )
+
+    def normal_equations(replaced: str | None) -> list[list[str]]:
+        # The tiny ridge keeps the equations solvable where a term is constant.
+        return [[f"{a}_y" if b == replaced else f"({a}_{b} + {1e-9 * (a == b)}D)" for b in _TERMS] for a in _TERMS]
+
+    whole = _determinant(normal_equations(None))
+    weights = (f"({_determinant(normal_equations(name))}) / ({whole}) AS {name}_weight" for name in _TERMS)
+    explained = " + ".join(f"{name}_weight * {name}_y" for name in _TERMS)
+    noise = f"IF(n > 4, greatest(variance - ({explained}), 0) / (n - 4), NULL)"
+    return moments.selectExpr("*", *weights).selectExpr(
+        "*",
+        f"greatest(1 - try_divide({noise}, pow(trend_weight, 2) * trend_trend), 0) AS trend_share",
+        f"greatest(1 - try_divide(4 * {noise}, pow(cos_weight, 2) + pow(sin_weight, 2)), 0) AS wave_share",
     )
+
+
+def _determinant(matrix: Sequence[Sequence[str]]) -> str:
+    (a, b, c), (d, e, f), (g, h, i) = matrix
+    return f"{a} * ({e} * {i} - {f} * {h}) - {b} * ({d} * {i} - {f} * {g}) + {c} * ({d} * {h} - {e} * {g})"
