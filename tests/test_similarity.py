@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import duck, table
 from vaultwright.lineage.queries import similar_tables
-from vaultwright.operators.similarity import similar_partners
+from vaultwright.operators.similarity import band_buckets, similar_partners
 
 
 def _assert_every_partner_found(sets: dict, found: list[tuple], threshold: Fraction) -> None:
@@ -44,3 +44,10 @@ def test_similar_tables_equal_a_full_comparison(spark, sample_data):
         sets[schema, name].add(column.upper())
     found = [(row[:2], row[2:4], row.jaccard) for row in similar_tables(spark, str(folder)).collect()]
     _assert_every_partner_found(sets, found, Fraction(4, 5))
+
+
+def test_wide_tables_over_one_vocabulary_are_hardly_ever_compared():
+    random = Random(1)
+    sets = table("set int, elements array<int>", [(n, random.sample(range(60), 30)) for n in range(4000)])
+    (comparisons,) = band_buckets(sets, Fraction(4, 5), 0.005).selectExpr("sum(size - 1) / 2").first()
+    assert comparisons < 2 * 4000

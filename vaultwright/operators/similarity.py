@@ -1,123 +1,80 @@
-"""Finding one similar set for every set that has any, without comparing all similar pairs."""
+"""Finding one similar set for every set that has any, with MinHash bands (Broder, 1997)."""
 
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import takewhile
-from math import ceil, comb, floor
+from math import ceil, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultwright.functions.sql import exprs
 from vaultwright.operators.graph import both_ways
-from vaultwright.operators.joins import with_group_totals
+from vaultwright.operators.joins import look_up, with_group_totals
 from vaultwright.operators.sets import stack
 from vaultwright.sources.scratch import checkpoint
 
-_SUBSETS_PER_SET = 1200
+# Two sets right at the threshold agree in about one band of this many, and less similar ones hardly ever.
+_BAND_ODDS = 14
 
 
-def similar_partners(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def similar_partners(sets: DataFrame, threshold: Fraction, miss_rate: float = 0.005) -> DataFrame:
     """``member``, ``partner``, ``jaccard`` for rows of a unique ``member`` and distinct ``elements``.
 
-    The search is exact. Sets fall into buckets and are compared only with the smallest set of each:
-
-    * A small set has a bucket for every subset large enough to be its intersection with a partner.
-      If any set in that bucket is similar to it, the smallest one is, so nothing is missed.
-    * A large set has too many subsets. Its buckets are its rarest elements, of which similar sets
-      must share one. That settles crowds of near copies, and only the sets still without a
-      partner go on to meet the other sets of their buckets.
+    Every pair returned is verified. A pair right at the threshold is missed with about ``miss_rate``,
+    a more similar one far less often, and equal sets never. Equal sets are searched as one. Each set
+    first meets one leader per bucket, which settles crowds of near copies; only sets that are still
+    alone meet the rest of their buckets.
     """
-    sets = checkpoint(sets.selectExpr("member", "elements", "size(elements) AS size"))
-    largest_small = _largest_enumerable(threshold)
-    rare = checkpoint(
-        _rarest_elements(sets.where(f"size >= {ceil((largest_small + 1) * threshold)}"), threshold)
-    )
-    buckets = stack([_large_subsets(sets, threshold, largest_small), rare])
-    with_smallest = (
-        with_group_totals(buckets, ["bucket"], "min(struct(size, member)) AS smallest")
-        .where(f"shared IS NULL OR {_reaches('shared', 'size + smallest.size - shared', threshold)}")
-        .selectExpr("member AS src", "smallest.member AS dst")
-    )
-    found = checkpoint(_verified(with_smallest, sets, threshold))
-
-    remaining = (
-        rare.join(found.selectExpr("src AS member").distinct(), "member", "left_anti")
-        .join(rare.selectExpr("bucket", "member AS dst", "size AS other"), "bucket")
-        .where(_reaches("least(size, other)", "greatest(size, other)", threshold))
-        .selectExpr("member AS src", "dst")
-    )
-    return (
-        stack([found, _verified(remaining, sets, threshold)])
-        .groupBy(F.expr("src AS member"))
-        .agg(F.expr("max(struct(jaccard, dst AS partner)) AS best"))
-        .select("member", "best.partner", "best.jaccard")
-    )
-
-
-def _reaches(part: str, whole: str, threshold: Fraction) -> str:
-    return f"({part}) * {threshold.denominator}L >= ({whole}) * {threshold.numerator}L"
-
-
-def _spare_elements(threshold: Fraction) -> str:
-    """How many of a set's elements a partner can lack."""
-    slack = 1 - threshold
-    return f"int(size * {slack.numerator}L DIV {slack.denominator})"
-
-
-def _largest_enumerable(threshold: Fraction) -> int:
-    def affordable(size: int) -> bool:
-        spare = floor(size * (1 - threshold))
-        return sum(comb(size, removed) for removed in range(spare + 1)) <= _SUBSETS_PER_SET
-
-    return max(takewhile(affordable, range(1, _SUBSETS_PER_SET)))
-
-
-def _large_subsets(sets: DataFrame, threshold: Fraction, largest_small: int) -> DataFrame:
-    """A subset's bucket is the XOR of its elements' hashes. A large set gives only itself."""
-    subsets = sets.selectExpr(
-        "member", "size", "transform(elements, element -> xxhash64(element)) AS removable"
-    ).selectExpr(
-        "*",
-        "aggregate(removable, 0L, (so_far, hash) -> so_far ^ hash) AS bucket",
-        "size AS shared",
-        f"IF(size <= {largest_small}, {_spare_elements(threshold)}, 0) AS spare",
+    keyed = checkpoint(sets.selectExpr("member", "elements", "unhex(md5(to_json(sort_array(elements)))) AS set"))
+    extremes = exprs("min(member) AS first", "max(member) AS last", "any_value(elements) AS elements")
+    distinct = checkpoint(keyed.groupBy("set").agg(*extremes))
+    partners = [distinct.where("first <> last").selectExpr("set", "first", "last", "1D AS jaccard")]
+    if threshold < 1:
+        buckets = band_buckets(distinct, threshold, miss_rate)
+        found = checkpoint(_verified(buckets.selectExpr("set AS src", "leader AS dst"), distinct, threshold))
+        alone = buckets.join(found.selectExpr("src AS set"), "set", "left_anti").selectExpr("bucket", "set AS src")
+        others = alone.join(buckets.selectExpr("bucket", "set AS dst"), "bucket").drop("bucket")
+        pairs = stack([found, _verified(others, distinct, threshold)])
+        named = pairs.join(distinct.selectExpr("set AS dst", "first", "last"), "dst")
+        partners.append(named.withColumnRenamed("src", "set"))
+    best = stack(partners).groupBy("set").agg(F.expr("max(struct(jaccard, first, last)) AS best"))
+    return look_up(keyed, best, ["set"], "inner").selectExpr(
+        "member", "IF(member = best.first, best.last, best.first) AS partner", "best.jaccard"
     )
-    for removed in range(floor(largest_small * (1 - threshold))):
-        # Position 0 removes nothing. Elements go in list order, so that no subset comes twice.
-        choices = f"IF(size - shared = {removed} AND spare > {removed}, removable, array())"
-        subsets = subsets.selectExpr("*", f"posexplode(array_prepend({choices}, 0L))").selectExpr(
-            "member",
-            "size",
-            "slice(removable, pos + 1, size) AS removable",
-            "bucket ^ col AS bucket",
-            "shared - least(pos, 1) AS shared",
-            "spare",
-        )
-    return subsets.select("member", "size", "bucket", "shared")
 
 
-def _rarest_elements(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    elements = sets.selectExpr("member", "size", "explode(elements) AS element")
-    return (
-        with_group_totals(elements, ["element"], "count(*) AS sets")
-        .groupBy("member", "size")
-        .agg(F.expr("sort_array(collect_list(struct(sets, xxhash64(element) AS hash))) AS ranked"))
-        .selectExpr(
-            "member", "size", f"explode(slice(ranked.hash, 1, {_spare_elements(threshold)} + 1)) AS bucket"
-        )
+def band_buckets(sets: DataFrame, threshold: Fraction, miss_rate: float) -> DataFrame:
+    """Each ``set`` in each ``bucket`` that it shares with another, with the bucket's ``leader`` and ``size``."""
+    rows = ceil(log(1 / _BAND_ODDS) / log(threshold))
+    bands = ceil(log(miss_rate) / log(1 - threshold**rows))
+    minima = ", ".join(f"min(xxhash64(mixed + {row}))" for row in range(rows))
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = checkpoint(
+        sets.repartition(tasks, "set")
+        .selectExpr("set", "transform(elements, element -> xxhash64(element)) AS hashes")
+        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+        .selectExpr("set", "band", "explode(hashes) AS hash")
+        .withColumn("mixed", F.expr("shiftright(xxhash64(band, hash), 1)"))
+        .groupBy("set", "band")
+        .agg(F.expr(f"xxhash64({minima}) AS bucket"))
+        .drop("band")
     )
+    totals = ("min_by(set, xxhash64(set, bucket)) AS leader", "count(*) AS size")
+    shared = hashed.join(hashed.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi")
+    return checkpoint(with_group_totals(shared, ["bucket"], *totals))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs that really are similar, in both directions, with their exact ``jaccard``."""
     return both_ways(
         pairs.where("src <> dst")
+        .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
         .distinct()
-        .join(sets.selectExpr("member AS src", "elements AS own"), "src")
-        .join(sets.selectExpr("member AS dst", "elements AS others"), "dst")
+        .join(sets.selectExpr("set AS src", "elements AS own"), "src")
+        .join(sets.selectExpr("set AS dst", "elements AS others"), "dst")
         .selectExpr("*", "size(array_intersect(own, others)) AS shared")
         .selectExpr("src", "dst", "shared", "size(own) + size(others) - shared AS united")
-        .where(_reaches("shared", "united", threshold))
+        .where(f"shared * {threshold.denominator}L >= united * {threshold.numerator}L")
         .selectExpr("src", "dst", "shared / united AS jaccard")
     )
