@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.catalog.model import ATTRIBUTE, CLASSIFIER, Catalog
 from vaultwright.functions.sql import exprs
 from vaultwright.operators import graph
-from vaultwright.operators.joins import with_group_totals
+from vaultwright.operators.joins import look_up, with_group_totals
 from vaultwright.operators.sets import stack
 from vaultwright.sources.scratch import Measured, checkpoint, measure
 
@@ -36,16 +36,41 @@ def _legs(ends: Measured, enter: str, leave: str) -> list[DataFrame]:
     return [entries.toDF("src", "dst"), exits.toDF("src", "dst")]
 
 
+def _stand_ins(starts: DataFrame, ends: DataFrame, enter: str, leave: str) -> DataFrame:
+    """For each ``origin`` of ``starts`` that has a first hop, a ``stand_in``: the least origin whose first
+    hop leads to the same attributes. One search then serves all tables behind a hub attribute."""
+
+    def set_hash(column: str) -> Column:
+        return F.expr(f"struct(bit_xor(xxhash64(1, {column})), bit_xor(xxhash64(2, {column}))) AS targets")
+
+    exits = ends.where(f"side = '{leave}'").select("resource_id", "object_id").distinct()
+    entries = ends.where(f"side = '{enter}'").selectExpr("object_id AS node", "resource_id").join(starts, "node")
+    first_hops = (
+        look_up(entries, exits.groupBy("resource_id").agg(set_hash("object_id")), ["resource_id"], "inner")
+        .select("origin", "targets")
+        .distinct()
+        .groupBy("origin")
+        .agg(set_hash("targets"))
+    )
+    return checkpoint(with_group_totals(first_hops, ["targets"], "min(origin) AS stand_in").drop("targets"))
+
+
 def origins(catalog: Catalog) -> DataFrame:
     """Each reporting column with every source column that it comes from, and the fewest hops."""
     reports = catalog.level(ATTRIBUTE, catalog.reporting_model)
     sources = catalog.level(ATTRIBUTE, catalog.source_model)
-    upstream = _legs(measure(_attribute_ends(catalog)), "TO", "FROM")
+    ends = measure(_attribute_ends(catalog))
+    # One search from all sources together finds the ancestors that are worth tracing.
+    fed = graph.shortest_hops(sources.selectExpr("0 AS origin", "id AS node"), *_legs(ends, "FROM", "TO"))
+    ends = measure(ends.frame.join(fed.selectExpr("node AS object_id"), "object_id", "left_semi"))
+    stand_ins = _stand_ins(reports.selectExpr("id AS origin", "id AS node"), ends.frame, "TO", "FROM")
+    starts = stand_ins.where("origin = stand_in").selectExpr("origin", "origin AS node")
     return (
-        graph.shortest_hops(reports.selectExpr("id AS origin", "id AS node"), *upstream)
+        graph.shortest_hops(starts, *_legs(ends, "TO", "FROM"))
         .where("hops > 0")
-        .selectExpr("origin AS report_id", "node AS origin_id", "hops")
+        .selectExpr("origin AS stand_in", "node AS origin_id", "hops")
         .join(sources.selectExpr("id AS origin_id", "object_path AS origin_path"), "origin_id")
+        .join(stand_ins.withColumnRenamed("origin", "report_id"), "stand_in")
         .join(reports.selectExpr("id AS report_id", "object_path AS report_path"), "report_id")
         .select("report_id", "origin_id", "report_path", "origin_path", "hops")
     )
@@ -56,10 +81,17 @@ def impact(catalog: Catalog) -> DataFrame:
     tables = catalog.level(CLASSIFIER, catalog.source_model).selectExpr("id AS table_id", "object_path")
     ends = measure(_attribute_ends(catalog))
     # A column that lineage never mentions can neither reach anything nor be reached.
-    mentioned = ends.frame.selectExpr("parent_id AS origin", "object_id AS node")
+    mentioned = ends.frame.selectExpr("parent_id AS origin", "object_id AS node", "side")
     starts = mentioned.join(tables.selectExpr("table_id AS origin"), "origin", "left_semi")
-    search = graph.PackedSearch(starts, *_legs(ends, "FROM", "TO"))
-    return tables.join(_affected_totals(catalog, search), "table_id", "left").fillna(0)
+    # A table's own columns do not count as affected, so one that lineage leads into stands for itself.
+    fed = starts.where("side = 'TO'").selectExpr("origin", "origin AS stand_in").distinct()
+    unfed = starts.join(fed, "origin", "left_anti").select("origin", "node").distinct()
+    stand_ins = checkpoint(stack([fed, _stand_ins(unfed, ends.frame, "FROM", "TO")]))
+
+    searched = starts.join(stand_ins.where("origin = stand_in"), "origin", "left_semi")
+    totals = _affected_totals(catalog, graph.PackedSearch(searched, *_legs(ends, "FROM", "TO")))
+    shared = look_up(stand_ins.withColumnRenamed("origin", "table_id"), totals, ["stand_in"]).drop("stand_in")
+    return tables.join(shared, "table_id", "left").fillna(0)
 
 
 def _affected_totals(catalog: Catalog, search: graph.PackedSearch) -> DataFrame:
@@ -85,7 +117,7 @@ def _affected_totals(catalog: Catalog, search: graph.PackedSearch) -> DataFrame:
         .groupBy("pack", "origins")
         .agg(*(F.count_if(flag).alias(name) for name, flag in counted.items()), F.max("hops").alias("hops"))
         .transform(search.unpack)
-        .groupBy(F.expr("origin AS table_id"))
+        .groupBy(F.expr("origin AS stand_in"))
         .agg(*(F.sum(name).alias(name) for name in counted), F.max("hops").alias("max_hops"))
     )
 
@@ -112,20 +144,19 @@ def clusters(catalog: Catalog) -> DataFrame:
 def build_order(catalog: Catalog) -> DataFrame:
     """The wave in which each rule can be built, unless it is on a cycle or blocked by one."""
     rules = catalog.level(CLASSIFIER, catalog.reporting_model).selectExpr("id AS node", "object_path")
-    ends = (
+    sides = (
         _attribute_ends(catalog)
-        .selectExpr("resource_id", "side", "parent_id AS node")
-        .join(rules, "node", "left_semi")
-        .distinct()
+        .join(rules.selectExpr("node AS parent_id"), "parent_id", "left_semi")
+        .groupBy("resource_id", F.expr("parent_id AS node"))
+        .agg(*exprs("any(side = 'FROM') AS is_read", "any(side = 'TO') AS is_built"))
     )
-    read = ends.where("side = 'FROM'").selectExpr("resource_id", "node AS src")
-    built = ends.where("side = 'TO'").selectExpr("resource_id", "node AS dst")
-    needs = checkpoint(read.join(built, "resource_id").where("src <> dst").select("src", "dst").distinct())
-    direct = needs.groupBy(F.expr("dst AS node")).agg(F.expr("count(*) AS dependencies"))
+    totals = ("count_if(is_read) AS inputs", "min(IF(is_read AND is_built, node, NULL)) AS centre")
+    ends = checkpoint(with_group_totals(sides, ["resource_id"], *totals).where("inputs > 0"))
+    waves = graph.build_waves(_half_steps(ends)).where("node.kind = 'rule'")
     return (
-        rules.join(direct, "node", "left")
-        .join(graph.build_waves(needs), "node", "left")
-        .withColumn("wave", F.expr("IF(dependencies IS NULL, 0, wave)"))
+        rules.join(_dependency_counts(ends), "node", "left")
+        .join(waves.withColumn("node", F.col("node.id")), "node", "left")
+        .withColumn("wave", F.expr("IF(dependencies IS NULL, 0, int(wave DIV 2))"))
         .selectExpr(
             "node AS rule_id",
             "object_path",
@@ -137,6 +168,41 @@ def build_order(catalog: Catalog) -> DataFrame:
     )
 
 
+def _half_steps(ends: DataFrame) -> DataFrame:
+    """Edges through junctions: m + n for m rules read and n built, two to a dependency.
+
+    A rule that a transformation both reads and builds must not come to wait for itself. If there is
+    such a ``centre``, the other inputs lead to it and it leads to the other outputs.
+    """
+    rule, centre = (f"named_struct('kind', 'rule', 'id', {name})" for name in ("node", "centre"))
+    before, after = (f"named_struct('kind', '{kind}', 'id', resource_id)" for kind in ("before", "after"))
+    steps = f"""stack(4,
+        is_read, {rule}, {before},
+        is_read AND centre IS NOT NULL, {before}, {centre},
+        is_built AND centre IS NOT NULL, {centre}, {after},
+        is_built, IF(centre IS NULL, {before}, {after}), {rule}) AS (applies, src, dst)"""
+    return ends.where("NOT node <=> centre").selectExpr(steps).where("applies").select("src", "dst").distinct()
+
+
+def _dependency_counts(ends: DataFrame) -> DataFrame:
+    """How many other rules each rule reads, if any. The inputs of its widest transformation are only
+    counted; those of its other transformations are listed, to find the ones that they add."""
+    read = ends.where("is_read").selectExpr("resource_id", "node AS input")
+    built = ends.where("is_built")
+    widest = built.groupBy("node").agg(F.expr("max(struct(inputs - int(is_read) AS inputs, resource_id)) AS widest"))
+    added = (
+        look_up(built, widest, ["node"])
+        .where("resource_id <> widest.resource_id")
+        .join(read, "resource_id")
+        .where("input <> node")
+        .select("node", "input", "widest.resource_id")
+        .distinct()
+        .join(read, ["resource_id", "input"], "left_anti")
+    )
+    counts = stack([widest.select("node", "widest.inputs"), added.selectExpr("node", "1L AS inputs")])
+    return counts.groupBy("node").agg(F.expr("sum(inputs) AS dependencies")).where("dependencies > 0")
+
+
 def join_paths(catalog: Catalog, goal_label: str) -> DataFrame:
     """For each entity, its distance in relationships to a goal and the first step to take."""
     entities = catalog.entities
