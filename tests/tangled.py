@@ -282,4 +282,7 @@ def _typed_tables(random: _Dice) -> dict[str, list]:
             (key, random.pick(*range(15), None), "O", random.choice(prices), random.pick(*MOMENTS, None), "1")
             for key in range(150)
         ],
+        "lineitem": [
+            (random.randrange(100, 170), 1, random.choice(prices), random.pick(*MOMENTS, None)) for _ in range(200)
+        ],
     }

@@ -10,10 +10,11 @@ from statistics import mean
 import duckdb
 import pytest
 
-from tests.support import bag, duck, table
+from tests.support import bag, duck, recorded_plans, scans_of, table
+from vaultwright.plans import semantic as jobs
 from vaultwright.semantic import queries
-from vaultwright.semantic.answers import answer
-from vaultwright.semantic.model import load_model
+from vaultwright.semantic.answers import answer, suggestions
+from vaultwright.semantic.model import ORDERS_MODEL, SemanticModel, VerifiedQuery, load_model
 from vaultwright.semantic.question_log import replay
 from vaultwright.semantic.statements import RefusedStatement, Sandbox
 
@@ -64,6 +65,8 @@ def other_tables(spark):
         "SELECT (SELECT max(id) FROM IDENTIFIER('sal' || 'aries')) FROM fact",
         "SELECT * FROM text.`/etc/hostname`",
         "SELECT java_method('java.lang.System', 'getProperty', 'user.name')",
+        "SELECT 1 FROM fact WHERE EXISTS (SELECT try_reflect('java.lang.System', 'lineSeparator'))",
+        "WITH unused AS (TABLE salaries) SELECT * FROM unused",
         "SELECT TRANSFORM (nation) USING 'cat' AS line FROM fact",
     ],
 )
@@ -89,7 +92,11 @@ def test_replay_goes_on_after_statements_that_fail_while_running(sandbox):
         "SELECT int(nation) FROM fact": None,
         "SELECT 1 / (revenue - revenue) FROM fact": None,
         "SELECT (SELECT revenue FROM fact)": None,
+        "SELECT format_string('%d', nation) FROM fact": None,
+        "SELECT raise_error('java.io.IOException') FROM fact": None,
         None: None,
+        "SELECT revenue FROM fact WHERE nation <> 'reflect(x)'": (4, ["revenue"], 35, True),
+        "SELECT revenue FROM fact WHERE nation <> 'ScriptTransformation'": (4, ["revenue"], 35, True),
         "SELECT nation AS X, nation AS x, revenue AS Revenue FROM fact": (4, ["x", "x", "revenue"], 35, True),
         "SELECT revenue FROM fact WHERE false": (0, ["revenue"], None, False),
         "SELECT count(*) AS n FROM fact": (1, ["n"], None, False),
@@ -136,7 +143,15 @@ def test_replayed_answers_equal_those_of_another_engine(spark, sample_data):
     assert bag(queries.replay_answers(spark, str(sample_data / "sf0.01"))) == bag(expected)
 
 
-def test_questions_are_answered_or_get_suggestions(fact):
+def _answers(prompts, model: SemanticModel, sandbox: Sandbox) -> dict[str, list]:
+    prompts, found = list(prompts), defaultdict(list)
+    questions = table("question_id int, prompt string", enumerate(prompts))
+    for row in answer(questions, model, sandbox).with_results().collect():
+        found[prompts[row.question_id]].append(row)
+    return found
+
+
+def test_questions_are_answered_or_get_suggestions(spark, fact):
     in_2023, in_2024 = date(2023, 1, 1), date(2024, 1, 1)
     expected = {
         "What is the total revenue?": [(None, None, 35)],
@@ -146,6 +161,24 @@ def test_questions_are_answered_or_get_suggestions(fact):
         "sales in L'Ovara and Papake Isles in 2023 and 2024": [(None, None, 35)],
         "refunds for each nation": [(None, "L'Ovara", -2)],
         "top one by income": [(None, "Papake Isles", 30)],
+        "top 2000 nations by sales": [(None, "Papake Isles", 30), (None, "L'Ovara", 5)],
+        "which nation is the best": [(None, "Papake Isles", 30)],
+        "revenue trend": [(date(2023, 5, 1), None, 10), (date(2024, 5, 1), None, 20), (date(2024, 6, 1), None, 5)],
+        "revenue by orderdate in Q2 2024": [(date(2024, 5, 2), None, 20), (date(2024, 6, 3), None, 5)],
+        "revenue by year and nation from 1850 to 2023": [(in_2023, "Papake Isles", 10)],
+        "revenue 2022-2025": [(None, None, 35)],
+        "revenue between 2023-05-02 and May 2024": [(None, None, 20)],
+        "revenue in March 2024": [(None, None, None)],
+        "Yearly sales per nation?": [
+            (in_2023, "Papake Isles", 10),
+            (in_2024, "Papake Isles", 20),
+            (in_2024, "L'Ovara", 5),
+        ],
+        "revenue over 2000 by nation": "not_understood",
+        "revenue and refunds by nation": "not_understood",
+        "revenue from 2024 to 2020": "not_understood",
+        "revenue in 2024-02-30": "not_understood",
+        "revenue 7": "not_understood",
         "revenue per nation in 2009": "no_data",
         "sales less cost by nation": "not_understood",
         "remove outdated revenue": "not_understood",
@@ -153,16 +186,84 @@ def test_questions_are_answered_or_get_suggestions(fact):
         "daily revenue per year": "not_understood",
         "": "not_understood",
     }
-    prompts = list(expected)
-    questions = table("question_id int, prompt string", enumerate(prompts))
-    found = defaultdict(list)
-    for row in answer(questions, load_model().table(), fact, ["total revenue"]).with_results().collect():
-        assert row.suggestions == (["total revenue"] if row.outcome == "not_understood" else None)
-        cells = (row.period_start, row.label, row.value)
-        found[prompts[row.question_id]].append(cells if row.outcome == "answered" else row.outcome)
-    assert {prompt: bag(rows) for prompt, rows in found.items()} == {
-        prompt: bag([rows] if isinstance(rows, str) else rows) for prompt, rows in expected.items()
-    }
+    model = load_model()
+    sandbox = Sandbox(spark, {model.table().base_table: fact})
+    found = _answers(expected, model, sandbox)
+    for prompt, wanted in expected.items():
+        first, cells = found[prompt][0], [(row.period_start, row.label, row.value) for row in found[prompt]]
+        assert first.suggestions == (suggestions(model) if wanted == "not_understood" else None), prompt
+        if isinstance(wanted, str):
+            assert (first.outcome, len(cells)) == (wanted, 1), prompt
+        else:
+            assert (first.outcome, bag(cells)) == ("answered", bag(wanted)), prompt
+            stated = sandbox.query(first.sql_text).collect()
+            assert bag(row[-1] for row in stated) == bag(value for *_, value in wanted), prompt
+    assert found["2024 revenue of papake isles, month by month"][0].reading == (
+        "Sum of revenue per month of orderdate, where nation is Papake Isles, "
+        "with orderdate from 2024-01-01 to 2024-12-31."
+    )
+
+
+def test_rankings_keep_ties_and_state_their_default(spark):
+    model = load_model()
+    fact = table("fact_nation_orders", [(None, f"N{n}", Decimal(n // 2)) for n in range(200)])
+    sandbox = Sandbox(spark, {model.table().base_table: fact})
+    found = _answers(["top 101 nations by sales", "top nations"], model, sandbox)
+    assert [len(rows) for _, rows in sorted(found.items())] == [102, 6]
+    assert found["top nations"][0].reading.endswith("No number was given, so 5 are shown.")
+
+
+def test_every_suggestion_of_a_model_with_several_tables_can_be_asked(spark, tangled):
+    loads = VerifiedQuery("loads", "number of loads", "SELECT count(DISTINCT loaded_at) FROM fact_nation_orders")
+    model = load_model().merged(load_model(ORDERS_MODEL)).merged(SemanticModel("loads", (), (loads,)))
+    sandbox = jobs.open_sandbox(spark, tangled, model)
+    found = _answers([*suggestions(model), "yearly quantity by priority", "top 3"], model, sandbox)
+    assert found.pop("top 3")[0].outcome == "not_understood" and "number of loads" in found
+    for prompt, rows in found.items():
+        stated = sandbox.query(rows[0].sql_text).collect()
+        assert bag(row.value for row in rows) == bag(row[-1] for row in stated), prompt
+
+
+def test_two_hundred_different_requests_share_one_scan(spark, tangled):
+    prompts = [f"{grain} revenue in {year}" for grain in ("daily", "monthly") for year in range(1950, 2050)]
+    with recorded_plans() as plans:
+        found = _answers(prompts, load_model(), jobs.open_sandbox(spark, tangled, load_model()))
+    assert len({rows[0].sql_text for rows in found.values()}) == 200 and scans_of("nation", plans) == 1
+
+
+def test_chat_session_equals_plain_sql(spark, tangled):
+    def revenue(period: str, label: str, days: str = "true") -> str:
+        return f"SELECT {period}, {label}, sum(revenue) FROM fact_nation_orders WHERE {days} GROUP BY ALL"
+
+    year, quantity = "date_trunc('year', orderdate)::DATE", "sum(try_cast(l_quantity::VARCHAR AS DECIMAL(18, 2)))"
+    lines_with_orders = "lineitem LEFT JOIN orders ON o_orderkey = l_orderkey"
+    statements = [
+        revenue("orderdate", "NULL"),
+        revenue(year, "NULL", "year(orderdate) BETWEEN 2020 AND 2022"),
+        revenue("NULL", "nation", "orderdate BETWEEN '2024-03-01' AND '2024-03-31'"),
+        "SELECT NULL, NULL, sum(revenue) FROM fact_nation_orders WHERE orderdate BETWEEN '2024-01-01' AND '2024-03-31'",
+        f"SELECT date_trunc('month', l_shipdate)::DATE, NULL, {quantity} FROM lineitem GROUP BY 1",
+        f"SELECT NULL, o_orderpriority, {quantity} FROM {lines_with_orders} GROUP BY 2",
+        "SELECT NULL, NULL, count(DISTINCT loaded_at) FROM fact_nation_orders",
+        "SELECT NULL, NULL, NULL",
+        revenue(year, "nation"),
+    ]
+    expected = [(turn, *row) for turn, text in enumerate(statements, 1) for row in duck(tangled, text).fetchall()]
+    turns = queries.chat_session(spark, tangled)
+    assert bag(turns.select("turn_no", "period_start", "label", "value")) == bag(expected)
+    assert {"number of loads", "yearly revenue per nation"} <= set(turns.where("turn_no = 8").first().suggestions)
+
+
+def test_a_chat_keeps_its_messages_and_takes_up_suggestions(spark, tangled, target):
+    chat = jobs.Chat(spark, tangled, target, load_model())
+    offered = chat.ask("profit").first().suggestions
+    chat.choose(offered[0])
+    messages = {row[:2]: row["items"] for row in chat.messages().collect()}
+    assert [messages[turn, "user"][0].item_text for turn in (1, 2)] == ["profit", offered[0]]
+    replies = [[item.item_type for item in messages[turn, "assistant"]] for turn in (1, 2)]
+    assert replies == [["text", "suggestions"], ["text", "sql"]]
+    with pytest.raises(ValueError, match="not been suggested"):
+        chat.choose("profit")
 
 
 def test_answers_mostly_equal_those_in_the_log_which_they_never_read(spark, sample_data):

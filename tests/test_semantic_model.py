@@ -1,22 +1,26 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from tests.support import bag, table
-from vaultwright.plans.semantic import run_verified_query
+from vaultwright.plans.semantic import open_sandbox, run_verified_query
 from vaultwright.semantic.metrics import chart_series, metrics
 from vaultwright.semantic.model import (
     DIMENSION,
     MEASURE,
+    ORDERS_MODEL,
     AmbiguousName,
     Field,
     ModelError,
+    Relationship,
     UnknownName,
     load_model,
 )
+from vaultwright.semantic.views import UnrelatedTables, metrics_across
 
 REVENUE = load_model().table()
 
@@ -113,3 +117,20 @@ def test_another_model_file_brings_its_own_table_and_qualified_names(spark, tmp_
         assert bag(result) == bag([("MARTS.trips", 5)])
     with pytest.raises(UnknownName, match="nights"):
         run_verified_query(spark, str(tmp_path), "nights", str(model_file))
+
+
+def test_requests_across_tables_are_refused_where_they_have_no_meaning(spark, tangled):
+    model = load_model().merged(load_model(ORDERS_MODEL))
+    sandbox = open_sandbox(spark, tangled, model)
+    for measures, by in ((["sales"], ["priority"]), (["order_value"], ["shipdate"])):
+        with pytest.raises(UnrelatedTables, match=by[0]):
+            metrics_across(model, sandbox, measures, by)
+    with pytest.raises(UnrelatedTables, match="nation_revenue"):
+        metrics_across(model, sandbox, ["sales", "quantity"])
+    with pytest.raises(UnknownName, match="profit"):
+        metrics_across(model, sandbox, ["profit"])
+    twice = replace(model, tables=(*model.tables, replace(REVENUE, name="again")))
+    with pytest.raises(AmbiguousName, match="again.revenue"):
+        metrics_across(twice, sandbox, ["sales"])
+    with pytest.raises(ModelError, match="circle"):
+        replace(model, relationships=(*model.relationships, Relationship("orders", "lines", {})))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultwright.semantic import question_log
 from vaultwright.semantic.answers import Answers, answer
-from vaultwright.semantic.model import DIMENSION, MEASURE, LogicalTable, SemanticModel, load_model
+from vaultwright.semantic.model import LogicalTable, SemanticModel, load_model
 from vaultwright.semantic.statements import Sandbox
+from vaultwright.semantic.views import metrics_across
 from vaultwright.sources.inputs import literal_table, read_table
 from vaultwright.sources.stored import StoredTable
 
@@ -42,19 +45,41 @@ def run_verified_query(
     return open_sandbox(spark, data_dir, model).query(model.verified_query(name_or_question).sql)
 
 
-def _answer(spark: SparkSession, data_dir: str, questions: DataFrame, model_file: str | None) -> Answers:
+def run_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str],
+    by: Sequence[str] = (),
+    years_of: str | None = None,
+    model_file: str | None = None,
+) -> DataFrame:
+    """Aggregate measures of any related tables of a model by dimensions and years."""
     model = load_model(model_file)
-    table = model.table()
-    suggestions = [query.question for query in model.verified_queries]
-    for measure in table.of_kind(MEASURE):
-        suggestions.append(f"total {measure.name}")
-        suggestions += [f"{measure.name} by {field.name}" for field in table.of_kind(DIMENSION)]
-    return answer(questions, table, base_table(spark, data_dir, table), suggestions)
+    return metrics_across(model, open_sandbox(spark, data_dir, model), measures, by, years_of)
+
+
+def replay_log(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Summarise what the SQL of each logged answer returns now. The base tables are read only once."""
+    tables = {t.base_table: base_table(spark, data_dir, t).persist() for t in load_model(model_file).tables}
+    try:
+        return question_log.replay(read_table(spark, data_dir, "question_log"), Sandbox(spark, tables))
+    finally:
+        for rows in tables.values():
+            rows.unpersist()
+
+
+def _answer(spark: SparkSession, data_dir: str, questions: DataFrame, model: SemanticModel) -> Answers:
+    return answer(questions, model, open_sandbox(spark, data_dir, model))
+
+
+def _numbered(spark: SparkSession, questions: Sequence[str], first: int = 1) -> DataFrame:
+    rows = ({"question_id": number, "prompt": text} for number, text in enumerate(questions, first))
+    return literal_table(spark, rows, "question_id int, prompt string")
 
 
 def answer_log(spark: SparkSession, data_dir: str, target: str, model_file: str | None = None) -> DataFrame:
     """Answer every logged question, into ``<target>/replies`` and ``<target>/results``."""
-    answers = _answer(spark, data_dir, read_table(spark, data_dir, "question_log"), model_file)
+    answers = _answer(spark, data_dir, read_table(spark, data_dir, "question_log"), load_model(model_file))
     results = StoredTable(spark, f"{target}/results").replace(answers.results)
     replies = StoredTable(spark, f"{target}/replies").replace(answers.replies)
     return Answers(replies, results).with_results()
@@ -62,6 +87,50 @@ def answer_log(spark: SparkSession, data_dir: str, target: str, model_file: str
 
 def ask(spark: SparkSession, data_dir: str, question: str, model_file: str | None = None) -> DataFrame:
     """Answer one free-text question, period by period and the greatest value first."""
-    asked = literal_table(spark, [{"question_id": 1, "prompt": question}], "question_id long, prompt string")
-    rows = _answer(spark, data_dir, asked, model_file).with_results()
+    rows = _answer(spark, data_dir, _numbered(spark, [question]), load_model(model_file)).with_results()
     return rows.drop("question_id").orderBy("period_start", F.desc("value"))
+
+
+@dataclass(frozen=True)
+class Chat:
+    """A conversation whose turns are kept under ``target``. Each question is answered by itself."""
+
+    spark: SparkSession
+    data_dir: str
+    target: str
+    model: SemanticModel
+
+    @property
+    def turns(self) -> StoredTable:
+        """One row per turn and row of its result."""
+        schema = """turn_no int, prompt string, outcome string, reading string, sql_text string,
+                    suggestions array<string>, period_start date, label string, value decimal(38,2)"""
+        return StoredTable(self.spark, f"{self.target}/turns", schema)
+
+    def ask(self, *questions: str) -> DataFrame:
+        """Add a turn for each question, and return these turns."""
+        (last,) = self.turns.read().selectExpr("coalesce(max(turn_no), 0)").first()
+        asked = _numbered(self.spark, questions, last + 1)
+        rows = _answer(self.spark, self.data_dir, asked, self.model).with_results().join(asked, "question_id")
+        return self.turns.append(rows.withColumnRenamed("question_id", "turn_no"))
+
+    def choose(self, suggestion: str) -> DataFrame:
+        """Ask, as the next question, one that an earlier reply suggested."""
+        if self.turns.read().where(F.array_contains("suggestions", suggestion)).isEmpty():
+            raise ValueError(f"{suggestion!r} has not been suggested")
+        return self.ask(suggestion)
+
+    def messages(self) -> DataFrame:
+        """``turn_no``, ``role`` and ``items``: a question's text, or a reply's text and its SQL or suggestions."""
+        item = "named_struct('item_type', {}, 'item_text', {}, 'suggestions', {}, 'sql_text', {})"
+        question, reading = (item.format("'text'", text, "NULL", "NULL") for text in ("prompt", "reading"))
+        offer = item.format("IF(sql_text IS NULL, 'suggestions', 'sql')", "NULL", "suggestions", "sql_text")
+        turns = self.turns.read().drop("period_start", "label", "value").distinct()
+        return turns.selectExpr("*", "explode(array('user', 'assistant')) AS role").selectExpr(
+            "turn_no", "role", f"IF(role = 'user', array({question}), array({reading}, {offer})) AS items"
+        )
+
+
+def chat(spark: SparkSession, data_dir: str, target: str, question: str, model_file: str | None = None) -> DataFrame:
+    """Ask the next question of the conversation that is kept in ``<target>/turns``."""
+    return Chat(spark, data_dir, target, load_model(model_file)).ask(question)

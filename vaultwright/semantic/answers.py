@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections import Counter
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
 from vaultwright.functions.sql import quoted
 from vaultwright.operators.joins import look_up
 from vaultwright.operators.sets import stack
+from vaultwright.semantic import cube, wording
 from vaultwright.semantic.metrics import label_of
-from vaultwright.semantic.model import LogicalTable
-from vaultwright.semantic.statements import Sandbox, distinct_statements
-from vaultwright.semantic.translation import PERIOD, translate
-from vaultwright.sources.inputs import empty_table
+from vaultwright.semantic.model import DIMENSION, MEASURE, SemanticModel
+from vaultwright.semantic.question_log import match_verified
+from vaultwright.semantic.statements import Sandbox
+from vaultwright.semantic.translation import read_questions
+from vaultwright.semantic.views import View, view_of
+from vaultwright.sources.inputs import empty_table, literal_table
 from vaultwright.sources.scratch import checkpoint
-from vaultwright.steps import run_together
 
-_STATEMENTS_PER_JOB = 32
-_RESULT = f"sql_text string, {PERIOD} date, label string, value decimal(38,2)"
+_RESULT = "sql_text string, period_start date, label string, value decimal(38,2)"
 
 
 class Answers(NamedTuple):
     """Questions that share a statement share its result, which is therefore held only once.
 
-    ``replies`` has one row per question: its ``outcome`` (answered, no_data or not_understood) and
-    its ``sql_text`` or ``suggestions``. ``results`` has the rows of each ``sql_text``: a
-    ``period_start`` and ``label``, where asked for, and the measure's ``value``.
+    ``replies`` has one row per question: its ``outcome`` (answered, no_data or not_understood), the
+    ``reading`` in plain words, and its ``sql_text`` or ``suggestions``. ``results`` has the rows of
+    each ``sql_text``: a ``period_start`` and ``label``, where asked for, and the measure's ``value``.
     """
 
     replies: DataFrame
@@ -37,45 +39,101 @@ class Answers(NamedTuple):
 
     def with_results(self) -> DataFrame:
         """Each reply once per row of its result, or once if it has none."""
-        columns = ("question_id", "outcome", *self.results.columns, "suggestions")
+        columns = ("question_id", "outcome", *self.results.columns, "suggestions", "reading")
         return self.replies.join(self.results, "sql_text", "left").select(*columns)
 
 
-def answer(questions: DataFrame, table: LogicalTable, base: DataFrame, suggestions: Sequence[str]) -> Answers:
-    """Translate each distinct prompt once, and run each distinct statement once."""
+def answer(questions: DataFrame, model: SemanticModel, sandbox: Sandbox) -> Answers:
+    """Answer rows of ``question_id`` and ``prompt``, each by itself.
+
+    A verified question runs its verified query. All others are read against the model and answered
+    from one scan of each table, however many they are.
+    """
+    spark = questions.sparkSession
     asked = questions.select("question_id", "prompt", F.sha2("prompt", 256).alias("prompt_id"))
-    statements = checkpoint(translate(asked.select("prompt_id", "prompt").distinct(), table, base))
-    results = _results(statements, table, base)
+    prompts = checkpoint(_with_verified(asked.select("prompt_id", "prompt").distinct(), model))
+    statements = {statement for (statement,) in prompts.select("sql_text").distinct().collect()}
+    readings = [prompts.where("sql_text IS NOT NULL").drop("prompt")]
+    results = [empty_table(spark, _RESULT), *(_verified_result(sandbox, text) for text in statements - {None})]
+
+    views = [view_of(model, table) for table in model.tables if table.of_kind(MEASURE)]
+    if views and None in statements:
+        read, rows = _read_and_compute(prompts.where("sql_text IS NULL"), views, sandbox)
+        readings.append(read)
+        results.append(rows)
+
+    results = checkpoint(stack(part.withColumn("value", F.col("value").try_cast("decimal(38,2)")) for part in results))
     with_rows = results.selectExpr("sql_text", "true AS has_rows").distinct()
-    replies = look_up(asked, look_up(statements, with_rows, ["sql_text"]), ["prompt_id"]).select(
+    replies = look_up(asked, look_up(stack(readings), with_rows, ["sql_text"]), ["prompt_id"]).select(
         "question_id",
         F.expr(
             """CASE WHEN has_rows THEN 'answered' WHEN sql_text IS NULL THEN 'not_understood'
                     ELSE 'no_data' END AS outcome"""
         ),
+        F.coalesce("reading", F.lit("The question has no single reading in the terms of the model.")).alias("reading"),
         "sql_text",
-        F.when(F.isnull("sql_text"), F.lit(list(suggestions))).cast("array<string>").alias("suggestions"),
+        F.when(F.isnull("sql_text"), F.lit(suggestions(model))).cast("array<string>").alias("suggestions"),
     )
     return Answers(replies, results)
 
 
-def _results(statements: DataFrame, table: LogicalTable, base: DataFrame) -> DataFrame:
-    """The rows of every statement. Many statements run as the branches of one job."""
-    spark = base.sparkSession
-    sandbox = Sandbox(spark, {table.base_table: base})
-    results = [empty_table(spark, _RESULT)]
-    for page in distinct_statements(statements, _STATEMENTS_PER_JOB):
-        branches = run_together(spark, *(partial(_result, sandbox, statement) for statement in page))
-        results.append(checkpoint(stack(branches)))
-    return stack(results)
+def suggestions(model: SemanticModel) -> list[str]:
+    """Questions that the model can answer: its verified ones, then each measure that has a name to itself."""
+    measures = [(table, measure) for table in model.tables for measure in table.of_kind(MEASURE)]
+    uses = Counter(name for _, measure in measures for name in (measure.name, *measure.synonyms))
+    found = [query.question for query in model.verified_queries]
+    for table, measure in measures:
+        if uses[measure.name] == 1:
+            found.append(f"total {measure.name}")
+            found += [f"{measure.name} by {field.name}" for field in table.of_kind(DIMENSION)]
+    return found
+
+
+def _with_verified(prompts: DataFrame, model: SemanticModel) -> DataFrame:
+    """Add ``sql_text`` and ``reading`` to the prompts that are a verified question."""
+    verified = literal_table(
+        prompts.sparkSession,
+        map(asdict, model.verified_queries),
+        "name string, question string, sql string",
+    ).selectExpr("name AS verified_query", "sql AS sql_text", "'The verified question: ' || question AS reading")
+    matches = (
+        match_verified(prompts.withColumnRenamed("prompt_id", "question_id"), model)
+        .groupBy(F.expr("question_id AS prompt_id"))
+        .agg(F.expr("min_by(verified_query, (match_kind, verified_query)) AS verified_query"))
+    )
+    return prompts.join(matches.join(verified, "verified_query").drop("verified_query"), "prompt_id", "left")
 
 
-def _result(sandbox: Sandbox, statement: str) -> DataFrame:
+def _verified_result(sandbox: Sandbox, statement: str) -> DataFrame:
+    """The last column is the value. The first date, or whole number called year, starts the period."""
     result = sandbox.query(statement)
-    *groups, measure = result.columns
+    *groups, measure = result.schema.fields
+    starts = {}
+    for field in groups:
+        if isinstance(field.dataType, DateType):
+            starts[field.name] = quoted(field.name)
+        elif field.name.lower() == "year" and isinstance(field.dataType, IntegralType):
+            starts[field.name] = f"make_date({quoted(field.name)}, 1, 1)"
+    period, start = next(iter(starts.items()), (None, "date(NULL)"))
     return result.select(
         F.lit(statement).alias("sql_text"),
-        *(name for name in groups if name == PERIOD),
-        label_of([name for name in groups if name != PERIOD]).alias("label"),
-        F.col(quoted(measure)).try_cast("decimal(38,2)").alias("value"),
+        F.expr(start).alias("period_start"),
+        label_of([field.name for field in groups if field.name != period]).alias("label"),
+        F.col(quoted(measure.name)).alias("value"),
+    )
+
+
+def _read_and_compute(prompts: DataFrame, views: list[View], sandbox: Sandbox) -> tuple[DataFrame, DataFrame]:
+    cells = checkpoint(stack(cube.build_cube(view.table, sandbox.query(view.sql)) for view in views))
+    requests = checkpoint(read_questions(prompts, [view.table for view in views], cube.dimension_values(cells)))
+    worded = checkpoint(
+        requests.select(
+            "prompt_id",
+            "request",
+            wording.of_measure(views, lambda measure: measure.aggregation).alias("aggregation"),
+            wording.as_sql(views).alias("sql_text"),
+            F.concat_ws(" ", wording.in_words(views), "assumed").alias("reading"),
+        )
     )
+    distinct = worded.select("sql_text", "request", "aggregation").distinct()
+    return worded.select("prompt_id", "sql_text", "reading"), cube.results(distinct, cells)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
+from graphlib import CycleError, TopologicalSorter
 from importlib import resources
+from importlib.resources.abc import Traversable
 from pathlib import Path
 
 import yaml
@@ -16,6 +18,9 @@ from pyspark.sql import types as T
 
 TIME_DIMENSION, DIMENSION, MEASURE, FILTER = "time_dimension", "dimension", "measure", "filter"
 
+# The example models that come with this package.
+REVENUE_MODEL, ORDERS_MODEL = (resources.files(__package__) / f"{name}.yaml" for name in ("revenue", "orders"))
+
 AGGREGATIONS = {
     "sum": "sum({})",
     "min": "min({})",
@@ -118,15 +123,55 @@ class VerifiedQuery:
     sql: str
 
 
+@dataclass(frozen=True)
+class Relationship:
+    """Each row of the table ``many`` refers to at most one of ``one``; ``keys`` pairs their base columns."""
+
+    many: str
+    one: str
+    keys: Mapping[str, str]
+
+
 @dataclass(frozen=True)
 class SemanticModel:
     name: str
     tables: tuple[LogicalTable, ...]
     verified_queries: tuple[VerifiedQuery, ...] = ()
+    relationships: tuple[Relationship, ...] = ()
 
     def __post_init__(self) -> None:
         _require_distinct("tables", (table.name for table in self.tables))
         _require_distinct("verified queries", (query.name for query in self.verified_queries))
+        references = TopologicalSorter()
+        for relationship in self.relationships:
+            references.add(self.table(relationship.many).name, self.table(relationship.one).name)
+        try:
+            references.prepare()
+        except CycleError as error:
+            raise ModelError(f"the relationships run in a circle: {', '.join(error.args[1])}") from error
+
+    def merged(self, other: SemanticModel) -> SemanticModel:
+        """One model with the tables, verified queries and relationships of both."""
+        return SemanticModel(
+            f"{self.name} and {other.name}",
+            self.tables + other.tables,
+            self.verified_queries + other.verified_queries,
+            self.relationships + other.relationships,
+        )
+
+    def reachable_from(self, table: str) -> set[str]:
+        """The table itself and those that it refers to, directly or not."""
+        return {table}.union(*(self.reachable_from(r.one) for r in self.relationships if r.many == table))
+
+    def resolve(self, name: str, *kinds: str) -> tuple[LogicalTable, Field]:
+        """The one field of these kinds, in any table, that has the name, and its table."""
+        fields = [(table, field) for table in self.tables for field in table.of_kind(*kinds)]
+        found = [(table, field) for table, field in fields if name in (field.name, *field.synonyms)]
+        if not found:
+            raise UnknownName(f"{self.name} has no {' or '.join(kinds)} called {name!r}")
+        if len(found) > 1:
+            raise AmbiguousName(f"{name!r} can mean {' or '.join(f'{t.name}.{f.name}' for t, f in found)}")
+        return found[0]
 
     def table(self, name: str | None = None) -> LogicalTable:
         """The table of that name. The name may be left out of a model with one table."""
@@ -148,9 +193,9 @@ def _require_distinct(what: str, names: Iterable[str]) -> None:
         raise ModelError(f"repeated names among the {what}: {', '.join(repeated)}")
 
 
-def load_model(path: str | Path | None = None) -> SemanticModel:
+def load_model(path: str | Traversable | None = None) -> SemanticModel:
     """Read a model from a YAML file; without a path, the revenue model of this package."""
-    source = Path(path) if path else resources.files(__package__) / "revenue.yaml"
+    source = Path(path) if isinstance(path, str) else path or REVENUE_MODEL
     document = yaml.safe_load(source.read_text(encoding="utf-8"))
     try:
         return SemanticModel(
@@ -160,6 +205,7 @@ def load_model(path: str | Path | None = None) -> SemanticModel:
                 VerifiedQuery(query["name"], query["question"], query["sql"])
                 for query in document.get("verified_queries") or ()
             ),
+            tuple(Relationship(r["many"], r["one"], r["keys"]) for r in document.get("relationships") or ()),
         )
     except KeyError as error:
         raise ModelError(f"{source}: an entry lacks the key {error}") from error

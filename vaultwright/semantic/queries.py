@@ -9,12 +9,22 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwright.functions.values import timestamp
+from vaultwright.functions.values import TOTAL, timestamp
 from vaultwright.operators.sets import stack
 from vaultwright.plans import semantic as jobs
 from vaultwright.semantic import metrics, question_log, trends
 from vaultwright.semantic.forecast import forecast_year
-from vaultwright.semantic.model import DIMENSION, MEASURE, Field, LogicalTable, UnknownName, load_model
+from vaultwright.semantic.model import (
+    DIMENSION,
+    MEASURE,
+    ORDERS_MODEL,
+    Field,
+    LogicalTable,
+    SemanticModel,
+    UnknownName,
+    VerifiedQuery,
+    load_model,
+)
 from vaultwright.sources.inputs import read_table
 from vaultwright.sources.scratch import new_folder
 
@@ -96,6 +106,13 @@ def metrics_by_synonym(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metrics_across_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three measures of orders beside two of their lines, by the order's year and priority."""
+    measures = ["order_count", "buyers", "order_value", "line_count", "quantity"]
+    totals = jobs.run_metrics(spark, data_dir, measures, ["priority"], "orderdate", ORDERS_MODEL)
+    return totals.withColumnRenamed("year", "order_year")
+
+
 def profile_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unique flag and sample values of each dimension."""
     return metrics.profile_dimensions(*_bound(spark, data_dir))
@@ -114,10 +131,30 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.answer_log(spark, data_dir, new_folder(spark))
 
 
+def chat_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A conversation over revenue, orders and lines, ending with a suggestion that is taken up."""
+    loads = VerifiedQuery("loads", "number of loads", "SELECT count(DISTINCT loaded_at) FROM fact_nation_orders")
+    model = load_model().merged(load_model(ORDERS_MODEL)).merged(SemanticModel("loads", (), (loads,)))
+    chat = jobs.Chat(spark, data_dir, new_folder(spark), model)
+    chat.ask(
+        "revenue by orderdate",
+        "yearly sales from 2020 to 2022",
+        "revenue by nation in March 2024",
+        "income in Q1 2024",
+        "monthly quantity",
+        "quantity by priority",
+        "number of loads",
+        "profit per nation",
+    )
+    chat.choose("yearly revenue per nation")
+    value = F.col("value").cast(TOTAL)
+    turns = chat.turns.read().where("outcome <> 'no_data'")
+    return turns.select("turn_no", "outcome", "period_start", "label", value, "suggestions", "reading")
+
+
 def replay_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of what the SQL of each stored answer returns on the current fact."""
-    sandbox = jobs.open_sandbox(spark, data_dir, load_model())
-    return question_log.replay(read_table(spark, data_dir, "question_log"), sandbox)
+    return jobs.replay_log(spark, data_dir)
 
 
 def match_verified_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -24,6 +25,13 @@ from vaultwright.steps import run_together
 _ANSWERED = "status_code < 400"
 _WORD_SEPARATORS = r"[ \t\n\r?!.,]+"
 _STATEMENTS_PER_PAGE = 500
+# Failures of storage, executors or the application, as the heads of an error and its causes name them.
+_NOT_THE_STATEMENT = re.compile(
+    r"^(?:Caused by: |: )?[\w.$]*(?:IOException|FileNotFoundException|FetchFailedException|OutOfMemoryError"
+    r"|SparkException: (?:\[FAILED_READ_FILE|Job \d+ cancelled)"
+    r"|SparkException: Job aborted due to stage failure.*(?:ExecutorLostFailure|FetchFailed))",
+    re.MULTILINE,
+)
 _SUMMARY = """sql_text string, row_count bigint, column_names array<string>,
               revenue_total decimal(38,2)"""
 
@@ -70,8 +78,7 @@ def _summary(sandbox: Sandbox, statement: str, measure: str) -> dict | None:
     except (RefusedStatement, PySparkException):
         return None
     except Py4JJavaError as error:
-        # SQLSTATE classes 2x blame the statement. Anything else, like a lost file, is a real failure.
-        if "SQLSTATE: 2" not in str(error):
+        if _NOT_THE_STATEMENT.search(str(error)):
             raise
         return None
     return {"sql_text": statement, "column_names": names, **observation.get}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -15,13 +16,10 @@ from vaultwright.functions.sql import quoted
 _SANDBOX_SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
-    "spark.sql.debug.maxToStringFields": "1000000",
 }
 
-# What the plan of a query must not show: a table of any catalog, a script, or a call into the JVM.
-_FORBIDDEN_IN_PLAN = re.compile(
-    r"SubqueryAlias (?!global_temp\.bound_)\w+\.\S+|ScriptTransformation|(reflect|java_method)\("
-)
+# The kinds of node that run a script or call into the JVM.
+_FORBIDDEN_NODES = ("ScriptTransformation", "CallMethodViaReflection", "TryReflect")
 _TEXT_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
 
 
@@ -56,9 +54,8 @@ class Sandbox:
             result = self._session.sql(statement, arguments)
         except AnalysisException as error:
             raise RefusedStatement(f"not a valid query: {error.getMessage()}") from error
-        plan = self._session.sql(f"EXPLAIN EXTENDED {statement}", arguments).first()[0]
-        if forbidden := _FORBIDDEN_IN_PLAN.search(plan):
-            raise RefusedStatement(f"the query reaches beyond its tables: {forbidden.group()}")
+        if forbidden := next(_overreach(result), None):
+            raise RefusedStatement(f"the query reaches beyond its tables: {forbidden}")
         return _moved(result, self._spark)
 
     def _unqualified(self, statement: str) -> str:
@@ -70,6 +67,19 @@ class Sandbox:
         return statement
 
 
+def _overreach(query: DataFrame) -> Iterator[str]:
+    """The forbidden nodes of a resolved plan and its subqueries, and the tables it takes from a catalog."""
+    nodes: list[dict] = []
+    json.loads(query._jdf.queryExecution().analyzed().toJSON(), object_hook=lambda node: nodes.append(node) or node)
+    for node in nodes:
+        kind = node.get("class", "").rpartition(".")[2]
+        if kind in _FORBIDDEN_NODES:
+            yield kind
+        elif kind == "SubqueryAlias" and (qualifier := node["identifier"]["qualifier"]):
+            if qualifier != "[global_temp]" or not node["identifier"]["name"].startswith("bound_"):
+                yield node["identifier"]["name"]
+
+
 def _moved(rows: DataFrame, session: SparkSession) -> DataFrame:
     """The same plan in another session. A view needs distinct names, so columns are numbered."""
     view = f"bound_{uuid.uuid4().hex}"

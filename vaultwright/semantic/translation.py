@@ -1,139 +1,158 @@
-"""Turning free-text questions into SQL by joining their words to the model's vocabulary.
+"""Reading free-text questions by joining their words to the model's vocabulary.
 
-A question is translated only if every word of it is understood, because "sales less cost"
-answered as "sales" would look right and be wrong.
+A question is read only if every word of it is understood, and by exactly one table, because "sales
+less cost" answered as "sales" would look right and be wrong.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.sql import exprs, quoted
 from vaultwright.functions.text import one_letter_missing, words
 from vaultwright.operators.joins import join_metadata
 from vaultwright.operators.sets import stack
-from vaultwright.semantic.metrics import period_start
-from vaultwright.semantic.model import DIMENSION, FILTER, MEASURE, TIME_DIMENSION, Field, LogicalTable
+from vaultwright.semantic.dates import RANGE_WORD, date_ranges, words_around_ranges
+from vaultwright.semantic.model import DIMENSION, FILTER, MEASURE, TIME_DIMENSION, LogicalTable
 from vaultwright.sources.inputs import literal_table
 from vaultwright.sources.scratch import checkpoint
 
-# The words that are understood beside the model's own names, synonyms and values.
+# A phrase has a role, written as one letter: a measure (m), dimension (d), time dimension (t) or
+# filter (f) of the model, a dimension's value (v), a grain (g), a date range (s), a number (n), or
+# one of those below: a ranking (r), a wish for some grain (w), "and" (&) or a filler (.).
+_FIELD_ROLES = {MEASURE: "m", DIMENSION: "d", TIME_DIMENSION: "t", FILTER: "f"}
+OTHER_WORDS = {
+    "r": "top, best, leads, leading, largest, highest",
+    "w": "trend, over time",
+    "&": "and",
+    ".": """a, all, are, bitte, brings, by, each, every, for, give me, how much, i need, in, is, list, me,
+            of, overall, per, please, show, so far, split, the, total, was, what, which, sum""",
+}
 GRAIN_WORDS = {
-    "day": "day days daily",
-    "week": "week weeks weekly",
-    "month": "month months monthly",
-    "quarter": "quarter quarters quarterly",
-    "year": "year years yearly annual annually",
+    "day": "day, days, daily",
+    "week": "week, weeks, weekly",
+    "month": "month, months, monthly, over the months",
+    "quarter": "quarter, quarters, quarterly",
+    "year": "year, years, yearly, annual, annually, over the years",
 }
-RANKING_WORDS = "top best leads leading largest highest"
 NUMBER_WORDS = "one two three four five six seven eight nine ten"
-FILLER_WORDS = """a all and are bitte brings by each every far for give how i in is list me much need
-                  of over overall per please show so split sum the total trend was what which"""
-YEARS = range(1900, 2101)
-NUMBERS = range(1, 101)
 
 DEFAULT_TOP = 5
-PERIOD = "period_start"
+DEFAULT_GRAIN = "month"
 
 _SHORTEST_FORGIVEN = 4
-_ROLES = ("measure", "period", "dimension", "filter", "choice", "ranking", "number")
 
-# One measure over at most one grain; a number belongs to a ranking, which cannot run per period.
-_ANSWERABLE = """understood
-    AND size(measures) + size(filters) + size(rankings) > 0
-    AND size(measures) <= 1
-    AND size(rankings) + size(periods) <= 1
-    AND size(numbers) <= size(rankings)"""
+# "and" may join values, ranges or groupings, but not measures or filters: one question has one value.
+# A number belongs to a ranking, which needs a dimension and cannot run per period.
+_ANSWERABLE = """NOT shape RLIKE '[?]|(?<!r)n(?!r)'
+    AND NOT contains(regexp_replace(shape, '(?<=v)&(?=v)|(?<=s)&(?=s)|(?<=[dtg])&(?=[dtg])', ''), '&')
+    AND shape RLIKE '[mfr]'
+    AND greatest(size(m), size(t), size(g), size(n)) <= 1
+    AND (request.top IS NULL AND NOT contains(shape, 'r')
+         OR request.top > 0 AND request.grain IS NULL AND size(request.groups) > 0)
+    AND (request.time IS NOT NULL OR NOT shape RLIKE '[gsw]')
+    AND forall(request.ranges, range -> range.first <= range.last)"""
 
 
 class _Term(NamedTuple):
-    """What a phrase means. A *choice* is a value (``sql``) of an expression (``subject``)."""
+    """What a phrase means in a table: its ``role``, and the ``name`` of a field, grain or number."""
 
+    table: str
     phrase: str
     role: str
-    sql: str = ""
-    subject: str | None = None
-    frequency: int | None = None
-
+    name: str | None = None
 
-_TERM_SCHEMA = "phrase string, role string, sql string, subject string, frequency bigint"
 
+def read_questions(prompts: DataFrame, tables: Sequence[LogicalTable], values: DataFrame) -> DataFrame:
+    """``prompt_id``, ``request`` and what was ``assumed``, for the prompts that are understood.
 
-def translate(prompts: DataFrame, table: LogicalTable, base: DataFrame) -> DataFrame:
-    """``prompt_id``, ``sql_text`` for those rows of ``prompt_id`` and ``prompt`` that are understood."""
-    pieces = (
-        f"sort_array(collect_set(struct(subject, sql)) FILTER (WHERE role = '{role}')) AS {role}s"
-        for role in _ROLES
+    ``values`` lists each dimension's values: ``table``, ``name``, ``value`` and ``frequency``. Unless a
+    question names them, a table's first measure, time dimension and dimension to rank are meant.
+    """
+    firsts = literal_table(
+        prompts.sparkSession,
+        (
+            {"table": table.name} | {f"first_{field.kind}": field.name for field in reversed(table.fields)}
+            for table in tables
+        ),
+        "table string, first_measure string, first_time_dimension string, first_dimension string",
     )
+    parsed = checkpoint(
+        prompts.select("prompt_id", words_around_ranges("prompt").alias("words"), date_ranges("prompt").alias("ranges"))
+    )
+    names = (f"array_distinct(filter(terms, term -> term.role = '{role}').name) AS {role}" for role in "mdtfgnv")
+    is_ranking = "contains(shape, 'r')"
+    asks_for_one = "exists(terms, term -> term.role = 'd' AND NOT endswith(term.meant, 's'))"
+    request = f"""struct(
+        table,
+        coalesce(get(m, 0), first_measure) AS measure,
+        IF(shape RLIKE '[tgsw]', coalesce(get(t, 0), first_time_dimension), NULL) AS time,
+        CASE WHEN size(g) > 0 THEN g[0] WHEN contains(shape, 'w') THEN '{DEFAULT_GRAIN}'
+             WHEN contains(shape, 't') THEN 'day' END AS grain,
+        IF({is_ranking} AND size(d) = 0, array_compact(array(first_dimension)), d) AS groups,
+        sort_array(f) AS filters,
+        transform(sort_array(v), chosen -> named_struct('name', chosen, 'values', sort_array(array_distinct(
+            filter(terms, term -> term.role = 'v' AND term.name = chosen).value)))) AS choices,
+        sort_array(array_distinct(ranges)) AS ranges,
+        CASE WHEN size(n) > 0 THEN try_cast(n[0] AS bigint)
+             WHEN {is_ranking} THEN IF({asks_for_one}, 1, {DEFAULT_TOP}) END AS top) AS request"""
+    assumed = f"""CASE WHEN size(n) = 0 AND request.top > 1 THEN 'No number was given, so {DEFAULT_TOP} are shown.'
+                       WHEN size(g) = 0 AND contains(shape, 'w')
+                       THEN 'No period was given, so it is the {DEFAULT_GRAIN}.' END AS assumed"""
     return (
-        _meanings(prompts, checkpoint(_vocabulary(table, base)))
-        .groupBy("prompt_id")
-        .agg(*exprs("every(role IS NOT NULL) AS understood", *pieces))
+        _terms(parsed, checkpoint(_vocabulary(tables, values)), [table.name for table in tables])
+        .join(parsed.drop("words"), "prompt_id")
+        .join(F.broadcast(firsts), "table")
+        .selectExpr("*", "array_join(terms.role, '') AS shape", *names)
+        .selectExpr("*", request)
         .where(_ANSWERABLE)
-        .select("prompt_id", _statement(table).alias("sql_text"))
+        .selectExpr("prompt_id", "request", assumed, "count(*) OVER (PARTITION BY prompt_id) AS readings")
+        .where("readings = 1")
+        .drop("readings")
     )
 
 
-def _as_sql(field: Field) -> str:
-    if field.kind == FILTER:
-        return f"({field.expr})"
-    value = field.aggregate(field.expr) if field.kind == MEASURE else field.expr
-    return f"{value} AS {quoted(field.name)}"
-
-
 def _model_terms(table: LogicalTable) -> Iterator[_Term]:
-    for field in table.of_kind(MEASURE, DIMENSION, FILTER):
-        yield from (_Term(name, field.kind, _as_sql(field)) for name in (field.name, *field.synonyms))
-    for time in table.of_kind(TIME_DIMENSION)[:1]:
-        for grain, names in GRAIN_WORDS.items():
-            period = f"{period_start(time.expr, grain)} AS {PERIOD}"
-            yield from (_Term(name, "period", period) for name in names.split())
-        yield from (_Term(str(year), "choice", str(year), f"year({time.expr})") for year in YEARS)
-    yield from (_Term(word, "ranking") for word in RANKING_WORDS.split())
-    yield from (_Term(word, "number", str(n)) for n, word in enumerate(NUMBER_WORDS.split(), start=1))
-    yield from (_Term(str(n), "number", str(n)) for n in NUMBERS)
-    yield from (_Term(word, "filler") for word in FILLER_WORDS.split())
-
-
-def _value_terms(dimension: Field, base: DataFrame) -> DataFrame:
-    escaped = F.regexp_replace("phrase", r"['\\]", r"\\$0")
-    return (
-        base.groupBy(F.expr(dimension.expr).cast("string").alias("phrase"))
-        .agg(F.expr("count(*) AS frequency"))
-        .withColumn("role", F.lit("choice"))
-        .withColumn("sql", F.format_string("'%s'", escaped))
-        .withColumn("subject", F.lit(f"({dimension.expr})"))
-    )
+    for field in table.fields:
+        for phrase in (field.name, *field.synonyms):
+            yield _Term(table.name, phrase, _FIELD_ROLES[field.kind], field.name)
+    for grain, phrases in GRAIN_WORDS.items():
+        yield from (_Term(table.name, phrase, "g", grain) for phrase in phrases.split(","))
+    for number, word in enumerate(NUMBER_WORDS.split(), start=1):
+        yield _Term(table.name, word, "n", str(number))
+    for role, phrases in OTHER_WORDS.items():
+        yield from (_Term(table.name, phrase, role) for phrase in phrases.split(","))
 
 
-def _vocabulary(table: LogicalTable, base: DataFrame) -> DataFrame:
-    """One meaning per spelling of the model's terms and of the dimensions' values.
+def _vocabulary(tables: Sequence[LogicalTable], values: DataFrame) -> DataFrame:
+    """One meaning per table and spelling of the model's terms and of the dimensions' values.
 
-    Fillers and longer phrases without digits are also known with any one letter missing. Where spellings
+    Small words and longer phrases without digits are also known with any one letter missing. Where spellings
     collide, an exact one wins over a typo, a term over a value, and a frequent value over a rare one.
     """
-    terms = literal_table(base.sparkSession, (term._asdict() for term in _model_terms(table)), _TERM_SCHEMA)
-    forgiving = F.expr(f"role = 'filler' OR phrase RLIKE '^[^0-9]{{{_SHORTEST_FORGIVEN},}}$'")
+    terms = (term._asdict() for table in tables for term in _model_terms(table))
+    declared = literal_table(values.sparkSession, terms, "table string, phrase string, role string, name string")
+    forgiving = F.expr(f"role IN ('.', '&') OR meant RLIKE '^[^0-9]{{{_SHORTEST_FORGIVEN},}}$'")
     return (
-        stack([terms, *(_value_terms(dimension, base) for dimension in table.of_kind(DIMENSION))])
-        .withColumn("phrase", F.array_join(words("phrase"), " "))
-        .withColumn("typos", F.when(forgiving, one_letter_missing("phrase")).otherwise(F.array()))
-        .selectExpr("*", "posexplode(array_prepend(typos, phrase)) AS (typo_no, spelling)")
-        .groupBy(F.expr("spelling AS phrase"))
-        .agg(F.expr("min(struct(typo_no > 0, -frequency, role, subject, sql)) AS term"))
-        .select("phrase", "term.role", "term.subject", "term.sql")
+        stack([declared, values.selectExpr("*", "value AS phrase", "'v' AS role")])
+        .withColumn("meant", F.array_join(words("phrase"), " "))
+        .withColumn("typos", F.when(forgiving, one_letter_missing("meant")).otherwise(F.array()))
+        .selectExpr("*", "posexplode(array_prepend(typos, meant)) AS (typo_no, spelling)")
+        .groupBy("table", F.expr("spelling AS phrase"))
+        .agg(F.expr("min(struct(typo_no > 0, -frequency, role, name, value, meant)) AS term"))
+        .select("table", "phrase", "term.role", "term.name", "term.value", "term.meant")
     )
 
 
-def _meanings(prompts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each word of each prompt with the meaning of the longest known phrase that it is part of."""
+def _terms(prompts: DataFrame, vocabulary: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Per prompt and table, its words in order, less fillers. Each has the meaning of the longest known
+    phrase that it is part of, or the role ``?``."""
     longest = vocabulary.selectExpr("max(size(split(phrase, ' ')))").scalar()
     phrases = (
-        prompts.select("prompt_id", words("prompt").alias("words"), longest.alias("longest"))
+        prompts.select("prompt_id", "words", longest.alias("longest"))
         .where("size(words) > 0")
         .selectExpr("*", "explode(sequence(1, least(longest, size(words)))) AS length")
         .selectExpr(
@@ -142,35 +161,17 @@ def _meanings(prompts: DataFrame, vocabulary: DataFrame) -> DataFrame:
             """posexplode(transform(sequence(1, size(words) - length + 1),
                    start -> array_join(slice(words, start, length), ' '))) AS (start, phrase)""",
         )
+        .withColumn("table", F.explode(F.lit(list(tables))))
     )
+    role = f"""CASE WHEN role IS NOT NULL THEN role WHEN phrase = '{RANGE_WORD}' THEN 's'
+                    WHEN phrase RLIKE '^[0-9]+$' THEN 'n' ELSE '?' END"""
     return (
-        join_metadata(phrases, vocabulary, ["phrase"], "left")
+        join_metadata(phrases, vocabulary, ["table", "phrase"], "left")
         .where("length = 1 OR role IS NOT NULL")
+        .withColumns({"role": F.expr(role), "name": F.coalesce("name", "phrase")})
         .selectExpr("*", "explode(sequence(start, start + length - 1)) AS word_no")
-        .groupBy("prompt_id", "word_no")
-        .agg(F.expr("max(struct(length, role, subject, sql)) AS meaning"))
-        .select("prompt_id", "meaning.*")
-    )
-
-
-def _statement(table: LogicalTable) -> Column:
-    """Put the pieces of SQL together. Unless named, the first measure and ranked dimension are meant."""
-    first_measure = F.lit(_as_sql(table.of_kind(MEASURE)[0]))
-    first_dimension = F.lit([_as_sql(field) for field in table.of_kind(DIMENSION)[:1]])
-    is_ranking = F.size("rankings") > 0
-    dimensions = F.when(is_ranking & (F.size("dimensions") == 0), first_dimension)
-    groups = F.concat("periods.sql", dimensions.otherwise(F.col("dimensions.sql")))
-    columns = F.array_append(groups, F.coalesce(F.get("measures.sql", 0), first_measure))
-    conditions = F.expr(
-        """filters.sql || transform(array_distinct(choices.subject), chosen -> chosen || ' IN ('
-               || array_join(filter(choices, choice -> choice.subject = chosen).sql, ', ') || ')')"""
-    )
-    top = F.coalesce(F.get("numbers.sql", 0), F.lit(str(DEFAULT_TOP)))
-    return F.concat_ws(
-        " ",
-        F.format_string("SELECT %s", F.array_join(columns, ", ")),
-        F.lit(f"FROM {quoted(table.base_table[-1])}"),
-        F.when(F.size(conditions) > 0, F.format_string("WHERE %s", F.array_join(conditions, " AND "))),
-        F.when(F.size(groups) > 0, "GROUP BY ALL"),
-        F.when(is_ranking, F.format_string("ORDER BY %d DESC, 1 LIMIT %s", F.size(columns), top)),
+        .groupBy("prompt_id", "table", "word_no")
+        .agg(F.expr("max(struct(word_no, length, role, name, value, meant)) AS term"))
+        .groupBy("prompt_id", "table")
+        .agg(F.expr("sort_array(collect_list(term) FILTER (WHERE term.role <> '.')) AS terms"))
     )

@@ -50,4 +50,5 @@ INPUT_SCHEMAS = {
     "orders": """
         o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,
         o_orderdate timestamp_ntz, o_orderpriority string""",
+    "lineitem": "l_orderkey bigint, l_linenumber int, l_quantity double, l_shipdate timestamp_ntz",
 }
