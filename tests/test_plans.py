@@ -6,16 +6,18 @@ import re
 
 import pytest
 
+from tests.support import recorded_plans, scans_of, settings
 from vaultwright.registry import all_queries
 
 
 @pytest.fixture
-def plan_of(spark, tangled, capsys):
-    def explain(name: str) -> str:
-        all_queries()[name](spark, tangled).explain("formatted")
-        return capsys.readouterr().out
+def plan_of(spark, tangled):
+    def all_plans(name: str) -> str:
+        with recorded_plans() as plans:
+            all_queries()[name](spark, tangled).write.format("noop").mode("append").save()
+        return "\n".join(plans)
 
-    return explain
+    return all_plans
 
 
 @pytest.mark.parametrize(
@@ -41,8 +43,19 @@ def test_one_pruned_and_filtered_scan(plan_of, name, pushed, unread):
         "column_lineage",
         "config_changes",
         "early_and_orphan_keys",
+        "load_vault_batches",
         "revenue_running_totals",
     ],
 )
 def test_no_python_no_cross_join_and_no_single_partition(plan_of, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan_of(name))
+
+
+@pytest.mark.parametrize("name, batches", [("validate_stage_records", 1), ("load_vault_batches", 2)])
+def test_payloads_are_read_once_per_batch_even_if_nothing_can_be_broadcast(plan_of, name, batches):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert scans_of("payload", [plan_of(name)]) == batches
+
+
+def test_customer_dimension_takes_three_shuffles(plan_of):
+    assert plan_of("customer_dimension").count("Exchange hashpartitioning") == 3

@@ -13,7 +13,7 @@ from vaultwright.sources.inputs import read_table
 from vaultwright.sources.stored import StoredTable
 from vaultwright.vault import sales
 from vaultwright.vault.loads import HUB, KINDS, LINK, SATELLITE
-from vaultwright.vault.staging import split_by_arrival
+from vaultwright.vault.staging import CLEAN, split_by_arrival
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +81,7 @@ def test_batch_stopped_midway_is_completed_by_a_restart(spark, loads, target):
 
 def test_every_record_is_either_clean_or_quarantined(spark, tangled, records, target):
     quarantined = jobs.validate_stage(spark, tangled, target)
-    clean = StoredTable(spark, f"{target}/clean_records").read()
+    clean = jobs.validated_records(spark, target, CLEAN)
     assert bag(clean) + bag(quarantined.select(*clean.columns)) == bag(set(bag(records)))
 
 
@@ -129,13 +129,14 @@ def test_every_order_counts_or_is_quarantined(spark, tangled, records, target):
     assert quarantined and counted + quarantined == orders
 
 
-def test_typed_vault_reports_the_newest_extraction(spark, tmp_path, target):
-    for day, (nation_key, price) in enumerate([(0, 10.0), (1, 12.5)], start=1):
+def test_typed_vault_follows_a_customer_who_moves_and_moves_back(spark, tmp_path, target):
+    nations = [(0, "Old", 0), (1, "New", 0)]
+    for day, (nation_key, price) in enumerate([(0, 10.0), (1, 12.5), (0, 12.5)], start=1):
         data_dir = write_tables(
             tmp_path / f"day{day}",
-            nation=[(0, "Old", 0), (1, "New", 0)],
+            nation=nations,
             customer=[(7, "Ann", nation_key, 0.0, None)],
             orders=[(1, 7, "O", price, datetime(2020, 5, 1), None)],
         )
         typed_vault.load_typed_vault(spark, data_dir, target, datetime(2024, 1, day))
-    assert bag(typed_vault.yearly_revenue(spark, target)) == bag([(2020, "New", 1, 12.5)])
+        assert bag(typed_vault.yearly_revenue(spark, target)) == bag([(2020, nations[nation_key][1], 1, price)])

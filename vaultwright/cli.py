@@ -50,6 +50,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "validate-stage": vault.validate_stage,
     "load-vault": vault.load_vault,
     "load-typed-vault": typed_vault.load_typed_vault,
+    "build-access-layer": vault.build_access_layer,
     "build-customer-dimension": marts.build_customer_dimension,
     "build-point-in-time": marts.build_point_in_time,
     "build-line-bridge": marts.build_line_bridge,
@@ -64,7 +65,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "stream-landing-monitor": maintain_landing_monitor,
     "sql": semantic.run_sql,
     "verified-query": semantic.run_verified_query,
+    "metrics": semantic.run_metrics,
     "ask": semantic.ask,
+    "chat": semantic.chat,
+    "replay-log": semantic.replay_log,
     "answer-log": semantic.answer_log,
 }
 
@@ -74,6 +78,7 @@ _OPTION_TYPES = {
     "int": int,
     "date": date.fromisoformat,
     "datetime": datetime.fromisoformat,
+    "Sequence": lambda text: text.split(","),
     "Mapping": lambda text: json.loads(text, parse_float=Decimal),
 }
 

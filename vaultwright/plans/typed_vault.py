@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultwright.functions.keys import hash_key
 from vaultwright.functions.sql import exprs
 from vaultwright.functions.values import to_cents
 from vaultwright.loadconfig.tables import LoadConfig
@@ -30,11 +31,17 @@ HUB_LOADS = [
     ("orders", "H_ORDER", "H_ORDER", "o_orderkey"),
     ("orders", "H_CUSTOMER", "H_CUSTOMER", "o_custkey"),
 ]
+# A link holds each pair once, so the satellites watch the foreign keys to tell when it is in force.
 SATELLITE_LOADS = [
     ("stage_table", "sat_name", "referenced_object_name", "delta_hash_src_column_list"),
     ("nation", "H_NATION_S_NATION", "H_NATION", "n_name,n_regionkey"),
-    ("customer", "H_CUSTOMER_S_CUSTOMER", "H_CUSTOMER", "c_name,c_acctbal,c_mktsegment"),
-    ("orders", "H_ORDER_S_ORDER", "H_ORDER", "o_orderstatus,o_totalprice,o_orderdate,o_orderpriority"),
+    ("customer", "H_CUSTOMER_S_CUSTOMER", "H_CUSTOMER", "c_name,c_acctbal,c_mktsegment,c_nationkey"),
+    (
+        "orders",
+        "H_ORDER_S_ORDER",
+        "H_ORDER",
+        "o_orderstatus,o_totalprice,o_orderdate,o_orderpriority,o_custkey",
+    ),
 ]
 LINK_LOADS = [
     ("stage_table", "link_name", "referenced_hub_name_1", "referenced_hub_name_2"),
@@ -63,10 +70,7 @@ def load_typed_vault(spark: SparkSession, data_dir: str, target: str, extracted_
 
 
 def yearly_revenue(spark: SparkSession, target: str) -> DataFrame:
-    """Orders and revenue per year and nation, from the newest versions and links in the vault.
-
-    A link holds each pair once, so after a return to an earlier partner the newer pair still counts.
-    """
+    """Orders and revenue per year and nation, from the newest versions and the links in force."""
     vault = Vault(spark, target, folder_per_object=True)
     column_lists = {name: columns.split(",") for _, name, _, columns in SATELLITE_LOADS[1:]}
 
@@ -75,19 +79,16 @@ def yearly_revenue(spark: SparkSession, target: str) -> DataFrame:
         rows = vault.read(SATELLITE, satellite).selectExpr(f"hash_key AS {key}", "load_ts", *values)
         return latest(rows, [key], ["load_ts"]).drop("load_ts")
 
-    def linked(link: str, domain: str, to: str) -> DataFrame:
-        rows = vault.read(LINK, link).selectExpr(f"hub_key_2 AS {domain}", "load_ts", f"hub_key_1 AS {to}")
-        return latest(rows, [domain], ["load_ts"]).drop("load_ts")
+    def linked(rows: DataFrame, link: str, domain: str, to: str, hub: str, foreign_key: str) -> DataFrame:
+        pairs = vault.read(LINK, link).selectExpr(f"hub_key_2 AS {domain}", f"hub_key_1 AS {to}")
+        in_force = rows.withColumn(to, hash_key(F.lit(hub), F.array(foreign_key)))
+        return in_force.join(pairs, [domain, to], "left_semi")
 
-    orders = described("H_ORDER_S_ORDER", "order_key", "o_orderdate", "o_totalprice").join(
-        linked("L_ORDER_CUSTOMER_PLACED_BY", "order_key", "customer_key"), "order_key"
-    )
-    residents = look_up(
-        linked("L_CUSTOMER_NATION_LIVES_IN", "customer_key", "nation_key"),
-        described("H_NATION_S_NATION", "nation_key", "n_name"),
-        ["nation_key"],
-        "inner",
-    )
+    orders = described("H_ORDER_S_ORDER", "order_key", "o_orderdate", "o_totalprice", "o_custkey")
+    orders = linked(orders, "L_ORDER_CUSTOMER_PLACED_BY", "order_key", "customer_key", "H_CUSTOMER", "o_custkey")
+    homes = described("H_CUSTOMER_S_CUSTOMER", "customer_key", "c_nationkey")
+    homes = linked(homes, "L_CUSTOMER_NATION_LIVES_IN", "customer_key", "nation_key", "H_NATION", "c_nationkey")
+    residents = look_up(homes, described("H_NATION_S_NATION", "nation_key", "n_name"), ["nation_key"], "inner")
     return (
         look_up(orders, residents, ["customer_key"], "inner")
         .groupBy(*exprs("year(date(o_orderdate)) AS year", "n_name AS nation"))

@@ -1,4 +1,4 @@
-"""What the staged data says about the model: keys that are too coarse, columns that never rest."""
+"""What the staged data says about the model: coarse keys, restless columns, links that fan out."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from vaultwright.functions.sql import exprs
 from vaultwright.loadconfig.tables import STAGE_TABLE
 from vaultwright.operators.joins import look_up
 from vaultwright.operators.timeline import Timeline, latest
-from vaultwright.vault.loads import SATELLITE, CheckedLoads, is_complete
+from vaultwright.sources.scratch import checkpoint
+from vaultwright.vault.loads import LINK, SATELLITE, CheckedLoads, is_complete
 
 _SATELLITE_LOAD = [*STAGE_TABLE, "sat_name"]
 
@@ -60,3 +61,41 @@ def change_rates(records: DataFrame, loads: CheckedLoads) -> DataFrame:
         .groupBy(*_SATELLITE_LOAD, "column_name")
         .agg(*exprs("sum(versions) AS changes", "sum(IF(size(columns) = 1, versions, 0)) AS sole_changes"))
     )
+
+
+def link_cardinalities(records: DataFrame, loads: CheckedLoads) -> DataFrame:
+    """Per link, how many partners its range and domain keys really have.
+
+    A domain key with several range keys is *concurrent* if one extraction gives it several, so that a
+    join multiplies rows. Otherwise it is *changing*, and the link needs periods of validity.
+    """
+    keys = {"range_key": "columns_1", "domain_key": "columns_2"}
+    given = loads.read_from(records, LINK, "object_name AS link_name", **keys)
+    extraction = ["link_name", "domain_key", "record_source", "load_ts"]
+    complete = given.where(" AND ".join(map(is_complete, keys)))
+    sightings = checkpoint(complete.select(*extraction, "range_key").distinct())
+    concurrent = (
+        sightings.groupBy(*extraction)
+        .count()
+        .groupBy("link_name")
+        .agg(F.expr("count(DISTINCT IF(count > 1, domain_key, NULL)) AS concurrent_domains"))
+    )
+    partners = (
+        sightings.select("link_name", *keys)
+        .distinct()
+        .selectExpr("link_name", "stack(2, true, range_key, false, domain_key) AS (is_range, key)")
+        .groupBy("link_name", "is_range", "key")
+        .agg(F.expr("count(*) AS partners"))
+    )
+    totals = partners.groupBy("link_name").agg(
+        *exprs(
+            "sum(partners) FILTER (WHERE is_range) AS pairs",
+            "count_if(is_range) AS range_keys",
+            "count_if(NOT is_range) AS domain_keys",
+            "max(partners) FILTER (WHERE is_range) AS max_domains_per_range",
+            "max(partners) FILTER (WHERE NOT is_range) AS max_ranges_per_domain",
+            "count_if(NOT is_range AND partners > 1) AS several",
+        )
+    )
+    changing = F.expr("several - concurrent_domains")
+    return totals.join(concurrent, "link_name").withColumn("changing_domains", changing).drop("several")

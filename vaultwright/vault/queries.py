@@ -74,6 +74,11 @@ def load_vault_batches(spark: SparkSession, data_dir: str, cut: datetime = BATCH
     return stack(runs).groupBy("object_kind", "object_name").agg(*exprs(*totals))
 
 
+def build_access_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entity's current attribute values, from the validated stage by way of the vault."""
+    return jobs.build_access_layer(spark, data_dir, new_folder(spark), batch="initial")
+
+
 def satellite_increment_audit(spark: SparkSession, data_dir: str, cut: datetime = BATCH_CUT) -> DataFrame:
     """What became of each order record that arrived from ``cut`` on."""
     earlier, batch = map(sales.orders, split_by_arrival(_records(spark, data_dir), cut))
@@ -108,6 +113,11 @@ def satellite_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.change_rates(_records(spark, data_dir), loads)
 
 
+def link_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which links multiply rows in a join, and which need periods of validity."""
+    return advice.link_cardinalities(_records(spark, data_dir), check_loads(_config(spark, data_dir), [LINK]))
+
+
 def full_load_key_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers that appear in, vanish from or return to the snapshots of fully loaded sources."""
     customers = sales.customers(_records(spark, data_dir))

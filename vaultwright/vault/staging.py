@@ -18,6 +18,7 @@ from vaultwright.operators.joins import join_metadata
 
 RECORD_SOURCE = "stage_schema || '.' || stage_table AS record_source"
 RECENCY = ["load_ts", "record_id"]
+CLEAN, QUARANTINED = "clean", "quarantined"
 
 
 def field(name: str) -> Column:
@@ -88,8 +89,8 @@ def as_stage_records(
 
 def validate(
     records: DataFrame, load_config: DataFrame, info_tables: DataFrame, info_columns: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Split records, once each, into those that fit the warehouse's layout and those that do not.
+) -> DataFrame:
+    """Each record once, with its ``outcome``: clean if it fits the warehouse's layout, else quarantined.
 
     The latter get the first ``problem`` that applies and the ``column_names`` behind it.
     """
@@ -114,12 +115,11 @@ def validate(
                  WHEN size({unknown}) > 0 THEN 'unknown_column'
                  WHEN size({missing}) > 0 THEN 'missing_column' END AS problem""",
     )
-    failing = checked.where("problem IS NOT NULL").selectExpr(
+    return checked.selectExpr(
         *records.columns,
         "problem",
         f"""sort_array(CASE problem WHEN 'unknown_column' THEN {unknown}
                                     WHEN 'missing_column' THEN {missing}
                                     ELSE array() END) AS column_names""",
-    )
-    passing = checked.where("problem IS NULL").select(*records.columns)
-    return passing.dropDuplicates(["record_id"]), failing.dropDuplicates(["record_id"])
+        f"IF(problem IS NULL, '{CLEAN}', '{QUARANTINED}') AS outcome",
+    ).dropDuplicates(["record_id"])
