@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -44,7 +45,7 @@ def test_words_ignore_case_and_punctuation():
 @pytest.mark.parametrize("matching", [Matching(), Matching(ngrams_per_pass=25)])
 def test_whole_edited_and_partial_copies_are_found_and_nothing_else(matching):
     words, lead = ITEM.split(), "🙂 " + prose(60, 500) + " "
-    edited = " ".join("changed" if at % 6 == 5 else f"{word} too" if at % 18 == 4 else word for at, word in enumerate(words))
+    edited = " ".join("changed" if at % 6 == 5 else word + " too" * (at % 18 == 4) for at, word in enumerate(words))
     docs = [
         *odd_rows(),
         (201, lead + ITEM + " " + prose(61, 500) + " " + ITEM),
@@ -57,11 +58,11 @@ def test_whole_edited_and_partial_copies_are_found_and_nothing_else(matching):
         (207, " ".join(random.Random(0).sample(words, len(words)))),
     ]
     items = [(1, ITEM), (1, ITEM), (2, OTHER_ITEM), (None, OTHER_ITEM), (3, None), (4, ""), (5, "another")]
-    clashing = ("item_id", "item", "score", "passage")
-    found = find_contamination(with_clashing(documents(docs), *clashing), with_clashing(benchmark(items), "doc_id"), matching)
+    corpus = with_clashing(documents(docs), "item_id", "item", "score", "passage")
+    found = find_contamination(corpus, with_clashing(benchmark(items), "doc_id"), matching)
     copies = {(row.doc_id, row.item_id): row for row in found.collect()}
     assert found.count() == len(copies)
-    assert copies.keys() == {(doc_id, 1) for doc_id in range(201, 206)} | {(d, i) for d in (205, None) for i in (2, None)}
+    assert copies.keys() == {*product(range(201, 206), [1]), *product((205, None), (2, None))}
     assert copies[201, 1][2:] == (80, 1.0, len(lead), len(lead + ITEM))
     assert copies[202, 1].similarity == 1 and 0.6 < copies[203, 1].similarity < 0.8
 
@@ -78,7 +79,8 @@ def test_a_stock_phrase_is_no_seed():
     phrase = "which of the following"
     docs = documents([*((n, f"{prose(n, 9)} {phrase}") for n in range(20)), (99, " ".join(ITEM.split()[:4]))])
     any_seed = Matching(min_similarity=0, min_words=1)
-    assert [row.doc_id for row in find_contamination(docs, benchmark([(1, f"{phrase} {ITEM}")]), any_seed).collect()] == [99]
+    found = find_contamination(docs, benchmark([(1, f"{phrase} {ITEM}")]), any_seed)
+    assert [row.doc_id for row in found.collect()] == [99]
 
 
 def test_empty_tables():

@@ -59,7 +59,8 @@ def test_unusual_pages(page, expected):
 
 def test_any_markup_is_accepted():
     generator = random.Random(0)
-    parts = "< > </ <! <![ <!-- --> <? &# &#x110000; ; \" = a p <p> </p> <a> </a> <div> </div> <article> <br/> \x00".split()
+    parts = "< > </ <! <![ <!-- --> <? &# &#x110000; ; \" = a p \x00".split()
+    parts += "<p> </p> <a> </a> <div> </div> <article> <br/>".split()
     for _ in range(5000):
         main_text("".join(generator.choices([*parts, " "], k=12))).encode()
 

@@ -46,7 +46,8 @@ WRAPPERS = {
 
 def test_plain_finds_follow_the_patterns():
     generator = random.Random(0)
-    parts = ["token", "API_key", "ſecret", "toKen", "=", ": ", '"', " ", "\n", "abc", "AKIA", "EXAMPLE0", HEX[:12], "é", "%41"]
+    parts = ["token", "API_key", "ſecret", "toKen", "=", ": ", '"', " ", "\n"]
+    parts += ["abc", "AKIA", "EXAMPLE0", HEX[:12], "é", "%41"]
     for _ in range(5000):
         text = "".join(generator.choices(parts, k=generator.randint(0, 14)))
         assert [secret[:3] for secret in scan(text) if not secret.layers] == plain_secrets(text)

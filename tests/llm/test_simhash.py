@@ -38,7 +38,8 @@ def clustered_fingerprints(seed: int) -> list[int]:
     generator = random.Random(seed)
     found = [0, 2**63, 2**63 - 1, 2**64 - 1, *(generator.getrandbits(64) for _ in range(60))]
     for _ in range(500):
-        found.append(generator.choice(found) ^ sum(1 << bit for bit in generator.sample(range(64), generator.randint(1, 3))))
+        flipped = generator.sample(range(64), generator.randint(1, 3))
+        found.append(generator.choice(found) ^ sum(1 << bit for bit in flipped))
     return sorted(set(found))
 
 
@@ -64,7 +65,10 @@ def test_crowded_branches_are_split_without_losing_links(subtrie_size):
 def corpus():
     """Odd rows and a chain of texts of which each has one more word changed, with their groups."""
     words = prose(5, 400).split()
-    chain = [" ".join(["new" if at % 20 == 0 and at < 20 * n else word for at, word in enumerate(words)]) for n in range(15)]
+    chain = []
+    for changed in range(0, 300, 20):
+        chain.append(" ".join(words))
+        words[changed] = "new"
     rows = [*odd_rows(), *enumerate(chain, 300), (299, chain[0].replace("ka", "KA").replace(" ", " \n")), (None, "a")]
     prints = [fingerprint_by_definition(text) for _, text in rows]
     return rows, prints, groups_of(prints, links_by_brute_force(prints, 2))

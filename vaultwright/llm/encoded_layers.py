@@ -26,7 +26,9 @@ _UNICODE_ESCAPE = re.compile(
     r"|\\u\{([0-9A-Fa-f]{1,5})\}|&#[xX]([0-9A-Fa-f]{1,5});|&#(?P<decimal>[0-9]{1,6});"
 )
 # Invisible characters, and the full-width and mathematical forms of ASCII.
-_DISGUISE = re.compile(r"[\xad\N{ZERO WIDTH SPACE}-\N{ZERO WIDTH JOINER}\N{WORD JOINER}\N{BOM}！-～\U0001d400-\U0001d7ff]")
+_DISGUISE = re.compile(
+    r"[\xad\N{ZERO WIDTH SPACE}-\N{ZERO WIDTH JOINER}\N{WORD JOINER}\N{BOM}！-～\U0001d400-\U0001d7ff]"
+)
 # Either alphabet, with or without line wrapping. The shortest secret takes 16 characters.
 _BASE64 = re.compile(r"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{60,}+\r?\n(?=[\w+/-]))*+[\w+/-]++={0,2}", re.ASCII)
 _LINE_BREAK = re.compile(r"\r?\n")

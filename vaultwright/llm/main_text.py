@@ -48,7 +48,8 @@ class LineBlocks:
         """
         marked = {line.article.tag for line in lines if line.article}
         if marked:
-            lines = [line for line in lines if line.article and (line.article.tag == "article" or "article" not in marked)]
+            narrowest = marked & {"article"} or marked
+            lines = [line for line in lines if line.article and line.article.tag in narrowest]
         texts, lengths, article = [], [], None
         for line in lines:
             if marked:

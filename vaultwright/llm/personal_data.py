@@ -152,7 +152,8 @@ def _revealing_terms(texts: DataFrame, corpus: DataFrame, disclosure: Disclosure
     mutual_information = F.log(F.col("n_both") / F.col("n_term")) + information
     counted = look_up(look_up(meetings, entity_counts, ["entity"], "inner"), term_counts, ["term"], "inner")
     disclosing = counted.where((information > 0) & (mutual_information >= disclosure.max_share * information))
-    risky = checkpoint(neighbours.join(disclosing, ["entity", "term"], "left_semi").select("text_key", "term").distinct())
+    risky = neighbours.join(disclosing, ["entity", "term"], "left_semi")
+    risky = checkpoint(risky.select("text_key", "term").distinct())
 
     risky_classes = risky.selectExpr("text_key", "term AS class", "true AS class_is_risky")
     return (

@@ -68,19 +68,18 @@ def _merged(spans: Column) -> Column:
     """Spans sorted by start, as ``start``, ``end`` and the ``first`` span of each run that overlaps."""
 
     def runs(covered: Column) -> Column:
-        numbered = F.transform(spans, lambda span, i: F.struct(span.alias("span"), F.get(covered, i - 1).alias("behind")))
-        openers = F.filter(numbered, lambda entry: entry["span"]["start"] >= F.nvl(entry["behind"], F.lit(0)))
-        return let(
-            openers,
-            lambda bound: F.transform(
-                bound,
-                lambda entry, i: F.struct(
-                    entry["span"]["start"].alias("start"),
-                    F.nvl(F.get(bound, i + 1)["behind"], F.element_at(covered, -1)).alias("end"),
-                    entry["span"].alias("first"),
-                ),
-            ),
-        )
+        def with_earlier_reach(span: Column, i: Column) -> Column:
+            return F.struct(span.alias("span"), F.nvl(F.get(covered, i - 1), F.lit(0)).alias("reach"))
+
+        def closed(openers: Column) -> Column:
+            def run(opener: Column, i: Column) -> Column:
+                end = F.nvl(F.get(openers, i + 1)["reach"], F.element_at(covered, -1))
+                return F.struct(opener["span"]["start"].alias("start"), end.alias("end"), opener["span"].alias("first"))
+
+            return F.transform(openers, run)
+
+        entries = F.transform(spans, with_earlier_reach)
+        return let(F.filter(entries, lambda entry: entry["span"]["start"] >= entry["reach"]), closed)
 
     return let(_running(F.transform(spans, lambda span: span["end"]), F.greatest), runs)
 
@@ -104,4 +103,5 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column, Co
 
 def listing(spans: Column) -> Column:
     """Spans that have a ``kind`` as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    listed = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(listed, ",")
