@@ -36,6 +36,14 @@ def test_the_distribution_alone_finds_an_article_in_meaningless_markup():
     assert main_text(page) == "\n".join(["Title", FIRST, "Short.", "A link", SECOND, THIRD, "End."])
 
 
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", '<div class="k">{}</div>', "{}<br>", "<section><p>{}</section>"])
+def test_long_comments_in_meaningless_boxes_are_not_the_article(paragraph):
+    body = "".join(map(paragraph.format, [FIRST, "Short.", SECOND]))
+    comments = "".join(f'<div class="c"><b>Reader {n}</b><p>{prose(n, 200)}</p></div>' for n in range(20, 25))
+    page = f'<div class="a">{prose(9, 60)}</div><div class="t"><h1>Title</h1></div><div class="b">{body}</div>'
+    assert main_text(page + comments) == "\n".join(["Title", FIRST, "Short.", SECOND])
+
+
 def test_teasers_beside_the_article_do_not_surge():
     teaser = "<article><h2>Elsewhere</h2><p>A line about it.</p></article>"
     assert main_text(f"{teaser}<article><h1>Title</h1><p>{FIRST}</p></article>{teaser}") == f"Title\n{FIRST}"

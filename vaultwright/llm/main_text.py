@@ -7,15 +7,29 @@ that sum *surges* over a threshold, and ends where it *dives* to zero; the text
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vaultwright.llm.page_lines import Line, page_lines
+from vaultwright.llm.page_lines import Element, Line, page_lines
 from vaultwright.llm.workers import compute_fields
 
+# How much more the text that follows the title counts when the article is told from what else surges.
+_TITLE_BONUS = 3
+
+
+class _Region(NamedTuple):
+    """The lines between two dives, their highest window sum, their total length, and the box of the longest."""
+
+    lines: list[Line]
+    peak: int
+    length: int
+    box: Element
+
 
 @dataclass(frozen=True)
 class LineBlocks:
@@ -23,44 +37,64 @@ class LineBlocks:
     ``surge_share`` of the page's highest sum if that is less, so that a short article has one too."""
 
     window: int = 3
-    surge_length: int = 400
-    surge_share: float = 0.6
+    surge_length: int = 200
+    surge_share: float = 0.3
 
     def main_text(self, html: str) -> str:
-        texts, lengths = self._distribution(page_lines(html))
-        totals = [0, *accumulate(lengths)]
-        sums = [totals[min(line + self.window, len(lengths))] - totals[line] for line in range(len(lengths))]
-        threshold = min(self.surge_length, self.surge_share * max(sums, default=0))
-        kept = []
-        # A surge is traced back to the dive before it, or a short title would be lost.
-        for is_text, region in groupby(range(len(sums)), key=lambda line: sums[line] > 0):
-            region = list(region)
-            if is_text and max(sums[line] for line in region) >= threshold:
-                kept += [texts[line] for line in region if lengths[line] or totals[line] > totals[region[0]]]
-        return "\n".join(filter(None, kept))
-
-    def _distribution(self, lines: list[Line]) -> tuple[list[str], list[int]]:
-        """The text and the weight of each line, with blank lines where the markup sets blocks apart.
-
-        If the page marks up an article, only that has weight, and nothing inside it is set apart.
-        Otherwise lines that are mostly links weigh nothing, and one box ending and another beginning
-        is enough for a dive.
+        regions = list(self._regions(*self._distribution(_marked_as_content(page_lines(html)))))
+        if not regions:
+            return ""
+        threshold = min(self.surge_length, self.surge_share * max(region.peak for region in regions))
+        main = max((region for region in regions if region.peak >= threshold), key=_prominence)
+        # An advert may interrupt the article. It goes on in boxes like its own; comments have other boxes.
+        kept = (
+            region
+            for region in regions
+            if region.box is main.box
+            or (region.box.look == main.box.look and (region.peak >= threshold or region.box.tag == "section"))
+        )
+        return "\n".join(line.text for region in kept for line in region.lines)
+
+    def _distribution(self, lines: list[Line]) -> tuple[list[Line | None], list[int]]:
+        """The lines and their lengths, with blank lines where the markup sets blocks apart.
+
+        Outside an article element, a line that is mostly links has no length.
         """
-        marked = {line.article.tag for line in lines if line.article}
-        if marked:
-            narrowest = marked & {"article"} or marked
-            lines = [line for line in lines if line.article and line.article.tag in narrowest]
-        texts, lengths, article = [], [], None
-        for line in lines:
-            if marked:
-                blanks, weight = self.window * (line.article is not article), max(len(line.text) - line.linked, 1)
-            else:
-                blanks = self.window if line.gap > 1 else line.gap
-                weight = max(len(line.text) - 2 * line.linked, 0)
-            texts += [""] * blanks + [line.text]
-            lengths += [0] * blanks + [weight]
-            article = line.article
-        return texts, lengths
+        spaced, lengths = [], []
+        for before, line in pairwise([None, *lines]):
+            blanks = self._blanks_between(before, line) if before else 0
+            spaced += [None] * blanks + [line]
+            lengths += [0] * blanks + [max(len(line.text) - 2 * line.linked, bool(line.box.article or line.is_title))]
+        return spaced, lengths
+
+    def _blanks_between(self, before: Line, line: Line) -> int:
+        """One box ending and another beginning makes a dive, unless boxes merely serve as paragraphs."""
+        if line.box.article:
+            return 0 if line.box.article is before.box.article else self.window
+        are_twins = line.box.parent is before.box.parent and line.box.look == before.box.look
+        if (before.is_title and not before.linked) or (are_twins and line.box.lines == before.box.lines == 1):
+            return 0
+        return self.window if line.gap > 1 else line.gap
+
+    def _regions(self, lines: list[Line | None], lengths: list[int]) -> Iterator[_Region]:
+        """A region starts at the dive before its surge, or a short title would be lost."""
+        totals = [0, *accumulate(lengths)]
+        sums = [totals[min(at + self.window, len(lines))] - totals[at] for at in range(len(lines))]
+        for has_text, run in groupby(range(len(lines)), key=lambda at: sums[at] > 0):
+            if has_text:
+                filled = [at for at in run if lengths[at]]
+                own = slice(filled[0], filled[-1] + 1)
+                longest = lines[max(filled, key=lengths.__getitem__)]
+                yield _Region(list(filter(None, lines[own])), max(sums[own]), sum(lengths[own]), longest.box)
+
+
+def _marked_as_content(lines: list[Line]) -> list[Line]:
+    """The lines of article elements if there are any, else those of the main element, else all."""
+    return [line for line in lines if line.box.article] or [line for line in lines if line.box.in_main] or lines
+
+
+def _prominence(region: _Region) -> int:
+    return region.length * (_TITLE_BONUS if any(line.is_title for line in region.lines) else 1)
 
 
 def extract_main_text(pages: DataFrame, line_blocks: LineBlocks = LineBlocks(), html: str = "html") -> DataFrame:
@@ -69,7 +103,7 @@ def extract_main_text(pages: DataFrame, line_blocks: LineBlocks = LineBlocks(),
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined in page order by line feeds. A null or empty page, or one of furniture only, gives empty
-    text. Nothing is shuffled.
+    text. Of equally prominent regions the first is taken for the article. Nothing is shuffled.
     """
 
     def extract(sources: pa.Array) -> list[list[str]]:

@@ -51,25 +51,40 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """``look`` is the tag with its classes. ``box`` and ``article`` are the nearest box and the outermost
+    article element around it, itself included. ``lines`` counts those of which it is the box."""
+
+    tag: str
+    look: str = ""
+    parent: Element | None = None
+    box: Element | None = None
+    article: Element | None = None
+    in_main: bool = False
+    is_unseen: bool = False
+    is_furniture: bool = False
+    holds_title: bool = False
+    paragraph_length: int = 0
+    lines: int = 0
+
+
 class Line(NamedTuple):
-    """A block's ``text``, how much of it is ``linked``, how many box edges and pieces of furniture
-    lie between it and the line before (``gap``), and the article or main element that holds it."""
+    """A block's ``text``, how much of it is ``linked``, and how many box edges and pieces of furniture
+    lie between it and the line before (``gap``)."""
 
     text: str
     linked: int
     gap: int
-    article: _Element | None
+    box: Element
+    is_title: bool
 
 
-@dataclass(eq=False, slots=True)
-class _Element:
-    tag: str
-    parent: _Element | None = None
-    article: _Element | None = None
-    is_unseen: bool = False
-    is_furniture: bool = False
-    holds_title: bool = False
-    paragraph_length: int = 0
+class _Run(NamedTuple):
+    text: str
+    element: Element
+    is_link: bool
+    is_title: bool
 
 
 def page_lines(html: str) -> list[Line]:
@@ -88,11 +103,12 @@ def page_lines(html: str) -> list[Line]:
 
 class _Reader:
     def __init__(self) -> None:
-        self._elements = [_Element("")]
-        self._open = [self._elements[0]]
+        page = Element("")
+        page.box = page
+        self._elements, self._open = [page], [page]
         self._open_tags = Counter()
-        self._blocks: list[tuple[int, list[tuple[_Element, str, bool]]]] = []
-        self._runs: list[tuple[_Element, str, bool]] = []
+        self._blocks: list[tuple[int, list[_Run]]] = []
+        self._runs: list[_Run] = []
         self._edges = 0
 
     def open(self, tag: str, written_attributes: str) -> None:
@@ -106,12 +122,12 @@ class _Reader:
             return
         parent = self._open[-1]
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written_attributes)}
-        element = _Element(tag, parent, parent.article, holds_title=tag in ("h1", "main"))
+        element = Element(tag, f"{tag} {attributes.get('class', '')}", parent, holds_title=tag in ("h1", "main"))
+        element.box = element if tag in _BOXES else parent.box
+        element.article = parent.article or (element if tag == "article" else None)
+        element.in_main = parent.in_main or "main" in (tag, attributes.get("role"))
         element.is_unseen = parent.is_unseen or tag in _UNSEEN or _is_hidden(tag, attributes)
-        element.is_furniture = _is_furniture(tag, attributes, self._open_tags["article"] > 0)
-        is_main = tag == "main" or attributes.get("role") == "main"
-        if (tag == "article" and not self._open_tags["article"]) or (is_main and not parent.article):
-            element.article = element
+        element.is_furniture = _is_furniture(tag, attributes, parent.article is not None)
         self._elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -132,12 +148,12 @@ class _Reader:
         element = self._open[-1]
         if written and not element.is_unseen:
             text = unescape(_OVERLONG_REFERENCE.sub("&#0", written))
-            self._runs.append((element, text, self._open_tags["a"] > 0))
+            self._runs.append(_Run(text, element, self._open_tags["a"] > 0, self._open_tags["h1"] > 0))
             if self._open_tags["p"]:
                 element.paragraph_length += len(text)
 
     def _end_block(self, tag: str) -> None:
-        if any(not text.isspace() for _, text, _ in self._runs):
+        if any(not run.text.isspace() for run in self._runs):
             self._blocks.append((self._edges, self._runs))
             self._edges = 0
         self._runs = []
@@ -148,12 +164,13 @@ class _Reader:
         self._settle_furniture()
         lines, gap = [], 0
         for edges, runs in self._blocks:
-            kept = [run for run in runs if not run[0].is_furniture]
-            text = " ".join("".join(text for _, text, _ in kept).split())
+            kept = [run for run in runs if not run.element.is_furniture]
+            text = " ".join("".join(run.text for run in kept).split())
             gap += edges + (not text)
             if text:
-                linked = sum(len(" ".join(text.split())) for _, text, is_link in kept if is_link)
-                lines.append(Line(text, linked, gap, kept[0][0].article))
+                linked = sum(len(" ".join(run.text.split())) for run in kept if run.is_link)
+                lines.append(Line(text, linked, gap, kept[0].element.box, kept[0].is_title))
+                lines[-1].box.lines += 1
                 gap = 0
         return lines
 
