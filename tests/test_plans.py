@@ -51,7 +51,9 @@ def test_no_python_no_cross_join_and_no_single_partition(plan_of, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan_of(name))
 
 
-@pytest.mark.parametrize("name, batches", [("validate_stage_records", 1), ("load_vault_batches", 2)])
+@pytest.mark.parametrize(
+    "name, batches", [("validate_stage_records", 1), ("early_and_orphan_keys", 1), ("load_vault_batches", 2)]
+)
 def test_payloads_are_read_once_per_batch_even_if_nothing_can_be_broadcast(plan_of, name, batches):
     with settings({"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert scans_of("payload", [plan_of(name)]) == batches

@@ -20,6 +20,7 @@ from vaultwright.semantic.model import (
     LogicalTable,
     UnknownName,
 )
+from vaultwright.sources.scratch import checkpoint
 
 GRAINS = ("day", "week", "month", "quarter", "year")
 
@@ -97,7 +98,7 @@ def profile_dimensions(table: LogicalTable, base: DataFrame, samples: int = 4) -
     rows = table.expose(base)
 
     def profile(name: str) -> DataFrame:
-        values = rows.groupBy(F.col(quoted(name)).alias("value")).count()
+        values = checkpoint(rows.groupBy(F.col(quoted(name)).alias("value")).count())
         smallest = values.dropna().orderBy("value").limit(samples)
         sample_values = smallest.selectExpr("CAST(sort_array(collect_list(value)) AS array<string>)")
         return values.selectExpr(

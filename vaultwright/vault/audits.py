@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from vaultwright.loadconfig.tables import STAGE_TABLE
 from vaultwright.operators.joins import join_metadata, look_up
 from vaultwright.operators.sets import stack
 from vaultwright.operators.timeline import Timeline
+from vaultwright.sources.inputs import literal_table
 from vaultwright.sources.scratch import checkpoint
 from vaultwright.vault.loads import is_complete, read_fields
 from vaultwright.vault.staging import key_mentions
@@ -92,13 +94,23 @@ def undelivered_references(
 ) -> DataFrame:
     """Keys that were referred to before their own source delivered them, if it ever did."""
     key = ["hub_name", "business_key"]
-    references, deliveries = (
-        stack(
-            key_mentions(records, fields[side]).withColumn("hub_name", F.lit(hub_name))
-            for hub_name, fields in foreign_keys.items()
-        )
-        for side in (0, 1)
+    uses = [
+        {"stage_table": table, "column_name": name, "hub_name": hub_name, "delivers": delivers}
+        for hub_name, sides in foreign_keys.items()
+        for delivers, fields in zip((False, True), sides, strict=True)
+        for table, names in fields.items()
+        for name in names
+    ]
+    fields = defaultdict(list)
+    for use in uses:
+        fields[use["stage_table"]].append(use["column_name"])
+    schema = "stage_table string, column_name string, hub_name string, delivers boolean"
+    mentions = checkpoint(
+        key_mentions(records, fields)
+        .join(F.broadcast(literal_table(records.sparkSession, uses, schema)), ["stage_table", "column_name"])
+        .select(*key, "delivers", "load_ts", "record_id")
     )
+    references, deliveries = mentions.where("NOT delivers"), mentions.where("delivers")
     delivered = deliveries.groupBy(*key).agg(F.expr("min(load_ts) AS first_delivered"))
     return (
         look_up(references, delivered, key)
