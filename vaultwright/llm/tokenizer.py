@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -16,6 +19,14 @@ from vaultwright.llm.workers import flat_bytes
 
 BYTE_BPE = "byte_bpe_50k.json"
 
+# Byte-level vocabularies spell the bytes that are no visible Latin-1 character with those from U+0100 on.
+_INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte) for byte in range(0x100)
+)
+# Latin letters after at most one space, which the split pattern leaves in one piece.
+_ONE_PIECE = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
 
 def read_vocabulary(path: str | None, default_name: str) -> bytes:
     """A vocabulary file, which then travels with the job; by default the one in ``TOKENIZER_DIR``."""
@@ -34,6 +45,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added_words = [token for token in self._added_tokens if _ONE_PIECE.fullmatch(f"{token}a")]
         splitter = self._tokenizer.pre_tokenizer
         self._splits_at_words = (
             self._tokenizer.normalizer is None
@@ -41,7 +53,7 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
         )
-        self._cache = WordCache(self._encode_whole)
+        self._cache = WordCache(self._encode_words)
 
     @property
     def vocabulary_size(self) -> int:
@@ -58,6 +70,16 @@ class Encoder:
                 cuts[bounds[row] : bounds[row + 1]] = False
         return self._cache.encode(data, bounds, cuts)
 
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        """A word that needs no splitting goes straight to the tokenizer's model, which halves its cost."""
+        tokenize = self._tokenizer.model.tokenize
+        for word in words:
+            if _ONE_PIECE.fullmatch(word) and not self._added_words:
+                spelled, _ = codecs.charmap_decode(word.encode(), "strict", _BYTE_SPELLING)
+                yield [token.id for token in tokenize(spelled)]
+            else:
+                yield from self._encode_whole([word])
+
     def _encode_whole(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 

@@ -37,10 +37,9 @@ class WordCache:
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
         if self._size > _CAPACITY_BYTES:
             self._ids, self._size = {}, 0
-        known = self._ids
-        unseen = [word for word in words if word not in known]
-        if unseen:
-            packed = [array("i", ids).tobytes() for ids in self._encode_words(list(map(bytes.decode, unseen)))]
-            known.update(zip(unseen, packed, strict=True))
-            self._size += sum(map(len, unseen)) + sum(map(len, packed)) + _BYTES_PER_ENTRY * len(unseen)
-        return [known[word] for word in words]
+        packed = list(map(self._ids.get, words))
+        unseen = [place for place, ids in enumerate(packed) if ids is None]
+        for place, ids in zip(unseen, self._encode_words([words[place].decode() for place in unseen]), strict=True):
+            packed[place] = self._ids[words[place]] = array("i", ids).tobytes()
+            self._size += len(words[place]) + _ID_BYTES * len(ids) + _BYTES_PER_ENTRY
+        return packed
