@@ -47,7 +47,7 @@ def clustered_fingerprints(seed: int) -> list[int]:
 def test_walking_two_tries_finds_each_close_pair_once(distance):
     fingerprints = clustered_fingerprints(distance)
     leaves = np.array(fingerprints, np.uint64)
-    found = [pair for a, b in close_pairs(leaves, leaves, distance) for pair in zip(a.tolist(), b.tolist())]
+    found = [pair for a, b in close_pairs(leaves, leaves, [distance] * 65) for pair in zip(a.tolist(), b.tolist())]
     assert sorted(found) == sorted(links_by_brute_force(fingerprints, distance))
 
 
@@ -61,6 +61,14 @@ def test_crowded_branches_are_split_without_losing_links(subtrie_size):
     assert groups_of(fingerprints, edges) == groups_of(fingerprints, links_by_brute_force(fingerprints, 2))
 
 
+@pytest.mark.parametrize("distance", [0, 1, 2, 3])
+def test_links_are_found_however_their_errors_fall_into_the_halves(distance):
+    fingerprints = clustered_fingerprints(distance)
+    signed = table("fingerprint bigint", [((value ^ 2**63) - 2**63,) for value in fingerprints])
+    edges = [(a % 2**64, b % 2**64) for a, b in spanning_links(signed, distance).collect()]
+    assert groups_of(fingerprints, edges) == groups_of(fingerprints, links_by_brute_force(fingerprints, distance))
+
+
 @pytest.fixture(scope="module")
 def corpus():
     """Odd rows and a chain of texts of which each has one more word changed, with their groups."""

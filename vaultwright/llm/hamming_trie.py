@@ -5,11 +5,16 @@ their prefixes differ, and a pair is dropped as soon as that exceeds the budget.
 of the trie as joins, a few levels at a time. Once both nodes of a pair hold few enough fingerprints,
 one task walks the rest. A crowded branch just takes more steps in Spark, so no task grows with the
 data and no link is lost.
+
+Most pairs are near the root, where every branch exists. Two fingerprints cannot have most of their
+errors in both halves, so two tries are walked, each starting with another half, and each may spend
+only its share of the budget there (Mihov and Schulz, 2004). At two bits and twenty levels a subtrie
+then meets 22 others instead of 211.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -19,12 +24,14 @@ from pyspark.sql import functions as F
 
 from vaultwright.llm.workers import map_batches
 from vaultwright.operators.sets import stack
-from vaultwright.sources.scratch import measure
+from vaultwright.sources.scratch import checkpoint, measure
 
 BITS = 64
 
+_HALF = BITS // 2
 _LEVELS_PER_STEP = 4
 _PAIRS_AT_ONCE = 2**15
+_NODE = ["rotation", "node"]
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, subtrie_size: int = 2**17) -> DataFrame:
@@ -36,65 +43,79 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, subtrie_size: int
     """
     if not 0 <= max_distance <= BITS or subtrie_size < 1:
         raise ValueError(f"max_distance must lie between 0 and {BITS}, and subtrie_size be positive")
-    spark = fingerprints.sparkSession
-    pairs = spark.range(0, 1, 1, 1).selectExpr("0L AS a", "0L AS b", "0 AS errors")
-    members = fingerprints.select("fingerprint")
+    rotations = f"explode(array(0, {_HALF})) AS rotation"
+    pairs = fingerprints.sparkSession.range(0, 1, 1, 1).selectExpr(rotations, "0L AS a", "0L AS b", "0 AS errors")
+    members = fingerprints.selectExpr("fingerprint", rotations).selectExpr(
+        "rotation", f"shiftleft(fingerprint, rotation) | shiftrightunsigned(fingerprint, {BITS} - rotation) AS leaf"
+    )
     work = []
     for depth in range(_LEVELS_PER_STEP, BITS + 1, _LEVELS_PER_STEP):
-        members = members.withColumn("node", F.shiftrightunsigned("fingerprint", BITS - depth))
-        sized = _label_both(_descend(pairs, max_distance), members.groupBy("node").count(), "count")
+        members = members.withColumn("node", F.shiftrightunsigned("leaf", BITS - depth))
+        sized = _label_both(_descend(pairs, depth, max_distance), members.groupBy(*_NODE).count(), "count")
         is_large = f"greatest(a_count, b_count) > {subtrie_size} AS is_large"
-        step = measure(sized.selectExpr("a", "b", "errors", is_large), marked="is_large")
+        step = measure(sized.selectExpr("rotation", "a", "b", "errors", is_large), marked="is_large")
 
         if step.marked_rows < step.rows:
             small = step.frame.where("NOT is_large")
-            subtries = _under(members, small).groupBy("node").agg(F.collect_list("fingerprint").alias("leaves"))
+            subtries = _under(members, small).groupBy(*_NODE).agg(F.collect_list("leaf").alias("leaves"))
             work.append(_label_both(small, subtries, "leaves").withColumn("depth", F.lit(depth)))
         if not step.marked_rows:
             break
         pairs = step.frame.where("is_large")
-        members = measure(_under(members, pairs)).frame
+        members = checkpoint(_under(members, pairs))
 
     if not work:
         return fingerprints.selectExpr("fingerprint AS src", "fingerprint AS dst").limit(0)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            for a, b, depth, errors in zip(*batch.columns, strict=True):
+            for a, b, *numbers in zip(*batch.columns, strict=True):
+                rotation, depth, errors = (number.as_py() for number in numbers)
                 left, right = (np.sort(side.values.to_numpy().view(np.uint64)) for side in (a, b))
-                links = close_pairs(left, right, max_distance, depth.as_py(), errors.as_py())
-                yield [ends.view(np.int64) for ends in _spanning_forest(np.union1d(left, right), links)]
+                links = close_pairs(left, right, _budgets(max_distance, rotation), depth, errors)
+                forest = _spanning_forest(np.union1d(left, right), links)
+                yield [(ends >> rotation | ends << (-rotation % BITS)).view(np.int64) for ends in forest]
+
+    subtrie_pairs = stack(work).select("a_leaves", "b_leaves", "rotation", "depth", "errors")
+    return map_batches(subtrie_pairs, walk, "src bigint, dst bigint")
+
 
-    return map_batches(stack(work).select("a_leaves", "b_leaves", "depth", "errors"), walk, "src bigint, dst bigint")
+def _budgets(max_distance: int, rotation: int) -> list[int]:
+    """For each depth from 0 to 64, in how many bits a pair of nodes may differ there."""
+    share = (max_distance - 1) // 2 if rotation else max_distance // 2
+    return [share] * (_HALF + 1) + [max_distance] * _HALF
 
 
-def _descend(pairs: DataFrame, budget: int) -> DataFrame:
-    """The pairs of descendants one step down that keep within the budget, each in one order only."""
+def _descend(pairs: DataFrame, depth: int, max_distance: int) -> DataFrame:
+    """The pairs of descendants at ``depth``, a step down, that keep within the budget; each in one order."""
     branches = range(2**_LEVELS_PER_STEP)
-    flips = [flip for flip in branches if flip.bit_count() <= budget]
+    straight, rotated = (_budgets(max_distance, rotation)[depth] for rotation in (0, _HALF))
     return (
-        pairs.withColumn("flip", F.explode(F.lit(flips)))
+        pairs.withColumn("flip", F.explode(F.lit([flip for flip in branches if flip.bit_count() <= straight])))
         .withColumn("errors", F.expr("errors + bit_count(flip)"))
-        .where(F.col("errors") <= budget)
+        .where(f"errors <= IF(rotation = 0, {straight}, {rotated})")
         .withColumn("branch", F.explode(F.lit(list(branches))))
         .selectExpr(
+            "rotation",
             f"shiftleft(a, {_LEVELS_PER_STEP}) | branch AS a",
             f"shiftleft(b, {_LEVELS_PER_STEP}) | (branch ^ flip) AS b",
             "errors",
         )
+        # Prefixes are unsigned, which matters once they fill all 64 bits.
         .where("(a <= b) = ((a < 0) = (b < 0))")
     )
 
 
 def _label_both(pairs: DataFrame, nodes: DataFrame, label: str) -> DataFrame:
     for side in "ab":
-        pairs = pairs.join(nodes.selectExpr(f"node AS {side}", f"{label} AS {side}_{label}"), side)
+        labels = nodes.selectExpr("rotation", f"node AS {side}", f"{label} AS {side}_{label}")
+        pairs = pairs.join(labels, ["rotation", side])
     return pairs
 
 
 def _under(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    nodes = measure(pairs.selectExpr("explode(array(a, b)) AS node").distinct())
-    return members.join(nodes.for_join, "node", "left_semi")
+    nodes = measure(pairs.selectExpr("rotation", "explode(array(a, b)) AS node").distinct())
+    return members.join(nodes.for_join, _NODE, "left_semi")
 
 
 class _Subtrie:
@@ -114,10 +135,11 @@ class _Subtrie:
 
 
 def close_pairs(
-    left: np.ndarray, right: np.ndarray, budget: int, depth: int = 0, errors: int = 0
+    left: np.ndarray, right: np.ndarray, budgets: Sequence[int], depth: int = 0, errors: int = 0
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All x of ``left`` and greater y of ``right`` that differ in at most ``budget`` bits, in chunks.
+    """Chunks of x in ``left`` and greater y in ``right`` that differ in at most ``budgets[64]`` bits.
 
+    No pair is missed whose first n bits differ in at most ``budgets[n]``, for every n.
     Each side is sorted and shares its first ``depth`` bits, in ``errors`` of which the sides differ.
     Chunks of node pairs are walked depth first, which bounds the memory.
     """
@@ -129,7 +151,7 @@ def close_pairs(
         is_ordered = least < greatest
         # Below two single leaves the trie no longer branches, so their remaining bits are compared at once.
         at_leaves = (pairs[1] - pairs[0] == 1) & (pairs[3] - pairs[2] == 1)
-        linked = is_ordered & at_leaves & (np.bitwise_count(least ^ greatest) <= budget)
+        linked = is_ordered & at_leaves & (np.bitwise_count(least ^ greatest) <= budgets[BITS])
         if linked.any():
             yield least[linked], greatest[linked]
 
@@ -141,7 +163,7 @@ def close_pairs(
         for left_bit, a in enumerate(left_trie.children(level, left_low, left_high)):
             for right_bit, b in enumerate(right_children):
                 total = spent + (left_bit != right_bit)
-                alive = (a[0] < a[1]) & (b[0] < b[1]) & (total <= budget)
+                alive = (a[0] < a[1]) & (b[0] < b[1]) & (total <= budgets[level + 1])
                 below.append(np.stack([*a, *b, total]).compress(alive, axis=1))
         below = np.concatenate(below, axis=1)
         for first in range(0, below.shape[1], _PAIRS_AT_ONCE):
