@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.sql import exprs, listed, quoted
@@ -106,14 +106,14 @@ class Timeline:
         columns = list(map(quoted, rows.columns))
         is_cut = f"pmod(xxhash64({keys}, {self._order}), {self.slice_rows}) = 0"
         cuts = measure(rows.where(is_cut).selectExpr(*map(quoted, self.keys), f"{self._place} AS _cut"))
+        rows, per_key = rows.withColumn("_prefix", _sort_prefix(self.keys)), f"PARTITION BY _prefix, {keys}"
         if not cuts.rows:
-            window = f"PARTITION BY {keys} ORDER BY {self._order}"
+            window = f"{per_key} ORDER BY {self._order}"
             values = (f"{how.within.format(window=window)} AS {name}" for name, how in carried.items())
             return rows.selectExpr(*columns, *values)
 
         summaries, passed_on, values = [], [], []
-        of_slices = f"PARTITION BY {keys} ORDER BY _slice"
-        window = f"PARTITION BY {keys}, _slice ORDER BY {self._order}"
+        of_slices, window = f"PARTITION BY {keys} ORDER BY _slice", f"{per_key}, _slice ORDER BY {self._order}"
         for name, how in carried.items():
             near, far = how.within.format(window=window), f"_far_{name}"
             summaries.append(f"{how.summary} AS {far}")
@@ -148,7 +148,12 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 def _extreme(aggregate: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     others = [name for name in rows.columns if name not in {*keys, *order}]
     chosen = F.expr(f"{aggregate}(struct({listed([*order, *others])})) AS _chosen")
-    return rows.groupBy(*keys).agg(chosen).select(*keys, "_chosen.*")
+    return rows.groupBy(_sort_prefix(keys), *keys).agg(chosen).select(*keys, "_chosen.*")
+
+
+def _sort_prefix(keys: Sequence[str]) -> Column:
+    """Spark sorts by the first key's leading bytes and compares whole rows on a tie. A hash seldom ties."""
+    return F.xxhash64(*map(quoted, keys))
 
 
 def as_of_join(
