@@ -12,6 +12,7 @@ from vaultwright.functions.sql import exprs
 from vaultwright.operators.graph import both_ways
 from vaultwright.operators.joins import look_up, with_group_totals
 from vaultwright.operators.sets import stack
+from vaultwright.session import shuffle_partitions
 from vaultwright.sources.scratch import checkpoint
 
 # Two sets right at the threshold agree in about one band of this many, and less similar ones hardly ever.
@@ -49,9 +50,8 @@ def band_buckets(sets: DataFrame, threshold: Fraction, miss_rate: float) -> Data
     rows = ceil(log(1 / _BAND_ODDS) / log(threshold))
     bands = ceil(log(miss_rate) / log(1 - threshold**rows))
     minima = ", ".join(f"min(xxhash64(mixed + {row}))" for row in range(rows))
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashed = checkpoint(
-        sets.repartition(tasks, "set")
+        sets.repartition(shuffle_partitions(sets.sparkSession), "set")
         .selectExpr("set", "transform(elements, element -> xxhash64(element)) AS hashes")
         .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
         .selectExpr("set", "band", "explode(hashes) AS hash")

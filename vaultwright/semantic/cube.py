@@ -9,9 +9,10 @@ from vaultwright.functions.sql import exprs
 from vaultwright.operators.joins import join_metadata
 from vaultwright.operators.sets import stack
 from vaultwright.semantic.model import DIMENSION, FILTER, MEASURE, TIME_DIMENSION, Field, LogicalTable
+from vaultwright.session import shuffle_partitions
 
 _AMOUNT = "decimal(28, 6)"
-_SLOT = "to_json(array(table, measure, string(label), year)) AS slot"
+_SLOT = "array(table, measure, label.key, label.value, year) AS slot"
 _VALUE = """CASE max(aggregation)
     WHEN 'sum' THEN sum(total) WHEN 'min' THEN min(least) WHEN 'max' THEN max(greatest)
     WHEN 'avg' THEN try_divide(sum(total), sum(counted)) WHEN 'count' THEN coalesce(sum(counted), 0)
@@ -27,7 +28,7 @@ def build_cube(table: LogicalTable, rows: DataFrame) -> DataFrame:
 
     def named(kind: str, data_type: str) -> Column:
         entries = (F.struct(F.lit(field.name), F.expr(field.expr).cast(data_type)) for field in table.of_kind(kind))
-        return F.array(*entries).cast(f"array<struct<name: string, value: {data_type}>>")
+        return F.map_from_entries(F.array(*entries).cast(f"array<struct<name: string, value: {data_type}>>"))
 
     def contribution(measure: Field) -> Column:
         value, is_counted = F.expr(measure.expr), measure.aggregation.startswith("count")
@@ -57,7 +58,7 @@ def build_cube(table: LogicalTable, rows: DataFrame) -> DataFrame:
 
 def dimension_values(cube: DataFrame) -> DataFrame:
     """``table``, ``name``, ``value`` and ``frequency`` of every dimension's values."""
-    values = cube.selectExpr("table", "counted", "inline(labels)").where("value IS NOT NULL")
+    values = cube.selectExpr("table", "counted", "explode(labels) AS (name, value)").where("value IS NOT NULL")
     return values.groupBy("table", "name", "value").agg(F.expr("sum(counted) AS frequency"))
 
 
@@ -67,31 +68,33 @@ def results(requests: DataFrame, cube: DataFrame) -> DataFrame:
     Requests are data, so none is planned on its own. One that names values or dates is joined only to
     the cube's rows of its first dimension's values and of its years.
     """
-    first_choice = "transform(get(request.choices, 0).values, own -> (request.choices[0].name, own))"
+    first_choice = "transform(get(request.choices, 0).values, own -> (request.choices[0].name AS key, own AS value))"
     years = "array_distinct(flatten(transform(request.ranges, own -> sequence(year(own.first), year(own.last)))))"
     wanted = (
         requests.selectExpr("*", "request.table", "request.measure", f"explode_outer({first_choice}) AS label")
         .selectExpr("*", f"explode_outer(transform({years}, own -> request.time || own)) AS year")
         .selectExpr(*requests.columns, _SLOT)
     )
-    years = "array_union(array(NULL), transform(days, day -> day.name || year(day.value)))"
+    years = "array_union(array(NULL), transform(map_entries(days), day -> day.key || year(day.value)))"
     offered = (
-        cube.selectExpr("*", "explode(array_prepend(labels, NULL)) AS label")
+        # Each row is about to meet many requests, so the cube is spread wider than its size suggests.
+        cube.repartition(shuffle_partitions(cube.sparkSession))
+        .selectExpr("*", "explode(array_prepend(map_entries(labels), NULL)) AS label")
         .selectExpr("*", f"explode({years}) AS year")
         .selectExpr(*cube.columns, _SLOT)
     )
-    day, label = "map_from_entries(days)[request.time]", "map_from_entries(labels)[{}]"
+    day = "days[request.time]"
     cells = (
         join_metadata(offered, wanted, ["slot"])
         .where(
-            f"""forall(request.filters, name -> map_from_entries(filters)[name])
-            AND forall(request.choices, choice -> array_contains(choice.values, {label.format("choice.name")}))
+            f"""forall(request.filters, name -> filters[name])
+            AND forall(request.choices, choice -> array_contains(choice.values, labels[choice.name]))
             AND (size(request.ranges) = 0 OR exists(request.ranges, own -> {day} >= own.first AND {day} <= own.last))"""
         )
         .selectExpr(
             "*",
             f"IF(request.grain = 'day', {day}, trunc({day}, request.grain)) AS period_start",
-            f"transform(request.groups, name -> {label.format('name')}) AS groups",
+            "transform(request.groups, name -> labels[name]) AS groups",
         )
     )
     # A request without groups has one row even if it selects nothing.

@@ -102,12 +102,15 @@ def read_questions(prompts: DataFrame, tables: Sequence[LogicalTable], values: D
     assumed = f"""CASE WHEN size(n) = 0 AND request.top > 1 THEN 'No number was given, so {DEFAULT_TOP} are shown.'
                        WHEN size(g) = 0 AND contains(shape, 'w')
                        THEN 'No period was given, so it is the {DEFAULT_GRAIN}.' END AS assumed"""
-    return (
+    readings = (
         _terms(parsed, checkpoint(_vocabulary(tables, values)), [table.name for table in tables])
         .join(parsed.drop("words"), "prompt_id")
         .join(F.broadcast(firsts), "table")
         .selectExpr("*", "array_join(terms.role, '') AS shape", *names)
         .selectExpr("*", request)
+    )
+    return (
+        checkpoint(readings)
         .where(_ANSWERABLE)
         .selectExpr("prompt_id", "request", assumed, "count(*) OVER (PARTITION BY prompt_id) AS readings")
         .where("readings = 1")

@@ -29,3 +29,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session; without ``master`` it runs wherever ``spark-submit`` points."""
     builder = SparkSession.builder.appName("vaultwright").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The configured number of tasks, for steps that are heavier than adaptive execution can tell from bytes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
