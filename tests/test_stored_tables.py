@@ -97,3 +97,10 @@ def test_a_small_batch_reads_a_small_part_of_a_clustered_table(spark, target):
     assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 150_000
     assert stored.read(matching=table("name string", [])).isEmpty()
     assert stored.read(matching=spark.range(5000).selectExpr("string(id + 1) AS name")).count() == 5000
+
+
+def test_rows_written_before_a_table_was_clustered_are_still_found(spark, target):
+    StoredTable(spark, target, SCHEMA).append(table(SCHEMA, [("a", 1), ("b", 1)]))
+    stored = StoredTable(spark, target, SCHEMA, cluster_by=["name"])
+    added = stored.append(table(SCHEMA, [("a", 2)]))
+    assert bag(stored.read(matching=added)) == bag([("a", 1), ("a", 2)])

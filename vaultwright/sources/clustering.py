@@ -28,12 +28,12 @@ def in_buckets_of(batch: DataFrame, key: Sequence[str]) -> Column:
     """A filter that Parquet can test against its statistics, and that every key of the batch passes.
 
     It leaves out the widest gaps between the batch's buckets, so its length is fixed. The key must
-    have the same types in the batch as in the files.
+    have the same types in the batch as in the files. Rows that were written without a bucket all pass.
     """
     buckets = sorted(bucket for (bucket,) in batch.select(_bucket(key)).distinct().collect())
     gaps = sorted(pairwise(buckets), key=lambda gap: gap[0] - gap[1])[: _RANGES_PER_FILTER - 1]
     edges = sorted([*buckets[:1], *buckets[-1:], *(edge for gap in gaps for edge in gap)])
-    return F.expr(_within(edges) if edges else "false")
+    return F.expr(f"{BUCKET} IS NULL OR {_within(edges)}" if edges else "false")
 
 
 def _within(edges: Sequence[int]) -> str:
