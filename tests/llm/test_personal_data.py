@@ -46,6 +46,11 @@ def test_identifiers_follow_the_plain_patterns():
         assert row[2] or not expected
 
 
+def test_ordinary_numbers_do_not_make_a_text_suspect():
+    docs = documents([(1, "On 2024-07-01 @someone paid 1999.99 for version 3.12.1.")])
+    assert docs.where(may_hold_identifiers(F.col("text"))).isEmpty()
+
+
 def test_long_runs_and_many_mentions():
     texts = ["a" * 300_000 + "@", "1 " * 150_000, "x@y" + ".z" * 100_000, f"é {EMAIL} " * 5000]
     result = dict(sanitise(documents(enumerate(texts))).select("doc_id", "sanitised").collect())

@@ -46,8 +46,9 @@ IDENTIFIER_KINDS = tuple(_DETECTORS)
 
 
 def may_hold_identifiers(text: Column) -> Column:
-    """A cheap test that every text with an identifier passes."""
-    return text.contains("@") | text.rlike("[0-9][ ().-]*+[0-9][ ().-]*+[0-9][ ().-]*+[0-9]")
+    """A cheap test that every text with an identifier passes, and that years, prices and handles do not."""
+    email = text.contains("@") & text.rlike(r"@[A-Za-z0-9-]++\.[A-Za-z0-9-]")
+    return email | text.rlike(r"[0-9](?:(?:\.[0-9]++){3}|(?:[ ().-]*+[0-9]){8})")
 
 
 def identifiers(text: Column) -> Column:
