@@ -39,7 +39,7 @@ def test_the_whole_text_counts(model):
 
 
 def test_odd_rows_and_labels_do_not_change_the_model(model):
-    odd_docs = [(None, "no id"), (900, junk(1, 50)), (901, "unjudged"), (902, "out of range"), *TRAINING[:9]]
+    odd_docs = [(None, "no id"), (900, junk(1, 50)), (901, "unlabelled"), (902, "out of range"), *TRAINING[:9]]
     odd_labels = [(None, 0), (900, 0), (900, 1), (901, None), (902, 7), (903, 0), *LABELS[:9]]
     docs = with_clashing(documents([*odd_docs, *TRAINING[::-1]]), "label", "quality").repartition(5)
     assert fit_quality_model(docs, with_clashing(labels(odd_labels + LABELS), "text"), rows_per_class=50) == model
@@ -52,9 +52,9 @@ def test_every_row_gets_a_probability(model):
     assert score_quality(documents([]), model).collect() == []
 
 
-@pytest.mark.parametrize("judged, expected", [([], 1 / 2), (LABELS[1:4], 4 / 5)])
-def test_without_both_classes_the_score_is_the_share_of_good_labels(judged, expected):
-    model = fit_quality_model(documents(TRAINING), labels(judged))
+@pytest.mark.parametrize("labelled, expected", [([], 1 / 2), (LABELS[1:4], 4 / 5)])
+def test_without_both_classes_the_score_is_the_share_of_good_labels(labelled, expected):
+    model = fit_quality_model(documents(TRAINING), labels(labelled))
     assert model.scores([b"", prose(1, 99).encode()]).tolist() == pytest.approx([expected] * 2)
 
 

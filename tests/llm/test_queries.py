@@ -120,5 +120,5 @@ def test_quality_on_held_out_labels(spark, sample_data, scale):
     rows = queries.quality_scores(spark, folder).join(read_corpus_table(spark, folder, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     for label in (0, 1):
-        verdicts = [row.predicted for row in rows if row.held_out and row.quality == label]
-        assert verdicts.count(label) / len(verdicts) >= (0.85, 0.97)[label]
+        predicted = [row.predicted for row in rows if row.held_out and row.quality == label]
+        assert predicted.count(label) / len(predicted) >= (0.85, 0.97)[label]

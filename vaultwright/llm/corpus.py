@@ -9,7 +9,7 @@ from vaultwright.functions.sql import quoted
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    # Judgements, 0 or 1, on some of the documents.
+    # Marks, 0 or 1, for some of the documents.
     "labels": "doc_id bigint, quality int, toxic int",
     # Test items that must not be trained on.
     "benchmark": "item_id bigint, text string",

@@ -175,7 +175,7 @@ class _Reader:
         return lines
 
     def _settle_furniture(self) -> None:
-        """Pass the verdicts down. What holds the title and most paragraphs only wraps the page."""
+        """Furniture takes its children with it. What holds the title and most paragraphs only wraps the page."""
         page, *elements = self._elements
         for element in reversed(elements):
             element.parent.holds_title |= element.holds_title

@@ -75,7 +75,7 @@ def fit_quality_model(
     labels are ignored; repeated rows and texts count once. With fewer than two texts in either class
     the model gives every text the same score, the smoothed share of good ones.
     """
-    judged = checkpoint(
+    labelled = checkpoint(
         labels.selectExpr("doc_id", f"{quoted(label)} AS label")
         .where(F.col("label").isin(BAD, GOOD))
         .groupBy("doc_id")
@@ -83,11 +83,11 @@ def fit_quality_model(
         .dropna()
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    counts = dict(judged.groupBy("label").count().collect())
+    counts = dict(labelled.groupBy("label").count().collect())
     prior_log_odds = math.log((counts.get(GOOD, 0) + 1) / (counts.get(BAD, 0) + 1))
 
     chosen = stack(
-        judged.where(F.col("label") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class)
+        labelled.where(F.col("label") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class)
         for kind in (BAD, GOOD)
     )
     middle = f"substring(text, greatest(int((length(text) - {chars_per_row}) / 2), 0) + 1, {chars_per_row})"

@@ -92,7 +92,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, the verdict, and whether its label was held out."""
+    """Each document's probability of being good, the predicted label, and whether its label was held out."""
     return score_quality(_documents(spark, data_dir), quality_model(spark, data_dir)).selectExpr(
         "doc_id", f"{_HELD_OUT} AS held_out", "score", f"int(score >= {MIN_QUALITY}) AS predicted"
     )

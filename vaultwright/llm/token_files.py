@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from vaultwright.functions.sql import quoted
 from vaultwright.llm.tokenizer import BYTE_BPE, encoder, read_vocabulary
 from vaultwright.llm.workers import map_batches, slices, text_of
+from vaultwright.session import shuffle_partitions
 
 _SHARD_LIST = "id_range int, shard_no int, shard string, n_docs bigint, n_tokens bigint, n_sequences bigint"
 _DOCUMENT_INDEX = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
@@ -171,7 +172,7 @@ def read_checksums(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, as_checksums, "ids_crc32 bigint")
 
 
-def _read(spark: SparkSession, folder: str, describe, column: str) -> DataFrame:
+def _read(spark: SparkSession, folder: str, describe: Callable, column: str) -> DataFrame:
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             position = shard["first_token"]
@@ -181,8 +182,7 @@ def _read(spark: SparkSession, folder: str, describe, column: str) -> DataFrame:
                 position += len(tokens)
 
     # A row here stands for a whole file; a fixed count keeps Spark from merging such light partitions.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards = list_shards(spark, folder).select("path", "first_token").repartition(tasks)
+    shards = list_shards(spark, folder).select("path", "first_token").repartition(shuffle_partitions(spark))
     return map_batches(shards, read_shards, f"doc_id bigint, start bigint, n_tokens bigint, {column}")
 
 
