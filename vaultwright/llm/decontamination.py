@@ -2,7 +2,8 @@
 
 One pass over the corpus cuts out the *passages* around word n-grams that the benchmark has too. The
 n-grams are counted over all documents, and the rare ones, the *seeds*, join passages to items. Each
-such pair is then aligned word by word (Smith and Waterman, 1981). Only passages are ever shuffled.
+such pair is then aligned word by word (Smith and Waterman, 1981). Documents without such an
+n-gram are never shuffled.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ from vaultwright.llm.hashing import window_hashes
 from vaultwright.llm.workers import compute_fields, map_batches, slices, text_of, unused_name
 from vaultwright.operators.joins import look_up, with_group_totals
 from vaultwright.operators.sets import stack
-from vaultwright.sources.scratch import checkpoint, measure
+from vaultwright.sources.scratch import Measured, checkpoint, measure
 
 _PASSAGES_AT_ONCE = 64
 
@@ -59,6 +62,15 @@ class Matching:
         return MATCH * min(needed, self.sure_words)
 
 
+class _Index(NamedTuple):
+    """A benchmark's ``ids`` and distinct ``items``, their ``ngrams``, and these again in broadcast ``blocks``."""
+
+    ids: DataFrame
+    items: Measured
+    ngrams: DataFrame
+    blocks: list[Broadcast]
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -73,43 +85,59 @@ def find_contamination(
     share an id, null included, count as one document or item, and other columns are ignored. Null
     and empty texts, and items shorter than one seed, match nothing; nor does an empty table.
     """
-    rows = docs.select(F.col(quoted(doc_id)).alias("doc_id"), text_of(text).alias("text"))
-    named_items = benchmark.select("item_id", text_of("text").alias("item_text"))
-    named_items = named_items.withColumn("item", F.unhex(F.md5("item_text")))
-    items = measure(named_items.drop("item_id").distinct())
+    return _find(docs, _index(benchmark, matching), matching, doc_id, text)
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """The rows, unchanged, whose own text holds no copy of an item, whatever their ids.
+
+    Rows that share an n-gram with the benchmark are set aside and searched. The others pass straight through.
+    """
+    index = _index(benchmark, matching)
+    suspects, others = [], docs
+    for block in index.blocks:
+        # Storing what is left between blocks keeps a task from holding more than one of them.
+        sharing, others = _split(checkpoint(others) if suspects else others, block, matching.seed_words, text)
+        suspects.append(sharing)
+    key = unused_name("row_key")
+    keyed = checkpoint(stack(suspects).withColumn(key, row_key(doc_id, text)))
+    copies = _find(keyed, index, matching, key, text).select(F.col("doc_id").alias(key))
+    return others.union(keyed.join(copies, key, "left_anti").drop(key))
+
+
+def _index(benchmark: DataFrame, matching: Matching) -> _Index:
+    named = benchmark.select("item_id", text_of("text").alias("item_text"))
+    named = named.withColumn("item", F.unhex(F.md5("item_text")))
+    items = measure(named.drop("item_id").distinct())
     ngrams = checkpoint(_item_ngrams(items.frame, matching.seed_words))
+    return _Index(named.select("item", "item_id").distinct(), items, ngrams, list(_ngram_blocks(ngrams, matching)))
+
 
-    found = stack(_passages(rows, *block, matching.seed_words) for block in _ngram_blocks(ngrams, matching))
+def _find(docs: DataFrame, index: _Index, matching: Matching, doc_id: str, text: str) -> DataFrame:
+    rows = docs.select(F.col(quoted(doc_id)).alias("doc_id"), text_of(text).alias("text"))
+    found = stack(_passages(rows, block, matching.seed_words) for block in index.blocks)
     passages = checkpoint(found.withColumn("passage", F.monotonically_increasing_id()))
     occurrences = passages.selectExpr("passage", "doc_id", "explode(ngrams) AS ngram")
-    seeds = measure(_seeds(ngrams, occurrences, matching))
+    seeds = measure(_seeds(index.ngrams, occurrences, matching))
     candidates = occurrences.join(seeds.for_join, "ngram").select("passage", "item").distinct()
 
-    pairs = candidates.join(items.for_join, "item").join(passages, "passage")
-    copies = _aligned(pairs, matching).join(named_items.select("item", "item_id").distinct(), "item")
+    pairs = candidates.join(index.items.for_join, "item").join(passages, "passage")
     best = "min(struct(-score AS rank, start, end, score, similarity)) AS best"
     return (
-        copies.groupBy("doc_id", "item_id")
+        _aligned(pairs, matching)
+        .join(index.ids, "item")
+        .groupBy("doc_id", "item_id")
         .agg(F.expr(best))
         .select("doc_id", "item_id", "best.score", "best.similarity", "best.start", "best.end")
     )
 
 
-def drop_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    matching: Matching = Matching(),
-    doc_id: str = "doc_id",
-    text: str = "text",
-) -> DataFrame:
-    """The rows, unchanged, whose own text holds no copy of an item, whatever their ids."""
-    key = unused_name("row_key")
-    keyed = docs.withColumn(key, row_key(doc_id, text))
-    copies = find_contamination(keyed, benchmark, matching, key, text)
-    contaminated = measure(copies.select(F.col("doc_id").alias(key)).distinct())
-    return keyed.join(contaminated.for_join, key, "left_anti").drop(key)
-
-
 def _item_ngrams(items: DataFrame, width: int) -> DataFrame:
     """The distinct n-grams of each item, and the ``reach`` in words that a copy can have around them."""
 
@@ -123,23 +151,44 @@ def _item_ngrams(items: DataFrame, width: int) -> DataFrame:
     return described.selectExpr("item", "reach", "size(ngrams) AS n_ngrams", "explode(ngrams) AS ngram")
 
 
-def _ngram_blocks(ngrams: DataFrame, matching: Matching) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngram_blocks(ngrams: DataFrame, matching: Matching) -> Iterator[Broadcast]:
     """The benchmark's n-grams, sorted, with their reach, in blocks of about ``ngrams_per_pass``."""
     distinct = measure(ngrams.groupBy("ngram").agg(F.max("reach").alias("reach")))
     blocks = max(-(-distinct.rows // matching.ngrams_per_pass), 1)
     for block in range(blocks):
         table = distinct.frame.where(f"pmod(ngram, {blocks}) = {block}").toArrow().sort_by("ngram")
-        yield table["ngram"].to_numpy(), table["reach"].to_numpy()
+        yield ngrams.sparkSession.sparkContext.broadcast((table["ngram"].to_numpy(), table["reach"].to_numpy()))
 
 
-def _passages(rows: DataFrame, wanted: np.ndarray, reaches: np.ndarray, width: int) -> DataFrame:
-    """The stretches of text within reach of a wanted n-gram, merged where they overlap."""
-    shared = rows.sparkSession.sparkContext.broadcast((wanted, reaches))
+def _hits(words: Words, wanted: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each occurrence of a wanted n-gram: its first word, its text, and its place in ``wanted``."""
+    ngrams = window_hashes(words.hashes, width).view(np.int64)
+    slots = np.searchsorted(wanted, ngrams)
+    hits = np.flatnonzero(wanted.take(slots, mode="clip") == ngrams) if len(wanted) else slots[:0]
+    owners = np.searchsorted(words.bounds, hits, "right") - 1
+    inside = hits + width <= words.bounds[owners + 1]
+    return hits[inside], owners[inside], slots[hits[inside]]
+
+
+def _split(docs: DataFrame, block: Broadcast, width: int, text: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the block's n-grams, and the others."""
+
+    def has_hit(texts: pa.Array) -> list[np.ndarray]:
+        _, owners, _ = _hits(Words(texts.to_pylist()), block.value[0], width)
+        return [np.bincount(owners, minlength=len(texts)) > 0]
+
+    flag = unused_name("has_hit")
+    flagged = compute_fields(docs, text, has_hit, f"{flag} boolean")
+    return flagged.where(flag).drop(flag), flagged.where(f"NOT {flag}").drop(flag)
+
+
+def _passages(rows: DataFrame, block: Broadcast, width: int) -> DataFrame:
+    """The stretches of text within reach of one of the block's n-grams, merged where they overlap."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for part in slices(batch["text"]):
-                passages = list(_cut_passages(batch["text"][part].to_pylist(), *shared.value, width))
+                passages = list(_cut_passages(batch["text"][part].to_pylist(), *block.value, width))
                 if passages:
                     owners, *columns = zip(*passages, strict=True)
                     yield [batch["doc_id"][part].take(list(owners)), *columns]
@@ -149,23 +198,15 @@ def _passages(rows: DataFrame, wanted: np.ndarray, reaches: np.ndarray, width: i
 
 
 def _cut_passages(texts: list[str], wanted: np.ndarray, reaches: np.ndarray, width: int) -> Iterator[tuple]:
-    if not len(wanted):
-        return
     words = Words(texts)
-    ngrams = window_hashes(words.hashes, width).view(np.int64)
-    slots = np.minimum(np.searchsorted(wanted, ngrams), len(wanted) - 1)
-    hits = np.flatnonzero(wanted[slots] == ngrams)
-    owners = np.searchsorted(words.bounds, hits, "right") - 1
-    inside = hits + width <= words.bounds[owners + 1]
-    hits, owners = hits[inside], owners[inside]
-
-    reach = reaches[slots[hits]]
+    hits, owners, slots = _hits(words, wanted, width)
+    reach = reaches[slots]
     firsts = np.minimum.accumulate(np.maximum(hits - reach, words.bounds[owners])[::-1])[::-1]
     ends = np.maximum.accumulate(np.minimum(hits + reach, words.bounds[owners + 1]))
     opens_passage = np.flatnonzero(firsts >= np.append(0, ends)[:-1])
     for first, end in pairwise([*opens_passage, len(hits)]):
         start, stop = words.starts[firsts[first]], words.ends[ends[end - 1] - 1]
-        yield owners[first], start, texts[owners[first]][start:stop], np.unique(ngrams[hits[first:end]])
+        yield owners[first], start, texts[owners[first]][start:stop], wanted[np.unique(slots[first:end])]
 
 
 def _seeds(ngrams: DataFrame, occurrences: DataFrame, matching: Matching) -> DataFrame:
