@@ -3,18 +3,21 @@ from __future__ import annotations
 import base64
 import bz2
 import gzip
+import html
+import json
 import lzma
 import random
 import re
 import zlib
 from itertools import product
+from urllib.parse import quote_plus
 
 import pytest
 import zstandard
 
 from tests.llm.texts import documents, odd_rows, prose, with_clashing
 from tests.support import bag
-from vaultwright.llm import secret_scan
+from vaultwright.llm import encoded_layers, secret_scan
 from vaultwright.llm.encoded_layers import Layer
 from vaultwright.llm.secret_scan import find_secrets, redact_secrets, scan
 
@@ -22,6 +25,7 @@ from vaultwright.llm.secret_scan import find_secrets, redact_secrets, scan
 SECRET = "password = not-a-real-one"
 ACCESS_KEY = "AKIA" + "EXAMPLE0" * 2
 HEX = "0123456789abcdef" * 2
+ACROSS_LINES = base64.encodebytes(f"{'.' * 50} {SECRET}".encode()).decode()
 
 
 def plain_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -77,6 +81,52 @@ def test_spans_cover_just_the_encoded_secret():
     assert base64.b64decode(wrapped[start:end]).decode() == f"{SECRET} ."
 
 
+@pytest.mark.parametrize(
+    "hidden, layers",
+    [
+        (json.dumps(json.dumps({"password": "not-a-real-one"})), ["backslash"]),
+        (html.escape(json.dumps({"password": "not-a-real-one"})), ["unicode"]),
+        (quote_plus(SECRET.replace(" ", "  ")), ["url"]),
+        (in_base64(SECRET.encode("utf-16")), ["base64", "unicode"]),
+        (in_base64(SECRET.encode("utf-32-be")), ["base64", "unicode"]),
+        (json.dumps(ACROSS_LINES), ["backslash", "base64"]),
+        (ACROSS_LINES.replace("\n", "\n    "), ["base64"]),
+    ],
+    ids=["JSON in JSON", "named references", "form", "UTF-16", "UTF-32", "lines in JSON", "indented lines"],
+)
+def test_everyday_wrappings(hidden, layers):
+    assert [(secret.kind, secret.layers) for secret in scan(hidden)] == [("assign", layers)]
+
+
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress])
+def test_a_span_ends_with_its_stream(compress):
+    stream = compress(f"{prose(1, 300)} {ACCESS_KEY} {prose(2, 300)}".encode()).decode("latin-1")
+    assert scan(f"lead {stream} {prose(3, 300)}") == [("access", 5, 5 + len(stream), ["compressed"])]
+
+
+def test_a_formula_is_no_stream():
+    for tail in product("23abcjksz{ +-=)", repeat=4):
+        assert not list(encoded_layers.inner_layers(f"x^{''.join(tail)}", 1000))
+    assert scan(zlib.compress(f"{ACCESS_KEY} {' ' * 99}".encode(), 4).decode("latin-1"))
+
+
+def test_deep_nesting_in_a_long_text_touches_nothing_else():
+    lead = f"{prose(3, 40_000)} "
+    hidden = f"token&{'amp;' * 300}equals;madeup1"
+    assert scan(f"{lead}fish &{'amp;' * 300} chips", max_expansion=1000) == []
+    assert scan(lead + hidden, max_expansion=1000) == [("assign", len(lead), len(lead + hidden), ["unicode"] * 301)]
+
+
+def test_decoding_stretches_finds_what_decoding_whole_texts_would(monkeypatch):
+    generator = random.Random(0)
+    parts = ["token", "madeup1", " ", " ", " so it ", "=", "%3D", "%253a", "%20", "+", "&quot;", "&#61;", '\\"']
+    parts += ["​", "＝", "。", "\x00", "%", "3D", in_base64(SECRET.encode())]
+    texts = ["".join(generator.choices(parts, k=generator.randint(0, 14))) for _ in range(3000)]
+    by_stretches = [[secret[:3] for secret in scan(text)] for text in texts]
+    monkeypatch.setattr(encoded_layers, "_CUT", re.compile("(?!)"))
+    assert by_stretches == [[secret[:3] for secret in scan(text)] for text in texts]
+
+
 def test_a_plain_secret_is_reported_once():
     assert scan(f"100%25 {SECRET}") == [("assign", 7, 7 + len(SECRET), [])]
 

@@ -1,41 +1,60 @@
 """Unwrapping one layer of encoding from a text, with a way back from decoded spans to encoded ones.
 
 Decoded bytes are held as text, one character per byte, so that every layer is scanned alike.
+Escapes are decoded with the few words around them, so deep nesting does not copy a long text.
 """
 
 from __future__ import annotations
 
 import binascii
 import bz2
+import io
 import lzma
 import re
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from html.entities import html5
+from itertools import groupby
 from typing import NamedTuple
 
 import zstandard
 
 Span = tuple[int, int]
 
-_URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
+# Forms write a space as a plus, which is told from a base64 digit by the escaped ":" or "=" beside it.
+_URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\+(?<!\+\+)(?:(?<=%3[ADad]\+)\+*+|\+*+(?=%3[ADad]))")
+_ASCII_REFERENCES = "|".join(name for name, value in html5.items() if name[-1] == ";" and len(value.encode()) == 1)
 _UNICODE_ESCAPE = re.compile(
     r"\\x([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|%u([0-9A-Fa-f]{4})|\\U000([0-9A-Fa-f]{5})"
     r"|\\u\{([0-9A-Fa-f]{1,5})\}|&#[xX]([0-9A-Fa-f]{1,5});|&#(?P<decimal>[0-9]{1,6});"
+    f"|&(?P<name>{_ASCII_REFERENCES})"
 )
-# Invisible characters, and the full-width and mathematical forms of ASCII.
+_BACKSLASH_ESCAPE = re.compile(r"""\\(["'/\\nrt])""")
+_CONTROL_LETTERS = str.maketrans("nrt", "\n\r\t")
+# Invisible characters (among them the zero bytes of UTF-16), and the full-width and mathematical forms of ASCII.
 _DISGUISE = re.compile(
-    r"[\xad\N{ZERO WIDTH SPACE}-\N{ZERO WIDTH JOINER}\N{WORD JOINER}\N{BOM}！-～\U0001d400-\U0001d7ff]"
+    r"[\x00\xad\N{ZERO WIDTH SPACE}-\N{ZERO WIDTH JOINER}\N{WORD JOINER}\N{BOM}！-～\U0001d400-\U0001d7ff]"
+    r"(?:(?<=\x00)\x00*+)?"
+)
+# No secret, escape or base64 run reaches across the end of this at any depth: a space amid plain
+# words, or ideographic punctuation.
+_CUT = re.compile(r" \w++ \w++ (?=\w)|[、。]")
+
+# Either alphabet, with or without wrapped and indented lines. The shortest secret takes 16 characters.
+_LINE_BREAK = re.compile(r"\r?\n[ \t]*+")
+_BASE64 = re.compile(
+    rf"(?<![\w+/-])(?=[\w+/-]{{16}})(?:[\w+/-]{{60,}}+{_LINE_BREAK.pattern}(?=[\w+/-]))*+[\w+/-]++={{0,2}}", re.ASCII
 )
-# Either alphabet, with or without line wrapping. The shortest secret takes 16 characters.
-_BASE64 = re.compile(r"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{60,}+\r?\n(?=[\w+/-]))*+[\w+/-]++={0,2}", re.ASCII)
-_LINE_BREAK = re.compile(r"\r?\n")
 _TO_STANDARD_ALPHABET = str.maketrans("-_", "+/", "=")
 
 # The first bytes of gzip and zlib (at its four levels), bzip2, xz and zstandard streams.
 _STREAM_START = re.compile("\x1f\x8b|x[\x01\x5e\x9c\xda]|BZh|\xfd7zXZ\x00|\\(\xb5/\xfd")
+# Zstandard takes no limit on its output, but cannot make more than 8 MB of this much input.
+_STREAM_CHUNK = 256
 
 
 class Layer(NamedTuple):
@@ -48,37 +67,58 @@ class Layer(NamedTuple):
 
 def inner_layers(text: str, max_length: int) -> Iterator[Layer]:
     """Everything that one step of decoding makes of a text. Decompression stops at ``max_length``."""
-    yield from _unescaped("url", text, _URL_ESCAPE, _escaped_character)
-    yield from _unescaped("unicode", text, _UNICODE_ESCAPE, _escaped_character)
-    if not text.isascii():
+    if "%" in text:
+        yield from _unescaped("url", text, _URL_ESCAPE, _url_character)
+    if "\\" in text or "&" in text or "%" in text:
+        yield from _unescaped("unicode", text, _UNICODE_ESCAPE, _escaped_character)
+        yield from _unescaped("backslash", text, _BACKSLASH_ESCAPE, lambda found: found[1].translate(_CONTROL_LETTERS))
+    if not text.isascii() or "\x00" in text:
         yield from _unescaped("unicode", text, _DISGUISE, _plain_character)
     for run in _BASE64.finditer(text):
         yield from _base64_decoded(run)
     yield from _decompressed(text, max_length)
 
 
+def _url_character(escape: re.Match) -> str:
+    return chr(int(escape[1], 16)) if escape[1] else " "
+
+
 def _escaped_character(escape: re.Match) -> str:
+    if escape.lastgroup == "name":
+        return html5[escape["name"]]
     return chr(int(escape[escape.lastindex], 10 if escape.lastgroup == "decimal" else 16))
 
 
 def _plain_character(found: re.Match) -> str:
-    return "" if unicodedata.category(found[0]) == "Cf" else unicodedata.normalize("NFKC", found[0])
+    return "" if unicodedata.category(found[0][0]) in ("Cc", "Cf") else unicodedata.normalize("NFKC", found[0])
 
 
 def _unescaped(encoding: str, text: str, pattern: re.Pattern, decode: Callable[[re.Match], str]) -> Iterator[Layer]:
-    """The text with each match replaced by one character or none, if there is any match."""
-    pieces, places, sources, position, length = [], [], [], 0, 0
-    for found in pattern.finditer(text):
-        for piece, start in ((text[position : found.start()], position), (decode(found), found.start())):
-            pieces.append(piece)
-            places.append(length)
-            sources.append(start)
-            length += len(piece)
-        position = found.end()
-    if not pieces:
+    """A layer for each stretch between two cuts in which the pattern matches."""
+    if not pattern.search(text):
         return
-    places.append(length)
-    sources.append(position)
+    cuts = [0, *(cut.end() for cut in _CUT.finditer(text)), len(text)]
+    for after, escapes in groupby(pattern.finditer(text), key=lambda escape: bisect_right(cuts, escape.start())):
+        yield _replaced(encoding, text, (cuts[after - 1], cuts[after]), escapes, decode)
+
+
+def _replaced(
+    encoding: str, text: str, stretch: Span, escapes: Iterable[re.Match], decode: Callable[[re.Match], str]
+) -> Layer:
+    """A stretch of the text with each escape replaced by one character or none."""
+    decoded, places, sources = io.StringIO(), array("i"), array("i")
+
+    def add(piece: str, source: int) -> None:
+        places.append(decoded.tell())
+        sources.append(source)
+        decoded.write(piece)
+
+    position, stop = stretch
+    for escape in escapes:
+        add(text[position : escape.start()], position)
+        add(decode(escape), escape.start())
+        position = escape.end()
+    add(text[position:stop], position)
 
     def locate(start: int, end: int) -> Span:
         first, last = bisect_right(places, start) - 1, bisect_right(places, end - 1) - 1
@@ -88,19 +128,17 @@ def _unescaped(encoding: str, text: str, pattern: re.Pattern, decode: Callable[[
             sources[last + 1] if ends_in_escape else sources[last] + end - places[last],
         )
 
-    yield Layer(encoding, "".join([*pieces, text[position:]]), locate)
+    return Layer(encoding, decoded.getvalue(), locate)
 
 
 def _base64_decoded(run: re.Match) -> Iterator[Layer]:
     """A run decoded at all four alignments, since the letters of a word or a path may lead into it."""
-    unwrapped = Layer("base64", run[0], lambda start, end: (start, end))
-    unwrapped = next(_unescaped("base64", run[0], _LINE_BREAK, lambda _: ""), unwrapped)
+    line_breaks = _LINE_BREAK.finditer(run.string, *run.span())
+    unwrapped = _replaced("base64", run.string, run.span(), line_breaks, lambda _: "")
     digits = unwrapped.text.translate(_TO_STANDARD_ALPHABET)
 
     def locate(skipped: int, start: int, end: int) -> Span:
-        first, last = skipped + start // 3 * 4, min(skipped + (end + 2) // 3 * 4, len(unwrapped.text))
-        first, last = unwrapped.locate(first, last)
-        return run.start() + first, run.start() + last
+        return unwrapped.locate(skipped + start // 3 * 4, min(skipped + (end + 2) // 3 * 4, len(unwrapped.text)))
 
     for skipped in range(4):
         aligned = digits[skipped:]
@@ -109,26 +147,46 @@ def _base64_decoded(run: re.Match) -> Iterator[Layer]:
 
 
 def _decompressed(text: str, max_length: int) -> Iterator[Layer]:
-    """The content of each compressed stream. Any span of it stands for all from the stream's start on."""
+    """The content of each compressed stream. Any span of it stands for the whole stream."""
     data = None
     for magic in _STREAM_START.finditer(text):
         data = data or memoryview(text.encode("latin-1", "replace"))
-        if content := _stream_content(data[magic.start() :], max_length):
-            span = magic.start(), len(text)
+        content, length = _unpacked(data[magic.start() :], max_length)
+        if content:
+            span = magic.start(), magic.start() + length
             yield Layer("compressed", content.decode("latin-1"), lambda start, end, span=span: span)
 
 
-def _stream_content(stream: memoryview, max_length: int) -> bytes:
-    """Nothing, if the bytes merely begin like a stream."""
+def _unpacked(data: memoryview, max_length: int) -> tuple[bytearray, int]:
+    """The content of the stream that ``data`` begins with, and its length: all of ``data`` if no end is reached.
+
+    Bytes that merely begin like a stream have no content. Formulas begin like zlib ("x^2"), so such
+    a stream counts only if it is too large or its checksum is right.
+    """
+    decompressor, takes_limit = _decompressor(data[0])
+    content, length = bytearray(), 0
     try:
-        match stream[0]:
-            case 0x28:
-                return zstandard.ZstdDecompressor().stream_reader(stream).read(max_length)
-            case 0x42:
-                return bz2.BZ2Decompressor().decompress(stream, max_length)
-            case 0xFD:
-                return lzma.LZMADecompressor(memlimit=2**28).decompress(stream, max_length)
-            case _:
-                return zlib.decompressobj(32 + zlib.MAX_WBITS).decompress(stream, max_length)
+        while not decompressor.eof and length < len(data) and len(content) < max_length:
+            chunk = data[length : length + _STREAM_CHUNK]
+            limit = [max_length - len(content)] if takes_limit else []
+            content += decompressor.decompress(chunk, *limit)
+            length += len(chunk)
     except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        return b""
+        return bytearray(), 0
+    if decompressor.eof:
+        return content, length - len(decompressor.unused_data)
+    is_formula = data[:2] == b"x^" and len(content) < max_length
+    return (bytearray(), 0) if is_formula else (content, len(data))
+
+
+def _decompressor(first_byte: int) -> tuple:
+    """A decompressor for a stream that begins so, and whether it takes a limit on its output."""
+    match first_byte:
+        case 0x28:
+            return zstandard.ZstdDecompressor().decompressobj(), False
+        case 0x42:
+            return bz2.BZ2Decompressor(), True
+        case 0xFD:
+            return lzma.LZMADecompressor(memlimit=2**28), True
+        case _:
+            return zlib.decompressobj(32 + zlib.MAX_WBITS), True
