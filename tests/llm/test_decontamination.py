@@ -67,6 +67,20 @@ def test_whole_edited_and_partial_copies_are_found_and_nothing_else(matching):
     assert copies[202, 1].similarity == 1 and 0.6 < copies[203, 1].similarity < 0.8
 
 
+def test_copies_that_keep_no_three_words_in_a_row_are_found():
+    words = ITEM.split()
+    copies = {
+        1: ["changed" if at % 3 == 2 else word for at, word in enumerate(words)],
+        2: [word + " too" * (at % 2) for at, word in enumerate(words)],
+        3: [word for at, word in enumerate(words) if at % 3 != 2],
+    }
+    clean = [(4, " ".join(words[::2])), (5, " ".join(reversed(words)))]
+    docs = documents([*((n, f"{prose(n, 200)} {' '.join(copy)}") for n, copy in copies.items()), *clean])
+    items = benchmark([(1, ITEM)])
+    assert bag(drop_contaminated(docs, items)) == bag(clean)
+    assert find_contamination(docs, items, Matching(seed_gap=0)).collect() == []
+
+
 def test_an_item_that_most_documents_hold_is_still_dropped():
     leaked = [(n, f"{prose(n, 20)} {ITEM}") for n in range(200)]
     clean = [(0, "shares its id with a copy"), (None, "has no id"), (300, None), (300, None)]

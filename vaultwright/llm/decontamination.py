@@ -40,16 +40,21 @@ class Matching:
     would and as much as ``min_words`` matches in a row (the whole item, if that is shorter), or else
     as much as ``sure_words`` matches in a row.
 
-    An n-gram of ``seed_words`` words is rare if it joins at most ``rare_pairs`` pairs of a document
-    and an item. Of the others an item gives up the commonest, but no more than ``common_share`` of
-    all its n-grams. So an item that has leaked into a third of the corpus keeps seeds, and a passage
-    that has more than that share of an item is always aligned with it.
+    An n-gram has ``seed_words`` words, and may pass over up to ``seed_gap`` others in its middle, in
+    the item, the document or both. So two words on either side of a changed, added or missing one
+    make an n-gram, and a copy is found even if every third word was replaced.
+
+    An n-gram is rare if it joins at most ``rare_pairs`` pairs of a document and an item. Of the others
+    an item gives up the commonest, but no more than ``common_share`` of all its n-grams. So an item
+    that has leaked into a third of the corpus keeps seeds, and a passage that has more than that
+    share of an item is always aligned with it.
 
     The corpus is read once for every ``ngrams_per_pass`` distinct n-grams of the benchmark. That
     bounds what is broadcast, at 12 bytes each.
     """
 
     seed_words: int = 4
+    seed_gap: int = 1
     rare_pairs: int = 10
     common_share: float = 0.1
     min_similarity: float = 0.4
@@ -57,6 +62,10 @@ class Matching:
     sure_words: int = 13
     ngrams_per_pass: int = 2**23
 
+    def ngrams(self, words: np.ndarray) -> list[np.ndarray]:
+        """For each size of gap from 0 on, the hash of the n-gram that begins at each word."""
+        return [window_hashes(words, self.seed_words, gap=gap).view(np.int64) for gap in range(self.seed_gap + 1)]
+
     def least_score(self, item_words: int) -> float:
         needed = max(self.min_similarity * item_words, min(self.min_words, item_words))
         return MATCH * min(needed, self.sure_words)
@@ -103,7 +112,7 @@ def drop_contaminated(
     suspects, others = [], docs
     for block in index.blocks:
         # Storing what is left between blocks keeps a task from holding more than one of them.
-        sharing, others = _split(checkpoint(others) if suspects else others, block, matching.seed_words, text)
+        sharing, others = _split(checkpoint(others) if suspects else others, block, matching, text)
         suspects.append(sharing)
     key = unused_name("row_key")
     keyed = checkpoint(stack(suspects).withColumn(key, row_key(doc_id, text)))
@@ -115,13 +124,13 @@ def _index(benchmark: DataFrame, matching: Matching) -> _Index:
     named = benchmark.select("item_id", text_of("text").alias("item_text"))
     named = named.withColumn("item", F.unhex(F.md5("item_text")))
     items = measure(named.drop("item_id").distinct())
-    ngrams = checkpoint(_item_ngrams(items.frame, matching.seed_words))
+    ngrams = checkpoint(_item_ngrams(items.frame, matching))
     return _Index(named.select("item", "item_id").distinct(), items, ngrams, list(_ngram_blocks(ngrams, matching)))
 
 
 def _find(docs: DataFrame, index: _Index, matching: Matching, doc_id: str, text: str) -> DataFrame:
     rows = docs.select(F.col(quoted(doc_id)).alias("doc_id"), text_of(text).alias("text"))
-    found = stack(_passages(rows, block, matching.seed_words) for block in index.blocks)
+    found = stack(_passages(rows, block, matching) for block in index.blocks)
     passages = checkpoint(found.withColumn("passage", F.monotonically_increasing_id()))
     occurrences = passages.selectExpr("passage", "doc_id", "explode(ngrams) AS ngram")
     seeds = measure(_seeds(index.ngrams, occurrences, matching))
@@ -138,12 +147,12 @@ def _find(docs: DataFrame, index: _Index, matching: Matching, doc_id: str, text:
     )
 
 
-def _item_ngrams(items: DataFrame, width: int) -> DataFrame:
+def _item_ngrams(items: DataFrame, matching: Matching) -> DataFrame:
     """The distinct n-grams of each item, and the ``reach`` in words that a copy can have around them."""
 
     def ngrams_and_reach(texts: pa.Array) -> list:
         words = Words(texts.to_pylist())
-        ngrams = [np.unique(window_hashes(words.of(row), width).view(np.int64)) for row in range(len(texts))]
+        ngrams = [np.unique(np.concatenate(matching.ngrams(words.of(row)))) for row in range(len(texts))]
         # Each matched word pays for at most MATCH added ones, or the alignment would rather end.
         return [ngrams, (1 + MATCH) * np.diff(words.bounds)]
 
@@ -160,21 +169,24 @@ def _ngram_blocks(ngrams: DataFrame, matching: Matching) -> Iterator[Broadcast]:
         yield ngrams.sparkSession.sparkContext.broadcast((table["ngram"].to_numpy(), table["reach"].to_numpy()))
 
 
-def _hits(words: Words, wanted: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each occurrence of a wanted n-gram: its first word, its text, and its place in ``wanted``."""
-    ngrams = window_hashes(words.hashes, width).view(np.int64)
-    slots = np.searchsorted(wanted, ngrams)
-    hits = np.flatnonzero(wanted.take(slots, mode="clip") == ngrams) if len(wanted) else slots[:0]
-    owners = np.searchsorted(words.bounds, hits, "right") - 1
-    inside = hits + width <= words.bounds[owners + 1]
-    return hits[inside], owners[inside], slots[hits[inside]]
+def _hits(words: Words, wanted: np.ndarray, matching: Matching) -> np.ndarray:
+    """A column per occurrence of a wanted n-gram, in order: its first word, its text, its place in ``wanted``."""
+    found = []
+    for gap, ngrams in enumerate(matching.ngrams(words.hashes)):
+        slots = np.searchsorted(wanted, ngrams)
+        firsts = np.flatnonzero(wanted.take(slots, mode="clip") == ngrams) if len(wanted) else slots[:0]
+        owners = np.searchsorted(words.bounds, firsts, "right") - 1
+        inside = firsts + matching.seed_words + gap <= words.bounds[owners + 1]
+        found.append(np.stack([firsts, owners, slots[firsts]])[:, inside])
+    hits = np.concatenate(found, axis=1)
+    return hits[:, np.argsort(hits[0])]
 
 
-def _split(docs: DataFrame, block: Broadcast, width: int, text: str) -> tuple[DataFrame, DataFrame]:
+def _split(docs: DataFrame, block: Broadcast, matching: Matching, text: str) -> tuple[DataFrame, DataFrame]:
     """The rows that have one of the block's n-grams, and the others."""
 
     def has_hit(texts: pa.Array) -> list[np.ndarray]:
-        _, owners, _ = _hits(Words(texts.to_pylist()), block.value[0], width)
+        _, owners, _ = _hits(Words(texts.to_pylist()), block.value[0], matching)
         return [np.bincount(owners, minlength=len(texts)) > 0]
 
     flag = unused_name("has_hit")
@@ -182,13 +194,13 @@ def _split(docs: DataFrame, block: Broadcast, width: int, text: str) -> tuple[Da
     return flagged.where(flag).drop(flag), flagged.where(f"NOT {flag}").drop(flag)
 
 
-def _passages(rows: DataFrame, block: Broadcast, width: int) -> DataFrame:
+def _passages(rows: DataFrame, block: Broadcast, matching: Matching) -> DataFrame:
     """The stretches of text within reach of one of the block's n-grams, merged where they overlap."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for part in slices(batch["text"]):
-                passages = list(_cut_passages(batch["text"][part].to_pylist(), *block.value, width))
+                passages = list(_cut_passages(batch["text"][part].to_pylist(), *block.value, matching))
                 if passages:
                     owners, *columns = zip(*passages, strict=True)
                     yield [batch["doc_id"][part].take(list(owners)), *columns]
@@ -197,9 +209,9 @@ def _passages(rows: DataFrame, block: Broadcast, width: int) -> DataFrame:
     return map_batches(rows, cut, f"doc_id {id_type}, offset int, text string, ngrams array<bigint>")
 
 
-def _cut_passages(texts: list[str], wanted: np.ndarray, reaches: np.ndarray, width: int) -> Iterator[tuple]:
+def _cut_passages(texts: list[str], wanted: np.ndarray, reaches: np.ndarray, matching: Matching) -> Iterator[tuple]:
     words = Words(texts)
-    hits, owners, slots = _hits(words, wanted, width)
+    hits, owners, slots = _hits(words, wanted, matching)
     reach = reaches[slots]
     firsts = np.minimum.accumulate(np.maximum(hits - reach, words.bounds[owners])[::-1])[::-1]
     ends = np.maximum.accumulate(np.minimum(hits + reach, words.bounds[owners + 1]))

@@ -17,11 +17,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def window_hashes(values: np.ndarray, width: int, starts: np.ndarray | None = None) -> np.ndarray:
-    """A hash of the ``width`` values from each of the ``starts``; by default, of every such window."""
-    count = max(len(values) - width + 1, 0) if starts is None else len(starts)
+def window_hashes(values: np.ndarray, width: int, starts: np.ndarray | None = None, gap: int = 0) -> np.ndarray:
+    """A hash of the ``width`` values from each of the ``starts``; by default, of every such window.
+
+    ``gap`` values in the middle of a window are passed over, and leave no trace in its hash.
+    """
+    count = max(len(values) - width - gap + 1, 0) if starts is None else len(starts)
     hashes = np.full(count, width, np.uint64)
-    for step in range(width):
+    for step in (*range(width // 2), *range(width // 2 + gap, width + gap)):
         hashes *= _BASE
         hashes += values[step : step + count] if starts is None else values[starts + step]
     return mixed(hashes)
