@@ -49,6 +49,17 @@ def test_teasers_beside_the_article_do_not_surge():
     assert main_text(f"{teaser}<article><h1>Title</h1><p>{FIRST}</p></article>{teaser}") == f"Title\n{FIRST}"
 
 
+@pytest.mark.parametrize("layout", ["{teaser}<div>{story}</div>{teaser}", "{teaser}{story}", "<main>{story}{teaser}"])
+def test_the_distribution_overrules_article_elements_that_are_only_teasers(layout):
+    teaser = f"<article><h2>Elsewhere</h2><p>{prose(5, 40)}</p></article>"
+    story = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>"
+    assert main_text(layout.format(teaser=teaser, story=story)) == "\n".join(["Title", FIRST, SECOND])
+
+
+def test_a_title_outside_a_short_article_does_not_promote_what_follows():
+    assert main_text(f"<h1>Site</h1><article><p>Hi.</p></article><div><p>{FIRST}</p></div>") == "Hi."
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [

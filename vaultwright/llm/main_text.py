@@ -41,7 +41,7 @@ class LineBlocks:
     surge_share: float = 0.3
 
     def main_text(self, html: str) -> str:
-        regions = list(self._regions(*self._distribution(_marked_as_content(page_lines(html)))))
+        regions = list(self._regions(*self._distribution(self._candidates(page_lines(html)))))
         if not regions:
             return ""
         threshold = min(self.surge_length, self.surge_share * max(region.peak for region in regions))
@@ -55,6 +55,25 @@ class LineBlocks:
         )
         return "\n".join(line.text for region in kept for line in region.lines)
 
+    def _candidates(self, lines: list[Line]) -> list[Line]:
+        """The lines of article elements if there are any, else those of the main element, else all.
+
+        Teasers are often article elements too. So the markup is overruled if the title stands outside
+        it, in a region that surges and is longer than any inside.
+        """
+        marked = [line for line in lines if line.box.article] or [line for line in lines if line.box.in_main]
+        if not marked or any(line.is_title for line in marked):
+            return marked or lines
+        longest = max((region.length for region in self._regions(*self._distribution(marked))), default=0)
+        boxes = {line.box for line in marked}
+        unmarked = [line for line in lines if line.box not in boxes]
+        is_overruled = any(
+            _has_title(region) and region.peak >= self.surge_length and region.length > longest
+            for region in self._regions(*self._distribution(lines))
+            if boxes.isdisjoint(line.box for line in region.lines)
+        )
+        return unmarked if is_overruled else marked
+
     def _distribution(self, lines: list[Line]) -> tuple[list[Line | None], list[int]]:
         """The lines and their lengths, with blank lines where the markup sets blocks apart.
 
@@ -69,7 +88,7 @@ class LineBlocks:
 
     def _blanks_between(self, before: Line, line: Line) -> int:
         """One box ending and another beginning makes a dive, unless boxes merely serve as paragraphs."""
-        if line.box.article:
+        if line.box.article or before.box.article:
             return 0 if line.box.article is before.box.article else self.window
         are_twins = line.box.parent is before.box.parent and line.box.look == before.box.look
         if (before.is_title and not before.linked) or (are_twins and line.box.lines == before.box.lines == 1):
@@ -88,13 +107,12 @@ class LineBlocks:
                 yield _Region(list(filter(None, lines[own])), max(sums[own]), sum(lengths[own]), longest.box)
 
 
-def _marked_as_content(lines: list[Line]) -> list[Line]:
-    """The lines of article elements if there are any, else those of the main element, else all."""
-    return [line for line in lines if line.box.article] or [line for line in lines if line.box.in_main] or lines
+def _has_title(region: _Region) -> bool:
+    return any(line.is_title for line in region.lines)
 
 
 def _prominence(region: _Region) -> int:
-    return region.length * (_TITLE_BONUS if any(line.is_title for line in region.lines) else 1)
+    return region.length * (_TITLE_BONUS if _has_title(region) else 1)
 
 
 def extract_main_text(pages: DataFrame, line_blocks: LineBlocks = LineBlocks(), html: str = "html") -> DataFrame:
