@@ -79,7 +79,10 @@ def catalog_tables() -> dict[str, list]:
 
 
 def wired_catalog(transformations: dict[str, tuple[list[str], list[str]]], *unmapped: str) -> Catalog:
-    """A catalog of just the attributes named, as ``model/classifier/attribute``, in inputs and outputs."""
+    """A catalog of just the attributes named, as ``model/classifier/attribute``, in inputs and outputs.
+
+    Attributes whose name begins with "key" are identifying.
+    """
     ends = [
         (name, side, attribute)
         for name, sides in transformations.items()
@@ -97,6 +100,7 @@ def wired_catalog(transformations: dict[str, tuple[list[str], list[str]]], *unma
                 "label": path[depth],
                 "parent_id": "/".join(path[:depth]) or None,
                 "in_collection": path[0] if depth == 1 else None,
+                "identifying": path[depth].startswith("key"),
             }
     rows = [{"id": object_id, **fields} for object_id, fields in objects.items()]
     return Catalog(table("catalog_objects", rows), table("catalog_associations", []), table("transform_ends", ends))

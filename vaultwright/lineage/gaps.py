@@ -6,6 +6,8 @@ the question is about (whether there is any end, or which tables and entities th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from vaultwright.catalog.inventory import Inventory
 from vaultwright.catalog.model import ATTRIBUTE, Catalog
 from vaultwright.functions.sql import exprs
 from vaultwright.lineage.mappings import DESCRIPTIVE, KEY, RELATIONSHIP, attribute_targets, target_ids
-from vaultwright.operators.joins import look_up
+from vaultwright.operators.joins import join_null_safe, look_up, with_group_totals
 from vaultwright.operators.sets import stack
+from vaultwright.sources.scratch import checkpoint
 
 
 def _opposite(ends: DataFrame, other_side: DataFrame) -> DataFrame:
@@ -22,6 +25,27 @@ def _opposite(ends: DataFrame, other_side: DataFrame) -> DataFrame:
     return look_up(ends, other_side.select("resource_id").distinct(), ["resource_id"], "left_semi")
 
 
+def _bundled(ends: DataFrame, member: str, owner: Sequence[str]) -> DataFrame:
+    """Per transformation, each ``bundle`` of an owner's ends and its number of ``members``.
+
+    The members of a bundle take part in exactly the same transformations, which a 128-bit hash
+    stands for. So they meet the other side once, and no member is in two bundles.
+    """
+    distinct = checkpoint(ends.select("resource_id", member, *owner).distinct())
+    bundle = "struct(bit_xor(xxhash64(0, resource_id)), bit_xor(xxhash64(1, resource_id))) AS bundle"
+    return (
+        with_group_totals(distinct, [member], bundle)
+        .groupBy("resource_id", *owner, "bundle")
+        .agg(F.expr("count(*) AS members"))
+    )
+
+
+def _members_reached(bundles: DataFrame, other_side: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """Per group, how many distinct members of ``bundles`` share a transformation with the ``other_side``."""
+    met = join_null_safe(bundles, other_side.distinct(), ["resource_id"], "inner")
+    return met.select(*group, "bundle", "members").distinct().groupBy(*group).agg(F.sum("members").alias(name))
+
+
 def coverage(catalog: Catalog, inventory: Inventory) -> DataFrame:
     """Per stage table, how many columns it has, has catalogued, and has mapped into the model."""
     into_model = catalog.outputs.join(target_ids(catalog), "target_id", "left_semi")
@@ -66,12 +90,8 @@ def entity_gaps(catalog: Catalog) -> DataFrame:
 def _complete_sources(catalog: Catalog, tables_read: DataFrame) -> DataFrame:
     """``entity_id``, ``table_id`` where the table feeds every key attribute of the entity."""
     key_attributes = attribute_targets(catalog).where(f"target_kind = '{KEY}'")
-    keys_fed = (
-        tables_read.distinct()
-        .join(catalog.outputs.distinct().join(key_attributes, "target_id"), "resource_id")
-        .groupBy("entity_id", "table_id")
-        .agg(F.expr("count(DISTINCT target_id) AS key_count"))
-    )
+    keys = _bundled(catalog.outputs.join(key_attributes, "target_id"), "target_id", ["entity_id"])
+    keys_fed = _members_reached(keys, tables_read, ["entity_id", "table_id"], "key_count")
     keys_needed = catalog.key_counts.withColumnRenamed("classifier_id", "entity_id")
     return look_up(keys_fed, keys_needed, ["entity_id", "key_count"], "left_semi")
 
@@ -79,24 +99,16 @@ def _complete_sources(catalog: Catalog, tables_read: DataFrame) -> DataFrame:
 def key_arity_mismatches(catalog: Catalog) -> DataFrame:
     """Tables that supply a business or foreign key with too few or too many columns."""
     keyed = target_ids(catalog).where(f"target_kind <> '{DESCRIPTIVE}'")
-    targets = (
-        catalog.outputs.join(keyed, "target_id")
-        .selectExpr(
-            "resource_id",
-            f"IF(target_kind = '{KEY}', entity_id, target_id) AS target_id",
-            "target_kind",
-            f"IF(target_kind = '{KEY}', entity_id, range_id) AS classifier_id",
-        )
-        .distinct()
+    targets = catalog.outputs.join(keyed, "target_id").selectExpr(
+        "resource_id",
+        f"IF(target_kind = '{KEY}', entity_id, target_id) AS target_id",
+        "target_kind",
+        f"IF(target_kind = '{KEY}', entity_id, range_id) AS classifier_id",
     )
+    columns = _opposite(catalog.inputs, targets).join(catalog.source_columns, "source_id")
+    bundles = _bundled(columns, "source_id", ["table_id", "stage_schema", "stage_table"])
     group = ["table_id", "target_id", "target_kind", "stage_schema", "stage_table"]
-    supplied = (
-        catalog.inputs.distinct()
-        .join(catalog.source_columns, "source_id")
-        .join(targets, "resource_id")
-        .groupBy(*group, "classifier_id")
-        .agg(F.expr("count(DISTINCT source_id) AS supplied_columns"))
-    )
+    supplied = _members_reached(bundles, targets, [*group, "classifier_id"], "supplied_columns")
     return (
         look_up(supplied, catalog.key_counts, ["classifier_id"])
         .selectExpr(*group, "supplied_columns", "coalesce(key_count, 0) AS expected_columns")
