@@ -50,7 +50,7 @@ class Matching:
     share of an item is always aligned with it.
 
     The corpus is read once for every ``ngrams_per_pass`` distinct n-grams of the benchmark. That
-    bounds what is broadcast, at 12 bytes each.
+    bounds what is broadcast, at 20 bytes each or less.
     """
 
     seed_words: int = 4
@@ -71,6 +71,26 @@ class Matching:
         return MATCH * min(needed, self.sure_words)
 
 
+class _Block:
+    """Sorted ``ngrams`` and their ``reaches``. A bitmap spares 97 in 100 other n-grams the binary search."""
+
+    def __init__(self, ngrams: np.ndarray, reaches: np.ndarray) -> None:
+        self.ngrams, self.reaches = ngrams, reaches
+        self._bitmap = np.zeros(2 ** len(ngrams).bit_length(), np.uint32)
+        np.bitwise_or.at(self._bitmap, *self._cells_and_bits(ngrams))
+
+    def _cells_and_bits(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (ngrams >> 32) & (len(self._bitmap) - 1), np.uint32(1) << (ngrams.astype(np.uint32) >> 27)
+
+    def find(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these n-grams the block has, and where."""
+        cells, bits = self._cells_and_bits(ngrams)
+        likely = np.flatnonzero(self._bitmap.take(cells) & bits != 0)
+        slots = np.searchsorted(self.ngrams, ngrams[likely])
+        present = self.ngrams.take(slots, mode="clip") == ngrams[likely]
+        return likely[present], slots[present]
+
+
 class _Index(NamedTuple):
     """A benchmark's ``ids`` and distinct ``items``, their ``ngrams``, and these again in broadcast ``blocks``."""
 
@@ -166,18 +186,17 @@ def _ngram_blocks(ngrams: DataFrame, matching: Matching) -> Iterator[Broadcast]:
     blocks = max(-(-distinct.rows // matching.ngrams_per_pass), 1)
     for block in range(blocks):
         table = distinct.frame.where(f"pmod(ngram, {blocks}) = {block}").toArrow().sort_by("ngram")
-        yield ngrams.sparkSession.sparkContext.broadcast((table["ngram"].to_numpy(), table["reach"].to_numpy()))
+        yield ngrams.sparkSession.sparkContext.broadcast(_Block(table["ngram"].to_numpy(), table["reach"].to_numpy()))
 
 
-def _hits(words: Words, wanted: np.ndarray, matching: Matching) -> np.ndarray:
+def _hits(words: Words, wanted: _Block, matching: Matching) -> np.ndarray:
     """A column per occurrence of a wanted n-gram, in order: its first word, its text, its place in ``wanted``."""
     found = []
     for gap, ngrams in enumerate(matching.ngrams(words.hashes)):
-        slots = np.searchsorted(wanted, ngrams)
-        firsts = np.flatnonzero(wanted.take(slots, mode="clip") == ngrams) if len(wanted) else slots[:0]
+        firsts, slots = wanted.find(ngrams)
         owners = np.searchsorted(words.bounds, firsts, "right") - 1
         inside = firsts + matching.seed_words + gap <= words.bounds[owners + 1]
-        found.append(np.stack([firsts, owners, slots[firsts]])[:, inside])
+        found.append(np.stack([firsts, owners, slots])[:, inside])
     hits = np.concatenate(found, axis=1)
     return hits[:, np.argsort(hits[0])]
 
@@ -186,7 +205,7 @@ def _split(docs: DataFrame, block: Broadcast, matching: Matching, text: str) ->
     """The rows that have one of the block's n-grams, and the others."""
 
     def has_hit(texts: pa.Array) -> list[np.ndarray]:
-        _, owners, _ = _hits(Words(texts.to_pylist()), block.value[0], matching)
+        _, owners, _ = _hits(Words(texts.to_pylist()), block.value, matching)
         return [np.bincount(owners, minlength=len(texts)) > 0]
 
     flag = unused_name("has_hit")
@@ -200,7 +219,7 @@ def _passages(rows: DataFrame, block: Broadcast, matching: Matching) -> DataFram
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for part in slices(batch["text"]):
-                passages = list(_cut_passages(batch["text"][part].to_pylist(), *block.value, matching))
+                passages = list(_cut_passages(batch["text"][part].to_pylist(), block.value, matching))
                 if passages:
                     owners, *columns = zip(*passages, strict=True)
                     yield [batch["doc_id"][part].take(list(owners)), *columns]
@@ -209,16 +228,16 @@ def _passages(rows: DataFrame, block: Broadcast, matching: Matching) -> DataFram
     return map_batches(rows, cut, f"doc_id {id_type}, offset int, text string, ngrams array<bigint>")
 
 
-def _cut_passages(texts: list[str], wanted: np.ndarray, reaches: np.ndarray, matching: Matching) -> Iterator[tuple]:
+def _cut_passages(texts: list[str], wanted: _Block, matching: Matching) -> Iterator[tuple]:
     words = Words(texts)
     hits, owners, slots = _hits(words, wanted, matching)
-    reach = reaches[slots]
+    reach = wanted.reaches[slots]
     firsts = np.minimum.accumulate(np.maximum(hits - reach, words.bounds[owners])[::-1])[::-1]
     ends = np.maximum.accumulate(np.minimum(hits + reach, words.bounds[owners + 1]))
     opens_passage = np.flatnonzero(firsts >= np.append(0, ends)[:-1])
     for first, end in pairwise([*opens_passage, len(hits)]):
         start, stop = words.starts[firsts[first]], words.ends[ends[end - 1] - 1]
-        yield owners[first], start, texts[owners[first]][start:stop], wanted[np.unique(slots[first:end])]
+        yield owners[first], start, texts[owners[first]][start:stop], wanted.ngrams[np.unique(slots[first:end])]
 
 
 def _seeds(ngrams: DataFrame, occurrences: DataFrame, matching: Matching) -> DataFrame:
