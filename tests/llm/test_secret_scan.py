@@ -123,10 +123,18 @@ def test_decoding_stretches_finds_what_decoding_whole_texts_would(monkeypatch):
     parts += ["​", "＝", "。", "\x00", "%", "3D", in_base64(SECRET.encode())]
     texts = ["".join(generator.choices(parts, k=generator.randint(0, 14))) for _ in range(3000)]
     by_stretches = [[secret[:3] for secret in scan(text)] for text in texts]
-    monkeypatch.setattr(encoded_layers, "_CUT", re.compile("(?!)"))
+    for name in ("_CUT", "_UP_TO_LAST_CUT"):
+        monkeypatch.setattr(encoded_layers, name, re.compile("(?!)"))
+    monkeypatch.setattr(encoded_layers, "_SHORTEST_SECRET", 0)
     assert by_stretches == [[secret[:3] for secret in scan(text)] for text in texts]
 
 
+def test_chance_escapes_in_binary_data_do_not_multiply_its_layers():
+    noise = random.Random(0).randbytes(10**6)
+    assert sum(len(layer.text) for layer in encoded_layers.inner_layers(noise.decode("latin-1"), 10**6)) < 10**4
+    assert scan(in_base64(noise)) == []
+
+
 def test_a_plain_secret_is_reported_once():
     assert scan(f"100%25 {SECRET}") == [("assign", 7, 7 + len(SECRET), [])]
 

@@ -18,7 +18,6 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from html.entities import html5
-from itertools import groupby
 from typing import NamedTuple
 
 import zstandard
@@ -36,15 +35,16 @@ _UNICODE_ESCAPE = re.compile(
 _BACKSLASH_ESCAPE = re.compile(r"""\\(["'/\\nrt])""")
 _CONTROL_LETTERS = str.maketrans("nrt", "\n\r\t")
 # Invisible characters (among them the zero bytes of UTF-16), and the full-width and mathematical forms of ASCII.
-_DISGUISE = re.compile(
-    r"[\x00\xad\N{ZERO WIDTH SPACE}-\N{ZERO WIDTH JOINER}\N{WORD JOINER}\N{BOM}！-～\U0001d400-\U0001d7ff]"
-    r"(?:(?<=\x00)\x00*+)?"
-)
-# No secret, escape or base64 run reaches across the end of this at any depth: a space amid plain
-# words, or ideographic punctuation.
-_CUT = re.compile(r" \w++ \w++ (?=\w)|[、。]")
+_DISGUISES = r"\xad\N{ZERO WIDTH SPACE}-\N{ZERO WIDTH JOINER}\N{WORD JOINER}\N{BOM}！-～\U0001d400-\U0001d7ff"
+_DISGUISE = re.compile(rf"[\x00{_DISGUISES}](?:(?<=\x00)\x00*+)?")
+
+# No secret, escape or base64 run reaches across the end of a cut, at any depth: a space amid plain
+# words, or a character that is neither ASCII nor a disguise.
+_CUT = re.compile(rf" \w++ \w++ (?=\w)|[^\x00-\x7f{_DISGUISES}]", re.ASCII)
+_UP_TO_LAST_CUT = re.compile(f".*(?:{_CUT.pattern})", re.ASCII | re.DOTALL)
+_SHORTEST_SECRET = 12
 
-# Either alphabet, with or without wrapped and indented lines. The shortest secret takes 16 characters.
+# Either alphabet, with or without wrapped and indented lines. The shortest secret takes 16 digits.
 _LINE_BREAK = re.compile(r"\r?\n[ \t]*+")
 _BASE64 = re.compile(
     rf"(?<![\w+/-])(?=[\w+/-]{{16}})(?:[\w+/-]{{60,}}+{_LINE_BREAK.pattern}(?=[\w+/-]))*+[\w+/-]++={{0,2}}", re.ASCII
@@ -95,11 +95,13 @@ def _plain_character(found: re.Match) -> str:
 
 def _unescaped(encoding: str, text: str, pattern: re.Pattern, decode: Callable[[re.Match], str]) -> Iterator[Layer]:
     """A layer for each stretch between two cuts in which the pattern matches."""
-    if not pattern.search(text):
-        return
-    cuts = [0, *(cut.end() for cut in _CUT.finditer(text)), len(text)]
-    for after, escapes in groupby(pattern.finditer(text), key=lambda escape: bisect_right(cuts, escape.start())):
-        yield _replaced(encoding, text, (cuts[after - 1], cuts[after]), escapes, decode)
+    stop = 0
+    while escape := pattern.search(text, stop):
+        before, after = _UP_TO_LAST_CUT.match(text, stop, escape.start()), _CUT.search(text, escape.end())
+        start = before.end() if before else stop
+        stop = after.end() if after else len(text)
+        if stop - start >= _SHORTEST_SECRET:
+            yield _replaced(encoding, text, (start, stop), pattern.finditer(text, start, stop), decode)
 
 
 def _replaced(
