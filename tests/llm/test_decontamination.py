@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.texts import documents, odd_rows, prose, with_clashing
 from tests.support import bag, table
-from vaultwright.llm.alignment import GAP, MATCH, MISMATCH, Words, local_alignment
+from vaultwright.llm.alignment import GAP, MATCH, MISMATCH, Words, local_alignment, score_ceiling
 from vaultwright.llm.decontamination import Matching, drop_contaminated, find_contamination
 
 ITEM, OTHER_ITEM = prose(50, 40), prose(51, 30)
@@ -33,6 +33,7 @@ def test_alignment_matches_the_full_matrix():
         item, passage = (generator.integers(0, 4, generator.integers(0, 25)) for _ in range(2))
         score, start, end = local_alignment(item, passage)
         assert score == score_by_full_matrix(item, passage) == score_by_full_matrix(item, passage[start:end])
+        assert score <= score_ceiling(item, passage)
 
 
 def test_words_ignore_case_and_punctuation():
@@ -89,6 +90,18 @@ def test_an_item_that_most_documents_hold_is_still_dropped():
     assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag(clean)
 
 
+@pytest.mark.parametrize("holders", [1, 11, 1000])
+def test_an_edited_copy_is_found_however_many_documents_hold_it(holders):
+    # Corrupted for the test: after the first four words every other one is replaced, which leaves one n-gram.
+    copy = " ".join("changed" if at >= 4 and at % 2 == 0 else word for at, word in enumerate(ITEM.split()))
+    leads = ["." * (n % 7) + prose(100 + n // 2, 20) + " " for n in range(holders)]
+    clean = [(-1, " ".join(ITEM.split()[4:8]))]
+    docs, items = documents([*enumerate(lead + copy for lead in leads), *clean]), benchmark([(1, ITEM)])
+    expected = [(n, 1, 26, 26 / 80, len(lead), len(lead + copy)) for n, lead in enumerate(leads)]
+    assert bag(find_contamination(docs, items)) == bag(expected)
+    assert bag(drop_contaminated(docs, items)) == bag(clean)
+
+
 def test_a_stock_phrase_is_no_seed():
     phrase = "which of the following"
     docs = documents([*((n, f"{prose(n, 9)} {phrase}") for n in range(20)), (99, " ".join(ITEM.split()[:4]))])

@@ -53,6 +53,12 @@ class Words:
         return self.hashes[self.bounds[text] : self.bounds[text + 1]]
 
 
+def score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds: the item's best stretch if each word that the passage has were matched."""
+    totals = np.append(0, np.where(np.isin(item, passage), MATCH, max(MISMATCH, GAP)).cumsum())
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
 def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The Smith-Waterman score, and the first and one past the last word of ``passage`` that it aligns.
 

@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents, even where they were edited.
 
-One pass over the corpus cuts out the *passages* around word n-grams that the benchmark has too. The
-n-grams are counted over all documents, and the rare ones, the *seeds*, join passages to items. Each
-such pair is then aligned word by word (Smith and Waterman, 1981). Documents without such an
-n-gram are never shuffled.
+One pass over the corpus cuts out the *passages* around word n-grams that the benchmark has too. These
+n-grams join each distinct passage to items, and each such pair is aligned word by word (Smith and
+Waterman, 1981). A pair without a rare n-gram, a *seed*, mostly shares just a stock phrase, so it is
+first held against a ceiling on its score. Documents without an n-gram of the benchmark are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.sql import quoted
-from vaultwright.llm.alignment import MATCH, Words, local_alignment
+from vaultwright.llm.alignment import MATCH, Words, local_alignment, score_ceiling
 from vaultwright.llm.corpus import row_key
 from vaultwright.llm.hashing import window_hashes
 from vaultwright.llm.workers import compute_fields, map_batches, slices, text_of, unused_name
@@ -45,9 +45,10 @@ class Matching:
     make an n-gram, and a copy is found even if every third word was replaced.
 
     An n-gram is rare if it joins at most ``rare_pairs`` pairs of a document and an item. Of the others
-    an item gives up the commonest, but no more than ``common_share`` of all its n-grams. So an item
-    that has leaked into a third of the corpus keeps seeds, and a passage that has more than that
-    share of an item is always aligned with it.
+    an item's commonest, up to ``common_share`` of all its n-grams, are stock phrases. A passage that
+    shares only these is searched too, but one bare stock phrase is no copy of a longer item. While
+    ``min_words`` and ``sure_words`` exceed ``seed_words`` no bare n-gram is, and so what is found in a
+    document does not depend on the other documents.
 
     The corpus is read once for every ``ngrams_per_pass`` distinct n-grams of the benchmark. That
     bounds what is broadcast, at 20 bytes each or less.
@@ -66,8 +67,9 @@ class Matching:
         """For each size of gap from 0 on, the hash of the n-gram that begins at each word."""
         return [window_hashes(words, self.seed_words, gap=gap).view(np.int64) for gap in range(self.seed_gap + 1)]
 
-    def least_score(self, item_words: int) -> float:
-        needed = max(self.min_similarity * item_words, min(self.min_words, item_words))
+    def least_score(self, item_words: int, has_seed: bool = True) -> float:
+        min_words = self.min_words if has_seed else max(self.min_words, self.seed_words + 1)
+        needed = max(self.min_similarity * item_words, min(min_words, item_words))
         return MATCH * min(needed, self.sure_words)
 
 
@@ -151,15 +153,19 @@ def _index(benchmark: DataFrame, matching: Matching) -> _Index:
 def _find(docs: DataFrame, index: _Index, matching: Matching, doc_id: str, text: str) -> DataFrame:
     rows = docs.select(F.col(quoted(doc_id)).alias("doc_id"), text_of(text).alias("text"))
     found = stack(_passages(rows, block, matching) for block in index.blocks)
-    passages = checkpoint(found.withColumn("passage", F.monotonically_increasing_id()))
-    occurrences = passages.selectExpr("passage", "doc_id", "explode(ngrams) AS ngram")
-    seeds = measure(_seeds(index.ngrams, occurrences, matching))
-    candidates = occurrences.join(seeds.for_join, "ngram").select("passage", "item").distinct()
+    passages = checkpoint(found.withColumn("passage", F.unhex(F.sha2("text", 256))))
+    shared = measure(_shared_ngrams(index.ngrams, passages, matching))
+    occurrences = passages.select("passage", "ngrams").distinct().selectExpr("passage", "explode(ngrams) AS ngram")
+    candidates = (
+        occurrences.join(shared.for_join, "ngram").groupBy("passage", "item").agg(F.expr("any(is_seed) AS has_seed"))
+    )
 
-    pairs = candidates.join(index.items.for_join, "item").join(passages, "passage")
+    texts = passages.select("passage", "text").distinct()
+    pairs = candidates.join(index.items.for_join, "item").join(texts, "passage")
     best = "min(struct(-score AS rank, start, end, score, similarity)) AS best"
     return (
-        _aligned(pairs, matching)
+        look_up(passages.select("passage", "doc_id", "offset"), _aligned(pairs, matching), ["passage"], "inner")
+        .withColumns({edge: F.col("offset") + F.col(edge) for edge in ("start", "end")})
         .join(index.ids, "item")
         .groupBy("doc_id", "item_id")
         .agg(F.expr(best))
@@ -240,8 +246,9 @@ def _cut_passages(texts: list[str], wanted: _Block, matching: Matching) -> Itera
         yield owners[first], start, texts[owners[first]][start:stop], wanted.ngrams[np.unique(slots[first:end])]
 
 
-def _seeds(ngrams: DataFrame, occurrences: DataFrame, matching: Matching) -> DataFrame:
-    """Each item's n-grams that occur in the corpus, without its commonest."""
+def _shared_ngrams(ngrams: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
+    """Each item's n-grams that occur in the corpus. For all but its commonest, ``is_seed`` is true."""
+    occurrences = passages.selectExpr("doc_id", "explode(ngrams) AS ngram")
     frequencies = occurrences.groupBy("ngram").agg(F.expr("count(DISTINCT struct(doc_id)) AS n_docs"))
     counted = look_up(with_group_totals(ngrams, ["ngram"], "count(*) AS n_items"), frequencies, ["ngram"], "inner")
     ranked = counted.selectExpr(
@@ -249,7 +256,7 @@ def _seeds(ngrams: DataFrame, occurrences: DataFrame, matching: Matching) -> Dat
     )
     is_rare = F.expr("n_docs * n_items") <= matching.rare_pairs
     is_needed = F.col("at_least_as_common") > matching.common_share * F.col("n_ngrams")
-    return ranked.where(is_rare | is_needed).select("ngram", "item")
+    return ranked.select("ngram", "item", (is_rare | is_needed).alias("is_seed"))
 
 
 def _aligned(pairs: DataFrame, matching: Matching) -> DataFrame:
@@ -257,22 +264,24 @@ def _aligned(pairs: DataFrame, matching: Matching) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, _PASSAGES_AT_ONCE):
                 part = batch.slice(first, _PASSAGES_AT_ONCE)
-                copies = list(_copies(part["text"].to_pylist(), part["item_text"].to_pylist(), matching))
+                passages, items, has_seed = (part[name].to_pylist() for name in ("text", "item_text", "has_seed"))
+                copies = list(_copies(passages, items, has_seed, matching))
                 if copies:
                     rows, *columns = zip(*copies, strict=True)
-                    yield [*part.select(["doc_id", "item", "offset"]).take(list(rows)).columns, *columns]
+                    yield [*part.select(["passage", "item"]).take(list(rows)).columns, *columns]
 
-    id_type = pairs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, item binary, offset int, score int, similarity double, start int, end int"
-    copies = map_batches(pairs.select("doc_id", "item", "offset", "text", "item_text"), align, schema)
-    return copies.withColumns({edge: F.col("offset") + F.col(edge) for edge in ("start", "end")})
+    schema = "passage binary, item binary, score int, similarity double, start int, end int"
+    return map_batches(pairs.select("passage", "item", "has_seed", "text", "item_text"), align, schema)
 
 
-def _copies(passages: list[str], items: list[str], matching: Matching) -> Iterator[tuple]:
+def _copies(passages: list[str], items: list[str], has_seed: list[bool], matching: Matching) -> Iterator[tuple]:
     passage_words, item_words = Words(passages), Words(items)
     for row, first in enumerate(passage_words.bounds[:-1]):
-        item = item_words.of(row)
-        score, start, end = local_alignment(item, passage_words.of(row))
-        if score >= matching.least_score(len(item)):
+        item, passage = item_words.of(row), passage_words.of(row)
+        least_score = matching.least_score(len(item), has_seed[row])
+        if not has_seed[row] and score_ceiling(item, passage) < least_score:
+            continue
+        score, start, end = local_alignment(item, passage)
+        if score >= least_score:
             span = passage_words.starts[first + start], passage_words.ends[first + end - 1]
             yield row, score, score / (MATCH * len(item)), *span
