@@ -68,6 +68,14 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed():
     assert all(result[doc_id].sanitised == text and not result[doc_id].pii for doc_id, text in others)
 
 
+def test_a_term_counts_however_far_it_stands_from_the_entity():
+    body = prose(0, 200)
+    others = [(n, f"{body} quiet {n % 10}") for n in range(100, 200)]
+    signed = [(n, f"{body} {n} Quenby {EMAIL}" if n < 3 else f"Quenby {body} {n} {EMAIL}") for n in range(10)]
+    expected = [(n, text.replace("Quenby", "qu*").replace(EMAIL, "[EMAIL]")) for n, text in signed]
+    assert bag(sanitise(documents([*others, *signed])).select("doc_id", "sanitised")) == bag([*others, *expected])
+
+
 def test_disclosure_matches_brute_force_without_broadcasts():
     generator = random.Random(1)
     texts = []

@@ -1,7 +1,7 @@
 """Sanitising personal data, and the words that would give it away (after Sánchez and Batet, 2016).
 
 Masking an address achieves little if the surname beside it occurs with that address only. So every
-identifier is a protected *entity* c, and each *term* t near it is weighed by what it tells about c:
+identifier is a protected *entity* c, and each *term* t of its texts is weighed by what it tells about c:
 
     PMI(c; t) = log p(c | t) / p(c)        against the entity's information        IC(c) = -log p(c)
 
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from vaultwright.functions.sql import exprs
 from vaultwright.llm.identifiers import IDENTIFIER_KINDS, identifiers, may_hold_identifiers
-from vaultwright.llm.spans import let, matches, replace_spans, with_excerpts
+from vaultwright.llm.spans import let, matches, replace_spans
 from vaultwright.llm.workers import add_fields, text_of, unused_name
-from vaultwright.operators.joins import look_up
+from vaultwright.operators.joins import look_up, with_group_totals
 from vaultwright.sources.scratch import checkpoint, measure
 
 KINDS = (*IDENTIFIER_KINDS, "term")
@@ -42,7 +42,6 @@ class Disclosure:
     """When a term counts as giving an entity away.
 
     - ``max_share``: the share of the entity's information that a term must stay below.
-    - ``context``: how many code points before and after a mention count as near it.
     - ``min_texts``: in how many different texts the two must meet. Any word that occurs once would
       otherwise seem to identify whatever stands beside it.
     - ``generalise``: from a lower-case term to a broader class, such as a lookup in a taxonomy. The
@@ -50,7 +49,6 @@ class Disclosure:
     """
 
     max_share: float = 0.9
-    context: int = 100
     min_texts: int = 3
     generalise: Callable[[Column], Column] = first_letters
 
@@ -59,14 +57,14 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure(), text: str =
     """Add ``pii``, a list of ``start``, ``end``, ``kind`` and ``replacement``, and the ``sanitised`` text.
 
     The list is sorted by start. Identifiers become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``.
-    A revealing term, of kind ``term``, is replaced throughout every text in which it stands near its
+    A revealing term, of kind ``term``, is replaced throughout every text that also mentions its
     entity. A text without identifiers is never changed; a null one gives empty text and no spans.
     Repeated rows count towards the probabilities, but as one text towards ``min_texts``. An entity
     that every document mentions carries no information, so no term reveals it.
     """
     content = text_of(text)
     suspect = may_hold_identifiers(content)
-    texts = _texts_with_identifiers(docs.where(suspect).select(content.alias("text")))
+    texts = _texts_with_identifiers(docs.where(suspect).select(content.alias("text")), disclosure)
     revealing = _revealing_terms(texts, docs.select(content.alias("text")), disclosure)
 
     key, spans = unused_name("text_key"), unused_name("spans")
@@ -100,59 +98,67 @@ def _with_classes(terms: Column, disclosure: Disclosure) -> Column:
     return let(terms, extended)
 
 
-def _texts_with_identifiers(suspects: DataFrame) -> DataFrame:
-    """Per distinct text: ``text_key``, ``copies``, its ``mentions``, and the text with these ``blanked``."""
+def _texts_with_identifiers(suspects: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Per distinct text: ``text_key``, ``copies``, its ``mentions``, the text with these ``blanked``, the
+    ``terms`` of that, and the ``freed_terms`` among them, which only blanking parted from an identifier."""
     distinct = suspects.groupBy("text").agg(F.expr("count(*) AS copies"))
     found = add_fields(distinct, F.struct(identifiers(F.col("text")).alias("mentions"))).where("size(mentions) > 0")
     blanked = replace_spans(F.col("text"), F.col("mentions"), lambda span, length: F.repeat(F.lit(" "), length))
-    return checkpoint(
-        found.select(_text_key(F.col("text")).alias("text_key"), "copies", "mentions", blanked.alias("blanked"))
-    )
+    found = add_fields(found, F.struct(blanked.alias("blanked")))
+    found = add_fields(found, F.struct(_with_classes(_terms(F.col("blanked")), disclosure).alias("terms")))
+    freed = F.array_except("terms", _with_classes(_terms(F.col("text")), disclosure)).alias("freed_terms")
+    key = _text_key(F.col("text")).alias("text_key")
+    return checkpoint(found.select(key, "copies", "mentions", "blanked", "terms", freed))
+
 
+def _entities(texts: DataFrame) -> DataFrame:
+    """One row per text and ``entity``, with the number of documents that mention it, ``n_entity``.
 
-def _neighbours(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """One row per text, ``entity`` and ``term`` (or class of terms) near a mention of the entity."""
+    Entities found in only one text all have the same counts, so one row stands for them. A directory
+    then costs the number of its names, not that times the number of its addresses.
+    """
+    named = texts.selectExpr("text_key", "copies", "explode(array_distinct(mentions.entity)) AS entity")
+    hashed = named.withColumn("entity", F.xxhash64("entity"))
+    counted = with_group_totals(hashed, ["entity"], "sum(copies) AS n_entity", "count(*) AS n_texts")
+    stand_in = "IF(n_texts = 1, xxhash64(text_key), entity) AS entity"
+    return counted.selectExpr("text_key", "copies", stand_in, "n_entity").distinct()
 
-    def surroundings(cut: Callable[[Column, Column], Column]) -> Column:
-        def around(mention: Column) -> Column:
-            start = F.greatest(mention["start"] - disclosure.context, F.lit(0))
-            window = cut(start, mention["end"] + disclosure.context + 2)
-            return F.struct(F.xxhash64(mention["entity"]).alias("entity"), window.alias("window"))
 
-        return F.transform("mentions", around)
+def _term_counts(texts: DataFrame, corpus: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Per ``term`` (or class of terms), the number of documents that have it, ``n_term``."""
+    terms = F.explode(_with_classes(_terms(F.col("text")), disclosure)).alias("term")
+    held = corpus.select(terms, F.lit(1).alias("copies")).union(texts.selectExpr("explode(freed_terms)", "copies"))
+    return held.groupBy("term").agg(F.expr("sum(copies) AS n_term"))
 
-    # A window reaches one character further on each side, so a term at its edge is one that it cuts.
-    padded = F.concat(F.lit(" "), "blanked", F.lit(" "))
-    windows = texts.select("text_key", "copies", F.inline(with_excerpts(padded, surroundings)))
-    whole_terms = F.regexp_replace("window", rf"\A{_TERM}|{_TERM}\z", "")
-    terms = F.explode(_with_classes(_terms(whole_terms), disclosure)).alias("term")
-    return checkpoint(windows.select("text_key", "copies", "entity", terms).distinct())
+
+def _pairs(texts: DataFrame, term_counts: DataFrame, n_docs: int, disclosure: Disclosure) -> DataFrame:
+    """One row per text, ``entity`` and ``term`` anywhere in it that is rare enough to reveal the entity.
+
+    The two meet in ``n_entity`` documents at most, so a term in more than ``max_n_term`` cannot reach the threshold.
+    """
+    n_entity = F.col("n_entity")
+    max_n_term = F.ceil(n_entity * F.pow(n_docs / n_entity, 1 - disclosure.max_share))
+    entities = checkpoint(_entities(texts).where(n_entity < n_docs).withColumn("max_n_term", max_n_term))
+    limits = measure(entities.groupBy("text_key").agg(F.expr("max(max_n_term) AS max_n_term")))
+    terms = texts.join(limits.for_join, "text_key").selectExpr("text_key", "max_n_term", "explode(terms) AS term")
+    rare = look_up(terms, term_counts, ["term"], "inner").where("n_term <= max_n_term").drop("max_n_term")
+    return checkpoint(rare.join(entities, "text_key").where("n_term <= max_n_term").drop("max_n_term"))
 
 
 def _revealing_terms(texts: DataFrame, corpus: DataFrame, disclosure: Disclosure) -> DataFrame:
     """Per ``text_key``, each ``term`` that must go and its ``replacement``."""
-    neighbours = _neighbours(texts, disclosure)
-    meetings = checkpoint(
-        neighbours.groupBy("entity", "term")
+    n_docs = corpus.count()
+    pairs = _pairs(texts, _term_counts(texts, corpus, disclosure), n_docs, disclosure)
+    counted = (
+        pairs.groupBy("entity", "term", "n_entity", "n_term")
         .agg(*exprs("sum(copies) AS n_both", "count(*) AS n_texts"))
         .where(F.col("n_texts") >= disclosure.min_texts)
     )
-    entity_counts = (
-        texts.selectExpr("copies", "explode(array_distinct(mentions.entity)) AS entity")
-        .groupBy(F.xxhash64("entity").alias("entity"))
-        .agg(F.expr("sum(copies) AS n_entity"))
-    )
-    weighed = measure(meetings.select("term").distinct())
-    all_terms = corpus.select(F.explode(_with_classes(_terms(F.col("text")), disclosure)).alias("term"))
-    if weighed.fits_broadcast:
-        all_terms = all_terms.join(weighed.for_join, "term", "left_semi")
-    term_counts = all_terms.groupBy("term").agg(F.expr("count(*) AS n_term"))
 
-    information = F.log(F.lit(corpus.count()) / F.col("n_entity"))
+    information = F.log(n_docs / F.col("n_entity"))
     mutual_information = F.log(F.col("n_both") / F.col("n_term")) + information
-    counted = look_up(look_up(meetings, entity_counts, ["entity"], "inner"), term_counts, ["term"], "inner")
-    disclosing = counted.where((information > 0) & (mutual_information >= disclosure.max_share * information))
-    risky = neighbours.join(disclosing, ["entity", "term"], "left_semi")
+    disclosing = counted.where(mutual_information >= disclosure.max_share * information)
+    risky = pairs.join(disclosing, ["entity", "term"], "left_semi")
     risky = checkpoint(risky.select("text_key", "term").distinct())
 
     risky_classes = risky.selectExpr("text_key", "term AS class", "true AS class_is_risky")
