@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, odd_rows, prose, with_clashing
@@ -64,7 +65,7 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed():
     result = {row.doc_id: row for row in sanitise(documents([*others, *mentions, *copies])).collect()}
     assert result[1].sanitised == f"Write to ki* [REMOVED] [REMOVED] [EMAIL] today1.{' ' * 200}[REMOVED]"
     assert result[1].pii[0] == (9, 17, "term", "ki*")
-    assert result[4].sanitised == "Quenby pays with [CARD]"
+    assert result[4].sanitised == "[REMOVED] [REMOVED] [REMOVED] [CARD]"
     assert all(result[doc_id].sanitised == text and not result[doc_id].pii for doc_id, text in others)
 
 
@@ -76,6 +77,15 @@ def test_a_term_counts_however_far_it_stands_from_the_entity():
     assert bag(sanitise(documents([*others, *signed])).select("doc_id", "sanitised")) == bag([*others, *expected])
 
 
+@pytest.mark.parametrize("endings", [["."], [".", "!"], ["."] * 1000], ids=["one text", "two texts", "copies"])
+def test_a_name_gives_an_entity_away_in_any_number_of_texts(endings):
+    others = [(-n, f"the queen pays with zeal {n}") for n in range(2, 200)]
+    mentions = [(n, f"Quenby pays with {CARD}{ending}") for n, ending in enumerate(endings)]
+    expected = [(n, f"qu* pays with [CARD]{ending}") for n, ending in enumerate(endings)]
+    result = sanitise(documents([*others, *mentions, (-1, f"Zelnik{PHONE} {EMAIL}")]))
+    assert bag(result.select("doc_id", "sanitised")) == bag([*others, *expected, (-1, "ze*[PHONE] [EMAIL]")])
+
+
 def test_disclosure_matches_brute_force_without_broadcasts():
     generator = random.Random(1)
     texts = []
@@ -88,11 +98,11 @@ def test_disclosure_matches_brute_force_without_broadcasts():
     alone = Counter(value for entities, terms in parsed for value in (*entities, *terms))
     meetings = [[(entity, term) for entity in entities for term in terms] for entities, terms in parsed]
     together = Counter(pair for pairs in meetings for pair in pairs)
-    support = Counter(pair for pairs in dict(zip(texts, meetings)).values() for pair in pairs)
 
     def reveals(entity: str, term: str) -> bool:
         information = math.log(len(texts) / alone[entity])
-        return support[entity, term] >= 3 and math.log(together[entity, term] / alone[term]) >= -0.2 * information
+        given_term = (together[entity, term] + 0.5 * alone[entity] / len(texts)) / (alone[term] + 0.5)
+        return math.log(given_term) >= -0.2 * information
 
     expected = {(n, term) for n, pairs in enumerate(meetings) for entity, term in pairs if reveals(entity, term)}
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):

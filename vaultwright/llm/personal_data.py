@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.sql import exprs
 from vaultwright.llm.identifiers import IDENTIFIER_KINDS, identifiers, may_hold_identifiers
 from vaultwright.llm.spans import let, matches, replace_spans
 from vaultwright.llm.workers import add_fields, text_of, unused_name
@@ -42,14 +41,14 @@ class Disclosure:
     """When a term counts as giving an entity away.
 
     - ``max_share``: the share of the entity's information that a term must stay below.
-    - ``min_texts``: in how many different texts the two must meet. Any word that occurs once would
-      otherwise seem to identify whatever stands beside it.
+    - ``smoothing``: p(c | t) is estimated as if the term stood in this many more documents, which
+      mention the entity as often as any. That tempers what a few documents seem to show; 0 gives plain PMI.
     - ``generalise``: from a lower-case term to a broader class, such as a lookup in a taxonomy. The
       name of a class must not itself be a term. Where it gives null, the term is removed.
     """
 
     max_share: float = 0.9
-    min_texts: int = 3
+    smoothing: float = 0.5
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -59,7 +58,7 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure(), text: str =
     The list is sorted by start. Identifiers become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``.
     A revealing term, of kind ``term``, is replaced throughout every text that also mentions its
     entity. A text without identifiers is never changed; a null one gives empty text and no spans.
-    Repeated rows count towards the probabilities, but as one text towards ``min_texts``. An entity
+    Every row counts as a document, repeated or not, and one document can be enough. An entity
     that every document mentions carries no information, so no term reveals it.
     """
     content = text_of(text)
@@ -149,14 +148,12 @@ def _revealing_terms(texts: DataFrame, corpus: DataFrame, disclosure: Disclosure
     """Per ``text_key``, each ``term`` that must go and its ``replacement``."""
     n_docs = corpus.count()
     pairs = _pairs(texts, _term_counts(texts, corpus, disclosure), n_docs, disclosure)
-    counted = (
-        pairs.groupBy("entity", "term", "n_entity", "n_term")
-        .agg(*exprs("sum(copies) AS n_both", "count(*) AS n_texts"))
-        .where(F.col("n_texts") >= disclosure.min_texts)
-    )
+    counted = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.expr("sum(copies) AS n_both"))
 
-    information = F.log(n_docs / F.col("n_entity"))
-    mutual_information = F.log(F.col("n_both") / F.col("n_term")) + information
+    prior = F.col("n_entity") / n_docs
+    given_term = (F.col("n_both") + disclosure.smoothing * prior) / (F.col("n_term") + disclosure.smoothing)
+    information = -F.log(prior)
+    mutual_information = F.log(given_term) + information
     disclosing = counted.where(mutual_information >= disclosure.max_share * information)
     risky = pairs.join(disclosing, ["entity", "term"], "left_semi")
     risky = checkpoint(risky.select("text_key", "term").distinct())
