@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.small_model import catalog_tables
-from tests.support import recorded_plans, settings, write_tables
+from tests.support import bag, recorded_plans, settings, table, write_tables
 from vaultwright.plans import vault as jobs
 from vaultwright.sources.scratch import checkpoint
+from vaultwright.sources.stored import StoredTable
 from vaultwright.vault.loads import CheckedLoads
 
 MANY = 250_000
@@ -70,3 +71,11 @@ def test_hashes_are_never_shuffled_and_are_stored_compressed(spark, loads, targe
         jobs.Vault(spark, target).load(_guest_orders(5000), loads, "first")
     assert _shuffles(plans, "key_bucket") and not _shuffles(plans, "hash_key|hash_diff|link_key|hub_key_1|hub_key_2")
     assert 0 < sum(file.stat().st_size for file in Path(target, "hubs").rglob("*.parquet")) < 5000 * 55
+
+
+def test_keys_of_a_large_batch_are_not_copied_to_look_them_up(spark, target):
+    stored = StoredTable(spark, target, "name string", cluster_by=["name"])
+    stored.append(table("name string", [("1",), ("2",)]))
+    with recorded_plans() as plans:
+        found = stored.read(matching=spark.range(MANY).selectExpr("string(id) AS name"))
+    assert not plans and bag(found) == bag([("1",), ("2",)])
