@@ -79,3 +79,8 @@ def test_keys_of_a_large_batch_are_not_copied_to_look_them_up(spark, target):
     with recorded_plans() as plans:
         found = stored.read(matching=spark.range(MANY).selectExpr("string(id) AS name"))
     assert not plans and bag(found) == bag([("1",), ("2",)])
+
+
+def test_one_large_table_feeds_its_hubs_from_several_tasks(loads, cramped):
+    sizes = _rows_per_task(loads.read_from(_guest_orders(MANY), "hub", business_key="columns_1"))
+    assert sum(sizes) >= 2 * MANY and max(sizes) < 0.6 * sum(sizes)
