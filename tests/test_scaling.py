@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.small_model import catalog_tables
 from tests.support import bag, recorded_plans, settings, table, write_tables
+from vaultwright.plans import typed_vault
 from vaultwright.plans import vault as jobs
 from vaultwright.sources.scratch import checkpoint
 from vaultwright.sources.stored import StoredTable
@@ -84,3 +85,16 @@ def test_keys_of_a_large_batch_are_not_copied_to_look_them_up(spark, target):
 def test_one_large_table_feeds_its_hubs_from_several_tasks(loads, cramped):
     sizes = _rows_per_task(loads.read_from(_guest_orders(MANY), "hub", business_key="columns_1"))
     assert sum(sizes) >= 2 * MANY and max(sizes) < 0.6 * sum(sizes)
+
+
+def test_revenue_is_read_from_the_vault_without_its_hashes(spark, tmp_path, target):
+    data_dir = write_tables(
+        tmp_path / "typed",
+        nation=[(0, "Only", 0)],
+        customer=[(7, "Ann", 0, 0.0, None), (8, "Bo", None, 0.0, None)],
+        orders=[(key, payer, "O", 2.5, datetime(2020, 5, 1), None) for key, payer in enumerate([7, 7, 8, 9, None])],
+    )
+    typed_vault.load_typed_vault(spark, data_dir, target, datetime(2024, 1, 1))
+    revenue = typed_vault.yearly_revenue(spark, target)
+    assert not re.search("hash_key|hub_key", _plan(revenue))
+    assert bag(revenue) == bag([(2020, "Only", 2, 5)])

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwright.functions.keys import hash_key
 from vaultwright.functions.sql import exprs
 from vaultwright.functions.values import to_cents
 from vaultwright.loadconfig.tables import LoadConfig
@@ -70,24 +69,26 @@ def load_typed_vault(spark: SparkSession, data_dir: str, target: str, extracted_
 
 
 def yearly_revenue(spark: SparkSession, target: str) -> DataFrame:
-    """Orders and revenue per year and nation, from the newest versions and the links in force."""
+    """Orders and revenue per year and nation, from the newest versions and the links in force.
+
+    Rows are joined by their business keys, which are single numbers and far shorter than their hashes.
+    """
     vault = Vault(spark, target, folder_per_object=True)
     column_lists = {name: columns.split(",") for _, name, _, columns in SATELLITE_LOADS[1:]}
 
     def described(satellite: str, key: str, *columns: str) -> DataFrame:
         values = (f"attribute_values[{column_lists[satellite].index(c)}] AS {c}" for c in columns)
-        rows = vault.read(SATELLITE, satellite).selectExpr(f"hash_key AS {key}", "load_ts", *values)
+        rows = vault.read(SATELLITE, satellite).selectExpr(f"business_key[0] AS {key}", "load_ts", *values)
         return latest(rows, [key], ["load_ts"]).drop("load_ts")
 
-    def linked(rows: DataFrame, link: str, domain: str, to: str, hub: str, foreign_key: str) -> DataFrame:
-        pairs = vault.read(LINK, link).selectExpr(f"hub_key_2 AS {domain}", f"hub_key_1 AS {to}")
-        in_force = rows.withColumn(to, hash_key(F.lit(hub), F.array(foreign_key)))
-        return in_force.join(pairs, [domain, to], "left_semi")
+    def linked(rows: DataFrame, link: str, domain: str, to: str, foreign_key: str) -> DataFrame:
+        pairs = vault.read(LINK, link).selectExpr(f"key_2[0] AS {domain}", f"key_1[0] AS {to}")
+        return rows.withColumnRenamed(foreign_key, to).join(pairs, [domain, to], "left_semi")
 
     orders = described("H_ORDER_S_ORDER", "order_key", "o_orderdate", "o_totalprice", "o_custkey")
-    orders = linked(orders, "L_ORDER_CUSTOMER_PLACED_BY", "order_key", "customer_key", "H_CUSTOMER", "o_custkey")
+    orders = linked(orders, "L_ORDER_CUSTOMER_PLACED_BY", "order_key", "customer_key", "o_custkey")
     homes = described("H_CUSTOMER_S_CUSTOMER", "customer_key", "c_nationkey")
-    homes = linked(homes, "L_CUSTOMER_NATION_LIVES_IN", "customer_key", "nation_key", "H_NATION", "c_nationkey")
+    homes = linked(homes, "L_CUSTOMER_NATION_LIVES_IN", "customer_key", "nation_key", "c_nationkey")
     residents = look_up(homes, described("H_NATION_S_NATION", "nation_key", "n_name"), ["nation_key"], "inner")
     return (
         look_up(orders, residents, ["customer_key"], "inner")
