@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.small_model import catalog_tables
 from tests.support import bag, recorded_plans, settings, table, write_tables
+from vaultwright.catalog.model import Catalog
+from vaultwright.lineage.suggestions import suggest_attributes
 from vaultwright.plans import typed_vault
 from vaultwright.plans import vault as jobs
 from vaultwright.sources.scratch import checkpoint
@@ -98,3 +100,12 @@ def test_revenue_is_read_from_the_vault_without_its_hashes(spark, tmp_path, targ
     revenue = typed_vault.yearly_revenue(spark, target)
     assert not re.search("hash_key|hub_key", _plan(revenue))
     assert bag(revenue) == bag([(2020, "Only", 2, 5)])
+
+
+def test_clues_travel_without_the_ids_of_columns_and_attributes(spark, model):
+    with recorded_plans() as plans:
+        suggestions = suggest_attributes(Catalog.read(spark, model), F.lit(True))
+    gathering = re.findall(r".*collect_list.*", _plan(suggestions))
+    assert gathering and not re.search("source_id|attribute_id", "\n".join(gathering))
+    assert "".join(plans).count("EqualTo(side,FROM)") == 1
+    assert {size for _, size in suggestions.groupBy("column_id").count().collect()} == {3}

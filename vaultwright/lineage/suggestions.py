@@ -4,12 +4,13 @@ A *clue* is something known of a column (its name, a word or some letters of it,
 table's name or one word of that. The business model and the existing mappings vote on the
 attributes that each clue points to, and an attribute scores by its best clue. So the first few
 attributes of each clue are all that the exact ranking needs, and columns are never compared with
-attributes pair by pair.
+attributes pair by pair. A column has dozens of clues, so columns and attributes travel as numbers
+and get their ids back at the end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultwright.catalog.model import Catalog
@@ -38,45 +39,72 @@ def suggest_attributes(catalog: Catalog, held_out: Column, count: int = 3) -> Da
 
     ``held_out`` is a condition on ``table_id``. The mappings of such columns are not learned from.
     """
-    targets = checkpoint(_targets(catalog))
-    mappings = catalog.inputs.join(targets, "resource_id", "left_semi").select("resource_id", "source_id").distinct()
+    in_order = catalog.entity_attributes.orderBy("attribute_id")
+    attributes = checkpoint(_numbered(in_order, "attribute_no", "attribute_id"))
+    targets = checkpoint(_targets(catalog, attributes))
+    mappings = (
+        _by_lesson(catalog.inputs)
+        .join(targets, "lesson", "left_semi")
+        .groupBy("source_id")
+        .agg(F.expr("collect_set(lesson) AS lessons"))
+    )
     columns = checkpoint(
         named_source_columns(catalog)
-        .join(mappings.selectExpr("source_id", "true AS is_mapped").distinct(), "source_id", "left")
-        .withColumn("held_out", held_out & F.isnotnull("is_mapped"))
+        .join(mappings, "source_id", "left")
+        .withColumn("held_out", held_out & F.isnotnull("lessons"))
+        .transform(_numbered, "column_no", "source_id", "held_out")
+        .drop("table_id")
     )
     # An attribute's own name teaches like a transformation of one column into that attribute.
-    declared = catalog.entity_attributes.select(
-        *exprs("xxhash64('declared', attribute_id) AS lesson", "attribute_id", "entity_id", "1L AS n_targets"),
+    declared = attributes.select(
+        *exprs("xxhash64('declared', attribute_id) AS lesson", "attribute_no", "entity_id", "1L AS n_targets"),
         F.expr("attribute_ordinal AS ordinal"),
         singular_words("entity_label").alias("owner_words"),
         column_words("attribute_label").alias("column_words"),
     )
-    lesson = F.xxhash64(F.lit("mapped"), "resource_id")
-    learned = columns.where("NOT held_out").join(mappings, "source_id").withColumn("lesson", lesson)
+    learned = columns.where("NOT held_out").withColumn("lesson", F.explode("lessons"))
     examples = checkpoint(stack([declared, learned]).select("lesson", "ordinal", "owner_words", "column_words"))
-    answers = stack([declared, targets.withColumn("lesson", lesson)])
-    answers = checkpoint(answers.select("lesson", "attribute_id", "entity_id", "n_targets"))
+    answers = stack([declared, targets]).select("lesson", "attribute_no", "entity_id", "n_targets")
 
-    best_distinct = f"slice(array_distinct(offers.attribute_id), 1, {count})"
+    asked = columns.where("lessons IS NULL OR held_out")
+    fallback = _most_mapped(_votes(examples, answers), count)
+    best_distinct = f"slice(array_distinct(offers.attribute_no), 1, {count})"
     return (
-        _offers(columns.where("is_mapped IS NULL OR held_out"), examples, answers, count)
-        .selectExpr("*", f"posexplode({best_distinct}) AS (index, attribute_id)")
+        asked.groupBy("column_no")
+        .agg(*exprs("first(source_id) AS column_id", "first(held_out) AS held_out"))
+        .join(_offers(asked, examples, answers, count), "column_no", "left")
+        .withColumn("offers", F.sort_array(F.concat(F.coalesce("offers", F.array()), fallback), asc=False))
+        .selectExpr("*", f"posexplode({best_distinct}) AS (index, attribute_no)")
         .selectExpr(
-            "source_id AS column_id",
+            "column_id",
             "index + 1 AS suggestion_rank",
-            "attribute_id",
-            "offers[array_position(offers.attribute_id, attribute_id) - 1].score AS score",
+            "attribute_no",
+            "offers[array_position(offers.attribute_no, attribute_no) - 1].score AS score",
             "held_out",
         )
+        .join(attributes, "attribute_no")
+        .select("column_id", "suggestion_rank", "attribute_id", "score", "held_out")
+    )
+
+
+def _numbered(rows: DataFrame, name: str, *key: str) -> DataFrame:
+    """Give each key a number. Those of sorted rows rise with the key, so both break ties alike."""
+    return rows.withColumn(name, F.monotonically_increasing_id()).withColumn(
+        name, F.min(name).over(Window.partitionBy(*key))
     )
 
 
-def _targets(catalog: Catalog) -> DataFrame:
+def _by_lesson(ends: DataFrame) -> DataFrame:
+    """The ends of transformations, each transformation named by its hash, the ``lesson``."""
+    lesson = F.xxhash64(F.lit("mapped"), "resource_id")
+    return ends.dropna(subset="resource_id").withColumn("lesson", lesson).drop("resource_id")
+
+
+def _targets(catalog: Catalog, attributes: DataFrame) -> DataFrame:
     """The attributes that each transformation feeds, and ``n_targets``, how many they are."""
-    fed = catalog.outputs.selectExpr("resource_id", "target_id AS attribute_id").distinct()
-    targets = fed.join(catalog.entity_attributes.select("attribute_id", "entity_id"), "attribute_id")
-    return with_group_totals(targets, ["resource_id"], "count(*) AS n_targets")
+    fed = _by_lesson(catalog.outputs).withColumnRenamed("target_id", "attribute_id").distinct()
+    targets = fed.join(attributes, "attribute_id").select("lesson", "attribute_no", "entity_id")
+    return with_group_totals(targets, ["lesson"], "count(*) AS n_targets")
 
 
 def _votes(examples: DataFrame, answers: DataFrame, *keys: str) -> DataFrame:
@@ -87,19 +115,20 @@ def _votes(examples: DataFrame, answers: DataFrame, *keys: str) -> DataFrame:
     """
     counted = examples.groupBy("lesson", *keys).agg(F.expr("count(*) AS examples"))
     shares = "double(sum(CAST(examples / n_targets AS decimal(28, 12)))) AS votes"
-    return look_up(counted, answers, ["lesson"], "inner").groupBy(*keys, "attribute_id").agg(F.expr(shares))
+    return look_up(counted, answers, ["lesson"], "inner").groupBy(*keys, "attribute_no").agg(F.expr(shares))
 
 
 def _offers(columns: DataFrame, examples: DataFrame, answers: DataFrame, count: int) -> DataFrame:
-    """Per column, the scored leaders of all its clues, best first: a few for each word of its names."""
-    clues = _clues(columns.selectExpr("*", "owner_words AS telling_words"), "source_id", "held_out")
-    scored = "transform(leaders, leader -> struct(trust * leader.share AS score, leader.attribute_id))"
-    fallback = _most_mapped(_votes(examples, answers), count)
+    """Per column with a known clue, the scored leaders of all its clues: a few for each word of its names."""
+    clues = _clues(columns.selectExpr("*", "owner_words AS telling_words"), "column_no")
+    scored = "transform(leaders, leader -> struct(trust * leader.share AS score, leader.attribute_no))"
     return (
-        look_up(clues, _leaders(examples, answers, count), ["clue"])
-        .groupBy("source_id", "held_out")
-        .agg(F.expr(f"flatten(collect_list({scored})) AS offers"))
-        .withColumn("offers", F.sort_array(F.concat("offers", fallback), asc=False))
+        look_up(clues, _leaders(examples, answers, count), ["clue"], "inner")
+        .selectExpr("column_no", f"{scored} AS offers")
+        # Lists do not shrink by being collected before the shuffle, which would only cost a sort.
+        .repartition("column_no")
+        .groupBy("column_no")
+        .agg(F.expr("flatten(collect_list(offers)) AS offers"))
     )
 
 
@@ -131,15 +160,15 @@ def _leaders(examples: DataFrame, answers: DataFrame, count: int) -> DataFrame:
         .groupBy("owner_words")
         .agg(F.expr("array(min_by(word, (entities, index))) AS telling_words"))
     )
-    place = "row_number() OVER (PARTITION BY clue ORDER BY votes DESC, attribute_id DESC) AS place"
-    with_share = "leader -> struct(leader.attribute_id, leader.votes / all_votes AS share)"
+    place = "row_number() OVER (PARTITION BY clue ORDER BY votes DESC, attribute_no DESC) AS place"
+    with_share = "leader -> struct(leader.attribute_no, leader.votes / all_votes AS share)"
     clues = checkpoint(_clues(look_up(examples, telling, ["owner_words"], "inner"), "lesson").drop("trust"))
     return (
         _votes(clues, answers, "clue")
         .selectExpr("*", place)
         .where(f"place <= {count}")
         .groupBy("clue")
-        .agg(F.expr("collect_list(struct(attribute_id, votes)) AS leaders"))
+        .agg(F.expr("collect_list(struct(attribute_no, votes)) AS leaders"))
         .join(clues.groupBy("clue").agg(F.expr("count(*) AS all_votes")), "clue")
         .selectExpr("clue", f"transform(leaders, {with_share}) AS leaders")
     )
@@ -147,6 +176,6 @@ def _leaders(examples: DataFrame, answers: DataFrame, count: int) -> DataFrame:
 
 def _most_mapped(votes: DataFrame, count: int) -> Column:
     """The attributes to offer when the clues give too few, as an array of ``count`` at most."""
-    popular = votes.orderBy(F.desc("votes"), F.desc("attribute_id"))
-    offer = f"struct({_TRUST_IN_POPULARITY}D * votes / (votes + 1) AS score, attribute_id)"
+    popular = votes.orderBy(F.desc("votes"), F.desc("attribute_no"))
+    offer = f"struct({_TRUST_IN_POPULARITY}D * votes / (votes + 1) AS score, attribute_no)"
     return popular.limit(count).selectExpr(f"collect_list({offer})").scalar()
