@@ -18,7 +18,7 @@ from vaultwright.plans import typed_vault
 from vaultwright.plans import vault as jobs
 from vaultwright.sources.scratch import checkpoint
 from vaultwright.sources.stored import StoredTable
-from vaultwright.vault.loads import CheckedLoads
+from vaultwright.vault.loads import CheckedLoads, offered_rows
 
 MANY = 250_000
 
@@ -109,3 +109,8 @@ def test_clues_travel_without_the_ids_of_columns_and_attributes(spark, model):
     assert gathering and not re.search("source_id|attribute_id", "\n".join(gathering))
     assert "".join(plans).count("EqualTo(side,FROM)") == 1
     assert {size for _, size in suggestions.groupBy("column_id").count().collect()} == {3}
+
+
+def test_pairs_of_one_large_link_are_chosen_in_several_tasks(loads, cramped):
+    sizes = _rows_per_task(offered_rows(_guest_orders(2 * MANY), _only(loads, "link")))
+    assert sum(sizes) == 2 * MANY and max(sizes) < 0.8 * sum(sizes)
