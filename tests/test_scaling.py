@@ -18,6 +18,7 @@ from vaultwright.plans import typed_vault
 from vaultwright.plans import vault as jobs
 from vaultwright.sources.scratch import checkpoint
 from vaultwright.sources.stored import StoredTable
+from vaultwright.vault.audits import reconcile
 from vaultwright.vault.loads import CheckedLoads, offered_rows
 
 MANY = 250_000
@@ -114,3 +115,12 @@ def test_clues_travel_without_the_ids_of_columns_and_attributes(spark, model):
 def test_pairs_of_one_large_link_are_chosen_in_several_tasks(loads, cramped):
     sizes = _rows_per_task(offered_rows(_guest_orders(2 * MANY), _only(loads, "link")))
     assert sum(sizes) == 2 * MANY and max(sizes) < 0.8 * sum(sizes)
+
+
+def test_reconciled_keys_are_dealt_by_their_number_and_copies_count_once(cramped):
+    schema = "stage_schema string, stage_table string, hub_name string, bk_source_column_list string"
+    hub_loads = table(schema, [("STG", "ORDERS", "H_ORDER", "O_KEY"), ("STG", "ORDERS", "H_CUSTOMER", "O_BILL")])
+    account = reconcile(_guest_orders(MANY // 2, copies=2), hub_loads)
+    (shuffle,) = _shuffles([_plan(account)], r"hub_name#\d+, _share")
+    assert "REPARTITION_BY_NUM" in shuffle and not _shuffles([_plan(account)], "record_id")
+    assert bag(account.drop(*hub_loads.columns)) == bag((MANY, MANY // 2, 0, keys, keys) for keys in (1, MANY // 2))

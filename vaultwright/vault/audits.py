@@ -12,11 +12,12 @@ from vaultwright.functions.sql import exprs
 from vaultwright.loadconfig.tables import STAGE_TABLE
 from vaultwright.operators.joins import join_metadata, look_up
 from vaultwright.operators.sets import stack
+from vaultwright.operators.spread import SHARE
 from vaultwright.operators.timeline import Timeline
 from vaultwright.sources.inputs import literal_table
 from vaultwright.sources.scratch import checkpoint
 from vaultwright.vault.loads import is_complete, read_fields
-from vaultwright.vault.staging import key_mentions
+from vaultwright.vault.staging import key_mentions, stage_spread
 
 KeyFields = Mapping[str, Sequence[str]]
 
@@ -26,13 +27,21 @@ def reconcile(records: DataFrame, hub_loads: DataFrame) -> DataFrame:
     hub_loads = checkpoint(hub_loads)
     load = [*STAGE_TABLE, "hub_name", "bk_source_column_list"]
     runnable = hub_loads.selectExpr(*load, "split(bk_source_column_list, ',') AS business_key").distinct()
-    per_key = (
-        read_fields(records, runnable, ["business_key"])
-        .groupBy(*load, "business_key")
+    stage = stage_spread(records)
+    # All copies of a record are in one share, so the shares' distinct counts add up.
+    per_share = (
+        read_fields(records, runnable, ["business_key"], stage)
+        .groupBy(*load, SHARE, "business_key")
         .agg(*exprs("count(*) AS deliveries", "count(DISTINCT record_id) AS records"))
     )
+    hubs = stage.feeding(runnable, ["hub_name"])
+    per_key = (
+        hubs.deal(per_share, "business_key")
+        .groupBy(*load, SHARE, "business_key")
+        .agg(*exprs("sum(deliveries) AS deliveries", "sum(records) AS records"))
+    )
     # By now a key has one row per load of its hub, however many records carried it.
-    table, same_key = "struct(stage_schema, stage_table)", "(PARTITION BY hub_name, business_key)"
+    table, same_key = "struct(stage_schema, stage_table)", f"(PARTITION BY hub_name, {SHARE}, business_key)"
     totals = (
         per_key.selectExpr(
             "*",
