@@ -124,3 +124,11 @@ def test_reconciled_keys_are_dealt_by_their_number_and_copies_count_once(cramped
     (shuffle,) = _shuffles([_plan(account)], r"hub_name#\d+, _share")
     assert "REPARTITION_BY_NUM" in shuffle and not _shuffles([_plan(account)], "record_id")
     assert bag(account.drop(*hub_loads.columns)) == bag((MANY, MANY // 2, 0, keys, keys) for keys in (1, MANY // 2))
+
+
+def test_satellite_states_are_not_checkpointed(spark, loads, target, monkeypatch):
+    records, saved = _guest_orders(10), []
+    save = type(records).checkpoint
+    monkeypatch.setattr(type(records), "checkpoint", lambda frame: saved.extend(frame.columns) or save(frame))
+    added = jobs.Vault(spark, target).load(records, _only(loads, "satellite"), "first")
+    assert "attribute_values" not in saved and added.first().added_rows == 10
