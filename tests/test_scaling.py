@@ -18,6 +18,7 @@ from vaultwright.plans import typed_vault
 from vaultwright.plans import vault as jobs
 from vaultwright.sources.scratch import checkpoint
 from vaultwright.sources.stored import StoredTable
+from vaultwright.vault.advice import link_cardinalities
 from vaultwright.vault.audits import reconcile
 from vaultwright.vault.loads import CheckedLoads, offered_rows
 
@@ -132,3 +133,9 @@ def test_satellite_states_are_not_checkpointed(spark, loads, target, monkeypatch
     monkeypatch.setattr(type(records), "checkpoint", lambda frame: saved.extend(frame.columns) or save(frame))
     added = jobs.Vault(spark, target).load(records, _only(loads, "satellite"), "first")
     assert "attribute_values" not in saved and added.first().added_rows == 10
+
+
+def test_partners_are_counted_across_shares_in_tasks_sized_by_their_number(loads, cramped):
+    counts = link_cardinalities(_guest_orders(60_000, copies=2), loads)
+    assert not _shuffles([_plan(counts)], "domain_key|range_key|key")
+    assert bag(counts.drop("link_name")) == bag([(60_000, 1, 60_000, 60_000, 1, 0, 0)])

@@ -9,8 +9,8 @@ from vaultwright.functions.sql import exprs
 from vaultwright.loadconfig.tables import STAGE_TABLE
 from vaultwright.operators.joins import look_up
 from vaultwright.operators.timeline import Timeline, latest
-from vaultwright.sources.scratch import checkpoint
 from vaultwright.vault.loads import LINK, SATELLITE, CheckedLoads, is_complete
+from vaultwright.vault.staging import stage_spread
 
 _SATELLITE_LOAD = [*STAGE_TABLE, "sat_name"]
 
@@ -70,23 +70,29 @@ def link_cardinalities(records: DataFrame, loads: CheckedLoads) -> DataFrame:
     join multiplies rows. Otherwise it is *changing*, and the link needs periods of validity.
     """
     keys = {"range_key": "columns_1", "domain_key": "columns_2"}
-    given = loads.read_from(records, LINK, "object_name AS link_name", **keys)
-    extraction = ["link_name", "domain_key", "record_source", "load_ts"]
-    complete = given.where(" AND ".join(map(is_complete, keys)))
-    sightings = checkpoint(complete.select(*extraction, "range_key").distinct())
-    concurrent = (
-        sightings.groupBy(*extraction)
-        .count()
-        .groupBy("link_name")
-        .agg(F.expr("count(DISTINCT IF(count > 1, domain_key, NULL)) AS concurrent_domains"))
+    stage = stage_spread(records)
+    links = stage.feeding(loads.runnable(LINK).withColumnRenamed("object_name", "link_name"), ["link_name"])
+    given = loads.read_from(records, LINK, "object_name AS link_name", stage=stage, **keys)
+    # Each sighting of a domain key counts twice: under its range key, and under its extraction.
+    sightings = given.where(" AND ".join(["link_name IS NOT NULL", *map(is_complete, keys)])).selectExpr(
+        *stage.part,
+        "link_name",
+        "domain_key",
+        """stack(2, range_key, NULL, NULL, NULL, NULL, struct(record_source, load_ts), range_key, range_key)
+           AS (partner, extraction, lowest, highest)""",
     )
-    partners = (
-        sightings.select("link_name", *keys)
-        .distinct()
-        .selectExpr("link_name", "stack(2, true, range_key, false, domain_key) AS (is_range, key)")
-        .groupBy("link_name", "is_range", "key")
-        .agg(F.expr("count(*) AS partners"))
+    ends = (
+        links.combine(sightings, stage, ["domain_key", "partner", "extraction"], lowest="min", highest="max")
+        .where("partner IS NOT NULL OR lowest <> highest")
+        .selectExpr(
+            *links.part,
+            "IF(partner IS NULL, 0, 1) AS partners",
+            "partner IS NULL AS concurrent",
+            "stack(2, true, partner, false, domain_key) AS (is_range, key)",
+        )
+        .where("key IS NOT NULL")
     )
+    partners = links.combine(ends, links, ["is_range", "key"], partners="sum", concurrent="any")
     totals = partners.groupBy("link_name").agg(
         *exprs(
             "sum(partners) FILTER (WHERE is_range) AS pairs",
@@ -95,7 +101,8 @@ def link_cardinalities(records: DataFrame, loads: CheckedLoads) -> DataFrame:
             "max(partners) FILTER (WHERE is_range) AS max_domains_per_range",
             "max(partners) FILTER (WHERE NOT is_range) AS max_ranges_per_domain",
             "count_if(NOT is_range AND partners > 1) AS several",
+            "count_if(concurrent) AS concurrent_domains",
         )
     )
     changing = F.expr("several - concurrent_domains")
-    return totals.join(concurrent, "link_name").withColumn("changing_domains", changing).drop("several")
+    return totals.withColumn("changing_domains", changing).drop("several")
