@@ -21,6 +21,7 @@ from vaultwright.sources.stored import StoredTable
 from vaultwright.vault.advice import link_cardinalities
 from vaultwright.vault.audits import reconcile
 from vaultwright.vault.loads import CheckedLoads, offered_rows
+from vaultwright.vault.staging import validate
 
 MANY = 250_000
 
@@ -139,3 +140,14 @@ def test_partners_are_counted_across_shares_in_tasks_sized_by_their_number(loads
     counts = link_cardinalities(_guest_orders(60_000, copies=2), loads)
     assert not _shuffles([_plan(counts)], "domain_key|range_key|key")
     assert bag(counts.drop("link_name")) == bag([(60_000, 1, 60_000, 60_000, 1, 0, 0)])
+
+
+def test_one_large_table_is_validated_in_several_tasks_and_copies_meet(cramped):
+    checked = validate(
+        _guest_orders(MANY // 2, copies=2),
+        table("load_config", [("STG", "FULL")]),
+        table("info_tables", [("STG", "ORDERS")]),
+        table("info_columns", [("STG", "ORDERS", name, 1) for name in ("O_KEY", "O_BILL", "O_TOTAL")]),
+    )
+    sizes = _rows_per_task(checked.where("outcome = 'clean'"))
+    assert sum(sizes) == MANY // 2 and max(sizes) < 0.6 * sum(sizes)

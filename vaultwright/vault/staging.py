@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.functions.values import timestamp
 from vaultwright.loadconfig.tables import STAGE_TABLE
-from vaultwright.operators.joins import join_metadata
+from vaultwright.operators.joins import look_up
 from vaultwright.operators.spread import Spread
 
 RECORD_SOURCE = "stage_schema || '.' || stage_table AS record_source"
@@ -114,9 +114,10 @@ def validate(
         "coalesce(expected, array()) AS expected",
     )
     registered = load_config.selectExpr("stage_schema", "true AS registered").distinct()
-    described = join_metadata(
-        join_metadata(records, layouts, STAGE_TABLE, "left"), registered, ["stage_schema"], "left"
-    )
+    stage = stage_spread(records)
+    tables = stage.sizes.select(*STAGE_TABLE).join(layouts, STAGE_TABLE, "left")
+    tables = look_up(tables, registered, ["stage_schema"])
+    described = join_tables(records, stage, tables, "left").dropDuplicates(["record_id", *stage.part])
     unknown = "array_except(map_keys(payload), expected)"
     missing = "array_except(expected, map_keys(payload))"
     checked = described.selectExpr(
@@ -134,4 +135,4 @@ def validate(
                                     WHEN 'missing_column' THEN {missing}
                                     ELSE array() END) AS column_names""",
         f"IF(problem IS NULL, '{CLEAN}', '{QUARANTINED}') AS outcome",
-    ).dropDuplicates(["record_id"])
+    )
