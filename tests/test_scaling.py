@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import ExitStack
 from datetime import datetime
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from vaultwright.catalog.model import Catalog
 from vaultwright.lineage.suggestions import suggest_attributes
 from vaultwright.plans import typed_vault
 from vaultwright.plans import vault as jobs
-from vaultwright.sources.scratch import checkpoint
+from vaultwright.sources.scratch import checkpoint, small_splits
 from vaultwright.sources.stored import StoredTable
 from vaultwright.vault.advice import link_cardinalities
 from vaultwright.vault.audits import reconcile
@@ -92,6 +93,28 @@ def test_one_large_table_feeds_its_hubs_from_several_tasks(loads, cramped):
     assert sum(sizes) >= 2 * MANY and max(sizes) < 0.6 * sum(sizes)
 
 
+def test_a_large_stage_file_is_shuffled_from_several_tasks(spark, loads, tmp_path, target):
+    padded = _guest_orders(MANY).withColumn("padding", F.expr("sha2(string(record_id), 384)"))
+    padded.write.option("parquet.block.size", 2**20).parquet(str(tmp_path / "stage"), compression="none")
+    one_key_per_task = F.expr("map('O_KEY', string(spark_partition_id()))")
+    records = spark.read.parquet(str(tmp_path / "stage")).withColumn("payload", one_key_per_task)
+    with settings({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionBytes": "1g"}):
+        added = jobs.Vault(spark, target).load(records, _only(loads, "hub"), "first")
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert added.first().added_rows >= 3
+
+
+@pytest.mark.parametrize("own, used", [("1g", 8 * 2**20), ("1m", 2**20)])
+def test_splits_stay_small_until_the_last_of_overlapping_jobs_ends(spark, own, used):
+    name = "spark.sql.files.maxPartitionBytes"
+    with settings({name: own}), ExitStack() as first:
+        first.enter_context(small_splits(spark))
+        with small_splits(spark):
+            first.close()
+            assert spark.conf.get(name) == str(used)
+        assert spark.conf.get(name) == own
+
+
 def test_revenue_is_read_from_the_vault_without_its_hashes(spark, tmp_path, target):
     data_dir = write_tables(
         tmp_path / "typed",
@@ -151,3 +174,22 @@ def test_one_large_table_is_validated_in_several_tasks_and_copies_meet(cramped):
     )
     sizes = _rows_per_task(checked.where("outcome = 'clean'"))
     assert sum(sizes) == MANY // 2 and max(sizes) < 0.6 * sum(sizes)
+
+
+def test_a_table_that_feeds_many_hubs_is_read_in_several_tasks(loads, cramped):
+    hubs = loads.runnable("hub").where("stage_table = 'ORDERS' AND columns_1 = array('O_KEY')").limit(1)
+    many = CheckedLoads(hubs.withColumn("hub_number", F.expr("explode(sequence(1, 250))")), ["hub"])
+    sizes = _rows_per_task(many.read_from(_guest_orders(4000), "hub", "hub_number", business_key="columns_1"))
+    assert sum(sizes) == 250 * 4000 and max(sizes) < 0.6 * sum(sizes)
+
+
+def test_a_large_link_is_sorted_and_stored_in_several_tasks_and_a_small_one_in_one(spark, loads, target, cramped):
+    vault, links = jobs.Vault(spark, target), _only(loads, "link")
+    vault.load(_guest_orders(10), links, "small")
+    vault.load(_guest_orders(2 * MANY), links, "large")
+    small, large = (
+        [size for _, size in spark.read.parquet(folder).groupBy(F.input_file_name()).count().collect()]
+        for folder in vault.table("link").folders()
+    )
+    assert small == [10]
+    assert sum(large) == 2 * MANY - 10 and max(large) < 0.7 * sum(large)
