@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.small_model import catalog_tables
 from tests.support import bag, recorded_plans, settings, table, write_tables
 from vaultwright.catalog.model import Catalog
+from vaultwright.lineage.mappings import load_edges
 from vaultwright.lineage.suggestions import suggest_attributes
 from vaultwright.plans import typed_vault
 from vaultwright.plans import vault as jobs
@@ -193,3 +194,14 @@ def test_a_large_link_is_sorted_and_stored_in_several_tasks_and_a_small_one_in_o
     )
     assert small == [10]
     assert sum(large) == 2 * MANY - 10 and max(large) < 0.7 * sum(large)
+
+
+def test_a_large_catalog_is_joined_in_several_tasks_and_the_session_keeps_its_settings(spark, model, cramped):
+    small = Catalog.read(spark, model)
+    copies = 2 * MANY // small.transform_ends.count()
+    ends = small.transform_ends.withColumn("copy", F.expr(f"explode(sequence(1, {copies}))"))
+    ends = ends.withColumn("resource_id", F.expr("md5(resource_id || '/' || copy)"))
+    own = spark.conf.getAll
+    sizes = _rows_per_task(load_edges(Catalog(small.objects, small.associations, ends)))
+    assert sum(sizes) == copies * load_edges(small).count() and max(sizes) < 0.7 * sum(sizes)
+    assert spark.conf.getAll == own
