@@ -22,7 +22,7 @@ from vaultwright.sources.scratch import checkpoint, small_splits
 from vaultwright.sources.stored import StoredTable
 from vaultwright.vault.advice import link_cardinalities
 from vaultwright.vault.audits import reconcile
-from vaultwright.vault.loads import CheckedLoads, offered_rows
+from vaultwright.vault.loads import CheckedLoads, new_rows, offered_rows
 from vaultwright.vault.staging import validate
 
 MANY = 250_000
@@ -205,3 +205,17 @@ def test_a_large_catalog_is_joined_in_several_tasks_and_the_session_keeps_its_se
     sizes = _rows_per_task(load_edges(Catalog(small.objects, small.associations, ends)))
     assert sum(sizes) == copies * load_edges(small).count() and max(sizes) < 0.7 * sum(sizes)
     assert spark.conf.getAll == own
+
+
+def test_pairs_are_compared_with_a_large_stored_link_in_several_tasks(spark, loads, target, cramped, monkeypatch):
+    vault, links, sizes = jobs.Vault(spark, target), _only(loads, "link"), []
+
+    def counted(*arguments) -> DataFrame:
+        rows = new_rows(*arguments)
+        sizes.extend(_rows_per_task(rows))
+        return rows
+
+    vault.load(_guest_orders(MANY), links, "first")
+    monkeypatch.setattr(jobs, "new_rows", counted)
+    added = vault.load(_guest_orders(MANY + 1000), links, "second")
+    assert added.first().added_rows == sum(sizes) == 1000 and max(sizes) < 0.7 * sum(sizes)
