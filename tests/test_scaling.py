@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from contextlib import ExitStack
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -22,7 +23,7 @@ from vaultwright.sources.scratch import checkpoint, small_splits
 from vaultwright.sources.stored import StoredTable
 from vaultwright.vault.advice import link_cardinalities
 from vaultwright.vault.audits import reconcile
-from vaultwright.vault.loads import CheckedLoads, new_rows, offered_rows
+from vaultwright.vault.loads import KINDS, CheckedLoads, new_rows, offered_rows
 from vaultwright.vault.staging import validate
 
 MANY = 250_000
@@ -66,8 +67,14 @@ def _rows_per_task(rows: DataFrame) -> list[int]:
     return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def _files(folder: str) -> list[tuple[int, int, int]]:
+    """The first bucket, the last bucket and the number of rows of each file."""
+    per_file = SparkSession.active().read.parquet(folder).groupBy(F.input_file_name())
+    return sorted(row[1:] for row in per_file.agg(F.min("key_bucket"), F.max("key_bucket"), F.count("*")).collect())
+
+
 def _shuffles(plans: list[str], column: str) -> list[str]:
-    return re.findall(rf"Exchange \w+partitioning.*\b(?:{column})#.*", "\n".join(plans))
+    return re.findall(rf"Exchange \w+(?:partitioning|passthrough).*\b(?:{column})#.*", "\n".join(plans))
 
 
 def _plan(rows: DataFrame) -> str:
@@ -219,3 +226,37 @@ def test_pairs_are_compared_with_a_large_stored_link_in_several_tasks(spark, loa
     monkeypatch.setattr(jobs, "new_rows", counted)
     added = vault.load(_guest_orders(MANY + 1000), links, "second")
     assert added.first().added_rows == sum(sizes) == 1000 and max(sizes) < 0.7 * sum(sizes)
+
+
+def test_each_kind_reads_only_its_own_offers_and_is_laid_out_without_a_sample(spark, loads, target):
+    vault, own = jobs.Vault(spark, target), spark.conf.getAll
+    with recorded_plans() as plans:
+        vault.load(_guest_orders(50_000), loads, "first")
+    scans = re.findall(r"FileScan parquet .*/work-.*", "\n".join(plans))
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*object_kind", scan) for scan in scans)
+    assert "rangepartitioning" not in "".join(plans) and not _shuffles(plans, "hash_key|hash_diff|link_key")
+    assert spark.conf.getAll == own
+    for kind, rows in zip(KINDS, (50_001, 50_000, 50_000)):
+        files = _files(*vault.table(kind).folders())
+        assert sum(size for *_, size in files) == rows
+        assert all(earlier[1] < later[0] for earlier, later in pairwise(files))
+
+
+def test_versions_of_a_hot_key_are_stored_in_several_tasks(spark, loads, target, cramped):
+    one_order = _guest_orders(2 * MANY).withColumns(
+        {
+            "load_ts": F.expr("timestampadd(SECOND, record_id, load_ts)"),
+            "payload": F.expr("map('O_KEY', '1', 'O_TOTAL', string(record_id))"),
+        }
+    )
+    vault = jobs.Vault(spark, target)
+    vault.load(one_order, _only(loads, "satellite"), "first")
+    sizes = [size for *_, size in _files(*vault.table("satellite").folders())]
+    assert sum(sizes) == 2 * MANY and max(sizes) < 0.6 * sum(sizes)
+
+
+def test_a_batch_known_to_have_many_keys_is_not_read_to_look_them_up(spark, target):
+    stored = StoredTable(spark, target, "name string", cluster_by=["name"])
+    stored.append(table("name string", [("1",), (None,)]))
+    unreadable = spark.range(MANY).selectExpr("string(raise_error('read')) AS name")
+    assert bag(stored.read(unreadable, least_keys=MANY)) == bag([("1",), (None,)])

@@ -52,6 +52,16 @@ def test_batches_add_only_what_is_new(spark, loads, target):
     assert vault.load(_orders((2, "ann", "10"), (6, "ann", "10")), loads, "repeat").isEmpty()
 
 
+def test_batches_that_offer_nothing_to_some_kinds_or_repeat_their_records(spark, loads, target):
+    vault = jobs.Vault(spark, target)
+    without_order = (1, "STG", "ORDERS", CUT, CUT, {"O_KEY": None, "O_BILL": "ann", "O_TOTAL": "10"})
+    odd = table("stage_records", [without_order, without_order, (2, "STG", "ORDERS", CUT, CUT, None)])
+    assert vault.load(_orders(), loads, "empty").isEmpty()
+    assert bag(vault.load(odd, loads, "odd")) == bag([(HUB, "H_CUSTOMER", 1)])
+    assert vault.load(_orders(), loads, "empty again").isEmpty()
+    assert (_sizes(vault), vault.batches.finished()) == ([1, 0, 0], {"empty", "odd", "empty again"})
+
+
 def test_small_batch_is_checked_against_a_much_larger_vault(spark, loads, target):
     vault = jobs.Vault(spark, target)
     vault.load(_orders(*((day, f"payer {day}", str(day)) for day in range(1, 30))), loads, "history")
