@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 from decimal import Decimal
 from statistics import mean
 
 import duckdb
 import pytest
 
-from tests.support import bag, duck, recorded_plans, scans_of, table
+from tests.support import bag, duck, recorded_plans, scans_of, table, write_tables
 from vaultwright.plans import semantic as jobs
-from vaultwright.semantic import queries
+from vaultwright.semantic import cube, queries
 from vaultwright.semantic.answers import answer, suggestions
-from vaultwright.semantic.model import ORDERS_MODEL, SemanticModel, VerifiedQuery, load_model
+from vaultwright.semantic.model import (
+    MEASURE,
+    ORDERS_MODEL,
+    TIME_DIMENSION,
+    Field,
+    SemanticModel,
+    VerifiedQuery,
+    load_model,
+)
 from vaultwright.semantic.question_log import replay
 from vaultwright.semantic.statements import RefusedStatement, Sandbox
+from vaultwright.semantic.views import view_of
 
 LOGGED_STATEMENTS = """
     SELECT question_id, item_no, item.sql_text
@@ -231,6 +241,43 @@ def test_two_hundred_different_requests_share_one_scan(spark, tangled):
     assert len({rows[0].sql_text for rows in found.values()}) == 200 and scans_of("nation", plans) == 1
 
 
+def test_the_cube_grows_neither_with_pairs_of_days_nor_with_distinct_values(spark, tmp_path):
+    days = {number: datetime(2024, 1, number) for number in range(1, 21)}
+    orders = [(100 * number + buyer, buyer, "O", 1.0, day, "LOW") for number, day in days.items() for buyer in range(3)]
+    lines = [{"l_orderkey": order[0], "l_shipdate": day} for order in orders for day in days.values()]
+    model = load_model(ORDERS_MODEL)
+    sandbox = jobs.open_sandbox(spark, write_tables(tmp_path, orders=orders, lineitem=lines), model)
+    for name, times, measures in (("orders", 1, 3), ("lines", 2, 2)):
+        view = view_of(model, model.table(name))
+        assert cube.build_cube(view.table, sandbox.query(view.sql)).count() == len(days) * times * measures
+
+
+def _assert_answers_equal_their_sql(prompts: list[str], model: SemanticModel, sandbox: Sandbox) -> None:
+    for prompt, rows in _answers(prompts, model, sandbox).items():
+        stated = sandbox.query(rows[0].sql_text).collect()
+        assert bag(row.value for row in rows) == bag(row[-1] for row in stated), prompt
+
+
+def test_lines_with_nulls_repeats_or_no_order_count_once_under_either_date(spark, tmp_path):
+    may, june = datetime(2023, 5, 1), datetime(2024, 6, 1)
+    orders = [(1, 7, "O", 1.0, may, "LOW"), (2, None, "O", None, None, None), (3, 7, "O", 2.0, june, "LOW")]
+    shipped = [(1, 1.0, june), (1, 1.0, june), (1, None, may), (2, 4.0, None), (9, 8.0, may), (None, 16.0, june)]
+    lines = [dict(zip(("l_orderkey", "l_quantity", "l_shipdate"), line)) for line in shipped]
+    model = load_model(ORDERS_MODEL)
+    sandbox = jobs.open_sandbox(spark, write_tables(tmp_path, orders=orders, lineitem=lines), model)
+    of_lines = ["quantity", "line_count by priority", "yearly quantity", "quantity by orderdate in 2023"]
+    _assert_answers_equal_their_sql([*of_lines, "buyers", "buyers by priority", "buyers in 2020"], model, sandbox)
+
+
+def test_every_aggregation_is_answered_for_a_table_without_dates(spark, fact):
+    model, aggregations = load_model(), ["avg", "min", "max", "count", "count_distinct"]
+    measures = [Field(f"{name}_amount", MEASURE, "revenue", "number", aggregation=name) for name in aggregations]
+    undated = [field for field in model.table().fields if field.kind != TIME_DIMENSION]
+    model = replace(model, tables=(replace(model.table(), fields=(*undated, *measures)),))
+    sandbox = Sandbox(spark, {model.table().base_table: fact})
+    _assert_answers_equal_their_sql([f"{measure.name} by nation" for measure in measures], model, sandbox)
+
+
 def test_chat_session_equals_plain_sql(spark, tangled):
     def revenue(period: str, label: str, days: str = "true") -> str:
         return f"SELECT {period}, {label}, sum(revenue) FROM fact_nation_orders WHERE {days} GROUP BY ALL"

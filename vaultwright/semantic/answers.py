chat_session: aggregate no finer than a question can ask

Symptom: Answering free-text questions over large orders and lines spilled to disk.
Evidence: The aggregate behind the answers had a row per pair of ship and order date and per buyer, so it grew with the input. With orders and lines at 20 times sf0.1 it shuffled 15.0 million rows.
Fix: Each time dimension gets rows of its own, and the values behind a distinct count are listed only if a question asks for that count, which then costs one more scan of its table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2402 -> 582 s, shuffle 4.58 -> 0.69 GB, spill 1.98 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 1242 -> 370 MB; at 6 GB of input CPU 6851 -> 1179 s, shuffle 20.31 -> 3.94 GB, spill 12.07 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 65 -> 11 s, peak JVM execution memory of a task 1778 -> 404 MB; with hot keys, at 1 GB of input CPU 2038 -> 551 s, shuffle 4.52 -> 0.69 GB, spill 1.82 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 1275 -> 404 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import asdict
 from typing import NamedTuple
 
@@ -47,7 +48,7 @@ def answer(questions: DataFrame, model: SemanticModel, sandbox: Sandbox) -> Answ
     """Answer rows of ``question_id`` and ``prompt``, each by itself.
 
     A verified question runs its verified query. All others are read against the model and answered
-    from one scan of each table, however many they are.
+    from one scan of each table, however many they are, and one more if any asks it for a distinct count.
     """
     spark = questions.sparkSession
     asked = questions.select("question_id", "prompt", F.sha2("prompt", 256).alias("prompt_id"))
@@ -136,4 +137,16 @@ def _read_and_compute(prompts: DataFrame, views: list[View], sandbox: Sandbox) -
         )
     )
     distinct = worded.select("sql_text", "request", "aggregation").distinct()
+    cells = stack([cells, *_asked_members(distinct, views, sandbox)])
     return worded.select("prompt_id", "sql_text", "reading"), cube.results(distinct, cells)
+
+
+def _asked_members(requests: DataFrame, views: list[View], sandbox: Sandbox) -> Iterator[DataFrame]:
+    """The members of a distinct count may be as many as its table's rows, so they are listed only on request."""
+    if not any(field.aggregation == "count_distinct" for view in views for field in view.table.of_kind(MEASURE)):
+        return
+    counts = requests.where("aggregation = 'count_distinct'")
+    asked = counts.select("request.table", "request.measure").distinct().collect()
+    for view in views:
+        if measures := {measure for table, measure in asked if table == view.table.name}:
+            yield cube.distinct_members(view.table, sandbox.query(view.sql), measures)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,45 +22,71 @@ _VALUE = """CASE max(aggregation)
 
 
 def build_cube(table: LogicalTable, rows: DataFrame) -> DataFrame:
-    """One row per ``measure`` and combination of ``days``, ``labels`` and ``filters`` that occurs.
+    """One row per ``measure``, time dimension and combination of ``day``, ``labels`` and ``filters`` that occurs.
 
-    It holds what every aggregation can be finished from. A distinct count cannot be added up, so
-    there each value is a ``member`` with rows of its own.
+    A request names one time dimension at most. So each has rows of its own that cover the whole table, and
+    the cube grows with the sum of their days, not the product. It holds what each measure's aggregation
+    is finished from, except that a distinct count also needs its ``distinct_members``.
     """
 
-    def named(kind: str, data_type: str) -> Column:
-        entries = (F.struct(F.lit(field.name), F.expr(field.expr).cast(data_type)) for field in table.of_kind(kind))
-        return F.map_from_entries(F.array(*entries).cast(f"array<struct<name: string, value: {data_type}>>"))
-
-    def contribution(measure: Field) -> Column:
-        value, is_counted = F.expr(measure.expr), measure.aggregation.startswith("count")
+    def parts(measure: Field) -> Column:
+        value, aggregation = F.expr(measure.expr), measure.aggregation
+        amount = value if aggregation.startswith("count") else value.try_cast(_AMOUNT)
+        unused = F.lit(None).cast(_AMOUNT)
         return F.struct(
-            F.lit(measure.name).alias("_measure"),
-            F.when(F.lit(measure.aggregation == "count_distinct"), value.cast("string")).alias("_member"),
-            (F.when(value.isNotNull(), 1) if is_counted else value).try_cast(_AMOUNT).alias("_amount"),
+            F.lit(measure.name).alias("measure"),
+            F.lit(None).cast("string").alias("member"),
+            F.count(amount).alias("counted"),
+            (F.sum(amount) if aggregation in ("sum", "avg") else unused).alias("total"),
+            (F.min(amount) if aggregation == "min" else unused).alias("least"),
+            (F.max(amount) if aggregation == "max" else unused).alias("greatest"),
         )
 
-    days = [F.expr(field.expr).cast("date").alias(field.name) for field in table.of_kind(TIME_DIMENSION)]
-    others = [F.expr(field.expr) for field in table.of_kind(DIMENSION, FILTER)]
-    parts = "struct(sum(_amount) AS total, count(_amount) AS counted, min(_amount) AS least, max(_amount) AS greatest)"
-    return (
-        rows.select("*", F.inline(F.array(*map(contribution, table.of_kind(MEASURE)))))
-        .groupBy(*days, *others, "_measure", "_member")
-        .agg(F.expr(f"{parts} AS _parts"))
-        .select(
-            F.lit(table.name).alias("table"),
-            *exprs("_measure AS measure", "_member AS member"),
-            named(TIME_DIMENSION, "date").alias("days"),
-            named(DIMENSION, "string").alias("labels"),
-            named(FILTER, "boolean").alias("filters"),
-            "_parts.*",
-        )
+    cells = _per_time(table, rows).groupBy(*_cell(table))
+    totals = cells.agg(F.array(*map(parts, table.of_kind(MEASURE))).alias("_parts"))
+    return totals.select(*_described_cell(table), F.inline("_parts"))
+
+
+def distinct_members(table: LogicalTable, rows: DataFrame, measures: Collection[str]) -> DataFrame:
+    """Further rows of the cube for distinct counts, which cannot be added up: each value is a ``member``."""
+    members = (
+        F.struct(F.lit(measure.name).alias("_measure"), F.expr(measure.expr).cast("string").alias("_member"))
+        for measure in table.of_kind(MEASURE)
+        if measure.name in measures
     )
+    found = _per_time(table, rows).select(*_cell(table), F.inline(F.array(*members))).distinct()
+    return found.select(*_described_cell(table), *exprs("_measure AS measure", "_member AS member"))
+
+
+def _per_time(table: LogicalTable, rows: DataFrame) -> DataFrame:
+    """Each row once per time dimension, or once without a day if the table has none."""
+    days = [field.expr for field in table.of_kind(TIME_DIMENSION)] or ["NULL"]
+    return rows.select("*", F.posexplode(F.array(*(F.expr(day).cast("date") for day in days))).alias("_time", "_day"))
+
+
+def _cell(table: LogicalTable) -> list[Column]:
+    return [F.col("_time"), F.col("_day"), *(F.expr(field.expr) for field in table.of_kind(DIMENSION, FILTER))]
+
+
+def _described_cell(table: LogicalTable) -> list[Column]:
+    def named(kind: str, data_type: str) -> Column:
+        entries = (F.struct(F.lit(field.name), F.expr(field.expr).cast(data_type)) for field in table.of_kind(kind))
+        return F.map_from_entries(F.array(*entries).cast(f"array<struct<name: string, value: {data_type}>>"))
+
+    times = F.lit([field.name for field in table.of_kind(TIME_DIMENSION)]).cast("array<string>")
+    return [
+        F.lit(table.name).alias("table"),
+        F.get(times, F.col("_time")).alias("time_name"),
+        *exprs("_time = 0 AS is_first_time", "_day AS day"),
+        named(DIMENSION, "string").alias("labels"),
+        named(FILTER, "boolean").alias("filters"),
+    ]
 
 
 def dimension_values(cube: DataFrame) -> DataFrame:
     """``table``, ``name``, ``value`` and ``frequency`` of every dimension's values."""
-    values = cube.selectExpr("table", "counted", "explode(labels) AS (name, value)").where("value IS NOT NULL")
+    once = cube.where("is_first_time")
+    values = once.selectExpr("table", "counted", "explode(labels) AS (name, value)").where("value IS NOT NULL")
     return values.groupBy("table", "name", "value").agg(F.expr("sum(counted) AS frequency"))
 
 
@@ -75,7 +103,7 @@ def results(requests: DataFrame, cube: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode_outer(transform({years}, own -> request.time || own)) AS year")
         .selectExpr(*requests.columns, _SLOT)
     )
-    years = "array_union(array(NULL), transform(map_entries(days), day -> day.key || year(day.value)))"
+    years = "array_union(array(NULL), array(time_name || year(day)))"
     offered = (
         # Each row is about to meet many requests, so the cube is spread wider than its size suggests.
         cube.repartition(shuffle_partitions(cube.sparkSession))
@@ -83,17 +111,17 @@ def results(requests: DataFrame, cube: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode({years}) AS year")
         .selectExpr(*cube.columns, _SLOT)
     )
-    day = "days[request.time]"
     cells = (
         join_metadata(offered, wanted, ["slot"])
         .where(
-            f"""forall(request.filters, name -> filters[name])
+            """IF(request.time IS NULL, is_first_time, request.time = time_name)
+            AND forall(request.filters, name -> filters[name])
             AND forall(request.choices, choice -> array_contains(choice.values, labels[choice.name]))
-            AND (size(request.ranges) = 0 OR exists(request.ranges, own -> {day} >= own.first AND {day} <= own.last))"""
+            AND (size(request.ranges) = 0 OR exists(request.ranges, own -> day >= own.first AND day <= own.last))"""
         )
         .selectExpr(
             "*",
-            f"IF(request.grain = 'day', {day}, trunc({day}, request.grain)) AS period_start",
+            "IF(request.grain = 'day', day, trunc(day, request.grain)) AS period_start",
             "transform(request.groups, name -> labels[name]) AS groups",
         )
     )
