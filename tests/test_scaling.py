@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.small_model import catalog_tables
-from tests.support import bag, recorded_plans, settings, table, write_tables
+from tests.support import bag, recorded_plans, scans_of, settings, table, write_tables
 from vaultwright.catalog.model import Catalog
 from vaultwright.lineage.mappings import load_edges
 from vaultwright.lineage.suggestions import suggest_attributes
@@ -260,3 +260,20 @@ def test_a_batch_known_to_have_many_keys_is_not_read_to_look_them_up(spark, targ
     stored.append(table("name string", [("1",), (None,)]))
     unreadable = spark.range(MANY).selectExpr("string(raise_error('read')) AS name")
     assert bag(stored.read(unreadable, least_keys=MANY)) == bag([("1",), (None,)])
+
+
+def test_states_without_a_hot_key_are_not_searched_for_cuts(spark, loads, target):
+    keyless = _guest_orders(2).withColumn("payload", F.expr("IF(record_id = 0, map('O_KEY', string(NULL)), NULL)"))
+    records = _guest_orders(30_000, copies=2).union(keyless)
+    with recorded_plans() as plans:
+        added = jobs.Vault(spark, target).load(records, _only(loads, "satellite"), "first")
+    assert added.first().added_rows == 30_000 and scans_of("key_1", plans) == 1
+
+
+def test_states_of_many_keys_are_not_read_to_choose_stored_pages(spark, loads, target, monkeypatch):
+    vault, satellites, records = jobs.Vault(spark, target), _only(loads, "satellite"), _guest_orders(MANY)
+    vault.load(_guest_orders(10), satellites, "first")
+    collect, collected = type(records).collect, []
+    monkeypatch.setattr(type(records), "collect", lambda frame: collected.extend(frame.columns) or collect(frame))
+    added = vault.load(records, satellites, "second")
+    assert added.first().added_rows == MANY - 10 and "key_bucket" not in collected
