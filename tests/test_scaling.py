@@ -277,3 +277,22 @@ def test_states_of_many_keys_are_not_read_to_choose_stored_pages(spark, loads, t
     monkeypatch.setattr(type(records), "collect", lambda frame: collected.extend(frame.columns) or collect(frame))
     added = vault.load(records, satellites, "second")
     assert added.first().added_rows == MANY - 10 and "key_bucket" not in collected
+
+
+@pytest.mark.parametrize("folder_per_object", [False, True])
+def test_first_versions_are_ordered_and_laid_out_by_one_shuffle_and_sort(spark, loads, target, folder_per_object):
+    # Each of 10,000 orders has no total on two days and then gets one. One more order has no key.
+    payload = "map('O_KEY', string(nullif(record_id DIV 3, 0)), 'O_TOTAL', IF(record_id % 3 = 2, '1', NULL))"
+    records = _guest_orders(30_003, copies=2).withColumns(
+        {"load_ts": F.expr("timestampadd(DAY, record_id % 3, load_ts)"), "payload": F.expr(payload)}
+    )
+    vault = jobs.Vault(spark, target, folder_per_object)
+    with recorded_plans() as plans:
+        vault.load(records, _only(loads, "satellite"), "first")
+    (write,) = (plan for plan in plans if "hash_diff" in plan)
+    assert write.count("Exchange") == write.count("Sort [") == 1
+    stored = spark.read.parquet(*vault.table("satellite").folders())
+    assert bag(stored.groupBy(F.day("load_ts")).count()) == bag([(1, 10_000), (3, 10_000)])
+    assert stored.where("key_bucket <> pmod(xxhash64(hash_key), 65536)").isEmpty()
+    earlier, later = _files(*vault.table("satellite").folders())
+    assert earlier[1] < later[0]
