@@ -150,3 +150,24 @@ def test_typed_vault_follows_a_customer_who_moves_and_moves_back(spark, tmp_path
         )
         typed_vault.load_typed_vault(spark, data_dir, target, datetime(2024, 1, day))
         assert bag(typed_vault.yearly_revenue(spark, target)) == bag([(2020, nations[nation_key][1], 1, price)])
+
+
+def test_orders_meet_their_links_in_one_shuffle_despite_nulls_and_repeats(spark, tmp_path, target):
+    assert typed_vault.yearly_revenue(spark, target).isEmpty()
+    may = datetime(2020, 5, 1)
+    sold = [(1, 7, 2.5, may), (1, 7, 2.5, may), (2, 7, float("nan"), None), (3, None, 1.0, may), (4, 8, 1.0, may)]
+    data_dir = write_tables(
+        tmp_path / "typed",
+        nation=[(0, "Only", 0)],
+        customer=[(7, "Ann", 0, 0.0, None), (8, "Bo", None, 0.0, None)] * 2,
+        orders=[(key, payer, "O", price, day, None) for key, payer, price, day in sold],
+    )
+    typed_vault.load_typed_vault(spark, data_dir, target, datetime(2024, 1, 1))
+    revenue = typed_vault.yearly_revenue(spark, target)
+    plan = revenue._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange" in line and "order_key" in line for line in plan.splitlines()) == 1
+    assert bag(revenue) == bag([(2020, "Only", 1, 2.5), (None, "Only", 1, None)])
+
+    links = jobs.Vault(spark, target, folder_per_object=True).table(LINK)
+    links.replace(links.read().where("key_2[0] <> '1'"))
+    assert bag(typed_vault.yearly_revenue(spark, target)) == bag([(None, "Only", 1, None)])

@@ -76,22 +76,32 @@ def yearly_revenue(spark: SparkSession, target: str) -> DataFrame:
     vault = Vault(spark, target, folder_per_object=True)
     column_lists = {name: columns.split(",") for _, name, _, columns in SATELLITE_LOADS[1:]}
 
-    def described(satellite: str, key: str, *columns: str) -> DataFrame:
+    def versions(satellite: str, key: str, *columns: str) -> DataFrame:
         values = (f"attribute_values[{column_lists[satellite].index(c)}] AS {c}" for c in columns)
-        rows = vault.read(SATELLITE, satellite).selectExpr(f"business_key[0] AS {key}", "load_ts", *values)
-        return latest(rows, [key], ["load_ts"]).drop("load_ts")
-
-    def linked(rows: DataFrame, link: str, domain: str, to: str, foreign_key: str) -> DataFrame:
-        pairs = vault.read(LINK, link).selectExpr(f"key_2[0] AS {domain}", f"key_1[0] AS {to}")
-        return rows.withColumnRenamed(foreign_key, to).join(pairs, [domain, to], "left_semi")
-
-    orders = described("H_ORDER_S_ORDER", "order_key", "o_orderdate", "o_totalprice", "o_custkey")
-    orders = linked(orders, "L_ORDER_CUSTOMER_PLACED_BY", "order_key", "customer_key", "o_custkey")
-    homes = described("H_CUSTOMER_S_CUSTOMER", "customer_key", "c_nationkey")
-    homes = linked(homes, "L_CUSTOMER_NATION_LIVES_IN", "customer_key", "nation_key", "c_nationkey")
-    residents = look_up(homes, described("H_NATION_S_NATION", "nation_key", "n_name"), ["nation_key"], "inner")
+        return vault.read(SATELLITE, satellite).selectExpr(f"bigint(business_key[0]) AS {key}", "load_ts", *values)
+
+    def newest_linked(rows: DataFrame, link: str, domain: str, to: str) -> DataFrame:
+        """The newest version of each ``domain`` key, if the link pairs it with the key that it refers ``to``."""
+        pairs = vault.read(LINK, link).selectExpr(f"bigint(key_2[0]) AS {domain}", f"bigint(key_1[0]) AS {to}")
+        both = stack([rows, pairs.withColumn("is_pair", F.lit(True))])
+        # Both steps share this shuffle. A key gains one version per load at most, and files are sized by rows.
+        dealt = both.repartition(max(len(both.inputFiles()), 1), domain)
+        marked = dealt.selectExpr("*", f"any(is_pair) OVER (PARTITION BY {domain}, {to}) AS is_linked")
+        candidates = marked.where("is_pair IS NULL").drop("is_pair")
+        return latest(candidates, [domain], ["load_ts"]).where("is_linked").drop("load_ts", "is_linked")
+
+    orders = versions("H_ORDER_S_ORDER", "order_key", "o_orderdate", "o_totalprice", "o_custkey").select(
+        *exprs("order_key", "load_ts", "bigint(o_custkey) AS customer_key", "year(date(o_orderdate)) AS year"),
+        to_cents(F.col("o_totalprice")).alias("price"),
+    )
+    orders = newest_linked(orders, "L_ORDER_CUSTOMER_PLACED_BY", "order_key", "customer_key")
+    homes = versions("H_CUSTOMER_S_CUSTOMER", "customer_key", "c_nationkey")
+    homes = homes.selectExpr("customer_key", "load_ts", "bigint(c_nationkey) AS nation_key")
+    homes = newest_linked(homes, "L_CUSTOMER_NATION_LIVES_IN", "customer_key", "nation_key")
+    nations = latest(versions("H_NATION_S_NATION", "nation_key", "n_name"), ["nation_key"], ["load_ts"])
+    residents = look_up(homes, nations.drop("load_ts"), ["nation_key"], "inner")
     return (
         look_up(orders, residents, ["customer_key"], "inner")
-        .groupBy(*exprs("year(date(o_orderdate)) AS year", "n_name AS nation"))
-        .agg(F.expr("count(*) AS order_count"), F.sum(to_cents(F.col("o_totalprice"))).alias("revenue"))
+        .groupBy("year", F.expr("n_name AS nation"))
+        .agg(*exprs("count(*) AS order_count", "sum(price) AS revenue"))
     )
