@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.small_model import catalog_tables
-from tests.support import assert_as_expected, bag, stopped_before_publishing, table, write_tables
+from tests.support import assert_as_expected, bag, settings, stopped_before_publishing, table, write_tables
 from tests.tangled import CUT
 from vaultwright.plans import marts, typed_vault
 from vaultwright.plans import vault as jobs
@@ -163,8 +163,9 @@ def test_orders_meet_their_links_in_one_shuffle_despite_nulls_and_repeats(spark,
         orders=[(key, payer, "O", price, day, None) for key, payer, price, day in sold],
     )
     typed_vault.load_typed_vault(spark, data_dir, target, datetime(2024, 1, 1))
-    revenue = typed_vault.yearly_revenue(spark, target)
-    plan = revenue._jdf.queryExecution().executedPlan().toString()
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        revenue = typed_vault.yearly_revenue(spark, target)
+        plan = revenue._jdf.queryExecution().executedPlan().toString()
     assert sum("Exchange" in line and "order_key" in line for line in plan.splitlines()) == 1
     assert bag(revenue) == bag([(2020, "Only", 1, 2.5), (None, "Only", 1, None)])
 
